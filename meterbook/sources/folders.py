@@ -1,0 +1,84 @@
+"""Folders on any Hadoop file system, and scratch space in the cluster's shared folder."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """Spell a location in full, so that every executor understands the same place."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents if they are absent."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """One entry of a folder; None if it is empty or absent."""
+    system, path = _resolve(spark, folder)
+    entries = system.listStatus(path) if system.exists(path) else []
+    return entries[0].getPath().toString() if len(entries) else None
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterbook-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    system, path = _resolve(spark, f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return system.makeQualified(path).toString()
+
+
+def _store(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into scratch space and read them from there.
+
+    The result survives the loss of executors and has no lineage. Spark also knows its true
+    size, so a join broadcasts it only while it is small.
+    """
+    spark = rows.sparkSession
+    return _store(rows, scratch_folder(spark, "rows"), spark)
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed when the block ends."""
+    folder = scratch_folder(spark, "rows")
+    try:
+        yield _store(rows, folder, spark)
+    finally:
+        system, path = _resolve(spark, folder)
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)
