@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from meterbook.functions.numbers import cents, from_cents
 from meterbook.functions.periods import year_month
 from meterbook.functions.times import minute_of_day
-from meterbook.operators.joins import join_on_keys
 from meterbook.operators.measures import avg_duration_minutes, total_revenue, totals_by
-from meterbook.operators.quantiles import exact_quantiles, histogram
+from meterbook.operators.quantiles import exact_quantiles
 from meterbook.operators.staging import routed
 from meterbook.schemas import FILE_MONTH, ROUTE, Table
 from meterbook.sources.dataset import Dataset
@@ -39,23 +38,26 @@ ZONE_MONTHS = Table(
 def zone_months(trips: DataFrame) -> DataFrame:
     """The rows of the zone mart, with exact quantiles of the trip totals."""
     keys = ["pickup_location_id", *FILE_MONTH]
-    prices = exact_quantiles(
-        histogram(trips, keys, cents("total_amount")),
+    # One scan counts the trips per total and, beside that, per destination. With a bit for each
+    # day of the month, the days need no distinct count of their own.
+    details = ["value", "dropoff_location_id"]
+    counts = (
+        trips.withColumn("value", cents("total_amount"))
+        .groupingSets([[*keys, detail] for detail in details], *keys, *details)
+        .agg(
+            F.expr("if(value IS NULL, 0, count(*)) AS frequency"),
+            F.expr("bit_or(shiftleft(1L, day(pickup_datetime))) AS days"),
+        )
+    )
+    summary = exact_quantiles(
+        counts,
         keys,
         {"median_total": Fraction(1, 2), "p95_total": Fraction(19, 20)},
         F.expr("sum(value * frequency) AS revenue_cents"),
+        F.count("dropoff_location_id").alias("destinations"),
+        F.bit_count(F.bit_or("days")).cast("bigint").alias("active_days"),
     )
-    # With a bit for each day of the month, days and destinations are counted in one pass.
-    reach = (
-        trips.groupBy(*keys, "dropoff_location_id")
-        .agg(F.expr("bit_or(shiftleft(1L, day(pickup_datetime))) AS days"))
-        .groupBy(*keys)
-        .agg(
-            F.count("dropoff_location_id").alias("destinations"),
-            F.bit_count(F.bit_or("days")).cast("bigint").alias("active_days"),
-        )
-    )
-    return join_on_keys(prices, reach, keys).select(
+    return summary.select(
         "pickup_location_id",
         year_month(),
         F.col("size").alias("total_trips"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.numbers import cents, from_cents
 from meterbook.functions.periods import month_number, year_month, year_month_of
-from meterbook.operators.joins import join_on_keys
+from meterbook.operators.joins import candidates_for, join_on_keys
 from meterbook.operators.staging import RULES, is_valid, nan_to_null
 from meterbook.schemas import FILE_MONTH, TRIP_FIELDS
 from meterbook.sources.dataset import Dataset
@@ -50,9 +50,8 @@ def misfiled(raw: DataFrame) -> DataFrame:
     rows = nan_to_null(raw.select(*key, *FILE_MONTH))
     strays = materialize(rows.where(f"NOT ({RULES['month']})").groupBy(*key, *FILE_MONTH).count())
     # Strays cluster around the turn of a month, so most of the table need not be shuffled.
-    day = F.expr("date(tpep_pickup_datetime) AS day")
-    stray_days = materialize(strays.select(day).distinct())
-    at_home = rows.where(RULES["month"]).select(*key, day).join(stray_days, "day", "left_semi")
+    day = F.col("tpep_pickup_datetime").cast("date")
+    at_home = candidates_for(rows.where(RULES["month"]), strays, day)
     originals = at_home.select(*key).distinct().withColumn("found", F.lit(True))
 
     pickup = "year(tpep_pickup_datetime)", "month(tpep_pickup_datetime)"
@@ -81,11 +80,8 @@ def refund_matches(raw: DataFrame) -> DataFrame:
     rows = raw.where("tpep_pickup_datetime IS NOT NULL").select(
         *_RIDE, cents("nanvl(total_amount, NULL)").alias("amount")
     )
-    # A refund has the pickup time of its charge. Keeping only charges at such times spares
-    # the shuffle of nearly all trips for as long as the times are few enough to broadcast.
     refunds = materialize(rows.where("amount < 0"))
-    times = materialize(refunds.select("tpep_pickup_datetime").distinct())
-    charges = rows.where("amount > 0").join(times, "tpep_pickup_datetime", "left_semi")
+    charges = candidates_for(rows.where("amount > 0"), refunds, *_RIDE)
     rides = (
         refunds.unionByName(charges)
         .groupBy(*_RIDE, F.abs("amount").alias("size"))

@@ -1,12 +1,12 @@
 """Audits of what is delivered: headers, column profiles, reissues and rejected rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.numbers import percentage
 from meterbook.functions.periods import in_months
 from meterbook.operators.deliveries import months_in
-from meterbook.operators.staging import nan_to_null, rejection_reason, rejects
+from meterbook.operators.staging import nan_to_null, rejects
 from meterbook.schemas import FILE_MONTH, MEASURED_FIELDS, REJECTED, TRIP_FIELDS
 from meterbook.session import local_table
 from meterbook.sources.dataset import Dataset
@@ -82,21 +82,24 @@ def reissue_changes(raw: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def rejection_counts(raw: DataFrame) -> DataFrame:
-    """Each file month's rows by the first rule that they break, or 'kept'."""
-    reason = F.coalesce(rejection_reason(), F.lit("kept")).alias("reason")
-    counts = raw.groupBy(*FILE_MONTH, reason).agg(F.count("*").alias("row_count"))
-    return (
-        counts.withColumn("month_rows", F.sum("row_count").over(Window.partitionBy(*FILE_MONTH)))
-        .withColumn("pct_of_month", percentage("row_count", "month_rows", 5))
-        .drop("month_rows")
-    )
-
-
 def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Store the rows that staging drops, each with its reason, and account for all rows."""
+    """Store the rows that staging drops, each with the first rule that it breaks.
+
+    Returns each file month's rows by that reason, or as 'kept' if they were not stored.
+    """
     warehouse.replace(REJECTED, rejects(raw))
-    return rejection_counts(raw)
+    dropped = warehouse.read(REJECTED).groupBy(*FILE_MONTH, "reason").count()
+    everything = raw.groupBy(*FILE_MONTH, F.lit("kept").alias("reason")).count()
+
+    def month_total(rows: str) -> Column:
+        return F.sum(F.expr(f"if({rows}, count, 0)")).over(Window.partitionBy(*FILE_MONTH))
+
+    others = F.when(F.col("reason") == "kept", month_total("reason <> 'kept'")).otherwise(0)
+    counts = dropped.union(everything).withColumns(
+        {"row_count": F.col("count") - others, "month_rows": month_total("reason = 'kept'")}
+    )
+    share = percentage("row_count", "month_rows", 5).alias("pct_of_month")
+    return counts.where("row_count > 0").select(*FILE_MONTH, "reason", "row_count", share)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,11 @@ def stale_rows(raw: DataFrame, offered: DataFrame) -> DataFrame:
     Only reloaded months can differ from a full rebuild, so only they are summed.
     """
     loaded = valid_trips(raw)
-    mark = loaded.agg(F.max(F.expr("date(pickup_datetime)"))).collect()[0][0]
+    last_days = (
+        loaded.where(in_months([month])).agg(F.max(pickup_date())).collect()[0][0]
+        for month in reversed(months_in(raw))
+    )
+    mark = next(filter(None, last_days), None)
     replaced = loaded.where(in_months(months_in(offered)))
     sides = {"mart": replaced, "true": valid_trips(offered)}
     before, after = (

@@ -26,10 +26,9 @@ def reporting_gaps(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     If the others have none either, a load is missing; otherwise the vendor had an outage.
     """
     known = trips.where("vendor_id IS NOT NULL")
-    days = known.groupBy("vendor_id", pickup_date()).count()
+    days = materialize(known.groupBy("vendor_id", pickup_date()).count())
     following = F.lead("pickup_date").over(Window.partitionBy("vendor_id").orderBy("pickup_date"))
-    # Carrying the count along keeps both uses of ``days`` alike, so Spark scans trips once.
-    gaps = days.where("count > 0").select(
+    gaps = days.select(
         "vendor_id",
         F.date_add("pickup_date", 1).alias("gap_start"),
         F.date_sub(following, 1).alias("gap_end"),
@@ -50,7 +49,7 @@ def reporting_gaps(trips: DataFrame, vendors: DataFrame) -> DataFrame:
 
 def volume_verdicts(trips: DataFrame) -> DataFrame:
     """Judge each day's trips against the median of the same weekday in the past eight weeks."""
-    days = trips.groupBy(pickup_date()).count()
+    days = materialize(trips.groupBy(pickup_date()).count())
     span = days.agg(F.min("pickup_date").alias("first"), F.max("pickup_date").alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last")).alias("pickup_date"))
     earlier = (

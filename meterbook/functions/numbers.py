@@ -8,10 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def apart(expression: str) -> Column:
+    """The expression unchanged, but compiled into a method of its own.
+
+    Spark inlines all columns of a projection into one method, and the JVM only interprets
+    methods beyond 8 kB, which is ten times slower. Spark does move an expression that occurs
+    twice out of that method, and evaluates it once.
+    """
+    return F.expr(f"greatest({expression}, {expression})")
+
+
 def strict_cast(value: str, kind: str) -> Column:
     """Cast a value, failing the job if it does not fit the type."""
-    failure = f"raise_error(concat('value does not fit {kind}: ', string({value})))"
-    return F.expr(f"coalesce(try_cast({value} AS {kind}), if({value} IS NULL, NULL, {failure}))")
+    failure = f"raise_error('a value does not fit {kind}')"
+    return apart(f"coalesce(try_cast({value} AS {kind}), if({value} IS NULL, NULL, {failure}))")
 
 
 def whole(value: str, kind: str = "int") -> Column:
@@ -19,20 +29,34 @@ def whole(value: str, kind: str = "int") -> Column:
     return strict_cast(f"rint({value})", kind)
 
 
+def _cents(amount: str) -> str:
+    size = f"abs(double({amount}))"
+    below = f"floor({size} * 100)"
+    return f"bigint(signum({amount}) * ({below} + int({size} >= ({below} + 0.5D) / 100)))"
+
+
 def cents(amount: str) -> Column:
     """Count the hundredths in an amount as written in decimal, halves away from zero.
 
     1.005 gives 101 although its double lies just below the half: the amount is compared
     with the double nearest to that half, which is the very same number.
     """
-    size = f"abs(double({amount}))"
-    below = f"floor({size} * 100)"
-    return F.expr(f"bigint(signum({amount}) * ({below} + int({size} >= ({below} + 0.5D) / 100)))")
+    return apart(_cents(amount))
+
+
+def two_places(amount: str) -> Column:
+    """Round like ``cents`` to a decimal(10,2), failing the job if the amount does not fit.
+
+    A plain cast would print and parse every double. An interval becomes a decimal by integer
+    arithmetic alone, and that cast raises on overflow whatever the ANSI mode.
+    """
+    return apart(f"cast({_cents(amount)} * INTERVAL '0.01' SECOND AS decimal(10,2))")
 
 
 def from_cents(hundredths: str, precision: int = 20) -> Column:
     """Turn a count of hundredths into a decimal with two places."""
-    return strict_cast(f"(cast({hundredths} AS decimal(20,0)) * 0.01BD)", f"decimal({precision},2)")
+    amount = f"(cast({hundredths} AS decimal(20,0)) * 0.01BD)"
+    return strict_cast(amount, f"decimal({precision},2)")
 
 
 def wide(value: str) -> str:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.models.effects import Effects
-from meterbook.models.features import MOST_MINUTES, TRAINING_END, picked_up_before, with_features
+from meterbook.models.features import (
+    MOST_MINUTES,
+    TRAINING_END,
+    picked_up_before,
+    route_key,
+    with_features,
+)
 from meterbook.schemas import ROUTE
 from meterbook.sources.dataset import Dataset
 
@@ -14,15 +20,17 @@ from meterbook.sources.dataset import Dataset
 def fit_duration(featured: DataFrame) -> Effects:
     """Model the logarithm of the minutes, so that distance, traffic and route multiply.
 
-    Distances are taken in bands about 8% wide. Where the distance is unusable the route has
-    to tell the length of the trip as well, so it gets a separate effect for that case.
+    Distances are taken in bands about 8% wide, and traffic by the hour of a weekday or weekend.
+    Where the distance is unusable the route has to tell the length of the trip as well, so it
+    gets a separate effect for that case.
     """
-    factors = {
-        "distance": F.expr("floor(12 * ln(1 + 2 * miles))"),
-        "traffic": F.col("time_slot"),
-        "route": F.xxhash64(*(F.coalesce(zone, F.lit(-1)) for zone in ROUTE), F.isnull("miles")),
-    }
-    return Effects.fit(featured.where(F.col("minutes") <= MOST_MINUTES), F.log("minutes"), factors)
+    return Effects.fit(
+        featured.where(F.col("minutes") <= MOST_MINUTES),
+        F.log("minutes"),
+        F.expr("coalesce(floor(12 * ln(1 + 2 * miles)), -1)"),
+        F.expr("hour(pickup_datetime) + if(weekday(pickup_datetime) < 5, 0, 24)"),
+        route_key(F.isnull("miles")),
+    )
 
 
 def predict_durations(trips: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:

@@ -1,45 +1,58 @@
 """An additive model of group means, for factors with many levels such as zones and routes."""
 
-from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.sources.folders import materialize
+from meterbook.session import side_by_side
+from meterbook.sources.folders import materialize, materialized
 
-# A level's mean is pulled towards zero as if this many more trips had shown no effect.
-_PRIOR_TRIPS = 5
+# A level's effect is pulled towards zero as if this many more trips had shown none.
+_PRIOR_TRIPS = 3
 
 
 class Effects(NamedTuple):
-    """A mean, and for each factor a table of what its levels add to it.
-
-    Fitting takes one aggregation per factor, so it needs no sample, iteration or cache.
-    """
+    """A mean, and for each factor a table of what its levels add to it."""
 
     mean: float
-    factors: tuple[tuple[Column, DataFrame], ...]
+    factors: list[tuple[Column, DataFrame]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: Column, factors: Mapping[str, Column]) -> "Effects":
-        """Fit the factors in order, each to what the earlier ones leave unexplained."""
-        model = cls(rows.agg(F.avg(target)).collect()[0][0] or 0.0, ())
-        for name, level in factors.items():
-            residual = target - F.col("fitted")
-            effects = (
-                model.apply(rows, "fitted")
-                .groupBy(level.alias(f"{name}_level"))
-                .agg((F.sum(residual) / (F.count(residual) + _PRIOR_TRIPS)).alias(f"{name}_effect"))
-            )
-            model = model._replace(factors=(*model.factors, (level, materialize(effects))))
-        return model
+    def fit(cls, rows: DataFrame, target: Column, main: Column, *others: Column) -> "Effects":
+        """Fit the main factor, and each other factor to what the main one leaves unexplained.
+
+        Factors are non-null integers. The rows are scanned once, into sums per pair of levels.
+        """
+        spark = rows.sparkSession
+        levels = F.array(*(factor.cast("bigint") for factor in others or [main]))
+        sums = (
+            rows.select(target.alias("y"), main.alias("main"), F.posexplode(levels))
+            .where("y IS NOT NULL")
+            .groupBy("main", "pos", "col")
+            .agg(F.sum("y").alias("y"), F.count("*").alias("trips"))
+        )
+        with materialized(spark, sums) as cells:
+            once = cells.where("pos = 0")
+            mean = once.selectExpr("sum(y) / sum(trips)").collect()[0][0] or 0.0
+            tables = [_effects(once, "main", F.lit(mean))]
+            explained = cells.join(tables[0], F.expr("main = level"))
+            fitted = mean + F.col("effect")
+            parts = (explained.where(F.col("pos") == n) for n in range(len(others)))
+            tables += side_by_side(spark, [partial(_effects, p, "col", fitted) for p in parts])
+        return cls(mean, list(zip([main, *others], tables, strict=True)))
 
     def apply(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction. Null is a level of its own; an unseen level has no effect."""
+        """Add the prediction. A level that was never seen has no effect."""
         joined, prediction = rows, F.lit(self.mean)
-        for level, effects in self.factors:
-            known, effect = effects.columns
-            joined = joined.join(effects, level.eqNullSafe(F.col(known)), "left")
-            prediction += F.coalesce(effect, F.lit(0.0))
+        for n, (factor, effects) in enumerate(self.factors):
+            known = effects.toDF(f"level_{n}", f"effect_{n}")
+            joined = joined.join(known, factor == F.col(f"level_{n}"), "left")
+            prediction += F.coalesce(f"effect_{n}", F.lit(0.0))
         return joined.select(*rows.columns, prediction.alias(output))
+
+
+def _effects(cells: DataFrame, level: str, fitted: Column) -> DataFrame:
+    effect = F.sum(F.col("y") - fitted * F.col("trips")) / (F.sum("trips") + _PRIOR_TRIPS)
+    return materialize(cells.groupBy(level).agg(effect).toDF("level", "effect"))

@@ -14,7 +14,7 @@ from meterbook.models.features import (
     with_features,
 )
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
+from meterbook.sources.folders import materialize, materialized
 
 # Each refit discounts trips by how many of these dollars they are off the previous fit.
 _TOLERANCES = (4.0, 1.0)
@@ -23,74 +23,81 @@ _FEWEST_TRIPS = 10
 # Keeps the slopes finite where distance or time does not vary.
 _RIDGE = 1e-3
 
-_INPUTS = {"x": "coalesce(miles, 0)", "t": f"least(minutes, {MOST_MINUTES})"}
+_MILES = "coalesce(miles, 0)"
+_MINUTES = f"least(minutes, {MOST_MINUTES})"
 
 
 class Tariffs(NamedTuple):
-    """Linear prices by rate code, and common ones; separately for trips without usable distance."""
+    """Each rate code's ``own`` prices and the ``common`` ones, with and without a distance."""
 
     prices: DataFrame
 
     @classmethod
     def fit(cls, featured: DataFrame) -> "Tariffs":
-        """Reweighted least squares. Each pass is one aggregation; overcharges lose their say."""
+        """Reweighted least squares, in which overcharged trips lose their say.
+
+        The trips are scanned once, into cells of half a mile, two minutes and a dollar.
+        """
         rides = featured.where(
             f"fare_amount > 0 AND fare_amount <= {MOST_FARE} AND minutes <= {MOST_MINUTES}"
         )
-        model = cls(_least_squares(rides.withColumn("w", F.lit(1.0))))
-        for tolerance in _TOLERANCES:
-            weight = F.expr(f"1 / (1 + pow((fare_amount - fitted) / {tolerance}, 2))")
-            model = cls(_least_squares(model.apply(rides, "fitted").withColumn("w", weight)))
+        readings = {"miles": 0.5, "minutes": 2, "fare_amount": 1}
+        means = [F.avg(F.col(name).cast("double")).alias(name) for name in readings]
+        grid = [F.floor(F.col(name) / step) for name, step in readings.items()]
+        cells = rides.groupBy("ratecode_id", *grid).agg(F.count("*").alias("trips"), *means)
+        cells = cells.select("ratecode_id", "trips", *readings)
+        with materialized(featured.sparkSession, cells) as cells:
+            model = cls(_least_squares(cells, "trips"))
+            for tolerance in _TOLERANCES:
+                weight = f"trips / (1 + pow((fare_amount - fitted) / {tolerance}, 2))"
+                model = cls(_least_squares(model.apply(cells, "fitted"), weight))
         return model
 
     def apply(self, featured: DataFrame, output: str, by_ratecode: bool = True) -> DataFrame:
         """Add the fare that the trip's tariff asks, or that the common tariff would."""
-        joined, candidates = featured, []
+        joined, fares = featured, []
         for kind in ("own", "common") if by_ratecode else ("common",):
-            prices = self.prices.where(f"kind = '{kind}'").select(F.struct("*").alias(kind))
-            match = f"{kind}.measured = (miles IS NOT NULL)"
+            prices = self.prices.where(F.col("kind") == kind)
+            prices = prices.toDF(*(f"{kind}_{name}" for name in prices.columns))
+            match = f"{kind}_measured = (miles IS NOT NULL)"
             if kind == "own":
-                match += " AND own.ratecode_id <=> ratecode_id"
+                match += " AND own_ratecode_id <=> ratecode_id"
             joined = joined.join(prices, F.expr(match), "left")
-            candidates.append(
-                f"{kind}.base + {kind}.per_mile * {_INPUTS['x']} + {kind}.per_minute * {_INPUTS['t']}"
-            )
-        fare = f"greatest(coalesce({', '.join(candidates)}, 0D), 0D) AS {output}"
+            fares.append(f"{kind}_base + {kind}_mile * {_MILES} + {kind}_minute * {_MINUTES}")
+        fare = f"greatest(coalesce({', '.join(fares)}, 0D), 0D) AS {output}"
         return joined.selectExpr(*featured.columns, fare)
 
 
-def _least_squares(rides: DataFrame) -> DataFrame:
-    """Regress the fare ``y`` on miles ``x`` and minutes ``t`` with weights ``w``, per tariff."""
-    moments = ["x", "t", "y", "xx", "xt", "tt", "xy", "ty"]
-    points = rides.selectExpr(
+def _least_squares(cells: DataFrame, weight: str) -> DataFrame:
+    """Regress the fare ``y`` on miles ``x`` and minutes ``t``, per rate code and for all."""
+    points = cells.selectExpr(
         "ratecode_id",
         "miles IS NOT NULL AS measured",
-        "w",
-        "double(fare_amount) AS y",
-        *(f"{value} AS {name}" for name, value in _INPUTS.items()),
-    )
-    sums = points.groupBy("measured", "ratecode_id").agg(
-        F.count("*").alias("trips"),
-        F.sum("w").alias("w"),
-        *(F.expr(f"sum(w * {' * '.join(moment)}) AS {moment}") for moment in moments),
+        "trips",
+        f"{weight} AS w",
+        f"{_MILES} AS x",
+        f"{_MINUTES} AS t",
+        "fare_amount AS y",
     )
+    products = ["xx", "xt", "tt", "xy", "ty"]
     means = (
-        sums.groupingSets([["measured", "ratecode_id"], ["measured"]], "measured", "ratecode_id")
+        points.rollup("measured", "ratecode_id")
         .agg(
-            F.when(F.grouping("ratecode_id") == 0, "own").otherwise("common").alias("kind"),
+            F.expr("CASE grouping_id() WHEN 0 THEN 'own' WHEN 1 THEN 'common' END AS kind"),
             F.sum("trips").alias("trips"),
-            *(F.expr(f"sum({moment}) / sum(w) AS {moment}") for moment in moments),
+            *(F.expr(f"sum(w * {' * '.join(m)}) / sum(w) AS {m}") for m in [*"xty", *products]),
         )
-        .where(f"kind = 'common' OR trips >= {_FEWEST_TRIPS}")
+        .where(f"kind = 'common' OR kind = 'own' AND trips >= {_FEWEST_TRIPS}")
     )
-    covariances = {m: F.expr(f"{m} - {m[0]} * {m[1]}") for m in moments if len(m) == 2}
-    determinant = f"((xx + {_RIDGE}) * (tt + {_RIDGE}) - xt * xt)"
+    covariances = {
+        a + b: F.expr(f"{a}{b} - {a} * {b} + {_RIDGE if a == b else 0}") for a, b in products
+    }
     slopes = {
-        "per_mile": F.expr(f"(xy * (tt + {_RIDGE}) - ty * xt) / {determinant}"),
-        "per_minute": F.expr(f"(ty * (xx + {_RIDGE}) - xy * xt) / {determinant}"),
+        "mile": F.expr("(xy * tt - ty * xt) / (xx * tt - xt * xt)"),
+        "minute": F.expr("(ty * xx - xy * xt) / (xx * tt - xt * xt)"),
     }
     solved = means.withColumns(covariances).withColumns(slopes)
-    base = "y - per_mile * x - per_minute * t AS base"
+    base = "y - mile * x - minute * t AS base"
     return materialize(solved.selectExpr("kind", "measured", "ratecode_id", base, *slopes))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.times import duration_minutes, wall_clock
+from meterbook.schemas import ROUTE
 
 # Unless told otherwise, models learn from the trips picked up before this moment.
 TRAINING_END = datetime(2025, 1, 1)
@@ -17,18 +18,17 @@ MOST_FARE = 2000
 
 
 def with_features(trips: DataFrame) -> DataFrame:
-    """Add ``minutes``, ``miles`` (null if the distance is zero or absurd) and ``time_slot``."""
-    return trips.withColumns(
-        {
-            "minutes": duration_minutes(),
-            "miles": F.expr(
-                f"if(trip_distance > 0 AND trip_distance <= {MOST_MILES}, double(trip_distance), NULL)"
-            ),
-            "time_slot": F.expr("hour(pickup_datetime) + if(weekday(pickup_datetime) < 5, 0, 24)"),
-        }
-    )
+    """Add ``minutes``, and ``miles``, which is null if the distance is zero or absurd."""
+    distance = F.col("trip_distance").cast("double")
+    usable = (distance > 0) & (distance <= MOST_MILES)
+    return trips.withColumns({"minutes": duration_minutes(), "miles": F.when(usable, distance)})
 
 
 def picked_up_before(moment: datetime) -> Column:
     """True for the trips of a training period that ends at this moment."""
     return F.col("pickup_datetime") < wall_clock(moment)
+
+
+def route_key(*more: Column) -> Column:
+    """A number for each pair of zones, unknown ones included, and any further values."""
+    return F.xxhash64(*(F.coalesce(zone, F.lit(-1)) for zone in ROUTE), *more)

@@ -1,25 +1,33 @@
 """A score for how far each trip is from a normal one, to find faults that pass the filters."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.functions.numbers import apart
 from meterbook.models.duration import fit_duration
 from meterbook.models.effects import Effects
 from meterbook.models.fares import Tariffs
-from meterbook.models.features import with_features
+from meterbook.models.features import route_key, with_features
+from meterbook.operators.quantiles import exact_quantiles, histogram
 from meterbook.schemas import CHARGES, ROUTE
+from meterbook.session import side_by_side
 from meterbook.sources.dataset import Dataset
 
+_CHARGED = " + ".join(f"coalesce({charge}, 0)" for charge in CHARGES)
+
 # For each reason for suspicion, a signed reading and the least spread credited to it. The
 # floors keep readings that are nearly always exact from making a scandal of a few cents.
 _READINGS = {
     "fare": ("asinh(fare_amount / 2) - asinh(expected_fare / 2)", 0.1),
     "duration": ("ln(minutes) - log_minutes", 0.1),
     "distance": ("ln(trip_distance + 0.05) - log_miles", 0.1),
-    "total": (f"asinh(total_amount - ({' + '.join(f'coalesce({c}, 0)' for c in CHARGES)}))", 0.4),
+    "total": (f"asinh(total_amount - ({_CHARGED}))", 0.4),
     "tip": ("asinh(try_divide(tip_amount, abs(fare_amount)))", 0.2),
-    "passengers": ("if(passenger_count < 0, passenger_count - 5, passenger_count)", 1.5),
+    "passengers": ("double(if(passenger_count < 0, passenger_count - 7, passenger_count))", 1.5),
 }
+_QUARTILES = {"low": Fraction(1, 4), "usual": Fraction(1, 2), "high": Fraction(3, 4)}
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -32,23 +40,19 @@ def suspicion(trips: DataFrame) -> DataFrame:
     robust standard deviations from the usual, and the largest is the score. Faults are rare,
     so what is normal is learned from the same trips.
     """
-    featured = with_features(trips)
-    route = F.xxhash64(*(F.coalesce(zone, F.lit(-1)) for zone in ROUTE))
-    distances = Effects.fit(featured, F.log(F.col("miles") + 0.05), {"length": route})
-    expected = Tariffs.fit(featured).apply(featured, "expected_fare")
-    expected = distances.apply(fit_duration(featured).apply(expected, "log_minutes"), "log_miles")
+    read = _with_readings(with_features(trips))
+    values = read.select(F.posexplode(F.array(*_READINGS))).where("col IS NOT NULL")
+    counts = histogram(values, ["pos"], F.rint(F.col("col") * 100) / 100)
+    quartiles = {row.pos: row[-3:] for row in exact_quantiles(counts, ["pos"], _QUARTILES).collect()}
 
-    readings = {reason: F.expr(reading) for reason, (reading, _) in _READINGS.items()}
-    quartiles = expected.agg(
-        *(F.percentile_approx(reading, [0.25, 0.5, 0.75], 1000) for reading in readings.values())
-    ).collect()[0]
     deviations = []
-    for (reason, reading), found in zip(readings.items(), quartiles, strict=True):
-        low, usual, high = found or (0.0, 0.0, 0.0)
-        spread = max((high - low) / _QUARTILE_SPAN, _READINGS[reason][1])
-        size = F.coalesce(F.abs(reading - usual) / spread, F.lit(0.0))
-        deviations.append(F.struct(size.alias("score"), F.lit(reason).alias("reason")))
-    return expected.withColumn("worst", F.greatest(*deviations)).select(
+    for place, (reason, (_, least_spread)) in enumerate(_READINGS.items()):
+        low, usual, high = quartiles.get(place, (0.0, 0.0, 0.0))
+        spread = max((high - low) / _QUARTILE_SPAN, least_spread)
+        deviations.append(F.abs(F.col(reason) - usual) / spread)
+    score = F.greatest(*deviations)
+    reasons = (F.when(d == score, reason) for d, reason in zip(deviations, _READINGS, strict=True))
+    return read.select(
         "vendor_id",
         "pickup_datetime",
         "dropoff_datetime",
@@ -57,10 +61,23 @@ def suspicion(trips: DataFrame) -> DataFrame:
         "trip_distance",
         "fare_amount",
         "total_amount",
-        "worst.*",
+        score.alias("score"),
+        F.coalesce(*reasons).alias("reason"),
     )
 
 
+def _with_readings(featured: DataFrame) -> DataFrame:
+    fits = {
+        "expected_fare": lambda: Tariffs.fit(featured),
+        "log_minutes": lambda: fit_duration(featured),
+        "log_miles": lambda: Effects.fit(featured, F.log(F.col("miles") + 0.05), route_key()),
+    }
+    models, expected = side_by_side(featured.sparkSession, fits.values()), featured
+    for output, model in zip(fits, models, strict=True):
+        expected = model.apply(expected, output)
+    return expected.withColumns({reason: apart(value) for reason, (value, _) in _READINGS.items()})
+
+
 def score_suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid trip with its score of suspicion, so that meter faults can be looked into."""
     return suspicion(Dataset(spark, data_dir).trips())

@@ -1,10 +1,15 @@
-"""Joins for keys in which null is a value like any other."""
+"""Joins that Spark does not spell in one call."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.sources.folders import materialize
+
+# So many 8-byte keys make a broadcast table of about 50 MB.
+_MOST_BROADCAST_KEYS = 1_000_000
+
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -13,3 +18,17 @@ def join_on_keys(
     renamed = {key: f"other_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def candidates_for(
+    rows: DataFrame, others: DataFrame, *clues: str | Column, limit: int = _MOST_BROADCAST_KEYS
+) -> DataFrame:
+    """Spare a later shuffle the rows that agree with none of the ``others`` in the clues.
+
+    This is only a shortcut ahead of an exact match: it may keep any row, and keeps all of them
+    if the others have too many different clues to broadcast.
+    """
+    wanted = materialize(others.select(F.xxhash64(*clues).alias("wanted")).distinct())
+    if wanted.count() > limit:
+        return rows
+    return rows.join(F.broadcast(wanted), F.xxhash64(*clues) == F.col("wanted"), "left_semi")

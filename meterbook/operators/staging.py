@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.numbers import cents, from_cents, whole
+from meterbook.functions.numbers import two_places, whole
 from meterbook.schemas import DECIMAL_FIELDS, MEASURED_FIELDS, STAGED, STAGED_NAMES
 
 # What a valid trip satisfies, by the name of the fault that it is otherwise rejected for. The
@@ -58,12 +58,8 @@ def valid_trips(raw: DataFrame) -> DataFrame:
 
 def stage(raw: DataFrame) -> DataFrame:
     """The rows of the staged table. A kept value that is too large for its type fails the job."""
-    return (
-        valid_trips(raw)
-        .withColumns({name: cents(name) for name in DECIMAL_FIELDS})
-        .withColumns({name: from_cents(name, 10) for name in DECIMAL_FIELDS})
-        .select(*STAGED.columns)
-    )
+    rounded = {name: two_places(name) for name in DECIMAL_FIELDS}
+    return valid_trips(raw).withColumns(rounded).select(*STAGED.columns)
 
 
 def rejects(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.numbers import quotient
 from meterbook.functions.periods import Month, in_months, landed_name
 from meterbook.functions.times import utc_now, wall_clock
-from meterbook.operators.deliveries import as_raw, months_in, with_file_month
+from meterbook.operators.deliveries import as_raw, months_in
 from meterbook.schemas import FILE_MONTH, RAW, Table
 from meterbook.session import local_table, side_by_side
 from meterbook.sources.dataset import Dataset
@@ -132,8 +132,7 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every offered file, empty ones too, and return the audit of that load."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_raw(data)
-    names = [data.table(table).select("file_name") for table in ("source_trips", "file_columns")]
-    months = months_in(with_file_month(names[0].union(names[1])))
+    months = sorted({*data.offered_months(), *data.offered_months("file_columns")})
     replace_months(warehouse, data.offered(), months, utc_now())
     return warehouse.read(LOADS).drop("loaded_at")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.periods import Month, from_month, in_months, year_month_of
 from meterbook.functions.times import pickup_date, utc_now
-from meterbook.operators.deliveries import as_raw, months_in, with_months_replaced
+from meterbook.operators.deliveries import as_raw, with_months_replaced
 from meterbook.operators.enrichment import label
 from meterbook.operators.joins import join_on_keys
 from meterbook.operators.measures import (
@@ -91,8 +91,10 @@ def update_marts(
 
     def write(mart: Mart, totals: DataFrame) -> None:
         if mark := marks[mart.period]:
-            totals = totals.where(F.col(mart.period) >= mark)
-        warehouse.upsert(mart.table, mart.rows(totals, vendors))
+            recent = totals.where(F.col(mart.period) >= mark)
+            warehouse.upsert(mart.table, mart.rows(recent, vendors))
+        else:
+            warehouse.replace(mart.table, mart.rows(totals, vendors))
 
     _from_one_scan(warehouse.spark, trips, marts, write)
 
@@ -122,7 +124,7 @@ def relabel(warehouse: Warehouse, mart: Mart, vendors: DataFrame) -> DataFrame:
     stored = warehouse.read(mart.table).withColumnRenamed("vendor_name", "old_name")
     relabelled = label(stored, warehouse.read(VENDORS))
     renamed = materialize(relabelled.where("NOT vendor_name <=> old_name"))
-    warehouse.upsert(mart.table, renamed.drop("old_name"))
+    warehouse.upsert_stored(mart.table, renamed.drop("old_name"))
     return renamed.select(*mart.table.key, "old_name")
 
 
@@ -141,7 +143,7 @@ def apply_zone_days(warehouse: Warehouse, batch: DataFrame) -> None:
             *ZONE_DAYS.key, "'replaced' AS row_origin"
         )
         traced = join_on_keys(batch, known, ZONE_DAYS.key, "left")
-        warehouse.upsert(ZONE_DAYS, traced.fillna("inserted", "row_origin"))
+        warehouse.upsert_stored(ZONE_DAYS, traced.fillna("inserted", "row_origin"))
 
 
 def warehouse_with_marts(data: Dataset, *marts: Mart) -> Warehouse:
@@ -153,9 +155,8 @@ def warehouse_with_marts(data: Dataset, *marts: Mart) -> Warehouse:
 
 def trips_after_load(data: Dataset) -> tuple[DataFrame, list[Month]]:
     """The valid trips once each offered file has replaced its month, and those months."""
-    offered = data.offered()
-    months = months_in(offered)
-    raw = with_months_replaced(data.raw(), as_raw(offered, utc_now()), months)
+    months = data.offered_months()
+    raw = with_months_replaced(data.raw(), as_raw(data.offered(), utc_now()), months)
     return valid_trips(raw), months
 
 

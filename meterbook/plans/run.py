@@ -20,7 +20,7 @@ from meterbook.operators.planning import plan_months
 from meterbook.plans.ingest import requested_months
 from meterbook.plans.load import load_files, rows_by_month
 from meterbook.plans.transform import transform
-from meterbook.schemas import DAILY, FILE_MONTH, MONTHLY, RAW, STAGED
+from meterbook.schemas import DAILY, FILE_MONTH, LAYERS, MONTHLY, RAW, STAGED
 from meterbook.session import local_table
 from meterbook.sources.dataset import TABLES
 from meterbook.sources.landing import FetchError, Landing, Order, Source
@@ -75,6 +75,8 @@ def run(
     """
     now = now or utc_now()
     requested = requested_months(warehouse.spark, start_period, end_period, force, now)
+    for layer in LAYERS:
+        warehouse.create_layer(layer)
     steps = plan_run(requested, source, landing, warehouse.read(RAW))
     available = [step.month for step in steps if step.action != "unavailable"]
     if not available:

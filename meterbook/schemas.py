@@ -76,6 +76,7 @@ MEASURED_FIELDS = tuple(name for name, kind in TRIP_FIELDS.items() if kind == "d
 WHOLE_FIELDS = ("passenger_count", "ratecodeid")
 DECIMAL_FIELDS = ("trip_distance", "total_amount", *CHARGES)
 
+LAYERS = ("raw", "staging", "marts")
 FILE_MONTH = ("file_year", "file_month")
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 LINEAGE: Columns = {"loaded_at": "timestamp_ntz", "file_year": "int", "file_month": "int"}

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterbook.operators.deliveries import with_file_month
+from meterbook.functions.periods import Month
+from meterbook.operators.deliveries import months_in, with_file_month
 from meterbook.operators.staging import valid_trips
 from meterbook.schemas import LOOKUP_TABLES, RAW, TRIP_FIELDS, VENDORS, Columns, ddl
 from meterbook.sources.lookups import Lookups
@@ -76,6 +77,10 @@ class Dataset:
         """The rows of the monthly files on offer, each with its file's month."""
         return with_file_month(self.table("source_trips"))
 
+    def offered_months(self, table: str = "source_trips") -> list[Month]:
+        """The months of the files that a table names; by default, of those that have rows."""
+        return months_in(with_file_month(self.table(table).select("file_name").distinct()))
+
     def vendors(self) -> DataFrame:
         """The vendor list in force."""
         return self.table(VENDORS.name)

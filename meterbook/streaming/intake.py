@@ -109,7 +109,7 @@ def start_deduplication(runner: Runner, raw: DataFrame) -> StreamingQuery:
             .where("NOT seen")
             .select(*TRIP_FIELDS, month.alias("pickup_month"))
         )
-        warehouse.append(DISTINCT_TRIPS, unseen.hint("rebalance", "pickup_month"))
+        warehouse.append(DISTINCT_TRIPS, unseen)
 
     trips = nan_to_null(raw.select(*TRIP_FIELDS))
     return runner.maintain(DISTINCT_TRIPS, trips, "append", append_unseen)

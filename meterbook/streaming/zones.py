@@ -78,7 +78,7 @@ def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
 
     def update(changed: DataFrame) -> None:
         with materialized(warehouse.spark, changed) as changed:
-            warehouse.upsert(ZONE_SLOTS, changed)
+            warehouse.upsert_stored(ZONE_SLOTS, changed)
             earliest = f"min(first_pickup) - INTERVAL '{_LONGEST_PAUSE}' AS reach"
             reach = changed.selectExpr(earliest).where("reach IS NOT NULL")
             months = reach.select(year_month_of("reach")).collect()
