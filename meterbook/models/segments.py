@@ -1,9 +1,8 @@
 """Segments of trips that are alike in distance, duration and price, by k-means."""
 
 import math
+from statistics import NormalDist
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,29 +27,26 @@ def segments(trips: DataFrame, count: int = 6) -> DataFrame:
     themselves then settles the centres and counts exactly.
     """
     points = _standardized(trips)
-    centres, sizes = _centres_on_grid(points, count), {}
-    while centres:
-        centres.sort()
-        nearest = points.groupBy(F.array_position(*_distances(centres)).alias("segment"))
-        found = nearest.agg(F.count("*"), *map(F.avg, _AXES)).collect()
-        sizes = {segment: size for segment, size, *_ in found}
-        means = {segment: tuple(mean) for segment, _, *mean in found}
-        spare = _farthest(points, centres) if len(means) < count else None
-        shift = max(math.dist(centres[segment - 1], mean) for segment, mean in means.items())
-        if spare is None and len(means) == len(centres) and shift <= _TOLERANCE:
-            break
-        kept = [centres[segment - 1] for segment in means]
-        centres = [*kept, spare] if spare else kept if shift == 0 else list(means.values())
+    cells = (
+        points.groupBy(*(F.floor(F.col(axis) / _CELL) for axis in _AXES))
+        .agg(F.count("*").alias("trips"), *(F.avg(axis).alias(axis) for axis in _AXES))
+        .select("trips", *_AXES)
+    )
+    # The three readings rise together, so the centres start out spread along the diagonal.
+    start = [(NormalDist().inv_cdf((n + 0.5) / count),) * len(_AXES) for n in range(count)]
+    with materialized(trips.sparkSession, cells) as cells:
+        rough = _settle(cells, start, count, _TOLERANCE / 2)
+    exact = _settle(points.withColumn("trips", F.lit(1)), list(rough), count, _TOLERANCE)
     return local_table(
         trips.sparkSession,
-        [(segment, *centre, sizes[segment]) for segment, centre in enumerate(centres, 1)],
+        [(segment, *centre, size) for segment, (centre, size) in enumerate(exact.items(), 1)],
         {"segment": "int", **dict.fromkeys(_AXES, "double"), "trips": "bigint"},
     )
 
 
 def _standardized(trips: DataFrame) -> DataFrame:
     readings = "trip_distance", duration_minutes(), "total_amount"
-    logs = trips.select(*(F.log1p(r).alias(axis) for r, axis in zip(readings, _AXES, strict=True)))
+    logs = trips.select(*map(F.log1p, readings)).toDF(*_AXES)
     moments = logs.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in _AXES)).collect()[0]
     return logs.select(
         *(
@@ -60,33 +56,35 @@ def _standardized(trips: DataFrame) -> DataFrame:
     )
 
 
-def _centres_on_grid(points: DataFrame, count: int) -> list[Point]:
-    cells = (
-        points.groupBy(*(F.floor(F.col(axis) / _CELL) for axis in _AXES))
-        .agg(F.count("*").alias("trips"), *(F.avg(axis).alias(axis) for axis in _AXES))
-        .select("trips", *_AXES)
-    )
-    with materialized(points.sparkSession, cells) as cells:
-        if cells.isEmpty():
-            return []
-        vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(cells)
-        model = KMeans(k=count, weightCol="trips", seed=0, maxIter=30, tol=_TOLERANCE / 4).fit(vectors)
-    return [tuple(map(float, centre)) for centre in model.clusterCenters()]
-
-
-def _distances(centres: list[Point]) -> tuple[Column, Column]:
-    """A point's squared distances to the centres, and the least of them."""
-    squares = (
-        " + ".join(f"({a} - ({c!r}D)) * ({a} - ({c!r}D))" for a, c in zip(_AXES, centre, strict=True))
-        for centre in centres
-    )
-    distances = F.expr(f"array({', '.join(squares)})")
-    return distances, F.array_min(distances)
+def _settle(
+    points: DataFrame, centres: list[Point], count: int, tolerance: float
+) -> dict[Point, int]:
+    """Move centres to the means of their points until they stay; return each one's trips."""
+    means = [F.expr(f"sum({axis} * trips) / sum(trips)") for axis in _AXES]
+    while centres := sorted(centres):
+        nearest = F.array_position(_distances(centres), F.array_min(_distances(centres)))
+        groups = sorted(points.groupBy(nearest).agg(F.sum("trips"), *means).collect())
+        sizes = {centres[place - 1]: size for place, size, *_ in groups}
+        moved = [tuple(mean) for _, _, *mean in groups]
+        if len(sizes) < count and sizes and (spare := _farthest(points, list(sizes))):
+            centres = [*sizes, spare]
+        elif all(math.dist(*pair) <= tolerance for pair in zip(sizes, moved, strict=True)):
+            return sizes
+        else:
+            centres = moved
+    return {}
+
+
+def _distances(centres: list[Point]) -> Column:
+    """A point's squared distances to the centres."""
+    offsets = ([f"({a} - ({x!r}D))" for a, x in zip(_AXES, c, strict=True)] for c in centres)
+    squares = (" + ".join(f"{part} * {part}" for part in offset) for offset in offsets)
+    return F.expr(f"array({', '.join(squares)})")
 
 
 def _farthest(points: DataFrame, centres: list[Point]) -> Point | None:
     """The point that most needs a centre of its own; None if every point is on a centre."""
-    _, least = _distances(centres)
+    least = F.array_min(_distances(centres))
     distance, *point = points.agg(F.max(F.struct(least, *_AXES))).collect()[0][0]
     return tuple(point) if distance > 0 else None
 

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NullType, StructField, TimestampType
+from pyspark.sql.types import FractionalType, NullType, NumericType, StructField, TimestampType
 
 from meterbook.functions.numbers import strict_cast, whole
 from meterbook.functions.periods import Month
@@ -92,6 +92,10 @@ def _coerce(column: StructField | None, kind: str) -> Column:
     name = f"`{column.name}`"
     if isinstance(column.dataType, TimestampType) and kind == "timestamp_ntz":
         return in_utc(name)
+    if isinstance(column.dataType, NumericType) and kind == "timestamp_ntz":
+        # An untyped column of nothing but nulls reads as numbers, which Spark refuses to cast.
+        failure = F.raise_error(f"column {column.name!r} holds numbers, not times")
+        return F.when(F.expr(name).isNotNull(), failure).cast(kind)
     if isinstance(column.dataType, FractionalType) and kind == "bigint":
         return whole(f"nanvl({name}, NULL)", kind)
     value = F.expr(name) if column.dataType.simpleString() == kind else strict_cast(name, kind)

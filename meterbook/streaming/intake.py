@@ -1,6 +1,7 @@
 """Streams that take in trip rows: load, watch, clean and deduplicate them as they arrive."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +83,8 @@ def start_fault_counts(runner: Runner, arriving: DataFrame, lookups: Lookups) ->
         .agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
     )
     # The state is one row per file, so every batch can afford to write all of it.
-    return runner.maintain(
-        FILE_FAULTS, counts, "complete", lambda all_: runner.warehouse.replace(FILE_FAULTS, all_)
-    )
+    rewrite = partial(runner.warehouse.replace, FILE_FAULTS)
+    return runner.maintain(FILE_FAULTS, counts, rewrite, "complete")
 
 
 def start_deduplication(runner: Runner, raw: DataFrame) -> StreamingQuery:
@@ -112,7 +112,7 @@ def start_deduplication(runner: Runner, raw: DataFrame) -> StreamingQuery:
         warehouse.append(DISTINCT_TRIPS, unseen)
 
     trips = nan_to_null(raw.select(*TRIP_FIELDS))
-    return runner.maintain(DISTINCT_TRIPS, trips, "append", append_unseen)
+    return runner.for_each_batch(DISTINCT_TRIPS, trips, append_unseen)
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def start_daily_mart(runner: Runner, raw: DataFrame, vendors: DataFrame) -> Stre
     """
 
     def upsert(changed: DataFrame) -> None:
-        runner.warehouse.upsert(DAILY, daily_mart(changed, vendors))
+        runner.warehouse.upsert_stored(DAILY, daily_mart(changed, vendors))
 
-    return runner.maintain(DAILY, vendor_day_totals(valid_trips(raw)), "update", upsert)
+    return runner.maintain(DAILY, vendor_day_totals(valid_trips(raw)), upsert, "update")
 
 
 def start_latest_issues(runner: Runner, issued: DataFrame) -> StreamingQuery:
@@ -57,9 +57,9 @@ def start_latest_issues(runner: Runner, issued: DataFrame) -> StreamingQuery:
             .where("issue = latest AND total_trips > 0")
             .select(year_month(), "vendor_id", "issue", "total_trips", total_revenue())
         )
-        runner.warehouse.replace(LATEST_ISSUES, latest.hint("rebalance"))
+        runner.warehouse.replace(LATEST_ISSUES, latest)
 
-    return runner.maintain(LATEST_ISSUES, totals, "complete", rewrite)
+    return runner.maintain(LATEST_ISSUES, totals, rewrite, "complete")
 
 
 def as_issues(*editions: DataFrame) -> DataFrame:

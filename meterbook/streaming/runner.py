@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterbook.schemas import Table, ddl
+from meterbook.sources.folders import materialized
 from meterbook.sources.warehouse import Warehouse
 
+Handler = Callable[[DataFrame], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,8 +44,8 @@ class Runner:
         reader = self.warehouse.spark.read.schema(ddl(table.columns))
         return reader.parquet(self.warehouse.location(table))
 
-    def maintain(
-        self, table: Table, rows: DataFrame, mode: str, apply: Callable[[DataFrame], None]
+    def for_each_batch(
+        self, table: Table, rows: DataFrame, apply: Handler, mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch to ``apply``, which keeps a warehouse table current.
 
@@ -52,6 +55,19 @@ class Runner:
         writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
         return self._start(table, writer)
 
+    def maintain(self, table: Table, totals: DataFrame, apply: Handler, mode: str) -> StreamingQuery:
+        """Like ``for_each_batch``, for an aggregation in 'update' or 'complete' mode.
+
+        ``apply`` gets a stored copy of the output. The batch itself can be read only once, and
+        carries what the optimizer learned of its input, which is untrue of rows from the state.
+        """
+
+        def apply_to_copy(batch: DataFrame) -> None:
+            with materialized(self.warehouse.spark, batch) as copy:
+                apply(copy)
+
+        return self.for_each_batch(table, totals, apply_to_copy, mode)
+
     def _start(self, table: Table, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/checkpoints/{table.layer}.{table.name}"

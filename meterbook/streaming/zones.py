@@ -4,6 +4,8 @@ The state has a row per zone and slot of the clock. It grows with the calendar,
 number of trips, and a busy zone's slots spread over all partitions.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,6 @@ from meterbook.operators.measures import revenue_by, total_revenue
 from meterbook.operators.staging import valid_trips
 from meterbook.schemas import Table
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialized
 from meterbook.streaming.runner import Runner, finish, state_on_disk
 
 _ZONE = "pickup_location_id"
@@ -49,9 +50,8 @@ def start_demand(runner: Runner, raw: DataFrame) -> StreamingQuery:
         year_month_of("window.start"),
     )
     with state_on_disk(runner.warehouse.spark):
-        return runner.maintain(
-            ZONE_DEMAND, periods, "update", lambda rows: runner.warehouse.upsert(ZONE_DEMAND, rows)
-        )
+        upsert = partial(runner.warehouse.upsert_stored, ZONE_DEMAND)
+        return runner.maintain(ZONE_DEMAND, periods, upsert, "update")
 
 
 def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
@@ -77,19 +77,16 @@ def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
     )
 
     def update(changed: DataFrame) -> None:
-        with materialized(warehouse.spark, changed) as changed:
-            warehouse.upsert_stored(ZONE_SLOTS, changed)
-            earliest = f"min(first_pickup) - INTERVAL '{_LONGEST_PAUSE}' AS reach"
-            reach = changed.selectExpr(earliest).where("reach IS NOT NULL")
-            months = reach.select(year_month_of("reach")).collect()
+        warehouse.upsert_stored(ZONE_SLOTS, changed)
+        earliest = F.min(year_month_of(f"first_pickup - INTERVAL '{_LONGEST_PAUSE}'"))
         # Spells that ended before the changed slots could reach back stay as they are stored.
-        for (first_month,) in months:
-            spells = join_slots(warehouse.read(ZONE_SLOTS))
+        if first_month := changed.agg(earliest).collect()[0][0]:
+            spells = join_slots(warehouse.read(ZONE_SLOTS)).where(F.col("year_month") >= first_month)
             affected = [p for p in warehouse.partitions(ZONE_SPELLS) if p[0] >= first_month]
-            warehouse.replace(ZONE_SPELLS, spells.where(F.col("year_month") >= first_month), affected)
+            warehouse.replace(ZONE_SPELLS, spells, affected)
 
     with state_on_disk(warehouse.spark):
-        return runner.maintain(ZONE_SPELLS, slots, "update", update)
+        return runner.maintain(ZONE_SPELLS, slots, update, "update")
 
 
 def join_slots(slots: DataFrame) -> DataFrame:
