@@ -1,6 +1,7 @@
 """Estimates over the full history that need one scan and little memory."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,16 +76,15 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
 
     A union keeps the smallest hashes, so the estimates do not depend on the order of trips.
     """
-    periods = sketches.selectExpr(
-        "*", "stack(3, 'day', string(pickup_date), 'month', year_month, 'all', 'all') AS (grain, period)"
-    )
+    grains = "stack(3, 'day', string(pickup_date), 'month', year_month, 'all', 'all')"
+    periods = sketches.selectExpr("*", f"{grains} AS (grain, period)")
     return periods.groupBy("vendor_id", "grain", "period").agg(
         F.sum("total_trips").alias("total_trips"),
         F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("routes"),
     )
 
 
-def frequent_routes(trips: DataFrame, min_share: float = 0.003) -> DataFrame:
+def frequent_routes(trips: DataFrame, min_share: Fraction = Fraction(3, 1000)) -> DataFrame:
     """The routes with at least ``min_share`` of a month's trips.
 
     The counts are exact. Tasks combine trips per route before the shuffle, and as routes are
@@ -94,7 +94,7 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.003) -> DataFrame:
     months = routes.groupBy(*FILE_MONTH).agg(F.sum("estimated_trips").alias("month_trips"))
     return (
         routes.join(months, list(FILE_MONTH))
-        .where(F.col("estimated_trips") >= min_share * F.col("month_trips"))
+        .where(f"estimated_trips * {min_share.denominator} >= month_trips * {min_share.numerator}")
         .select(year_month(), *ROUTE, "month_trips", "estimated_trips")
     )
 

@@ -16,7 +16,13 @@ from meterbook.sources.dataset import Dataset
 from meterbook.sources.folders import materialize
 
 # The fields that identify a ride whatever was charged for it.
-_RIDE = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid")
+_RIDE = (
+    "vendorid",
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "pulocationid",
+    "dolocationid",
+)
 
 
 def repeats(raw: DataFrame) -> DataFrame:

@@ -50,10 +50,10 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """
     cells = nan_to_null(raw).select(*FILE_MONTH, F.posexplode(F.array(*MEASURED_FIELDS)))
     values = cells.groupBy(*FILE_MONTH, "pos", F.col("col").alias("value")).count()
-    kinds = {"null_count": "value IS NULL", "zero_count": "value = 0", "negative_count": "value < 0"}
+    kinds = {"null": "value IS NULL", "zero": "value = 0", "negative": "value < 0"}
     profile = values.groupBy(*FILE_MONTH, "pos").agg(
         F.sum("count").alias("row_count"),
-        *(F.expr(f"sum(if({kind}, count, 0))").alias(name) for name, kind in kinds.items()),
+        *(F.expr(f"sum(if({test}, count, 0)) AS {kind}_count") for kind, test in kinds.items()),
         F.count("value").alias("distinct_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),

@@ -62,7 +62,8 @@ def update_history(raw: DataFrame) -> DataFrame:
     """
     # Invalid rows are kept under a null day, so that a run without valid rows still appears.
     day = F.when(is_valid(), F.expr("date(tpep_pickup_datetime)")).alias("day")
-    arrivals = materialize(raw.groupBy(F.expr("date(loaded_at) AS run_date"), "vendorid", day).count())
+    run_date = F.expr("date(loaded_at) AS run_date")
+    arrivals = materialize(raw.groupBy(run_date, "vendorid", day).count())
     # There is one row per day with a load, so this window is bounded by the calendar.
     in_order = Window.orderBy("run_date")
     runs = (

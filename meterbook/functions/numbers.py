@@ -7,6 +7,9 @@ summing decimals. They become decimals only in results.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The digits of the widest decimal with two places that an interval can hold.
+_INTERVAL_PRECISION = 14
+
 
 def apart(expression: str) -> Column:
     """The expression unchanged, but compiled into a method of its own.
@@ -29,12 +32,6 @@ def whole(value: str, kind: str = "int") -> Column:
     return strict_cast(f"rint({value})", kind)
 
 
-def _cents(amount: str) -> str:
-    size = f"abs(double({amount}))"
-    below = f"floor({size} * 100)"
-    return f"bigint(signum({amount}) * ({below} + int({size} >= ({below} + 0.5D) / 100)))"
-
-
 def cents(amount: str) -> Column:
     """Count the hundredths in an amount as written in decimal, halves away from zero.
 
@@ -44,19 +41,14 @@ def cents(amount: str) -> Column:
     return apart(_cents(amount))
 
 
-def two_places(amount: str) -> Column:
-    """Round like ``cents`` to a decimal(10,2), failing the job if the amount does not fit.
-
-    A plain cast would print and parse every double. An interval becomes a decimal by integer
-    arithmetic alone, and that cast raises on overflow whatever the ANSI mode.
-    """
-    return apart(f"cast({_cents(amount)} * INTERVAL '0.01' SECOND AS decimal(10,2))")
+def from_cents(hundredths: str, precision: int = 20) -> Column:
+    """Turn a count of hundredths into a decimal with two places; fail if it does not fit."""
+    return F.expr(_from_cents(hundredths, precision))
 
 
-def from_cents(hundredths: str, precision: int = 20) -> Column:
-    """Turn a count of hundredths into a decimal with two places."""
-    amount = f"(cast({hundredths} AS decimal(20,0)) * 0.01BD)"
-    return strict_cast(amount, f"decimal({precision},2)")
+def two_places(amount: str) -> Column:
+    """Round like ``cents``, to a decimal(10,2). A plain cast would print and parse each double."""
+    return apart(_from_cents(_cents(amount), 10))
 
 
 def wide(value: str) -> str:
@@ -64,12 +56,6 @@ def wide(value: str) -> str:
     return f"cast({value} AS decimal(28,0))"
 
 
-def _quotient(dividend: str, divisor: str) -> str:
-    top, bottom = wide(dividend), wide(f"nullif({divisor}, 0)")
-    size = f"(2 * abs({top}) + abs({bottom})) div (2 * abs({bottom}))"
-    return f"(bigint(signum({top}) * signum({bottom})) * ({size}))"
-
-
 def quotient(dividend: str, divisor: str) -> Column:
     """Divide integers and round once, halves away from zero; null if the divisor is 0."""
     return F.expr(_quotient(dividend, divisor))
@@ -80,11 +66,28 @@ def mean_amount(summed_cents: str, count: str, precision: int = 20) -> Column:
     return from_cents(_quotient(summed_cents, count), precision)
 
 
-def ratio(dividend: str, divisor: str, precision: int = 20) -> Column:
-    """The ratio of two integers, to two places."""
-    return mean_amount(f"{wide(dividend)} * 100", divisor, precision)
-
-
 def percentage(part: str, total: str, precision: int = 20) -> Column:
     """100 * part / total of two integers, to two places."""
     return mean_amount(f"{wide(part)} * 10000", total, precision)
+
+
+def _cents(amount: str) -> str:
+    size = f"abs(double({amount}))"
+    below = f"floor({size} * 100)"
+    return f"bigint(signum({amount}) * ({below} + int({size} >= ({below} + 0.5D) / 100)))"
+
+
+def _from_cents(hundredths: str, precision: int) -> str:
+    if precision <= _INTERVAL_PRECISION:
+        # An interval becomes a decimal by integer arithmetic alone, and that cast raises on
+        # overflow whatever the ANSI mode.
+        amount = f"({hundredths}) * INTERVAL '0.01' SECOND"
+    else:
+        amount = f"cast({hundredths} AS decimal(19,0)) * 0.01BD"
+    return f"cast({amount} AS decimal({precision},2))"
+
+
+def _quotient(dividend: str, divisor: str) -> str:
+    # Rounding x half away from zero gives trunc(2x) - trunc(x), whatever its sign.
+    top, bottom = wide(dividend), f"nullif({divisor}, 0)"
+    return f"(2 * {top} div {bottom} - {top} div {bottom})"

@@ -10,6 +10,7 @@ from meterbook.sources.dataset import Dataset
 from meterbook.sources.folders import materialize
 
 _ZONE = "pickup_location_id"
+_WEEKDAYS = range(7)
 # The city's volume on a weekday is the median of its latest so many occurrences with data.
 _RECENT_WEEKS = 5
 # The weight of a day in the zones' shares halves with each so many days of age.
@@ -25,42 +26,48 @@ def zone_forecast(trips: DataFrame, first_day: date, days: int = 14) -> DataFram
     zones see few trips a day, so their share over months says far more than their last week.
     Days without any data are missing loads, not quiet days, and play no part.
     """
-    counts = materialize(trips.where(F.col(_ZONE).isNotNull()).groupBy(_ZONE, pickup_date()).count())
-    past = counts.where(F.col("pickup_date") < first_day).withColumn(
-        "weekday", F.weekday("pickup_date")
+    located = trips.where(F.col(_ZONE).isNotNull())
+    counts = materialize(located.groupBy(_ZONE, pickup_date()).count())
+    past = counts.where(F.col("pickup_date") < first_day)
+    weekday = F.weekday("pickup_date")
+
+    zones = _weekday_trips(past, first_day)
+    city = zones.agg(*(F.sum(F.col("seen")[n]) for n in _WEEKDAYS)).collect()[0]
+    city = [total or 0.0 for total in city]
+    share = F.aggregate("seen", F.lit(0.0), lambda total, day: total + day) / (sum(city) or 1.0)
+    rhythm = (F.col("seen")[weekday] + _PRIOR_TRIPS) / (share * F.lit(city)[weekday] + _PRIOR_TRIPS)
+
+    horizon = F.explode(F.lit([first_day + timedelta(n) for n in range(days)]))
+    ahead = zones.withColumn("pickup_date", horizon)
+    return ahead.join(counts, [_ZONE, "pickup_date"], "left").select(
+        _ZONE,
+        "pickup_date",
+        F.coalesce("count", F.lit(0)).alias("actual_trips"),
+        (F.lit(_city_volumes(past))[weekday] * share * rhythm).alias("forecast_trips"),
     )
+
+
+def _city_volumes(past: DataFrame) -> list[float]:
+    """The trips to expect in the whole city on each weekday, from Monday on."""
     latest_first = Window.partitionBy("weekday").orderBy(F.desc("pickup_date"))
     recent = (
-        past.groupBy("weekday", "pickup_date")
+        past.groupBy(F.weekday("pickup_date").alias("weekday"), "pickup_date")
         .agg(F.sum("count").alias("trips"))
         .withColumn("weeks_ago", F.row_number().over(latest_first))
         .where(F.col("weeks_ago") <= _RECENT_WEEKS)
-        .groupBy("weekday")
-        .agg(F.median("trips"))
     )
-    volumes = dict(recent.collect())
+    volumes = dict(recent.groupBy("weekday").agg(F.median("trips")).collect())
     usual = sum(volumes.values()) / max(len(volumes), 1)
+    return [volumes.get(weekday, usual) for weekday in _WEEKDAYS]
 
-    age = F.date_diff(F.lit(first_day), "pickup_date")
-    # The floor keeps very old trips from vanishing when there are no others.
-    weight = F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(1e-12))
-    by_weekday = [F.sum((F.col("weekday") == n).cast("int") * weight * F.col("count")) for n in range(7)]
-    zones = materialize(past.groupBy(_ZONE).agg(F.array(*by_weekday).alias("seen")))
-    city = [n or 0.0 for n in zones.agg(*(F.sum(F.col("seen")[n]) for n in range(7))).collect()[0]]
 
-    share = F.aggregate("seen", F.lit(0.0), lambda a, b: a + b) / (sum(city) or 1.0)
-    horizon = [first_day + timedelta(n) for n in range(days)]
-    ahead = zones.select(_ZONE, "seen", share.alias("share"), F.explode(F.lit(horizon)).alias("pickup_date"))
-    weekday = F.weekday("pickup_date")
-    expected = F.col("share") * F.lit(city)[weekday]
-    rhythm = (F.col("seen")[weekday] + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
-    volume = F.lit([float(volumes.get(n, usual)) for n in range(7)])[weekday]
-    return ahead.join(counts, [_ZONE, "pickup_date"], "left").select(
-        _ZONE,
-        "pickup_date",
-        F.coalesce("count", F.lit(0)).alias("actual_trips"),
-        (volume * F.col("share") * rhythm).alias("forecast_trips"),
-    )
+def _weekday_trips(past: DataFrame, today: date) -> DataFrame:
+    """Each zone's trips by weekday (``seen``), older ones counting less."""
+    age = F.date_diff(F.lit(today), "pickup_date")
+    # The floor keeps very old trips from vanishing when there are no others.
+    trips = F.col("count") * F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(1e-12))
+    seen = [F.sum(F.when(F.weekday("pickup_date") == n, trips).otherwise(0)) for n in _WEEKDAYS]
+    return past.groupBy(_ZONE).agg(F.array(*seen).alias("seen"))
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,11 +61,14 @@ def proposed_ratecodes(trips: DataFrame, training_end: datetime = TRAINING_END)
 
 def _classify(cells: DataFrame, rows: DataFrame) -> DataFrame:
     codes = StringIndexer(inputCol="ratecode_id", outputCol="label").fit(cells)
+    labels = codes.labelsArray[0]
+    if len(labels) == 1:
+        return rows.withColumn("code", F.lit(labels[0]))
     clues = VectorAssembler(inputCols=list(_CLUES), outputCol="features")
     tree = DecisionTreeClassifier(
         weightCol="count", maxDepth=8, maxBins=256, impurity="entropy", seed=0
     ).fit(clues.transform(codes.transform(cells)))
-    names = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labelsArray[0])
+    names = IndexToString(inputCol="prediction", outputCol="code", labels=labels)
     return names.transform(tree.transform(clues.transform(rows)))
 
 

@@ -1,13 +1,16 @@
 """Segments of trips that are alike in distance, duration and price, by k-means."""
 
 import math
+from functools import partial
+from operator import attrgetter
 from statistics import NormalDist
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.times import duration_minutes
-from meterbook.session import local_table
+from meterbook.session import local_table, side_by_side
 from meterbook.sources.dataset import Dataset
 from meterbook.sources.folders import materialized
 
@@ -19,6 +22,13 @@ _CELL = 0.1
 _TOLERANCE = 0.02
 
 
+class _Clustering(NamedTuple):
+    """The trips nearest to each centre, and their summed squared distance from it."""
+
+    sizes: dict[Point, int]
+    cost: float
+
+
 def segments(trips: DataFrame, count: int = 6) -> DataFrame:
     """The centres of ``count`` segments in order of distance, with the trips nearest to each.
 
@@ -32,11 +42,13 @@ def segments(trips: DataFrame, count: int = 6) -> DataFrame:
         .agg(F.count("*").alias("trips"), *(F.avg(axis).alias(axis) for axis in _AXES))
         .select("trips", *_AXES)
     )
-    # The three readings rise together, so the centres start out spread along the diagonal.
-    start = [(NormalDist().inv_cdf((n + 0.5) / count),) * len(_AXES) for n in range(count)]
+    # The three readings rise together, so the centres start out along the diagonal. Starts with
+    # fewer centres get the rest from far-off trips, which can deserve a segment of their own.
+    starts = [_diagonal(size) for size in range(max(count - 2, 1), count + 1)]
     with materialized(trips.sparkSession, cells) as cells:
-        rough = _settle(cells, start, count, _TOLERANCE / 2)
-    exact = _settle(points.withColumn("trips", F.lit(1)), list(rough), count, _TOLERANCE)
+        tries = [partial(_settle, cells, start, count) for start in starts]
+        rough = min(side_by_side(trips.sparkSession, tries), key=attrgetter("cost"))
+    exact = _settle(points.withColumn("trips", F.lit(1)), list(rough.sizes), count).sizes
     return local_table(
         trips.sparkSession,
         [(segment, *centre, size) for segment, (centre, size) in enumerate(exact.items(), 1)],
@@ -56,23 +68,28 @@ def _standardized(trips: DataFrame) -> DataFrame:
     )
 
 
-def _settle(
-    points: DataFrame, centres: list[Point], count: int, tolerance: float
-) -> dict[Point, int]:
-    """Move centres to the means of their points until they stay; return each one's trips."""
+def _diagonal(count: int) -> list[Point]:
+    return [(NormalDist().inv_cdf((n + 0.5) / count),) * len(_AXES) for n in range(count)]
+
+
+def _settle(points: DataFrame, centres: list[Point], count: int) -> _Clustering:
+    """Move centres to the means of their points until they stay, adding any that are lacking."""
     means = [F.expr(f"sum({axis} * trips) / sum(trips)") for axis in _AXES]
     while centres := sorted(centres):
-        nearest = F.array_position(_distances(centres), F.array_min(_distances(centres)))
-        groups = sorted(points.groupBy(nearest).agg(F.sum("trips"), *means).collect())
+        distances = _distances(centres)
+        least = F.array_min(distances)
+        nearest = points.groupBy(F.array_position(distances, least))
+        cost = F.sum(least * F.col("trips"))
+        groups = sorted(nearest.agg(F.sum("trips"), cost, *means).collect())
         sizes = {centres[place - 1]: size for place, size, *_ in groups}
-        moved = [tuple(mean) for _, _, *mean in groups]
-        if len(sizes) < count and sizes and (spare := _farthest(points, list(sizes))):
+        moved = [group[3:] for group in groups]
+        if 0 < len(sizes) < count and (spare := _farthest(points, list(sizes))):
             centres = [*sizes, spare]
-        elif all(math.dist(*pair) <= tolerance for pair in zip(sizes, moved, strict=True)):
-            return sizes
+        elif all(math.dist(*pair) <= _TOLERANCE for pair in zip(sizes, moved, strict=True)):
+            return _Clustering(sizes, sum(group[2] for group in groups))
         else:
             centres = moved
-    return {}
+    return _Clustering({}, 0.0)
 
 
 def _distances(centres: list[Point]) -> Column:

@@ -43,7 +43,8 @@ def suspicion(trips: DataFrame) -> DataFrame:
     read = _with_readings(with_features(trips))
     values = read.select(F.posexplode(F.array(*_READINGS))).where("col IS NOT NULL")
     counts = histogram(values, ["pos"], F.rint(F.col("col") * 100) / 100)
-    quartiles = {row.pos: row[-3:] for row in exact_quantiles(counts, ["pos"], _QUARTILES).collect()}
+    found = exact_quantiles(counts, ["pos"], _QUARTILES).collect()
+    quartiles = {row.pos: (row.low, row.usual, row.high) for row in found}
 
     deviations = []
     for place, (reason, (_, least_spread)) in enumerate(_READINGS.items()):

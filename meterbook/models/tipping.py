@@ -47,9 +47,8 @@ def tip_probabilities(trips: DataFrame, training_end: datetime = TRAINING_END) -
         )
         scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(later))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    return scored.select(
-        "vendor_id", "pickup_datetime", "pickup_location_id", "payment_type", "tipped", "probability"
-    )
+    shown = ["vendor_id", "pickup_datetime", "pickup_location_id", "payment_type"]
+    return scored.select(*shown, "tipped", "probability")
 
 
 def predict_tipping(spark: SparkSession, data_dir: str) -> DataFrame:

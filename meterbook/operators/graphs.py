@@ -62,9 +62,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """For each ``node`` within reach of the origins, the least ``length`` and its fewest ``hops``."""
+    """Each ``node`` within reach of the origins, its least ``length`` and the fewest ``hops``."""
     # A free edge from each node to itself carries the best path so far into the next step.
-    stay = degrees(edges).select("node").union(origins).distinct().selectExpr("node", "node", "0L", "0")
+    nodes = edges.select("target").union(origins).distinct()
+    stay = nodes.selectExpr("target", "target", "0L", "0")
     moves = materialize(edges.selectExpr("source", "target", "weight", "1 AS hop").union(stay))
     best, steps = origins.selectExpr("node", "0L AS length", "0 AS hops"), 0
     while True:
@@ -90,11 +91,9 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
     state = materialize(pointers.selectExpr("node", "next", "node AS lowest"))
     for _ in range(state.count().bit_length() + 1):
         ahead = state.selectExpr("node AS next", "next AS further", "lowest AS component")
-        state = materialize(
-            state.select("node", "next", "lowest")
-            .join(ahead, "next")
-            .selectExpr("node", "further AS next", "least(lowest, component) AS lowest", "component")
-        )
+        joined = state.drop("component").join(ahead, "next")
+        lowest = "least(lowest, component) AS lowest"
+        state = materialize(joined.selectExpr("node", "further AS next", lowest, "component"))
     return state.select("node", "component")
 
 

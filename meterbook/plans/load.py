@@ -56,11 +56,12 @@ def replace_months(
     audit = [(*month, *(count.get(month, 0) for count in counts)) for month in months]
     for entry in audit:
         log.info("%04d-%02d: %d rows in the file, %d displaced, %d loaded", *entry)
+    per_mille = quotient("rows_loaded * 1000", "total_rows")
     records = local_table(spark, audit, dict.fromkeys(FILE_MONTH, "int") | _COUNTS).select(
         wall_clock(loaded_at).alias("loaded_at"),
         landed_name().alias("file_name"),
         *_COUNTS,
-        (quotient("rows_loaded * 1000", "total_rows") / 10).cast("decimal(4,1)").alias("pct_loaded"),
+        (per_mille / 10).cast("decimal(4,1)").alias("pct_loaded"),
     )
     warehouse.append(LOADS, records.coalesce(1))
 
@@ -142,7 +143,8 @@ def append_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_raw(data)
     appended = append_missing_months(warehouse, data.offered(), utc_now())
-    states = {"rows_before": data.raw(), "rows_appended": appended, "rows_after": warehouse.read(RAW)}
+    stored = warehouse.read(RAW)
+    states = {"rows_before": data.raw(), "rows_appended": appended, "rows_after": stored}
     before, new, after = (
         rows.select(*FILE_MONTH, "trip_distance", F.lit(state).alias("state"))
         for state, rows in states.items()

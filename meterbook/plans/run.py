@@ -18,14 +18,14 @@ from meterbook.functions.times import utc_now
 from meterbook.operators.measures import revenue_by, total_revenue
 from meterbook.operators.planning import plan_months
 from meterbook.plans.ingest import requested_months
-from meterbook.plans.load import load_files, rows_by_month
+from meterbook.plans.load import load_files
 from meterbook.plans.transform import transform
 from meterbook.schemas import DAILY, FILE_MONTH, LAYERS, MONTHLY, RAW, STAGED
 from meterbook.session import local_table
 from meterbook.sources.dataset import TABLES
 from meterbook.sources.landing import FetchError, Landing, Order, Source
 from meterbook.sources.lookups import Lookups
-from meterbook.sources.monthly_files import open_files, rows_of
+from meterbook.sources.monthly_files import count_rows
 from meterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def plan_run(requested: DataFrame, source: Source, landing: Landing, raw: DataFr
         requested.sparkSession, [(o.url, 200) for o in offers.values()], TABLES["source_files"]
     )
     plan = plan_months(requested, probes, landing.listing(), raw.where(in_months(offers)))
-    actions = {Month(year, month): a for year, month, a in plan.select(*FILE_MONTH, "action").collect()}
+    actions = {Month(row.file_year, row.file_month): row.action for row in plan.collect()}
     return [Step(month, action, offers.get(month)) for month, action in sorted(actions.items())]
 
 
@@ -119,7 +119,7 @@ def land_available(
     spark = landing.spark
     offers = find_offers(requested_months(spark, start_period, end_period), source)
     sizes = landing.fetch(list(offers.values()))
-    counts = rows_by_month(rows_of(spark, open_files(spark, sizes)))
+    counts = count_rows(spark, list(sizes))
     return local_table(
         spark,
         [
@@ -127,7 +127,7 @@ def land_available(
                 str(month),
                 order.url.rpartition("/")[2],
                 order.landed_name,
-                counts.get(month, 0),
+                counts.get(order.landed_name, 0),
                 sizes[landing.path(order.landed_name)],
             )
             for month, order in offers.items()

@@ -88,7 +88,7 @@ def transform_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = {table.name: table for table in LOOKUP_TABLES} | MODELS
     sizes = (
-        warehouse.read(table).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        warehouse.read(table).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name, table in stored.items()
     )
     return reduce(DataFrame.union, sizes).join(checks, "table_name", "left").fillna(0)

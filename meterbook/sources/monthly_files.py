@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -56,6 +56,12 @@ def rows_of(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:
     return reduce(DataFrame.union, readable)
 
 
+def count_rows(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """The rows of each file that has any, by file name, whatever its columns. None is read."""
+    files = spark.read.schema("unread int").parquet(*paths)
+    return dict(files.groupBy("_metadata.file_name").count().collect())
+
+
 def cause_of(failure: Exception) -> str:
     """The line of a Spark error that says what went wrong."""
     text = str(failure)

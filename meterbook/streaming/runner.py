@@ -55,7 +55,9 @@ class Runner:
         writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
         return self._start(table, writer)
 
-    def maintain(self, table: Table, totals: DataFrame, apply: Handler, mode: str) -> StreamingQuery:
+    def maintain(
+        self, table: Table, totals: DataFrame, apply: Handler, mode: str
+    ) -> StreamingQuery:
         """Like ``for_each_batch``, for an aggregation in 'update' or 'complete' mode.
 
         ``apply`` gets a stored copy of the output. The batch itself can be read only once, and

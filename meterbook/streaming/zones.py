@@ -81,9 +81,10 @@ def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
         earliest = F.min(year_month_of(f"first_pickup - INTERVAL '{_LONGEST_PAUSE}'"))
         # Spells that ended before the changed slots could reach back stay as they are stored.
         if first_month := changed.agg(earliest).collect()[0][0]:
-            spells = join_slots(warehouse.read(ZONE_SLOTS)).where(F.col("year_month") >= first_month)
+            spells = join_slots(warehouse.read(ZONE_SLOTS))
+            recent = spells.where(F.col("year_month") >= first_month)
             affected = [p for p in warehouse.partitions(ZONE_SPELLS) if p[0] >= first_month]
-            warehouse.replace(ZONE_SPELLS, spells, affected)
+            warehouse.replace(ZONE_SPELLS, recent, affected)
 
     with state_on_disk(warehouse.spark):
         return runner.maintain(ZONE_SPELLS, slots, update, "update")
@@ -102,9 +103,8 @@ def join_slots(slots: DataFrame) -> DataFrame:
             F.max("last_pickup").alias("spell_end"),
             *(F.sum(name).alias(name) for name in ("total_trips", "revenue_cents")),
         )
-        .select(
-            *ZONE_SPELLS.key, "spell_end", "total_trips", total_revenue(), year_month_of("spell_end")
-        )
+        .select("*", total_revenue(), year_month_of("spell_end"))
+        .select(*ZONE_SPELLS.columns)
     )
 
 

@@ -68,7 +68,8 @@ def _trip_tables(rng: random.Random) -> dict[str, list[dict]]:
     for month, days in _OFFERED_DAYS.items():
         offered += [row for row in _made_up_trips(rng, *month, days) if row["vendorid"] != 9]
     offered.append(trip("2024-11-20 08:00", total_amount=NAN))
-    named = [row | {"file_name": "raw_{file_year}_{file_month}.parquet".format(**row)} for row in offered]
+    pattern = "raw_{file_year}_{file_month}.parquet"
+    named = [row | {"file_name": pattern.format(**row)} for row in offered]
     strangers = ["raw_2024_01.parquet", "RAW_2024_1.parquet", "raw_2024_1.parquet\n", "notes.txt"]
     return {"raw_trips": raw, "source_trips": named + [trip(file_name=name) for name in strangers]}
 

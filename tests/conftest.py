@@ -7,6 +7,9 @@ from meterbook.session import build_session
 from meterbook.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_dataset
 
+# Tests run thousands of tiny jobs, which a JVM that compiles hastily finishes sooner.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,9 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            # Tests run thousands of tiny jobs, which a quickly warmed-up JVM finishes sooner.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )

@@ -107,5 +107,5 @@ def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> Non
 
 
 def _rows(table: pa.Table) -> Counter:
-    columns = (["NaN" if value != value else value for value in c.to_pylist()] for c in table.columns)
+    columns = (["NaN" if v != v else v for v in column.to_pylist()] for column in table.columns)
     return Counter(zip(*columns, strict=True))

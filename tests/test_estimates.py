@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tests.support import as_dict, bag, frame, trip, trips_frame
 
 def many_trips(spark, count, **columns):
     """A large number of made-up trips of January 2024; the expressions may use ``id``."""
-    numbered = trips_frame(spark, [trip()]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    numbered = trips_frame(spark, [trip()]).selectExpr("*", f"explode(sequence(1, {count})) AS id")
     return numbered.repartition(5).withColumns({n: F.expr(e) for n, e in columns.items()})
 
 
@@ -26,7 +27,7 @@ def assert_quantiles_are_close(trips, estimated):
     values = defaultdict(list)
     for row in trips.collect():
         month = f"{row.pickup_datetime:%Y-%m}"
-        minutes = (row.dropoff_datetime - row.pickup_datetime) / row.pickup_datetime.resolution / 6e7
+        minutes = (row.dropoff_datetime - row.pickup_datetime) / timedelta(minutes=1)
         values[month, "total_amount"].append(row.total_amount)
         values[month, "trip_distance"].append(row.trip_distance)
         values[month, "duration_minutes"].append(minutes)
@@ -54,8 +55,9 @@ def test_distinct_routes_of_awkward_trips(spark, awkward_data):
     routes = defaultdict(list)
     for row in routed(Dataset(spark, awkward_data).trips()).collect():
         day = f"{row.pickup_datetime:%Y-%m-%d}"
+        route = row.pickup_location_id, row.dropoff_location_id
         for grain, period in (("day", day), ("month", day[:7]), ("all", "all")):
-            routes[row.vendor_id, grain, period].append((row.pickup_location_id, row.dropoff_location_id))
+            routes[row.vendor_id, grain, period].append(route)
     expected = {(*key, len(seen), len(set(seen))): 1 for key, seen in routes.items()}
     assert bag(estimates.approx_distinct_routes(spark, awkward_data)) == expected
 
@@ -106,4 +108,5 @@ def test_candidates_are_all_rows_when_the_clues_are_too_many_to_broadcast(spark)
 
 def test_files_of_a_repeated_trip_are_counted_beyond_64_months(spark):
     rows = [trip(file_year=2018 + n // 12, file_month=n % 12 + 1) for n in range(130)] * 2
-    assert bag(repeats(frame(spark, rows)), "copies", "file_count", "staged_copies") == {(260, 130, 2): 1}
+    found = repeats(frame(spark, rows))
+    assert bag(found, "copies", "file_count", "staged_copies") == {(260, 130, 2): 1}

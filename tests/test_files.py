@@ -47,7 +47,8 @@ def test_drifting_files_come_to_one_schema(spark, tmp_path):
     ]
     rows = rows_of(spark, open_files(spark, paths))
     assert rows.dtypes == [*TRIP_FIELDS.items(), ("file_year", "int"), ("file_month", "int")]
-    assert bag(rows, "file_month", "vendorid", "passenger_count", "airport_fee", "tpep_pickup_datetime") == {
+    shown = ["file_month", "vendorid", "passenger_count", "airport_fee", "tpep_pickup_datetime"]
+    assert bag(rows, *shown) == {
         (1, 2, 3.0, None, datetime(2024, 11, 3, 6, 30)): 1,
         (10, 1, None, 1.25, None): 1,
         (10, None, 1.5, None, None): 1,
@@ -88,7 +89,8 @@ def test_a_file_replaces_its_own_month_and_a_reload_changes_nothing(spark, wareh
 def test_each_bad_file_fails_alone_and_keeps_its_month(spark, warehouse, tmp_path):
     warehouse.replace(RAW, frame(spark, [trip(file_month=month) for month in range(1, 8)]))
     rows = [trip(total_amount=float(n)) for n in range(500)]
-    good, cut, damaged = (Path(write_file(tmp_path / f"raw_2024_{m}.parquet", rows)) for m in (1, 2, 3))
+    good, cut, damaged = (tmp_path / f"raw_2024_{month}.parquet" for month in (1, 2, 3))
+    write_file(good, rows)
     # Two files are corrupted on purpose: one loses its footer, the other only its first pages.
     cut.write_bytes(good.read_bytes()[:1000])
     damaged.write_bytes(b"PAR1" + b"\xff" * 300 + good.read_bytes()[304:])

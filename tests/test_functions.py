@@ -35,7 +35,17 @@ def test_amounts_round_as_written_in_decimal(spark):
 
 def test_cents_of_decimals_and_nulls(spark):
     amounts = [Decimal("0.29"), Decimal("-1.15"), Decimal("99999999.99"), None]
-    assert evaluate(spark, amounts, "decimal(10,2)", numbers.cents("x")) == [29, -115, 10**10 - 1, None]
+    found = evaluate(spark, amounts, "decimal(10,2)", numbers.cents("x"))
+    assert found == [29, -115, 10**10 - 1, None]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_cents_become_decimals_of_the_asked_width_or_fail(spark, ansi):
+    with setting(spark, "spark.sql.ansi.enabled", ansi):
+        largest = evaluate(spark, [2**63 - 1], "bigint", numbers.from_cents("x"))
+        assert largest == [Decimal("92233720368547758.07")]
+        with pytest.raises(PySparkException):
+            evaluate(spark, [10**12], "bigint", numbers.from_cents("x", 12))
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -59,7 +69,8 @@ def test_quotients_are_rounded_once(spark):
     rows = local_table(spark, [*pairs, (1, 0), (None, 1)], {"a": "bigint", "b": "bigint"})
     exact = [Fraction(a, b) for a, b in pairs]
     expected = [math.floor(abs(q) + Fraction(1, 2)) * (1 if q > 0 else -1) for q in exact]
-    assert [row[0] for row in rows.select(numbers.quotient("a", "b")).collect()] == [*expected, None, None]
+    found = [row[0] for row in rows.select(numbers.quotient("a", "b")).collect()]
+    assert found == [*expected, None, None]
 
 
 def test_percentage_of_sums_near_the_bigint_limit(spark):
@@ -69,16 +80,18 @@ def test_percentage_of_sums_near_the_bigint_limit(spark):
 
 def test_durations_are_wall_clock_time_across_a_clock_change(spark):
     ride = (datetime(2024, 3, 10, 1, 50), datetime(2024, 3, 10, 3, 10, 0, 999_999))
-    rows = local_table(spark, [ride], dict.fromkeys(["pickup_datetime", "dropoff_datetime"], "timestamp_ntz"))
+    columns = dict.fromkeys(["pickup_datetime", "dropoff_datetime"], "timestamp_ntz")
+    rows = local_table(spark, [ride], columns)
     durations = rows.select(times.duration_seconds(), times.duration_micros()).first()
     assert tuple(durations) == (4800, 4_800_999_999)
 
 
 def test_utc_readings_ignore_the_session_zone(spark):
     repeated_hour = datetime(2024, 11, 3, 6, 30, tzinfo=UTC)
-    assert evaluate(spark, [repeated_hour], "timestamp", times.in_utc("x")) == [datetime(2024, 11, 3, 6, 30)]
+    expected = [repeated_hour.replace(tzinfo=None)]
+    assert evaluate(spark, [repeated_hour], "timestamp", times.in_utc("x")) == expected
     eastern = repeated_hour.astimezone(timezone(timedelta(hours=-5)))
-    assert evaluate(spark, [0], "int", times.wall_clock(eastern)) == [datetime(2024, 11, 3, 6, 30)]
+    assert evaluate(spark, [0], "int", times.wall_clock(eastern)) == expected
 
 
 def test_python_and_spark_read_file_names_alike(spark):

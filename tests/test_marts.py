@@ -82,7 +82,7 @@ def test_monthly_means_are_over_trips_not_days(spark, lookups):
 def test_labels_neither_lose_nor_multiply_trips(spark, warehouse, lookups):
     twice = local_table(spark, [(1, "A"), (1, "B")], VENDORS.columns)
     store_lookups(warehouse, lookups._replace(vendors=twice))
-    staged = stage(frame(spark, [trip(ratecodeid=None), trip(vendorid=3, ratecodeid=98.5 + 0.1)]))
+    staged = stage(frame(spark, [trip(ratecodeid=None), trip(vendorid=3, ratecodeid=98.6)]))
     labelled = enrich(staged, stored_lookups(warehouse))
     assert bag(labelled, "vendor_name", "ratecode_description") == {
         ("B", None): 1,
@@ -94,7 +94,8 @@ def test_violations_fail_the_run_but_keep_its_tables(warehouse, raw, lookups):
     warehouse.replace(RAW, raw)
     outcome = transform(warehouse, lookups)
     assert (outcome.status, outcome.results.count()) == ("failed", 22)
-    assert as_dict(outcome.results.where("NOT passed"), "table_name", "column_name", "violations") == {
+    failures = outcome.results.where("NOT passed")
+    assert as_dict(failures, "table_name", "column_name", "violations") == {
         ("staged", "vendor_id"): 1,
         ("staged", "passenger_count"): 1,
         ("daily", "vendor_id"): 1,
@@ -116,7 +117,8 @@ def test_an_oversized_value_stops_the_transform_and_keeps_the_old_tables(spark,
 
 
 def test_undocumented_codes_fail_the_run(spark, warehouse, lookups):
-    assert check_codes(warehouse, trips_frame(spark, [trip(vendorid=None)]), lookups)[0].status == "succeeded"
+    outcome, _ = check_codes(warehouse, trips_frame(spark, [trip(vendorid=None)]), lookups)
+    assert outcome.status == "succeeded"
     outcome, unlisted = check_codes(warehouse, trips_frame(spark, [trip(payment_type=8)]), lookups)
     assert outcome.status == "failed"
     assert bag(unlisted) == {("payment_type", 8, 1, "2024-01", "2024-01"): 1}
@@ -193,6 +195,7 @@ def test_reports_are_ordered(spark, lookups):
     rows += [trip("2024-02-01 10:00", total_amount=1.0), trip(vendorid=7, total_amount=99.0)]
     totals = vendor_day_totals(trips_frame(spark, rows))
     best = reports.top_days(daily_mart(totals, lookups.vendors), 3).collect()
-    assert [(r.pickup_date.day, r.vendor_name[:4]) for r in best] == [(5, "Heli"), (4, "Heli"), (5, "Curb")]
+    assert [row.pickup_date.day for row in best] == [5, 4, 5]
+    assert [row.vendor_name for row in best] == ["Helix", "Helix", "Curb Mobility, LLC"]
     months = reports.monthly_vendors(monthly_mart(totals, lookups.vendors)).collect()
     assert [row.total_revenue for row in months] == [1, 111, 12, 12]

@@ -84,7 +84,8 @@ def test_fares_follow_the_tariffs_despite_overcharges(trips):
     past, later = past_and_later(trips.where("fare_amount IS NOT NULL"))
     result = fares.expected_fares(trips).toArrow().to_pandas()
     assert len(result) == len(later) and np.isfinite(result.expected_fare).all()
-    assert result.excess.abs().median() < 0.1 * (later.fare_amount - past.fare_amount.median()).abs().median()
+    naive = (later.fare_amount - past.fare_amount.median()).abs().median()
+    assert result.excess.abs().median() < 0.1 * naive
 
 
 def test_tip_probabilities_beat_the_overall_share(trips):
@@ -123,6 +124,12 @@ def test_models_without_a_past(spark):
         ratecodes.proposed_ratecodes(trips)
 
 
+@pytest.mark.parametrize("codes", [[4.0], [4.0, 4.0, 7.0]])
+def test_codes_are_proposed_even_if_nothing_tells_them_apart(spark, codes):
+    trips = trips_frame(spark, [*(trip(ratecodeid=code) for code in codes), trip(ratecodeid=None)])
+    assert bag(ratecodes.proposed_ratecodes(trips), "predicted_ratecode") == {(4,): 1}
+
+
 def test_the_forecast_beats_last_week(spark, data_root):
     trips = Dataset(spark, str(data_root / "sf0.01")).trips()
     counts = as_dict(
@@ -157,7 +164,7 @@ def assert_segments_fit(trips, count):
     minutes = (rows.dropoff_datetime - rows.pickup_datetime).dt.total_seconds() / 60
     points = np.log1p(np.c_[rows.trip_distance, minutes, rows.total_amount])
     varies = np.ptp(points, axis=0) > 0
-    points = np.where(varies, points - points.mean(axis=0), 0) / np.where(varies, points.std(axis=0), 1)
+    points = (points - points.mean(axis=0)) / np.where(varies, points.std(axis=0), np.inf)
     found = np.array(segments.segments(trips).collect())
     centres = found[:, 1:4]
     distances = np.square(points[:, None] - centres).sum(axis=2)
@@ -165,7 +172,8 @@ def assert_segments_fit(trips, count):
     assert list(found[:, 0]) == list(range(1, count + 1))
     assert list(centres[:, 0]) == sorted(centres[:, 0])
     assert list(found[:, 4]) == list(np.bincount(nearest))
-    assert all(math.dist(c, points[nearest == n].mean(axis=0)) < 0.05 for n, c in enumerate(centres))
+    for n, centre in enumerate(centres):
+        assert math.dist(centre, points[nearest == n].mean(axis=0)) < 0.05
     assert distances.min(axis=1).sum() <= 0.3 * np.square(points).sum()
 
 
@@ -192,7 +200,8 @@ def test_planted_faults_get_the_highest_scores(spark):
         "tip": {"tip_amount": 300.0, "total_amount": 314.1},
         "passengers": {"passenger_count": 48.0},
     }
-    honest = [row for row in made_up_city() if row["fare_amount"] <= row["total_amount"] and row["ratecodeid"]]
+    coded = (row for row in made_up_city() if row["ratecodeid"])
+    honest = [row for row in coded if row["fare_amount"] <= row["total_amount"]]
     planted = [trip(vendorid=10 + n, **normal | fault) for n, fault in enumerate(faults.values())]
     blank = trip(vendorid=None, fare_amount=None, tip_amount=None)
     scored = suspects.suspicion(trips_frame(spark, [*honest, *planted, blank])).collect()

@@ -4,6 +4,7 @@ import heapq
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -20,7 +21,8 @@ def rides(spark, legs):
 
 def random_legs(seed, zones, count):
     rng = random.Random(seed)
-    return [(rng.randrange(zones - 3), rng.randrange(zones), rng.randint(1, 4)) for _ in range(count)]
+    pick = rng.randrange
+    return [(pick(zones - 3), pick(zones), pick(1, 5)) for _ in range(count)]
 
 
 def test_flow_rank_solves_the_walk(spark):
@@ -51,7 +53,7 @@ def test_travel_times_equal_dijkstra(spark):
             best[zone] = (seconds, hops)
             for (a, b), times in durations.items():
                 if a == zone:
-                    heapq.heappush(queue, (seconds + sorted(times)[(len(times) - 1) // 2], hops + 1, b))
+                    heapq.heappush(queue, (seconds + median_low(times), hops + 1, b))
 
     zones = {zone for leg in legs for zone in leg[:2]}
     expected = {(zone, 0, *best.get(zone, (None, None))): 1 for zone in zones}

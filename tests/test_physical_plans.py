@@ -56,13 +56,12 @@ def test_a_mart_reads_only_its_columns_and_combines_before_its_one_shuffle(data,
     assert "store_and_fwd_flag" not in plan and "tolls_amount" not in plan
 
 
-@pytest.mark.parametrize("months", ["in", "from"])
-def test_month_filters_prune_partitions(spark, warehouse, plan_of, months):
+def test_month_filters_prune_partitions(spark, warehouse, plan_of):
     warehouse.replace(RAW, frame(spark, [trip(), trip(file_month=2)]))
-    february = Month(2024, 2)
-    rows = warehouse.read(RAW).where(in_months([february]) if months == "in" else from_month(february))
-    assert re.search(r"PartitionFilters: \[[^\]]*file_month", plan_of(rows))
-    assert rows.count() == 1
+    for wanted in (in_months([Month(2024, 2)]), from_month(Month(2024, 2))):
+        rows = warehouse.read(RAW).where(wanted)
+        assert re.search(r"PartitionFilters: \[[^\]]*file_month", plan_of(rows))
+        assert rows.count() == 1
 
 
 @pytest.mark.parametrize(
@@ -75,7 +74,12 @@ def test_trips_are_scanned_once_and_never_joined(spark, small_data, plan_of, que
 
 @pytest.mark.parametrize(
     "query",
-    [enrich_trips, trips.total_amount_mismatches, revenue.charge_breakdown, suspects.score_suspect_trips],
+    [
+        enrich_trips,
+        trips.total_amount_mismatches,
+        revenue.charge_breakdown,
+        suspects.score_suspect_trips,
+    ],
 )
 def test_wide_projections_stay_small_enough_to_be_compiled(spark, small_data, plan_of, query):
     rows = query(spark, small_data)

@@ -85,7 +85,8 @@ def test_runs_skip_what_is_there_and_only_a_backfill_reaches_old_months(site):
     site.publish("2024-01", 1)
     site.publish("2024-03", 3)
     first = site.run(now=datetime(2024, 4, 1))
-    assert (first.status, actions(first.steps)[:3]) == ("succeeded", ["fetch", "unavailable", "fetch"])
+    assert first.status == "succeeded"
+    assert actions(first.steps) == ["fetch", "unavailable", "fetch"] + ["unavailable"] * 9
 
     site.publish("2024-01", 5)
     site.publish("2024-02", 2)

@@ -1,7 +1,6 @@
 """Streams reach the same result whatever the order of arrival, and across stops and crashes."""
 
 import random
-import time
 from datetime import datetime
 from pathlib import Path
 
@@ -44,22 +43,31 @@ def forget_last_commit(runner):
             path.unlink()
 
 
-def feed(runner, whole, arriving, tables, start):
-    """Deliver each table in two random halves, with a stop after each and a crash after the last."""
-    for name in tables:
-        rows = pq.read_table(whole.path(name))
-        order = random.Random(5).sample(range(len(rows)), len(rows))
-        for half in range(2):
-            pq.write_table(rows.take(order[half::2]), f"{arriving.path(name)}/{half}.parquet")
-            finish(*start())
-    forget_last_commit(runner)
-    finish(*start())
+@pytest.fixture
+def feed(runner, whole, arriving):
+    """Deliver tables in random halves, with a stop after each half and a crash after the last."""
+
+    def deliver(tables, start, *inputs):
+        def drain():
+            started = start(runner, *inputs)
+            finish(*(started if isinstance(started, list) else [started]))
+
+        for name in tables:
+            rows = pq.read_table(whole.path(name))
+            order = random.Random(5).sample(range(len(rows)), len(rows))
+            for half in range(2):
+                pq.write_table(rows.take(order[half::2]), f"{arriving.path(name)}/{half}.parquet")
+                drain()
+        forget_last_commit(runner)
+        drain()
+
+    return deliver
 
 
-def test_loading(runner, whole, arriving):
+def test_loading(runner, whole, arriving, feed):
     began = utc_now()
     stream = arriving.stream("source_trips")
-    feed(runner, whole, arriving, ["source_trips"], lambda: [intake.start_load(runner, stream)])
+    feed(["source_trips"], intake.start_load, stream)
     stored = runner.appended(intake.STREAMED_RAW)
     assert stored.dtypes == list(RAW.columns.items())
     assert bag(stored.drop("loaded_at")) == bag(nan_to_null(whole.offered()))
@@ -67,9 +75,9 @@ def test_loading(runner, whole, arriving):
     assert len(moments) == 2 and all(began < moment < utc_now() for (moment,) in moments)
 
 
-def test_staging_and_quarantine(runner, whole, arriving):
+def test_staging_and_quarantine(runner, whole, arriving, feed):
     stream, lookups = arriving.stream("raw_trips"), whole.lookups()
-    feed(runner, whole, arriving, ["raw_trips"], lambda: intake.start_staging(runner, stream, lookups))
+    feed(["raw_trips"], intake.start_staging, stream, lookups)
     labelled = runner.appended(intake.STREAMED_ENRICHED).select(*intake.STREAMED_ENRICHED.columns)
     assert_matches_sql(labelled, intake.stream_stage_enrich, whole.folder)
     quarantined, dropped = runner.appended(intake.STREAMED_REJECTS), rejects(whole.raw())
@@ -77,31 +85,32 @@ def test_staging_and_quarantine(runner, whole, arriving):
     assert labelled.count() + quarantined.count() == whole.raw().count()
 
 
-def test_fault_counts(runner, whole, arriving):
+def test_fault_counts(runner, whole, arriving, feed):
     stream, lookups = arriving.stream("source_trips"), whole.lookups()
-    feed(runner, whole, arriving, ["source_trips"], lambda: [intake.start_fault_counts(runner, stream, lookups)])
+    feed(["source_trips"], intake.start_fault_counts, stream, lookups)
     counts = runner.warehouse.read(intake.FILE_FAULTS)
     assert_matches_sql(counts, intake.stream_quality_counts, whole.folder)
 
 
-def test_deduplication(runner, whole, arriving):
+def test_deduplication(runner, whole, arriving, feed):
     stream = arriving.stream("raw_trips")
-    feed(runner, whole, arriving, ["raw_trips"], lambda: [intake.start_deduplication(runner, stream)])
+    feed(["raw_trips"], intake.start_deduplication, stream)
     stored = runner.warehouse.read(intake.DISTINCT_TRIPS).select(*TRIP_FIELDS)
     assert_matches_sql(stored, intake.stream_distinct_trips, whole.folder)
 
 
-def test_daily_mart(runner, whole, arriving):
+def test_daily_mart(runner, whole, arriving, feed):
     stream, vendors = arriving.stream("raw_trips"), whole.vendors()
-    feed(runner, whole, arriving, ["raw_trips"], lambda: [marts.start_daily_mart(runner, stream, vendors)])
+    feed(["raw_trips"], marts.start_daily_mart, stream, vendors)
     mart = runner.warehouse.read(DAILY).drop("year_month")
     assert_matches_sql(mart, marts.stream_daily_metrics, whole.folder)
 
 
 @pytest.mark.parametrize("tables", [["raw_trips", "source_trips"], ["source_trips", "raw_trips"]])
-def test_the_newest_issue_wins_in_either_order(runner, whole, arriving, tables):
-    issued = marts.as_issues(arriving.stream("raw_trips"), with_file_month(arriving.stream("source_trips")))
-    feed(runner, whole, arriving, tables, lambda: [marts.start_latest_issues(runner, issued)])
+def test_the_newest_issue_wins_in_either_order(runner, whole, arriving, feed, tables):
+    reissued = with_file_month(arriving.stream("source_trips"))
+    issued = marts.as_issues(arriving.stream("raw_trips"), reissued)
+    feed(tables, marts.start_latest_issues, issued)
     mart = runner.warehouse.read(marts.LATEST_ISSUES)
     assert_matches_sql(mart, marts.stream_month_replacement, whole.folder)
 
@@ -114,16 +123,16 @@ def test_the_newest_issue_wins_in_either_order(runner, whole, arriving, tables):
     ],
     ids=["demand", "spells"],
 )
-def test_zone_views(runner, whole, arriving, start, table, query):
+def test_zone_views(runner, whole, arriving, feed, start, table, query):
     stream = arriving.stream("raw_trips")
-    feed(runner, whole, arriving, ["raw_trips"], lambda: [start(runner, stream)])
+    feed(["raw_trips"], start, stream)
     assert_matches_sql(runner.warehouse.read(table).drop("year_month"), query, whole.folder)
 
 
 def test_a_late_pickup_unites_spells_across_the_turn_of_a_month(runner, arriving):
-    batches = [["2024-01-31 23:40", "2024-02-01 00:40", "2024-02-01 01:10:00.000001"], ["2024-02-01 00:10"]]
-    for n, pickups in enumerate(batches):
-        write_file(Path(arriving.path("raw_trips"), f"{n}.parquet"), map(trip, pickups), RAW.columns)
+    apart = ["2024-01-31 23:40", "2024-02-01 00:40", "2024-02-01 01:10:00.000001"]
+    for n, pickups in enumerate([apart, ["2024-02-01 00:10"]]):
+        write_file(Path(arriving.path("raw_trips"), str(n)), map(trip, pickups), RAW.columns)
         finish(zones.start_spells(runner, arriving.stream("raw_trips")))
     assert bag(runner.warehouse.read(zones.ZONE_SPELLS), "spell_start", "total_trips") == {
         (datetime(2024, 1, 31, 23, 40), 3): 1,
@@ -136,7 +145,7 @@ def test_a_stream_with_an_interval_keeps_running(runner, whole, arriving):
     query = marts.start_daily_mart(live, arriving.stream("raw_trips"), whole.vendors())
     try:
         for n in range(2):
-            draft = Path(write_file(Path(arriving.folder, str(time.time_ns())), [trip()], RAW.columns))
+            draft = Path(write_file(Path(arriving.folder, "draft"), [trip()], RAW.columns))
             draft.rename(f"{arriving.path('raw_trips')}/{n}.parquet")
             query.processAllAvailable()
             assert bag(runner.warehouse.read(DAILY), "total_trips") == {(n + 1,): 1}

@@ -45,16 +45,16 @@ def test_upsert_matches_null_keys_and_rewrites_only_touched_partitions(filled, i
     untouched = files_of(filled, 2)
     for _ in range(2):
         filled.upsert(ITEMS, items((None, 7, 1), (2, 7, 4)))
-    assert set(bag(filled.read(ITEMS)).elements()) == {(1, 1, 1), (None, 7, 1), (1, 1, 2), (1, 1, 3), (2, 7, 4)}
-    assert filled.read(ITEMS).count() == 5
+    expected = [(1, 1, 1), (None, 7, 1), (1, 1, 2), (1, 1, 3), (2, 7, 4)]
+    assert bag(filled.read(ITEMS)) == dict.fromkeys(expected, 1)
     assert files_of(filled, 2) == untouched
 
 
 @pytest.mark.parametrize("change", ["replace", "upsert", "upsert_stored", "append"])
 def test_a_write_that_fails_midway_changes_nothing(spark, filled, change):
     before = bag(filled.read(ITEMS))
-    breaks = F.when(F.col("id") == 3, F.raise_error("made-up fault")).otherwise(0)
-    rows = spark.range(1, 4).select(F.lit(1).alias("id"), breaks.alias("n"), F.expr("int(id) AS part"))
+    breaks = "if(id = 3, raise_error('made-up fault'), 0) AS n"
+    rows = spark.range(1, 4).selectExpr("1 AS id", breaks, "int(id) AS part")
     with pytest.raises(PySparkException):
         getattr(filled, change)(ITEMS, rows)
     assert bag(filled.read(ITEMS)) == before
