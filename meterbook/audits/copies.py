@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.numbers import cents, from_cents
 from meterbook.functions.periods import month_number, year_month, year_month_of
 from meterbook.operators.joins import candidates_for, join_on_keys
-from meterbook.operators.staging import RULES, is_valid, nan_to_null
+from meterbook.operators.staging import breaks, is_valid, nan_to_null
 from meterbook.schemas import FILE_MONTH, TRIP_FIELDS
 from meterbook.sources.dataset import Dataset
 from meterbook.sources.folders import materialize
@@ -54,10 +54,11 @@ def misfiled(raw: DataFrame) -> DataFrame:
     """Rows filed outside their pickup month, and the money of those that their own file lacks."""
     key = [*_RIDE, "total_amount"]
     rows = nan_to_null(raw.select(*key, *FILE_MONTH))
-    strays = materialize(rows.where(f"NOT ({RULES['month']})").groupBy(*key, *FILE_MONTH).count())
+    rows = rows.where("tpep_pickup_datetime IS NOT NULL")
+    strays = materialize(rows.where(breaks("month")).groupBy(*key, *FILE_MONTH).count())
     # Strays cluster around the turn of a month, so most of the table need not be shuffled.
     day = F.col("tpep_pickup_datetime").cast("date")
-    at_home = candidates_for(rows.where(RULES["month"]), strays, day)
+    at_home = candidates_for(rows.where(~breaks("month")), strays, day)
     originals = at_home.select(*key).distinct().withColumn("found", F.lit(True))
 
     pickup = "year(tpep_pickup_datetime)", "month(tpep_pickup_datetime)"

@@ -13,7 +13,7 @@ from meterbook.schemas import DAILY, MONTHLY, RAW, STAGED
 from meterbook.session import build_session
 from meterbook.sources.database import Database
 from meterbook.sources.landing import Landing, Source
-from meterbook.sources.lookups import Lookups, latest_edition, read_lines, standard_lookups
+from meterbook.sources.lookups import Lookups, standard_lookups
 from meterbook.sources.warehouse import Warehouse
 
 _SHOWN_ROWS = 1000
@@ -25,10 +25,12 @@ _REPORTS = {
 }
 
 
-def _lookups(warehouse: Warehouse, args: argparse.Namespace) -> Lookups:
-    if args.lookups:
-        return latest_edition(read_lines(warehouse.spark, args.lookups))
-    return standard_lookups(warehouse.spark)
+def _lookups(warehouse: Warehouse, args: argparse.Namespace) -> Lookups | None:
+    """The lists that remain to be stored: the standard ones, or none once CSV files are loaded."""
+    if not args.lookups:
+        return standard_lookups(warehouse.spark)
+    load_csv_lists(warehouse, args.lookups)
+    return None
 
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> str:
@@ -42,10 +44,8 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> str:
 
 def _seed(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Store the code lists."""
-    if args.lookups:
-        load_csv_lists(warehouse, args.lookups)
-    else:
-        store_lookups(warehouse, standard_lookups(warehouse.spark))
+    if lookups := _lookups(warehouse, args):
+        store_lookups(warehouse, lookups)
 
 
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:

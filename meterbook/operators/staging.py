@@ -6,29 +6,32 @@ from pyspark.sql import functions as F
 from meterbook.functions.numbers import two_places, whole
 from meterbook.schemas import DECIMAL_FIELDS, MEASURED_FIELDS, STAGED, STAGED_NAMES
 
+# Comparing first days takes the pickup apart once instead of twice, and every scan does this.
+_FIRST_OF_FILE_MONTH = "if(file_month BETWEEN 1 AND 12, make_date(file_year, file_month, 1), NULL)"
+
 # What a valid trip satisfies, by the name of the fault that it is otherwise rejected for. The
 # rules see unrounded values, so -0.001 is negative. In Spark NaN exceeds every number.
-RULES = {
+_RULES = {
     "distance": "trip_distance >= 0 AND NOT isnan(trip_distance)",
     "total": "total_amount >= 0 AND NOT isnan(total_amount)",
     "time_order": "tpep_dropoff_datetime > tpep_pickup_datetime",
-    "month": "year(tpep_pickup_datetime) = file_year AND month(tpep_pickup_datetime) = file_month",
+    "month": f"trunc(date(tpep_pickup_datetime), 'MONTH') = {_FIRST_OF_FILE_MONTH}",
 }
 
 
 def is_valid() -> Column:
     """True for the raw rows that staging keeps; false or null for the others."""
-    return F.expr(" AND ".join(RULES.values()))
+    return F.expr(" AND ".join(_RULES.values()))
 
 
 def breaks(rule: str) -> Column:
     """True for raw rows that do not satisfy a rule, be it for lack of a value."""
-    return F.expr(f"({RULES[rule]}) IS NOT TRUE")
+    return F.expr(f"({_RULES[rule]}) IS NOT TRUE")
 
 
 def rejection_reason() -> Column:
     """The first rule that a raw row breaks; null for a valid trip."""
-    return F.coalesce(*(F.when(breaks(rule), rule) for rule in RULES))
+    return F.coalesce(*(F.when(breaks(rule), rule) for rule in _RULES))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

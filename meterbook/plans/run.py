@@ -59,7 +59,7 @@ def run(
     warehouse: Warehouse,
     source: Source,
     landing: Landing,
-    lookups: Lookups,
+    lookups: Lookups | None,
     start_period: str | None = None,
     end_period: str | None = None,
     force: bool = False,
@@ -72,6 +72,7 @@ def run(
     ``force`` fetches and reloads months that are already there. Ordinarily all trips are
     restaged and the marts move on from their latest period, so older months never reach them.
     With ``backfill`` exactly the available months of the range are recomputed instead.
+    Without ``lookups`` the stored code lists stay.
     """
     now = now or utc_now()
     requested = requested_months(warehouse.spark, start_period, end_period, force, now)

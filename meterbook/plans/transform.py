@@ -48,16 +48,17 @@ def check_models(warehouse: Warehouse) -> CheckRun:
 
 def transform(
     warehouse: Warehouse,
-    lookups: Lookups,
+    lookups: Lookups | None,
     full_refresh: bool = False,
     months: Collection[Month] | None = None,
 ) -> CheckRun:
-    """Store the lookups, build the models (only ``months``, if given) and check them.
+    """Store any new lookups, build the models (only ``months``, if given) and check them.
 
     A step that raises stops the later ones. Violations do not raise: they mark the run as
     failed and leave the tables in place for inspection.
     """
-    store_lookups(warehouse, lookups)
+    if lookups is not None:
+        store_lookups(warehouse, lookups)
     if months is None:
         build_models(warehouse, full_refresh)
     else:

@@ -1,7 +1,8 @@
 """Creating a Spark session, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,6 +28,22 @@ def build_session(
     return builder.config(map=settings or {}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """Turn a few rows of settings or outcomes into a DataFrame whose size Spark knows."""
     schema = StructType.fromDDL(ddl(columns))

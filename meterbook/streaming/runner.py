@@ -1,18 +1,20 @@
 """Starting streams so that they can stop at any moment and resume where they were."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterbook.schemas import Table, ddl
+from meterbook.session import session_settings
 from meterbook.sources.folders import materialized
 from meterbook.sources.warehouse import Warehouse
 
 Handler = Callable[[DataFrame], None]
 
+_SMALL_STATE_PARTITIONS = 4
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,19 +58,22 @@ class Runner:
         return self._start(table, writer)
 
     def maintain(
-        self, table: Table, totals: DataFrame, apply: Handler, mode: str
+        self, table: Table, totals: DataFrame, apply: Handler, mode: str, large_state: bool = False
     ) -> StreamingQuery:
         """Like ``for_each_batch``, for an aggregation in 'update' or 'complete' mode.
 
         ``apply`` gets a stored copy of the output. The batch itself can be read only once, and
         carries what the optimizer learned of its input, which is untrue of rows from the state.
+        ``large_state`` is for millions of keys rather than thousands.
         """
+        spark = self.warehouse.spark
 
         def apply_to_copy(batch: DataFrame) -> None:
-            with materialized(self.warehouse.spark, batch) as copy:
+            with materialized(spark, batch) as copy:
                 apply(copy)
 
-        return self.for_each_batch(table, totals, apply_to_copy, mode)
+        with session_settings(spark, _state_settings(spark, large_state)):
+            return self.for_each_batch(table, totals, apply_to_copy, mode)
 
     def _start(self, table: Table, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -76,20 +81,18 @@ class Runner:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in this block keep their state in RocksDB instead of the heap.
+def _state_settings(spark: SparkSession, large: bool) -> dict[str, str]:
+    """How a stream keeps its state. A stream takes over these settings when it first starts.
 
-    A state store that the session has chosen itself is respected.
+    Every partition of the state writes files in every batch, and Spark never merges them, so
+    there are no more than can be busy. A large state goes off the heap unless the session has
+    chosen a store itself.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    useful = max(spark.sparkContext.defaultParallelism if large else 0, _SMALL_STATE_PARTITIONS)
+    settings = {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), useful))}
+    if large:
+        settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ROCKSDB)
+    return settings
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -16,7 +16,7 @@ from meterbook.operators.measures import revenue_by, total_revenue
 from meterbook.operators.staging import valid_trips
 from meterbook.schemas import Table
 from meterbook.sources.dataset import Dataset
-from meterbook.streaming.runner import Runner, finish, state_on_disk
+from meterbook.streaming.runner import Runner, finish
 
 _ZONE = "pickup_location_id"
 _LONGEST_PAUSE = "30 minutes"
@@ -49,9 +49,8 @@ def start_demand(runner: Runner, raw: DataFrame) -> StreamingQuery:
         total_revenue(),
         year_month_of("window.start"),
     )
-    with state_on_disk(runner.warehouse.spark):
-        upsert = partial(runner.warehouse.upsert_stored, ZONE_DEMAND)
-        return runner.maintain(ZONE_DEMAND, periods, upsert, "update")
+    upsert = partial(runner.warehouse.upsert_stored, ZONE_DEMAND)
+    return runner.maintain(ZONE_DEMAND, periods, upsert, "update", large_state=True)
 
 
 def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
@@ -86,8 +85,7 @@ def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
             affected = [p for p in warehouse.partitions(ZONE_SPELLS) if p[0] >= first_month]
             warehouse.replace(ZONE_SPELLS, recent, affected)
 
-    with state_on_disk(warehouse.spark):
-        return runner.maintain(ZONE_SPELLS, slots, update, "update")
+    return runner.maintain(ZONE_SPELLS, slots, update, "update", large_state=True)
 
 
 def join_slots(slots: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Builders for made-up trips, and ways to compare tables."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterbook.crosscheck import sql_for
 from meterbook.operators.staging import valid_trips
 from meterbook.schemas import RAW, TRIP_FIELDS, Columns
+from meterbook.session import session_settings
 
 NAN = float("nan")
 
@@ -85,14 +86,8 @@ def as_dict(rows: DataFrame, *columns: str) -> dict:
     return result
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def setting(spark: SparkSession, name: str, value: str) -> AbstractContextManager:
+    return session_settings(spark, {name: value})
 
 
 def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> None:

@@ -41,6 +41,7 @@ DROPPED = [
     ("time_order", trip(tpep_pickup_datetime=None)),
     ("month", trip("2024-02-01 00:00", file_month=1)),
     ("month", trip("2008-01-07 10:00", file_year=2024)),
+    ("month", trip("2025-01-07 10:00", file_year=2024, file_month=13)),
 ]
 
 
