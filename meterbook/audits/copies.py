@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.numbers import cents, from_cents
-from meterbook.functions.periods import month_number, year_month, year_month_of
+from meterbook.functions.periods import month_number, year_month
 from meterbook.operators.joins import candidates_for, join_on_keys
 from meterbook.operators.staging import breaks, is_valid, nan_to_null
 from meterbook.schemas import FILE_MONTH, TRIP_FIELDS
@@ -23,6 +23,7 @@ _RIDE = (
     "pulocationid",
     "dolocationid",
 )
+_PICKUP_MONTH = ("year(tpep_pickup_datetime)", "month(tpep_pickup_datetime)")
 
 
 def repeats(raw: DataFrame) -> DataFrame:
@@ -61,14 +62,13 @@ def misfiled(raw: DataFrame) -> DataFrame:
     at_home = candidates_for(rows.where(~breaks("month")), strays, day)
     originals = at_home.select(*key).distinct().withColumn("found", F.lit(True))
 
-    pickup = "year(tpep_pickup_datetime)", "month(tpep_pickup_datetime)"
     lost_cents = F.when(F.isnull("found"), cents("total_amount") * F.col("count"))
     return (
         join_on_keys(strays, originals, key, "left")
         .groupBy(
             *FILE_MONTH,
-            year_month(*pickup).alias("pickup_month"),
-            (month_number() - month_number(*pickup)).alias("months_late"),
+            year_month(*_PICKUP_MONTH).alias("pickup_month"),
+            (month_number() - month_number(*_PICKUP_MONTH)).alias("months_late"),
         )
         .agg(
             F.sum("count").alias("trips"),
@@ -101,7 +101,7 @@ def refund_matches(raw: DataFrame) -> DataFrame:
     return (
         rides.groupBy(
             F.col("vendorid").alias("vendor_id"),
-            year_month_of("tpep_pickup_datetime").alias("pickup_month"),
+            year_month(*_PICKUP_MONTH).alias("pickup_month"),
         )
         .agg(
             F.sum("refunds").alias("refunds"),
@@ -113,6 +113,41 @@ def refund_matches(raw: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(raw: DataFrame) -> DataFrame:
+    """Per vendor and month, the steps from the marts' revenue to what was really earned.
+
+    The marts count every copy of a trip, miss the trips that only a neighbouring month's file
+    has, and keep charges that were refunded. Here each different trip or refund counts once.
+    """
+    files_off = month_number() - month_number(*_PICKUP_MONTH)
+    is_refund = F.col("total_amount") < 0
+    is_charge = ~breaks("total") & ~breaks("distance")
+    different = (
+        nan_to_null(raw)
+        .where(~breaks("time_order") & (F.abs(files_off) <= 1) & (is_charge | is_refund))
+        .groupBy(*TRIP_FIELDS)
+        .agg(F.count_if(files_off == 0).alias("copies"))
+    )
+    rides = different.groupBy(*_RIDE, F.abs(cents("total_amount")).alias("size")).agg(
+        F.count_if(is_refund).alias("refunds"),
+        F.count_if(~is_refund).alias("charges"),
+        F.sum(F.when(~is_refund, F.col("copies"))).alias("staged"),
+        F.count_if(~is_refund & (F.col("copies") == 0)).alias("misfiled"),
+    )
+    counts = {
+        "mart_revenue": "staged",
+        "repeated_amount": "staged + misfiled - charges",
+        "misfiled_amount": "misfiled",
+        "refunded_amount": "least(charges, refunds)",
+        "net_revenue": "charges - least(charges, refunds)",
+    }
+    return (
+        rides.where("charges > 0")
+        .groupBy(F.col("vendorid").alias("vendor_id"), year_month(*_PICKUP_MONTH))
+        .agg(*(from_cents(f"sum(size * ({count}))").alias(name) for name, count in counts.items()))
+    )
+
+
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the raw table holds more than once, within a file or across files."""
     return repeats(Dataset(spark, data_dir).raw())
@@ -126,3 +161,8 @@ def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def reversed_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds in the raw table, matched to the charges that they reverse."""
     return refund_matches(Dataset(spark, data_dir).raw())
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marts' revenue corrected for repeated, misfiled and refunded trips."""
+    return net_revenue(Dataset(spark, data_dir).raw())

@@ -2,7 +2,8 @@
 
 It is meant to start on the 1st and 15th of each month without bounds, or by hand with them.
 A run keeps no notes of its own. It decides from the landing folder and the raw table alone,
-so starting it again after any failure finishes the work.
+so starting it again after a failure finishes the work. Only a month that was being reloaded
+needs ``force``, since its old rows make it look finished.
 """
 
 import logging
@@ -17,15 +18,14 @@ from meterbook.functions.periods import Month, in_months, year_month
 from meterbook.functions.times import utc_now
 from meterbook.operators.measures import revenue_by, total_revenue
 from meterbook.operators.planning import plan_months
+from meterbook.plans.fetch import find_offers
 from meterbook.plans.ingest import requested_months
 from meterbook.plans.load import load_files
 from meterbook.plans.transform import transform
 from meterbook.schemas import DAILY, FILE_MONTH, LAYERS, MONTHLY, RAW, STAGED
 from meterbook.session import local_table
-from meterbook.sources.dataset import TABLES
 from meterbook.sources.landing import FetchError, Landing, Order, Source
 from meterbook.sources.lookups import Lookups
-from meterbook.sources.monthly_files import count_rows
 from meterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -88,56 +88,16 @@ def run(
     return RunReport(checks.status, steps, checks.results)
 
 
-def find_offers(requested: DataFrame, source: Source) -> dict[Month, Order]:
-    """Probe the source for the requested months; return those it offers and report the others."""
-    months = source.with_urls(requested)
-    answers = {answer.url: answer for answer in source.probe(months).collect()}
-    offers = {}
-    for row in months.collect():
-        month, answer = Month(row.file_year, row.file_month), answers[row.url]
-        if answer.http_status == 200:
-            offers[month] = Order(row.url, row.landed_name, answer.size_bytes)
-        else:
-            log.warning("%s is not available (status %s)", month, answer.http_status)
-    return offers
-
-
 def plan_run(requested: DataFrame, source: Source, landing: Landing, raw: DataFrame) -> list[Step]:
     """Decide on each requested month from what is offered, landed and loaded."""
     offers = find_offers(requested, source)
-    probes = local_table(
-        requested.sparkSession, [(o.url, 200) for o in offers.values()], TABLES["source_files"]
-    )
+    answers = [(order.url, 200) for order in offers.values()]
+    probes = local_table(landing.spark, answers, {"url": "string", "http_status": "int"})
     plan = plan_months(requested, probes, landing.listing(), raw.where(in_months(offers)))
     actions = {Month(row.file_year, row.file_month): row.action for row in plan.collect()}
     return [Step(month, action, offers.get(month)) for month, action in sorted(actions.items())]
 
 
-def land_available(
-    source: Source, landing: Landing, start_period: str | None, end_period: str | None
-) -> DataFrame:
-    """Fetch every available month of a range without loading it; list the files as landed."""
-    spark = landing.spark
-    offers = find_offers(requested_months(spark, start_period, end_period), source)
-    sizes = landing.fetch(list(offers.values()))
-    counts = count_rows(spark, list(sizes))
-    return local_table(
-        spark,
-        [
-            (
-                str(month),
-                order.url.rpartition("/")[2],
-                order.landed_name,
-                counts.get(order.landed_name, 0),
-                sizes[landing.path(order.landed_name)],
-            )
-            for month, order in offers.items()
-        ],
-        dict.fromkeys(("year_month", "source_name", "landed_name"), "string")
-        | dict.fromkeys(("row_count", "size_bytes"), "bigint"),
-    )
-
-
 def ingest(
     warehouse: Warehouse, landing: Landing, steps: Collection[Step], loaded_at: datetime
 ) -> None:

@@ -23,8 +23,9 @@ MODELS = {"staged": STAGED, "daily": DAILY, "monthly": MONTHLY}
 
 def offer_enriched(staged: DataFrame, lookups: Lookups, name: str = ENRICHED_VIEW) -> DataFrame:
     """Make the labelled trips known to the session's SQL under a name, without storing them."""
-    enrich(staged, lookups).createOrReplaceTempView(name)
-    return staged.sparkSession.table(name)
+    enriched = enrich(staged, lookups)
+    enriched.createOrReplaceTempView(name)
+    return enriched
 
 
 def build_models(warehouse: Warehouse, full_refresh: bool = False) -> None:

@@ -31,11 +31,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
-def any_file(spark: SparkSession, folder: str) -> str | None:
-    """One entry of a folder; None if it is empty or absent."""
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """One file of a folder that is not hidden; None if there is none, or no folder."""
     system, path = _resolve(spark, folder)
     entries = system.listStatus(path) if system.exists(path) else []
-    return entries[0].getPath().toString() if len(entries) else None
+    paths = (entry.getPath() for entry in entries)
+    return next((p.toString() for p in paths if not p.getName().startswith(("_", "."))), None)
 
 
 def _shared_folder(spark: SparkSession) -> str:

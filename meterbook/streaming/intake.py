@@ -15,13 +15,17 @@ from meterbook.operators.staging import breaks, nan_to_null, rejects, stage
 from meterbook.schemas import FILE_MONTH, LABELS, RAW, REJECTED, STAGED, TRIP_FIELDS, Table
 from meterbook.sources.dataset import Dataset
 from meterbook.sources.lookups import Lookups
+from meterbook.sources.warehouse import Warehouse
 from meterbook.streaming.runner import Runner, finish
 
 STREAMED_RAW = replace(RAW, name="streamed_trips")
 STREAMED_REJECTS = replace(REJECTED, name="streamed_rejects")
 STREAMED_ENRICHED = Table("staging", "streamed_trips", STAGED.columns | LABELS, FILE_MONTH)
 DISTINCT_TRIPS = Table(
-    "raw", "distinct_trips", TRIP_FIELDS | {"pickup_month": "string"}, ("pickup_month",)
+    "raw",
+    "distinct_trips",
+    TRIP_FIELDS | {"pickup_date": "date", "pickup_month": "string"},
+    partition_by=("pickup_month",),
 )
 FILE_FAULTS = Table(
     "audit",
@@ -91,30 +95,37 @@ def start_deduplication(runner: Runner, raw: DataFrame) -> StreamingQuery:
     """Append each trip to a table the first time that it is seen.
 
     Copies may come any time later, so nothing could ever leave a state store. The table itself
-    is the memory instead: a batch is compared with the stored trips of its pickup months. That
+    is the memory instead: a batch is compared with the stored trips of its pickup days. That
     also combines copies before the shuffle and makes a repeated batch harmless.
     """
     warehouse = runner.warehouse
-    pickup = "tpep_pickup_datetime"
-    month = F.when(F.isnull(pickup), "unknown").otherwise(year_month_of(pickup))
 
     def append_unseen(batch: DataFrame) -> None:
-        days = batch.selectExpr(f"date({pickup}) AS {pickup}").distinct()
-        stored = warehouse.read_partitions(DISTINCT_TRIPS, days.select(month).distinct().collect())
-        unseen = (
-            batch.withColumn("seen", F.lit(False))
-            .union(stored.select(*TRIP_FIELDS, F.lit(True)))
-            .groupBy(*TRIP_FIELDS)
-            .agg(F.bool_or("seen").alias("seen"))
-            .where("NOT seen")
-            .select(*TRIP_FIELDS, month.alias("pickup_month"))
-        )
-        warehouse.append(DISTINCT_TRIPS, unseen)
+        rows = batch.withColumn("seen", F.lit(False))
+        if warehouse.partitions(DISTINCT_TRIPS):
+            rows = rows.union(_stored_on_same_days(warehouse, batch).select("*", F.lit(True)))
+        unseen = rows.groupBy(*TRIP_FIELDS).agg(F.bool_or("seen").alias("seen")).where("NOT seen")
+        warehouse.append(DISTINCT_TRIPS, _with_pickup_period(unseen.drop("seen")))
 
     trips = nan_to_null(raw.select(*TRIP_FIELDS))
     return runner.for_each_batch(DISTINCT_TRIPS, trips, append_unseen)
 
 
+def _with_pickup_period(rows: DataFrame) -> DataFrame:
+    month = F.when(F.isnull("pickup_date"), "unknown").otherwise(year_month_of("pickup_date"))
+    dated = rows.withColumn("pickup_date", F.col("tpep_pickup_datetime").cast("date"))
+    return dated.withColumn("pickup_month", month)
+
+
+def _stored_on_same_days(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The months prune partitions, and the days prune the files of earlier batches within them."""
+    days = batch.selectExpr("date(tpep_pickup_datetime) AS tpep_pickup_datetime").distinct()
+    periods = _with_pickup_period(days).select("pickup_month", "pickup_date").collect()
+    stored = warehouse.read_partitions(DISTINCT_TRIPS, {(month,) for month, _ in periods})
+    same_day = F.col("pickup_date").isin([day for _, day in periods if day])
+    return stored.where(same_day | F.isnull("pickup_date")).select(*TRIP_FIELDS)
+
+
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the offered files' rows into an empty raw table, and return that table."""
     runner = Runner.temporary(spark)

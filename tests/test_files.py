@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from meterbook.plans.fetch import land_available
 from meterbook.plans.load import LOADS, append_missing_months, load_files, reload_outcomes
-from meterbook.plans.run import land_available
 from meterbook.schemas import RAW, TRIP_FIELDS
 from meterbook.sources import transfer
 from meterbook.sources.landing import FetchError, Landing, Order, Source

@@ -15,7 +15,7 @@ from meterbook.plans import reports
 from meterbook.plans.code_lists import store_lookups, stored_lookups
 from meterbook.plans.marts import BY_DAY, BY_MONTH, rebuild_marts, relabel, update_marts
 from meterbook.plans.quality import CHECK_LOG, check_codes
-from meterbook.plans.transform import transform
+from meterbook.plans.transform import offer_enriched, transform
 from meterbook.schemas import DAILY, MONTHLY, RAW, STAGED, VENDORS
 from meterbook.session import local_table
 from meterbook.sources.lookups import standard_lookups
@@ -91,6 +91,11 @@ def test_labels_neither_lose_nor_multiply_trips(spark, warehouse, lookups):
     }
 
 
+def test_enriched_trips_are_offered_to_sql(spark, lookups):
+    offer_enriched(stage(frame(spark, [trip(payment_type=2)])), lookups, "labelled")
+    assert bag(spark.sql("SELECT payment_type_description FROM labelled")) == {("Cash",): 1}
+
+
 def test_violations_fail_the_run_but_keep_its_tables(warehouse, raw, lookups):
     warehouse.replace(RAW, raw)
     outcome = transform(warehouse, lookups)

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -28,8 +29,27 @@ def test_every_statement_has_its_query():
     assert sorted(path.stem for path in statements) == sorted(q.__name__ for q in QUERIES)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons under way, a few at a time: each alone leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark.newSession(), data_dir), query, data_dir)
+
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["dataset"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, dataset): pool.submit(compare, query, request.getfixturevalue(dataset))
+        for query, dataset in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("dataset", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_statement(spark, request, query, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(query(spark, data_dir), query, data_dir)
+def test_query_agrees_with_its_statement(comparisons, query, dataset):
+    comparisons[query, dataset].result()
