@@ -31,11 +31,16 @@ class Month(NamedTuple):
         return cls(int(year), int(month))
 
     @classmethod
-    def of_file(cls, path: str) -> "Month | None":
+    def of_name(cls, name: str) -> "Month | None":
         """The month that a landed file's name states; None for any other name."""
-        match = re.fullmatch(_LANDED_NAME, path.rpartition("/")[2])
+        match = re.fullmatch(_LANDED_NAME, name)
         return cls(int(match[1]), int(match[2])) if match else None
 
+    @classmethod
+    def of_file(cls, path: str) -> "Month | None":
+        """The same for a path. Its folders play no part."""
+        return cls.of_name(path.rpartition("/")[2])
+
 
 def _matches(text: str, pattern: str) -> Column:
     return F.col(text).rlike(rf"\A{pattern}\z")

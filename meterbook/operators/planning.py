@@ -50,16 +50,20 @@ def classify_paths(listing: DataFrame) -> DataFrame:
     return flagged.withColumns({n: F.when(F.col("is_landed"), c) for n, c in month.items()})
 
 
+def offered_names(probes: DataFrame) -> DataFrame:
+    """The ``source_name`` that each probed ``url`` with an ``http_status`` of 200 ends in."""
+    return _file_names(probes.where("http_status = 200"), "url", "source_name")
+
+
 def plan_months(
-    months: DataFrame, probes: DataFrame, listing: DataFrame, raw: DataFrame
+    months: DataFrame, offered: DataFrame, listing: DataFrame, raw: DataFrame
 ) -> DataFrame:
     """Add ``available``, ``landed``, ``loaded`` and the resulting ``action`` to requested months.
 
-    ``probes`` has url and http_status, and ``listing`` the paths in the landing folder. A month
-    whose landed file is gone is fetched again even if it is loaded, so that landing folder and
-    raw table agree afterwards.
+    ``offered`` identifies each available month once, by any columns of ``months``. ``listing``
+    has the paths in the landing folder. A month whose landed file is gone is fetched again even
+    if it is loaded, so that landing folder and raw table agree afterwards.
     """
-    offered = _file_names(probes.where("http_status = 200"), "url", "source_name")
     facts = {
         "available": offered,
         "landed": _file_names(listing, "path", "landed_name"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.times import utc_now
-from meterbook.operators.planning import classify_paths, expand_requests, plan_months
+from meterbook.operators.planning import classify_paths, expand_requests, offered_names, plan_months
 from meterbook.schemas import FILE_MONTH
 from meterbook.session import local_table
 from meterbook.sources.dataset import TABLES, Dataset
@@ -82,5 +82,6 @@ def ingest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each requested run would do for each of its months if it started now."""
     data = Dataset(spark, data_dir)
     months = expand_requests(data.table("run_requests")).where("status = 'ok'")
-    plan = plan_months(months, data.table("source_files"), data.table("landed_files"), data.raw())
+    offered = offered_names(data.table("source_files"))
+    plan = plan_months(months, offered, data.table("landed_files"), data.raw())
     return plan.select("run_id", "year_month", "available", "landed", "loaded", "action")

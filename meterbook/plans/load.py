@@ -133,7 +133,7 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every offered file, empty ones too, and return the audit of that load."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_raw(data)
-    months = sorted({*data.offered_months(), *data.offered_months("file_columns")})
+    months = sorted({*data.offered_months, *data.months_named_in("file_columns")})
     replace_months(warehouse, data.offered(), months, utc_now())
     return warehouse.read(LOADS).drop("loaded_at")
 

@@ -155,7 +155,7 @@ def warehouse_with_marts(data: Dataset, *marts: Mart) -> Warehouse:
 
 def trips_after_load(data: Dataset) -> tuple[DataFrame, list[Month]]:
     """The valid trips once each offered file has replaced its month, and those months."""
-    months = data.offered_months()
+    months = data.offered_months
     raw = with_months_replaced(data.raw(), as_raw(data.offered(), utc_now()), months)
     return valid_trips(raw), months
 

@@ -91,9 +91,8 @@ def run(
 def plan_run(requested: DataFrame, source: Source, landing: Landing, raw: DataFrame) -> list[Step]:
     """Decide on each requested month from what is offered, landed and loaded."""
     offers = find_offers(requested, source)
-    answers = [(order.url, 200) for order in offers.values()]
-    probes = local_table(landing.spark, answers, {"url": "string", "http_status": "int"})
-    plan = plan_months(requested, probes, landing.listing(), raw.where(in_months(offers)))
+    offered = local_table(landing.spark, offers, dict.fromkeys(FILE_MONTH, "int"))
+    plan = plan_months(requested, offered, landing.listing(), raw.where(in_months(offers)))
     actions = {Month(row.file_year, row.file_month): row.action for row in plan.collect()}
     return [Step(month, action, offers.get(month)) for month, action in sorted(actions.items())]
 

@@ -1,13 +1,14 @@
 """A dataset: a folder with a snapshot of the warehouse's inputs, one Parquet table each."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterbook.functions.periods import Month
-from meterbook.operators.deliveries import months_in, with_file_month
+from meterbook.functions.periods import Month, landed_name
 from meterbook.operators.staging import valid_trips
-from meterbook.schemas import LOOKUP_TABLES, RAW, TRIP_FIELDS, VENDORS, Columns, ddl
+from meterbook.schemas import FILE_MONTH, LOOKUP_TABLES, RAW, TRIP_FIELDS, VENDORS, Columns, ddl
+from meterbook.session import local_table
 from meterbook.sources.lookups import Lookups
 
 TABLES: dict[str, Columns] = {
@@ -75,11 +76,20 @@ class Dataset:
 
     def offered(self) -> DataFrame:
         """The rows of the monthly files on offer, each with its file's month."""
-        return with_file_month(self.table("source_trips"))
-
-    def offered_months(self, table: str = "source_trips") -> list[Month]:
-        """The months of the files that a table names; by default, of those that have rows."""
-        return months_in(with_file_month(self.table(table).select("file_name").distinct()))
+        # A join finds the month once per row; Spark would parse the name anew in every filter.
+        files = local_table(self.spark, self.offered_months, dict.fromkeys(FILE_MONTH, "int"))
+        named = files.withColumn("file_name", landed_name())
+        return self.table("source_trips").join(named, "file_name").drop("file_name")
+
+    @cached_property
+    def offered_months(self) -> list[Month]:
+        """The months of the files on offer that have any row."""
+        return self.months_named_in("source_trips")
+
+    def months_named_in(self, table: str) -> list[Month]:
+        """The months of the monthly files that a table names."""
+        names = self.table(table).select("file_name").distinct().collect()
+        return sorted(filter(None, (Month.of_name(row.file_name) for row in names)))
 
     def vendors(self) -> DataFrame:
         """The vendor list in force."""

@@ -20,12 +20,12 @@ class Site:
 
     def __init__(self, warehouse, folder):
         self.warehouse, self.folder = warehouse, folder
-        self.source = Source(warehouse.spark, f"{folder}/source/")
+        self.source = Source(warehouse.spark, f"{folder}/source/cabs_")
         self.landing = Landing(warehouse.spark, f"{folder}/landing")
 
     def publish(self, month: str, trips: int, **changes):
         rows = [trip(f"{month}-05 10:00", **changes)] * trips
-        write_file(self.folder / "source" / f"{month}.parquet", rows)
+        write_file(self.folder / "source" / f"cabs_{month}.parquet", rows)
 
     def run(self, *bounds, **options):
         lookups = standard_lookups(self.warehouse.spark)
@@ -104,7 +104,7 @@ def test_runs_skip_what_is_there_and_only_a_backfill_reaches_old_months(site):
 
 def test_a_failed_month_stops_the_transform_and_a_later_run_finishes(site):
     site.publish("2024-01", 1)
-    (site.folder / "source" / "2024-02.parquet").write_text("made-up garbage")
+    (site.folder / "source" / "cabs_2024-02.parquet").write_text("made-up garbage")
     with pytest.raises(IngestError) as failure:
         site.run("2024-01", "2024-02")
     assert list(failure.value.failures) == [Month(2024, 2)]

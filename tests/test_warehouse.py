@@ -76,11 +76,18 @@ def test_a_new_catalog_adopts_the_stored_files(spark, filled, items):
     assert spark.sql(f"SELECT * FROM {again.prefix}marts.items").count() == 2
 
 
+def test_a_table_of_another_warehouse_is_not_overwritten(spark, filled, items, tmp_path):
+    assert Warehouse(spark, filled.root, filled.prefix).read(ITEMS).count() == 4
+    with pytest.raises(ValueError, match="another prefix"):
+        Warehouse(spark, str(tmp_path), filled.prefix).replace(ITEMS, items((5, 5, 1)))
+    assert filled.read(ITEMS).count() == 4
+
+
 def test_a_root_may_hold_spaces_and_quotes(spark, warehouse, items, tmp_path):
     odd = Warehouse(spark, str(tmp_path / "it's 100% here"), f"{warehouse.prefix}odd_")
     odd.replace(ITEMS, items((1, 1, 1), (1, 1, 2)))
     odd.replace(ITEMS, items((2, 2, 2)))
-    assert bag(odd.read(ITEMS)) == {(2, 2, 2): 1}
+    assert bag(Warehouse(spark, odd.root, odd.prefix).read(ITEMS)) == {(2, 2, 2): 1}
     assert [path.name for path in tmp_path.iterdir()] == ["it's 100% here"]
 
 
