@@ -5,13 +5,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.functions.times import duration_seconds
 from meterbook.operators import graphs
 from meterbook.operators.quantiles import exact_quantiles, histogram
 from meterbook.operators.staging import routed
 from meterbook.schemas import ROUTE
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 
 
 def _route_graph(trips: DataFrame) -> DataFrame:

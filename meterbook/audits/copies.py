@@ -7,13 +7,13 @@ rows: each side is first counted per set of values.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.functions.numbers import cents, from_cents
 from meterbook.functions.periods import month_number, year_month
 from meterbook.operators.joins import candidates_for, join_on_keys
 from meterbook.operators.staging import breaks, is_valid, nan_to_null
 from meterbook.schemas import FILE_MONTH, TRIP_FIELDS
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 
 # The fields that identify a ride whatever was charged for it.
 _RIDE = (

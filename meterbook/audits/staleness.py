@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.functions.numbers import from_cents
 from meterbook.functions.periods import in_months
 from meterbook.functions.times import pickup_date
@@ -11,7 +12,6 @@ from meterbook.operators.measures import revenue_by
 from meterbook.operators.staging import is_valid, valid_trips
 from meterbook.schemas import DAILY
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 
 
 def stale_rows(raw: DataFrame, offered: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.functions.numbers import cents, from_cents
 from meterbook.functions.periods import year_month
 from meterbook.functions.times import duration_seconds
@@ -13,7 +14,6 @@ from meterbook.operators.sampling import stratified_sample
 from meterbook.operators.staging import routed
 from meterbook.schemas import CHARGES, FILE_MONTH, ROUTE
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 
 _VENDOR_MONTH = ("vendor_id", *FILE_MONTH)
 

@@ -6,6 +6,7 @@ Trips are counted per day or per amount first; windows only ever see those count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.functions.numbers import cents
 from meterbook.functions.periods import year_month
 from meterbook.functions.times import pickup_date
@@ -14,7 +15,6 @@ from meterbook.operators.joins import join_on_keys
 from meterbook.operators.quantiles import histogram
 from meterbook.schemas import FILE_MONTH
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 
 _BASELINE_WEEKS = 8
 _FEWEST_BASELINE_DAYS = 4

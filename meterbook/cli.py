@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from meterbook.operators.enrichment import Lookups
 from meterbook.plans import reports
 from meterbook.plans.code_lists import load_csv_lists, store_lookups, stored_lookups
 from meterbook.plans.publish import publish_daily_revenue
@@ -13,7 +14,7 @@ from meterbook.schemas import DAILY, MONTHLY, RAW, STAGED
 from meterbook.session import build_session
 from meterbook.sources.database import Database
 from meterbook.sources.landing import Landing, Source
-from meterbook.sources.lookups import Lookups, standard_lookups
+from meterbook.sources.lookups import standard_lookups
 from meterbook.sources.warehouse import Warehouse
 
 _SHOWN_ROWS = 1000

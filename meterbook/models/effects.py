@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize, materialized
 from meterbook.session import side_by_side
-from meterbook.sources.folders import materialize, materialized
 
 # A level's effect is pulled towards zero as if this many more trips had shown none.
 _PRIOR_TRIPS = 3

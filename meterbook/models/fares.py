@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize, materialized
 from meterbook.models.features import (
     MOST_FARE,
     MOST_MINUTES,
@@ -14,7 +15,6 @@ from meterbook.models.features import (
     with_features,
 )
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize, materialized
 
 # Each refit discounts trips by how many of these dollars they are off the previous fit.
 _TOLERANCES = (4.0, 1.0)

@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.functions.times import pickup_date
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 
 _ZONE = "pickup_location_id"
 _WEEKDAYS = range(7)
@@ -15,6 +15,8 @@ _WEEKDAYS = range(7)
 _RECENT_WEEKS = 5
 # The weight of a day in the zones' shares halves with each so many days of age.
 _HALF_LIFE_DAYS = 90
+# A day with so many times the usual trips, such as from a resent file, says nothing of shares.
+_BURST_FACTOR = 3
 # A zone's own weekly rhythm is believed to the extent that it rests on more trips than this.
 _PRIOR_TRIPS = 50
 
@@ -31,7 +33,8 @@ def zone_forecast(trips: DataFrame, first_day: date, days: int = 14) -> DataFram
     past = counts.where(F.col("pickup_date") < first_day)
     weekday = F.weekday("pickup_date")
 
-    zones = _weekday_trips(past, first_day)
+    volumes = _city_volumes(past)
+    zones = _weekday_trips(past, first_day, _BURST_FACTOR * max(volumes))
     city = zones.agg(*(F.sum(F.col("seen")[n]) for n in _WEEKDAYS)).collect()[0]
     city = [total or 0.0 for total in city]
     share = F.aggregate("seen", F.lit(0.0), lambda total, day: total + day) / (sum(city) or 1.0)
@@ -43,7 +46,7 @@ def zone_forecast(trips: DataFrame, first_day: date, days: int = 14) -> DataFram
         _ZONE,
         "pickup_date",
         F.coalesce("count", F.lit(0)).alias("actual_trips"),
-        (F.lit(_city_volumes(past))[weekday] * share * rhythm).alias("forecast_trips"),
+        (F.lit(volumes)[weekday] * share * rhythm).alias("forecast_trips"),
     )
 
 
@@ -61,13 +64,15 @@ def _city_volumes(past: DataFrame) -> list[float]:
     return [volumes.get(weekday, usual) for weekday in _WEEKDAYS]
 
 
-def _weekday_trips(past: DataFrame, today: date) -> DataFrame:
-    """Each zone's trips by weekday (``seen``), older ones counting less."""
+def _weekday_trips(past: DataFrame, today: date, most_daily_trips: float) -> DataFrame:
+    """Each zone's trips by weekday (``seen``). Older ones count less, and bursts not at all."""
     age = F.date_diff(F.lit(today), "pickup_date")
     # The floor keeps very old trips from vanishing when there are no others.
-    trips = F.col("count") * F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(1e-12))
-    seen = [F.sum(F.when(F.weekday("pickup_date") == n, trips).otherwise(0)) for n in _WEEKDAYS]
-    return past.groupBy(_ZONE).agg(F.array(*seen).alias("seen"))
+    weight = F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(1e-12))
+    ordinary = F.sum("count").over(Window.partitionBy("pickup_date")) <= most_daily_trips
+    weighted = past.withColumn("trips", F.when(ordinary, weight * F.col("count")).otherwise(0))
+    seen = [F.expr(f"sum(if(weekday(pickup_date) = {n}, trips, 0))") for n in _WEEKDAYS]
+    return materialize(weighted.groupBy(_ZONE).agg(F.array(*seen).alias("seen")))
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.models.fares import Tariffs
 from meterbook.models.features import TRAINING_END, picked_up_before, with_features
 from meterbook.schemas import ROUTE
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 
 # Each clue is an expression, the step to which it is rounded, and the largest size it may have.
 # A flat price shows in the fare itself, a dearer meter in the fare against the common tariff.

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialized
 from meterbook.functions.times import duration_minutes
 from meterbook.session import local_table, side_by_side
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialized
 
 Point = tuple[float, ...]
 

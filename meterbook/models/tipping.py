@@ -8,9 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.models.features import TRAINING_END, picked_up_before
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 
 _FACTORS = ["payment_type", "vendor_id", "pickup_location_id", "hour"]
 # The penalty on each coefficient, in trips: rare zones stay close to the overall habit.
@@ -27,10 +27,13 @@ def tip_probabilities(trips: DataFrame, training_end: datetime = TRAINING_END) -
         {"tipped": F.col("tip_amount") > 0, "hour": F.hour("pickup_datetime")}
     )
     past = picked_up_before(training_end)
-    cells = materialize(
-        labelled.where(past).groupBy(*_FACTORS, F.expr("double(tipped) AS label")).count()
-    )
-    seen, share = cells.selectExpr("sum(count)", "sum(count * label) / sum(count)").collect()[0]
+    tallies = F.count("*").alias("trips"), F.count_if("tipped").alias("tips")
+    counts = labelled.where(past).groupBy(*_FACTORS).agg(*tallies)
+    # A combination weighs as the root of its trips, so that a heap of copies cannot rule the fit.
+    outcomes = "stack(2, 1D, tips / sqrt(trips), 0D, (trips - tips) / sqrt(trips))"
+    cells = counts.selectExpr(*_FACTORS, f"{outcomes} AS (label, weight)")
+    cells = materialize(cells.where("weight > 0"))
+    seen, share = cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").collect()[0]
     later = labelled.where(~past)
     if share in (None, 0, 1):
         scored = later.withColumn("probability", F.lit(0.5 if share is None else share))
@@ -39,7 +42,7 @@ def tip_probabilities(trips: DataFrame, training_end: datetime = TRAINING_END) -
             inputCols=_FACTORS, categoricalCols=_FACTORS, outputCol="features", numFeatures=1 << 15
         )
         regression = LogisticRegression(
-            weightCol="count",
+            weightCol="weight",
             regParam=_PRIOR_TRIPS / seen,
             standardization=False,
             maxIter=30,

@@ -1,11 +1,18 @@
 """Labels for coded columns."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.sources.lookups import Lookups
+
+class Lookups(NamedTuple):
+    """One edition of the code lists. Each has a code and a label column, and each code once."""
+
+    vendors: DataFrame
+    payments: DataFrame
+    ratecodes: DataFrame
 
 
 def label(rows: DataFrame, lookup: DataFrame) -> DataFrame:

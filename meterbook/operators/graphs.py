@@ -4,12 +4,17 @@ Each loop stores its state after a few steps, which cuts the lineage and lets a
 cost no more than those steps.
 """
 
+from functools import reduce
+from itertools import combinations_with_replacement, count, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.sources.folders import materialize
+from meterbook.folders import materialize
 
 _STEPS_PER_CUT = 8
+_MOST_EXTRAPOLATIONS = 8
 # Moving nodes between communities stops once it gains less modularity than this.
 _LEAST_GAIN = 1e-4
 _MOST_IDLE_SWEEPS = 2
@@ -24,41 +29,59 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Each node's long-run probability (``score``) in a walk that follows edges or jumps.
+    """Each node's long-run probability (``score``) in a walk that follows edges or jumps."""
+    moves = materialize(_walk(edges, damping))
+    masses = [f"mass_{step}" for step in range(_STEPS_PER_CUT + 1)]
+    state = moves.where("source IS NULL AND chance > 0").selectExpr("target AS node", "chance")
+    for cut in count():
+        state = state.toDF("node", masses[0])
+        for step in range(1, len(masses)):
+            kept = [F.expr(f"sum(stays * {mass}) AS {mass}") for mass in masses[:step]]
+            moved = F.expr(f"sum(chance * {masses[step - 1]}) AS {masses[step]}")
+            arrivals = state.join(moves, F.expr("node <=> source"))
+            state = arrivals.groupBy(F.col("target").alias("node")).agg(*kept, moved)
+        state = materialize(state)
+
+        changes = [f"({new} - {old})" for old, new in pairwise(masses)]
+        total, change, *products = state.selectExpr(
+            f"sum({masses[-1]}) FILTER (WHERE node IS NOT NULL)",
+            f"sum(abs({changes[-1]}))",
+            *(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2)),
+        ).collect()[0]
+        if not total or change < tolerance:
+            score = F.col(masses[-1]) / (total or 1.0)
+            return state.where("node IS NOT NULL").select("node", score.alias("score"))
+        # Extrapolating is much faster as a rule, but only plain steps are certain to converge.
+        mix = _extrapolated(masses[1:], products) if cut < _MOST_EXTRAPOLATIONS else masses[-1]
+        state = state.selectExpr("node", mix)
+
 
-    Jumps pass through one extra node, written as null. That makes every step a single join
-    and sum, with no separate total of the mass at nodes without outgoing edges.
+def _walk(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each move, and for each node a move that ``stays``, to carry values along.
+
+    Jumps pass through one extra node, written as null. That makes every step a single join and
+    sum, with no separate total of the mass at nodes without outgoing edges.
     """
-    nodes = materialize(degrees(edges))
-    jump = 1 - damping
-    follow = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    nodes, jump = materialize(degrees(edges)), 1 - damping
+    follow = edges.join(nodes, F.expr("source = node")).selectExpr(
+        "source", "target", f"{damping}D * weight / outgoing AS chance", "0 AS stays"
     )
-    leave = nodes.select("node", F.lit(None), F.when(F.col("outgoing") > 0, jump).otherwise(1.0))
-    land = nodes.select(F.lit(None), "node", F.lit(damping / max(nodes.count(), 1)))
+    leave = nodes.selectExpr("node", "NULL", f"if(outgoing > 0, {jump}D, 1D)", "0")
+    land = nodes.selectExpr("NULL", "node", f"{damping / max(nodes.count(), 1)}D", "0")
+    stay = nodes.selectExpr("node", "node", "0D", "1")
     # Lingering at the extra node keeps the walk from swinging between it and the others.
-    linger = edges.sparkSession.range(1, numPartitions=1).selectExpr("NULL", "NULL", f"{jump}D")
-    moves = materialize(follow.union(leave).union(land).union(linger))
-
-    # ``lagging`` is the same walk one step behind; their distance measures convergence.
-    state = moves.where("source IS NULL").selectExpr(
-        "target AS node", "chance AS mass", "double(target IS NULL) AS lagging"
-    )
-    while True:
-        for _ in range(_STEPS_PER_CUT):
-            state = (
-                state.join(moves, F.expr("node <=> source"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(*(F.expr(f"sum({c} * chance) AS {c}") for c in ("mass", "lagging")))
-            )
-        state = materialize(state)
-        change, total = state.selectExpr(
-            "sum(abs(mass - lagging))", "sum(mass) FILTER (WHERE node IS NOT NULL)"
-        ).collect()[0]
-        if not total or change < tolerance:
-            return state.where("node IS NOT NULL").select(
-                "node", (F.col("mass") / (total or 1.0)).alias("score")
-            )
+    linger = edges.sparkSession.sql(f"SELECT NULL, NULL, {jump}D, 1")
+    return reduce(DataFrame.union, [follow, leave, land, stay, linger])
+
+
+def _extrapolated(masses: list[str], products: list[float]) -> str:
+    """The mix of successive vectors whose changes cancel best (reduced rank extrapolation)."""
+    gram = np.zeros((len(masses), len(masses)))
+    gram[np.triu_indices_from(gram)] = products
+    weights = np.linalg.lstsq(gram + np.triu(gram, 1).T, np.ones(len(masses)), rcond=1e-14)[0]
+    if not weights.sum() > 0:
+        return masses[-1]
+    return " + ".join(f"{w}D * {m}" for w, m in zip(weights / weights.sum(), masses, strict=True))
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.sources.folders import materialize
+from meterbook.folders import materialize
 
 # So many 8-byte keys make a broadcast table of about 50 MB.
 _MOST_BROADCAST_KEYS = 1_000_000

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.operators.joins import join_on_keys
-from meterbook.sources.folders import materialize
 
 _BUCKETS = 4096
 

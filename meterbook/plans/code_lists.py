@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.enrichment import one_row_per_code
+from meterbook.folders import materialize
+from meterbook.operators.enrichment import Lookups, one_row_per_code
 from meterbook.schemas import LOOKUP_TABLES, Table
 from meterbook.session import side_by_side
-from meterbook.sources.folders import materialize
-from meterbook.sources.lookups import Lookups, header_names, parse_lines, read_lines
+from meterbook.sources.lookups import header_names, parse_lines, read_lines
 from meterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

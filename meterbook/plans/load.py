@@ -72,29 +72,31 @@ def load_files(
     """Let each landed file replace its month; return the files, failed ones with their error.
 
     All files go in one write. Damage that a file's footer does not show fails that write before
-    anything changes, and the files are then loaded one by one so that only the bad ones fail.
+    anything changes, and the files are then tried by halves until only the bad ones are left.
     """
-    loaded_at = loaded_at or utc_now()
     files = open_files(warehouse.spark, paths)
-    rejected = [file for file in files if file.error]
     readable = [file for file in files if not file.error]
-    return sorted(rejected + _load_together(warehouse, readable, loaded_at), key=lambda f: f.month)
+    errors = _load_together(warehouse, readable, loaded_at or utc_now())
+    return [file._replace(error=errors.get(file.month, file.error)) for file in files]
 
 
 def _load_together(
     warehouse: Warehouse, files: list[MonthlyFile], loaded_at: datetime
-) -> list[MonthlyFile]:
+) -> dict[Month, str]:
+    """Load the files and return the errors of those that failed."""
     if not files:
-        return []
+        return {}
     try:
         rows = rows_of(warehouse.spark, files)
         replace_months(warehouse, rows, [file.month for file in files], loaded_at)
     except SPARK_FAILURES as failure:
-        if len(files) > 1:
-            return [_load_together(warehouse, [file], loaded_at)[0] for file in files]
-        log.error("Could not load %s: %s", files[0].path, cause_of(failure))
-        return [files[0]._replace(error=cause_of(failure))]
-    return files
+        if len(files) == 1:
+            log.error("Could not load %s: %s", files[0].path, cause_of(failure))
+            return {files[0].month: cause_of(failure)}
+        half = (len(files) + 1) // 2
+        errors = _load_together(warehouse, files[:half], loaded_at)
+        return errors | _load_together(warehouse, files[half:], loaded_at)
+    return {}
 
 
 def reload_outcomes(warehouse: Warehouse, paths: Iterable[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize, materialized
 from meterbook.functions.periods import Month, from_month, in_months, year_month_of
 from meterbook.functions.times import pickup_date, utc_now
 from meterbook.operators.deliveries import as_raw, with_months_replaced
@@ -24,7 +25,6 @@ from meterbook.operators.staging import valid_trips
 from meterbook.schemas import DAILY, MONTHLY, VENDORS, Table
 from meterbook.session import side_by_side
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize, materialized
 from meterbook.sources.lookups import latest_edition
 from meterbook.sources.warehouse import Warehouse
 

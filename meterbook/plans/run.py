@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.periods import Month, in_months, year_month
 from meterbook.functions.times import utc_now
+from meterbook.operators.enrichment import Lookups
 from meterbook.operators.measures import revenue_by, total_revenue
 from meterbook.operators.planning import plan_months
 from meterbook.plans.fetch import find_offers
@@ -25,7 +26,6 @@ from meterbook.plans.transform import transform
 from meterbook.schemas import DAILY, FILE_MONTH, LAYERS, MONTHLY, RAW, STAGED
 from meterbook.session import local_table
 from meterbook.sources.landing import FetchError, Landing, Order, Source
-from meterbook.sources.lookups import Lookups
 from meterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import Month, in_months
-from meterbook.operators.enrichment import enrich
+from meterbook.operators.enrichment import Lookups, enrich
 from meterbook.operators.staging import stage
 from meterbook.plans.code_lists import store_lookups, stored_lookups
 from meterbook.plans.marts import rebuild_marts, update_marts
 from meterbook.plans.quality import CheckRun, check_tables
 from meterbook.schemas import DAILY, LOOKUP_TABLES, MONTHLY, RAW, STAGED
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.lookups import Lookups
 from meterbook.sources.warehouse import Warehouse
 
 ENRICHED_VIEW = "enriched_trips"

@@ -1 +1 @@
-"""Everything that reads or writes storage: files, warehouse tables and databases."""
+"""Where the data lies: the source, landed files, code lists, warehouse tables and databases."""

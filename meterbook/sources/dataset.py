@@ -5,11 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterbook.functions.periods import Month, landed_name
+from meterbook.functions.periods import Month, is_landed_name, landed_name
+from meterbook.operators.enrichment import Lookups
 from meterbook.operators.staging import valid_trips
 from meterbook.schemas import FILE_MONTH, LOOKUP_TABLES, RAW, TRIP_FIELDS, VENDORS, Columns, ddl
 from meterbook.session import local_table
-from meterbook.sources.lookups import Lookups
 
 TABLES: dict[str, Columns] = {
     # The raw table as earlier runs left it.
@@ -87,9 +87,9 @@ class Dataset:
         return self.months_named_in("source_trips")
 
     def months_named_in(self, table: str) -> list[Month]:
-        """The months of the monthly files that a table names."""
-        names = self.table(table).select("file_name").distinct().collect()
-        return sorted(filter(None, (Month.of_name(row.file_name) for row in names)))
+        """The months of the monthly files that a table names. The calendar bounds their number."""
+        names = self.table(table).select("file_name").where(is_landed_name("file_name")).distinct()
+        return sorted(Month.of_file(row.file_name) for row in names.collect())
 
     def vendors(self) -> DataFrame:
         """The vendor list in force."""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from meterbook import folders
 from meterbook.session import local_table
-from meterbook.sources import folders, transfer
+from meterbook.sources import transfer
 
 # Tasks carry the transfer code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transfer)

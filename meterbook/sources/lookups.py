@@ -1,10 +1,9 @@
 """The three code lists: their standard edition, and editions kept as CSV files."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.operators.enrichment import Lookups
 from meterbook.schemas import LOOKUP_TABLES
 from meterbook.session import local_table
 
@@ -43,14 +42,6 @@ _GOOD_LINE = r'\A(?:[0-9]{1,18}|"[0-9]{1,18}"),(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)
 _CSV_OPTIONS = {"escape": '"'}
 
 
-class Lookups(NamedTuple):
-    """One edition of the code lists. Each has a code and a label column, and each code once."""
-
-    vendors: DataFrame
-    payments: DataFrame
-    ratecodes: DataFrame
-
-
 def standard_lookups(spark: SparkSession) -> Lookups:
     """The edition that ships with the library."""
     return Lookups(

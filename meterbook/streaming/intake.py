@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from meterbook.functions.periods import landed_name, year_month_of
 from meterbook.functions.times import in_utc
 from meterbook.operators.deliveries import with_file_month
-from meterbook.operators.enrichment import enrich
+from meterbook.operators.enrichment import Lookups, enrich
 from meterbook.operators.staging import breaks, nan_to_null, rejects, stage
 from meterbook.schemas import FILE_MONTH, LABELS, RAW, REJECTED, STAGED, TRIP_FIELDS, Table
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.lookups import Lookups
 from meterbook.sources.warehouse import Warehouse
 from meterbook.streaming.runner import Runner, finish
 

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterbook.folders import materialized
 from meterbook.schemas import Table, ddl
 from meterbook.session import session_settings
-from meterbook.sources.folders import materialized
 from meterbook.sources.warehouse import Warehouse
 
 Handler = Callable[[DataFrame], None]

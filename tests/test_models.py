@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.models import duration, fares, forecast, ratecodes, segments, suspects, tipping
 from meterbook.models.features import TRAINING_END
 from meterbook.sources.dataset import Dataset
-from meterbook.sources.folders import materialize
 from tests.support import as_dict, bag, trip, trips_frame
 
 LATER = "2025-01-10 09:00"
@@ -96,6 +96,12 @@ def test_tip_probabilities_beat_the_overall_share(trips):
     assert ((result.tipped - result.probability) ** 2).mean() < 0.65 * naive
 
 
+def test_a_heap_of_copies_does_not_rule_the_tip_model(spark, city):
+    heap = trips_frame(spark, [trip("2024-12-01 09:00", tip_amount=0.0)] * 1500)
+    by_card = tipping.tip_probabilities(city.union(heap)).where("payment_type = 1")
+    assert by_card.agg(F.avg("probability")).first()[0] == pytest.approx(0.9, abs=0.07)
+
+
 def test_ratecodes_beat_the_commonest_code(trips):
     past, later = past_and_later(trips)
     result = ratecodes.proposed_ratecodes(trips).toArrow().to_pandas()
@@ -147,16 +153,19 @@ def test_the_forecast_beats_last_week(spark, data_root):
     assert error < 0.8 * naive
 
 
-def test_the_forecast_skips_missing_loads_and_ignores_the_future(spark):
+def test_the_forecast_ignores_missing_loads_bursts_and_the_future(spark):
     days = [datetime(2025, 1, 4) + timedelta(n) for n in range(56) if not 42 <= n < 49]
     rows = [trip(day) for day in days for _ in range(6 if day.weekday() == 5 else 2)]
     rows += [trip("2025-03-01 10:00")] * 50 + [trip("2025-03-02 10:00", pulocationid=5)]
     rows += [trip("2025-02-28 10:00", pulocationid=None)]
+    rows += [trip("2025-02-11 10:00", pulocationid=9)] * 500
     result = forecast.zone_forecast(trips_frame(spark, rows), date(2025, 3, 1), days=2)
-    assert as_dict(result, "pickup_location_id", "actual_trips", "forecast_trips") == {
-        (1, 50): pytest.approx(6),
-        (1, 0): pytest.approx(2),
-    }
+    assert sorted(map(tuple, result.drop("pickup_date").collect())) == [
+        (1, 0, pytest.approx(2)),
+        (1, 50, pytest.approx(6)),
+        (9, 0, 0),
+        (9, 0, 0),
+    ]
 
 
 def assert_segments_fit(trips, count):

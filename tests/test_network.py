@@ -25,8 +25,16 @@ def random_legs(seed, zones, count):
     return [(pick(zones - 3), pick(zones), pick(1, 5)) for _ in range(count)]
 
 
-def test_flow_rank_solves_the_walk(spark):
-    legs = random_legs(1, 12, 60) + [(5, 5, 1)] * 30
+@pytest.mark.parametrize(
+    "legs",
+    [
+        random_legs(1, 12, 60) + [(5, 5, 1)] * 30,
+        [(n, n + 1, 1) for n in range(11)] + [(11, 1, 1)],
+        [(0, n, 1) for n in range(1, 12)],
+    ],
+    ids=["random", "tail and cycle", "dead ends"],
+)
+def test_flow_rank_solves_the_walk(spark, legs):
     follow = np.zeros((12, 12))
     for a, b, _ in legs:
         follow[a, b] += 1

@@ -5,9 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from meterbook import folders
 from meterbook.schemas import Table
 from meterbook.session import local_table
-from meterbook.sources import folders
 from meterbook.sources.warehouse import Warehouse
 from tests.support import bag
 
