@@ -42,8 +42,9 @@ def _matches(text: str, pattern: str) -> Column:
 
 
 def year_month(year: str = "file_year", month: str = "file_month") -> Column:
-    """A month as YYYY-MM."""
-    return F.expr(f"format_string('%04d-%02d', {year}, {month}) AS year_month")
+    """A month as YYYY-MM; null if a part is."""
+    padded = f"lpad(string({year}), 4, '0'), '-', lpad(string({month}), 2, '0')"
+    return F.expr(f"concat({padded}) AS year_month")
 
 
 def year_month_of(moment: str) -> Column:

@@ -29,7 +29,7 @@ def tip_probabilities(trips: DataFrame, training_end: datetime = TRAINING_END) -
     past = picked_up_before(training_end)
     tallies = F.count("*").alias("trips"), F.count_if("tipped").alias("tips")
     counts = labelled.where(past).groupBy(*_FACTORS).agg(*tallies)
-    # A combination weighs as the root of its trips, so that a heap of copies cannot rule the fit.
+    # Weighing a combination by the square root of its trips keeps heaps of copies in check.
     outcomes = "stack(2, 1D, tips / sqrt(trips), 0D, (trips - tips) / sqrt(trips))"
     cells = counts.selectExpr(*_FACTORS, f"{outcomes} AS (label, weight)")
     cells = materialize(cells.where("weight > 0"))

@@ -38,8 +38,7 @@ def expand_requests(requests: DataFrame) -> DataFrame:
         "explode_outer(if(first <= last, sequence(first, last), NULL)) AS number",
     ).selectExpr("*", "int(number div 12) AS file_year", "number % 12 + 1 AS file_month")
     names = {"year_month": year_month(), "source_name": source_name(), "landed_name": landed_name()}
-    is_month = F.col("status") == "ok"
-    return months.drop("number").withColumns({n: F.when(is_month, c) for n, c in names.items()})
+    return months.drop("number").withColumns(names)
 
 
 def classify_paths(listing: DataFrame) -> DataFrame:

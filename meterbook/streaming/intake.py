@@ -26,23 +26,18 @@ DISTINCT_TRIPS = Table(
     TRIP_FIELDS | {"pickup_date": "date", "pickup_month": "string"},
     partition_by=("pickup_month",),
 )
+_COUNTS = (
+    "row_count",
+    "bad_distance",
+    "bad_total",
+    "bad_time_order",
+    "wrong_month",
+    "null_vendor",
+    "unlisted_vendor",
+    "unlisted_payment",
+)
 FILE_FAULTS = Table(
-    "audit",
-    "file_faults",
-    {"file_name": "string"}
-    | dict.fromkeys(
-        (
-            "row_count",
-            "bad_distance",
-            "bad_total",
-            "bad_time_order",
-            "wrong_month",
-            "null_vendor",
-            "unlisted_vendor",
-            "unlisted_payment",
-        ),
-        "bigint",
-    ),
+    "audit", "file_faults", {"file_name": "string"} | dict.fromkeys(_COUNTS, "bigint")
 )
 
 
@@ -111,7 +106,7 @@ def start_deduplication(runner: Runner, raw: DataFrame) -> StreamingQuery:
 
 
 def _with_pickup_period(rows: DataFrame) -> DataFrame:
-    month = F.when(F.isnull("pickup_date"), "unknown").otherwise(year_month_of("pickup_date"))
+    month = F.coalesce(year_month_of("pickup_date"), F.lit("unknown"))
     dated = rows.withColumn("pickup_date", F.col("tpep_pickup_datetime").cast("date"))
     return dated.withColumn("pickup_month", month)
 
