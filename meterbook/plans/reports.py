@@ -47,6 +47,7 @@ def layer_audit(raw: DataFrame, staged: DataFrame) -> DataFrame:
             F.lit(description).alias("description"),
         )
 
+    # The descriptions are the wording that readers of this report know.
     return count(raw, "raw", "Dirty raw source data").union(
         count(staged, "staging", "Cleaned (Non-negative & valid date clock)")
     )

@@ -1,10 +1,11 @@
 """Live views of the pickup zones.
 
-The state has a row per zone and slot of the clock. It grows with the calendar, not with the
-number of trips, and a busy zone's slots spread over all partitions.
+The streams only sum trips per zone and slot of the clock, and the views are derived from the
+stored slots. Slots grow with the calendar, not with the number of trips, and those of a busy
+zone spread over all partitions.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,59 +13,77 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.functions.numbers import cents
 from meterbook.functions.periods import year_month_of
-from meterbook.operators.measures import revenue_by, total_revenue
+from meterbook.operators.measures import total_revenue
 from meterbook.operators.staging import valid_trips
-from meterbook.schemas import Table
+from meterbook.schemas import Columns, Table
 from meterbook.sources.dataset import Dataset
 from meterbook.streaming.runner import Runner, finish
 
 _ZONE = "pickup_location_id"
+_PERIOD, _REFRESH = "1 hour", "15 minutes"
 _LONGEST_PAUSE = "30 minutes"
 
 
-def _zone_table(name: str, start: str, columns: dict[str, str]) -> Table:
+def _zone_table(name: str, start: str, columns: Columns) -> Table:
     columns = {_ZONE: "bigint", start: "timestamp_ntz", **columns, "year_month": "string"}
     return Table("marts", name, columns, partition_by=("year_month",), key=(_ZONE, start))
 
 
+_SUMS = {"total_trips": "bigint", "revenue_cents": "bigint"}
+_SLOT = {"first_pickup": "timestamp_ntz", "last_pickup": "timestamp_ntz"} | _SUMS
 _TOTALS = {"total_trips": "bigint", "total_revenue": "decimal(20,2)"}
+
 ZONE_DEMAND = _zone_table("zone_demand", "period_start", _TOTALS)
 # A spell lies in the partition of the month in which it ends.
 ZONE_SPELLS = _zone_table("zone_spells", "spell_start", {"spell_end": "timestamp_ntz"} | _TOTALS)
-ZONE_SLOTS = _zone_table(
-    "zone_slots",
-    "slot_start",
-    dict.fromkeys(("first_pickup", "last_pickup"), "timestamp_ntz")
-    | dict.fromkeys(("total_trips", "revenue_cents"), "bigint"),
-)
 
 
 def start_demand(runner: Runner, raw: DataFrame) -> StreamingQuery:
-    """Keep each zone's trips and revenue in every hour that starts at a quarter of the clock."""
-    hours = F.window("pickup_datetime", "1 hour", "15 minutes")
-    periods = revenue_by(valid_trips(raw), _ZONE, hours).select(
-        _ZONE,
-        F.col("window.start").alias("period_start"),
-        "total_trips",
-        total_revenue(),
-        year_month_of("window.start"),
-    )
-    upsert = partial(runner.warehouse.upsert_stored, ZONE_DEMAND)
-    return runner.maintain(ZONE_DEMAND, periods, upsert, "update", large_state=True)
+    """Keep each zone's trips and revenue in every hour that starts at a quarter of the clock.
+
+    A sliding window over trips would handle each of them four times, so it slides over quarters.
+    """
+
+    def refresh(slots: DataFrame, months: list[str]) -> None:
+        hours = sliding_hours(slots.where(F.col("year_month") >= min(months)))
+        changed = hours.where(F.col("year_month").isin(months))
+        runner.warehouse.replace(ZONE_DEMAND, changed, [(month,) for month in months])
+
+    return _start_view(runner, ZONE_DEMAND, valid_trips(raw), _REFRESH, _PERIOD, refresh)
 
 
 def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
     """Keep each zone's spells: runs of pickups that are at most half an hour apart.
 
-    A session window would sort all of a zone's trips in one task. But pickups in the same
-    half hour of the clock always share a spell, so the stream only sums such slots, and the
-    spells are joined together from the stored slots.
+    A session window would sort all of a zone's trips in one task. But pickups in the same half
+    hour of the clock always share a spell, so it is enough to join such slots.
+    """
+
+    def refresh(slots: DataFrame, months: list[str]) -> None:
+        # A changed spell may have begun in any earlier month, and end in any later one.
+        later = [p for p in runner.warehouse.partitions(ZONE_SPELLS) if p[0] >= min(months)]
+        changed = join_slots(slots).where(F.col("year_month") >= min(months))
+        runner.warehouse.replace(ZONE_SPELLS, changed, later)
+
+    located = valid_trips(raw).where(F.col(_ZONE).isNotNull())
+    return _start_view(runner, ZONE_SPELLS, located, _LONGEST_PAUSE, _LONGEST_PAUSE, refresh)
+
+
+def _start_view(
+    runner: Runner,
+    view: Table,
+    trips: DataFrame,
+    slot_length: str,
+    reach: str,
+    refresh: Callable[[DataFrame, list[str]], None],
+) -> StreamingQuery:
+    """Keep the slots of a view stored, and ``refresh`` it after each batch.
+
+    ``refresh`` gets all slots, and the months of the changed ones and of ``reach`` before them.
     """
-    warehouse = runner.warehouse
+    stored = _zone_table(f"{view.name}_slots", "slot_start", _SLOT)
     slots = (
-        valid_trips(raw)
-        .where(F.col(_ZONE).isNotNull())
-        .groupBy(_ZONE, F.window("pickup_datetime", _LONGEST_PAUSE))
+        trips.groupBy(_ZONE, F.window("pickup_datetime", slot_length))
         .agg(
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
@@ -76,16 +95,22 @@ def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
     )
 
     def update(changed: DataFrame) -> None:
-        warehouse.upsert_stored(ZONE_SLOTS, changed)
-        earliest = F.min(year_month_of(f"first_pickup - INTERVAL '{_LONGEST_PAUSE}'"))
-        # Spells that ended before the changed slots could reach back stay as they are stored.
-        if first_month := changed.agg(earliest).collect()[0][0]:
-            spells = join_slots(warehouse.read(ZONE_SLOTS))
-            recent = spells.where(F.col("year_month") >= first_month)
-            affected = [p for p in warehouse.partitions(ZONE_SPELLS) if p[0] >= first_month]
-            warehouse.replace(ZONE_SPELLS, recent, affected)
+        runner.warehouse.upsert_stored(stored, changed)
+        touched = F.array("year_month", year_month_of(f"slot_start - INTERVAL '{reach}'"))
+        if months := changed.select(F.explode(touched)).distinct().collect():
+            refresh(runner.warehouse.read(stored), [month for (month,) in months])
 
-    return runner.maintain(ZONE_SPELLS, slots, update, "update", large_state=True)
+    return runner.maintain(view, slots, update, "update", large_state=True)
+
+
+def sliding_hours(slots: DataFrame) -> DataFrame:
+    """Add up each zone's quarters of an hour into the four hours that each belongs to."""
+    hours = slots.groupBy(_ZONE, F.window("slot_start", _PERIOD, _REFRESH))
+    return (
+        hours.agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .withColumn("period_start", F.col("window.start"))
+        .select(*ZONE_DEMAND.key, "total_trips", total_revenue(), year_month_of("period_start"))
+    )
 
 
 def join_slots(slots: DataFrame) -> DataFrame:
@@ -99,7 +124,7 @@ def join_slots(slots: DataFrame) -> DataFrame:
         .agg(
             F.min("first_pickup").alias("spell_start"),
             F.max("last_pickup").alias("spell_end"),
-            *(F.sum(name).alias(name) for name in ("total_trips", "revenue_cents")),
+            *(F.sum(name).alias(name) for name in _SUMS),
         )
         .select("*", total_revenue(), year_month_of("spell_end"))
         .select(*ZONE_SPELLS.columns)

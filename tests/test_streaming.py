@@ -140,6 +140,15 @@ def test_a_late_pickup_unites_spells_across_the_turn_of_a_month(runner, arriving
     }
 
 
+def test_hours_reach_across_the_turn_of_a_month_in_both_directions(runner, arriving):
+    for n, pickup in enumerate(["2024-02-01 00:00", "2024-01-31 23:45", "2024-02-01 00:44:59"]):
+        write_file(Path(arriving.path("raw_trips"), str(n)), [trip(pickup)], RAW.columns)
+        finish(zones.start_demand(runner, arriving.stream("raw_trips")))
+    hours = runner.warehouse.read(zones.ZONE_DEMAND).orderBy("period_start").collect()
+    assert hours[0].period_start == datetime(2024, 1, 31, 23)
+    assert [hour.total_trips for hour in hours] == [1, 2, 2, 3, 2, 1, 1]
+
+
 def test_a_stream_with_an_interval_keeps_running(runner, whole, arriving):
     live = Runner(runner.warehouse, interval="100 milliseconds")
     query = marts.start_daily_mart(live, arriving.stream("raw_trips"), whole.vendors())
