@@ -1,10 +1,13 @@
 """The source that publishes the monthly files, and the folder in which they land."""
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -15,6 +18,16 @@ from meterbook.sources import transfer
 # Tasks carry the transfer code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transfer)
 
+_MANIFEST = {
+    "url": "string",
+    "path": "string",
+    "total": "bigint",
+    "draft": "string",
+    "start": "bigint",
+    "end": "bigint",
+    "task": "int",
+}
+
 
 class Order(NamedTuple):
     """A file to fetch, with the size that the source announced, if any."""
@@ -53,11 +66,16 @@ class Source:
 
 
 class Landing:
-    """A folder that all executors share, holding unchanged copies of the source's files."""
+    """A folder that all executors share, holding unchanged copies of the source's files.
+
+    If the folder is mounted, a file beyond ``range_bytes`` is fetched by many tasks at once, each
+    writing one range of it. Object stores take no such writes, so there a file is one stream.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, range_bytes: int = 256 * 1024**2) -> None:
         self.spark = spark
         self.folder = folders.qualified(spark, folder)
+        self.range_bytes = range_bytes
         folders.make_folder(spark, self.folder)
 
     def path(self, name: str) -> str:
@@ -69,22 +87,45 @@ class Landing:
         return self.spark.read.format("binaryFile").load(self.folder).select("path")
 
     def fetch(self, orders: Sequence[Order]) -> dict[str, int]:
-        """Copy files here, a task for each, replacing older copies; return sizes by path.
+        """Copy files here on the executors, replacing older copies; return sizes by path.
 
         Raises FetchError after all files have been tried; those that arrived stay.
         """
-        if not orders:
-            return {}
-        manifest = local_table(
-            self.spark,
-            [(o.url, self.path(o.landed_name), o.size_bytes, n) for n, o in enumerate(orders)],
-            {"url": "string", "path": "string", "size_bytes": "bigint", "task": "int"},
-        )
-        copies = (
-            manifest.repartitionById(len(orders), "task")
-            .mapInArrow(transfer.copy_all, from_arrow_schema(transfer.COPIED))
-            .collect()
-        )
-        if failures := {copy.path: copy.error for copy in copies if copy.error}:
+        large = [self.path(order.landed_name) for order in orders if self._is_split(order)]
+        drafts = {path: transfer.draft_for(path) for path in large}
+        sizes, failures = Counter(), {}
+        try:
+            for draft in drafts.values():
+                _mounted(draft).touch()
+            for path, size, error in self._copy(orders, drafts):
+                sizes[path] += size
+                if error:
+                    failures[path] = error
+            for path in drafts.keys() - failures.keys():
+                _mounted(drafts[path]).replace(_mounted(path))
+        finally:
+            for draft in drafts.values():
+                _mounted(draft).unlink(missing_ok=True)
+        if failures:
             raise FetchError(failures)
-        return {copy.path: copy.size_bytes for copy in copies}
+        return dict(sizes)
+
+    def _is_split(self, order: Order) -> bool:
+        return self.folder.startswith("file:") and (order.size_bytes or 0) > self.range_bytes
+
+    def _copy(self, orders: Sequence[Order], drafts: dict[str, str]) -> list[Row]:
+        """Run a task for each whole file and for each range of a file that has a draft."""
+        tasks = []
+        for url, name, total in orders:
+            path = self.path(name)
+            starts = range(0, total, self.range_bytes) if path in drafts else [0]
+            for start, end in pairwise([*starts, total]):
+                tasks.append((url, path, total, drafts.get(path), start, end, len(tasks)))
+        if not tasks:
+            return []
+        manifest = local_table(self.spark, tasks, _MANIFEST).repartitionById(len(tasks), "task")
+        return manifest.mapInArrow(transfer.copy_all, from_arrow_schema(transfer.COPIED)).collect()
+
+
+def _mounted(location: str) -> Path:
+    return Path(transfer.locate(location)[1])

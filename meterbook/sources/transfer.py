@@ -1,4 +1,4 @@
-"""What an executor does for one file: ask whether it is there, or copy it.
+"""What an executor does for a file: ask whether it is there, or copy it or a part of it.
 
 Addresses are HTTP(S) URLs or anything that Arrow's file systems can open.
 """
@@ -54,34 +54,57 @@ def probe(url: str) -> tuple[int | None, int | None]:
         return None, None
 
 
+def draft_for(target: str) -> str:
+    """A new hidden name beside a target, under which a copy stays until it is complete."""
+    folder, _, name = target.rpartition("/")
+    return f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
+
+
 def copy(url: str, target: str, expected_bytes: int | None) -> int:
-    """Stream a file to ``target`` and return its size.
+    """Stream a whole file to ``target`` and return its size.
 
-    The bytes go to a hidden file of this attempt, which takes the target's name once it is
-    complete. A broken-off or repeated attempt therefore never leaves a partial target.
+    Each attempt has a draft of its own, so a broken-off or repeated one leaves no partial target.
     """
     system, path = locate(target)
-    folder, _, name = path.rpartition("/")
-    partial = f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
+    draft = draft_for(path)
     try:
-        with _open(url) as source, system.open_output_stream(partial) as sink:
+        with _open(url) as source, system.open_output_stream(draft) as sink:
             shutil.copyfileobj(source, sink, _BUFFER_BYTES)
             size = sink.tell()
         if expected_bytes is not None and size != expected_bytes:
             raise OSError(f"received {size} of {expected_bytes} bytes")
-        system.move(partial, path)
+        system.move(draft, path)
     except _FAILURES:
         with suppress(OSError):
-            system.delete_file(partial)
+            system.delete_file(draft)
         raise
     return size
 
 
-def _open(url: str) -> BinaryIO:
-    if is_web(url):
-        return urllib.request.urlopen(url, timeout=_TIMEOUT_SECONDS)
-    system, path = locate(url)
-    return system.open_input_stream(path)
+def copy_range(url: str, draft: str, start: int, end: int, total: int) -> int:
+    """Write some bytes of a file to their place in a mounted draft; doing so twice is harmless."""
+    with _open(url, start) as source, open(locate(draft)[1], "r+b") as sink:
+        sink.seek(start)
+        while chunk := source.read(min(end - sink.tell(), _BUFFER_BYTES)):
+            sink.write(chunk)
+        if sink.tell() < end or (end == total and source.read(1)):
+            raise OSError(f"the file does not have the announced {total} bytes")
+    return end - start
+
+
+def _open(url: str, start: int = 0) -> BinaryIO:
+    if not is_web(url):
+        system, path = locate(url)
+        file = system.open_input_file(path)
+        file.seek(min(start, file.size()))
+        return file
+    request = urllib.request.Request(url, headers={"Range": f"bytes={start}-"} if start else {})
+    response = urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS)
+    if response.status != http.client.PARTIAL_CONTENT:
+        # A server without ranges sends everything, so what comes before the start is passed over.
+        while skipped := response.read(min(start, _BUFFER_BYTES)):
+            start -= len(skipped)
+    return response
 
 
 PROBED = pa.schema({"url": pa.string(), "http_status": pa.int32(), "size_bytes": pa.int64()})
@@ -97,11 +120,14 @@ def probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy each ``url`` to its ``path``. A failure is reported and stops no other file."""
+    """Copy each file, or range of one. A failure is reported and stops no other copy."""
     for batch in batches:
-        for file in batch.to_pylist():
+        for url, path, total, draft, start, end, _ in map(dict.values, batch.to_pylist()):
             try:
-                size, error = copy(file["url"], file["path"], file["size_bytes"]), None
+                if draft:
+                    size = copy_range(url, draft, start, end, total)
+                else:
+                    size = copy(url, path, total)
+                yield pa.record_batch([[path], [size], [None]], COPIED)
             except _FAILURES as failure:
-                size, error = None, f"{file['url']}: {failure}"
-            yield pa.record_batch([[file["path"]], [size], [error]], COPIED)
+                yield pa.record_batch([[path], [0], [f"{url}: {failure}"]], COPIED)

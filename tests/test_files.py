@@ -116,12 +116,17 @@ def test_only_missing_months_are_appended(spark, warehouse):
     assert bag(warehouse.read(RAW), "file_month") == {(1,): 1, (2,): 1}
 
 
-def test_available_months_land_byte_for_byte(spark, tmp_path):
+@pytest.fixture(params=[1 << 20, 1500], ids=["whole", "in ranges"])
+def landing(request, spark, tmp_path):
+    return Landing(spark, str(tmp_path / "new folder" / "landing"), range_bytes=request.param)
+
+
+def test_available_months_land_byte_for_byte(spark, landing, tmp_path):
     months = {"2023-12": [trip()] * 3, "2024-02": []}
     for month, rows in months.items():
         write_file(tmp_path / "source" / f"cabs_{month}.parquet", rows)
     folder = tmp_path / "new folder" / "landing"
-    source, landing = Source(spark, f"{tmp_path}/source/cabs_"), Landing(spark, str(folder))
+    source = Source(spark, f"{tmp_path}/source/cabs_")
     (folder / "raw_2024_2.parquet").write_text("an older copy")
 
     landed = land_available(source, landing, "2023-11", "2024-03")
@@ -133,15 +138,16 @@ def test_available_months_land_byte_for_byte(spark, tmp_path):
     assert len(list(folder.iterdir())) == 2
 
 
-def test_failed_fetches_raise_and_leave_no_partial_file(spark, tmp_path):
-    url = "file:" + write_file(tmp_path / "2024-01.parquet", [trip()])
-    landing = Landing(spark, str(tmp_path / "landing"))
-    (tmp_path / "landing" / "short").write_text("an older copy")
+def test_failed_fetches_raise_and_leave_no_partial_file(landing, tmp_path):
+    (tmp_path / "file").write_bytes(b"x" * 4000)
+    url, folder = f"file:{tmp_path}/file", tmp_path / "new folder" / "landing"
+    (folder / "short").write_text("an older copy")
+    bad = [Order(url, "short", 6000), Order(url, "long", 3000), Order(f"{url}s", "gone", 4000)]
     with pytest.raises(FetchError) as failure:
-        landing.fetch([Order(url, "whole"), Order(url, "short", 10**9), Order(f"{url}x", "gone")])
-    assert set(failure.value.failures) == {landing.path("short"), landing.path("gone")}
-    assert sorted(path.name for path in (tmp_path / "landing").iterdir()) == ["short", "whole"]
-    assert (tmp_path / "landing" / "short").read_text() == "an older copy"
+        landing.fetch([Order(url, "whole"), *bad])
+    assert set(failure.value.failures) == {landing.path(order.landed_name) for order in bad}
+    assert sorted(path.name for path in folder.iterdir()) == ["short", "whole"]
+    assert (folder / "short").read_text() == "an older copy"
 
 
 class Answer(io.BytesIO):
@@ -174,3 +180,19 @@ def test_web_files_are_streamed_to_their_target(monkeypatch, tmp_path):
     monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: Answer(b"12345"))
     assert transfer.copy("https://trips.example/a", f"file:{tmp_path}/a", 5) == 5
     assert (tmp_path / "a").read_bytes() == b"12345"
+
+
+@pytest.mark.parametrize("knows_ranges", [True, False])
+def test_ranges_of_web_files_reach_their_place(monkeypatch, tmp_path, knows_ranges):
+    def answer(request, timeout):
+        if not (knows_ranges and request.has_header("Range")):
+            return Answer(b"12345")
+        part = Answer(b"12345"[int(request.get_header("Range")[6:-1]) :])
+        part.status = 206
+        return part
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    (tmp_path / "draft").touch()
+    for start, end in [(4, 5), (0, 2), (2, 4), (0, 2)]:
+        transfer.copy_range("https://trips.example/a", f"file:{tmp_path}/draft", start, end, 5)
+    assert (tmp_path / "draft").read_bytes() == b"12345"
