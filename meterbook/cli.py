@@ -8,6 +8,7 @@ from meterbook.operators.enrichment import Lookups
 from meterbook.plans import reports
 from meterbook.plans.code_lists import load_csv_lists, store_lookups, stored_lookups
 from meterbook.plans.publish import publish_daily_revenue
+from meterbook.plans.quality import check_codes
 from meterbook.plans.run import reconcile, run
 from meterbook.plans.transform import build_models, check_models, offer_enriched, transform
 from meterbook.schemas import DAILY, MONTHLY, RAW, STAGED
@@ -54,10 +55,14 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     build_models(warehouse, args.full_refresh)
 
 
-def _check(warehouse: Warehouse, _: argparse.Namespace) -> str:
+def _check(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Run the data checks."""
-    checks = check_models(warehouse)
-    checks.results.show(_SHOWN_ROWS)
+    if args.codes:
+        checks, findings = check_codes(warehouse, warehouse.read(STAGED), stored_lookups(warehouse))
+    else:
+        checks = check_models(warehouse)
+        findings = checks.results
+    findings.show(_SHOWN_ROWS, truncate=False)
     return checks.status
 
 
@@ -105,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         add[action]("--lookups", help="a folder of CSV code lists to use instead of the standard")
     for action in (_build, _transform):
         add[action]("--full-refresh", action="store_true", help="rebuild the marts in full")
+    add[_check]("--codes", action="store_true", help="look for undocumented codes instead")
     add[_report]("name", choices=_REPORTS)
     add[_sql]("statement")
     add[_publish]("url", help="the database's JDBC URL")

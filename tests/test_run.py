@@ -8,8 +8,10 @@ import pytest
 from meterbook.cli import main
 from meterbook.functions.periods import Month
 from meterbook.plans.ingest import requested_months
+from meterbook.plans.publish import DAILY_REVENUE
 from meterbook.plans.run import IngestError, plan_run, reconcile, run
 from meterbook.schemas import DAILY, MONTHLY, RAW
+from meterbook.sources.database import Database
 from meterbook.sources.landing import Landing, Source
 from meterbook.sources.lookups import standard_lookups
 from tests.support import as_dict, bag, frame, trip, write_file
@@ -126,6 +128,8 @@ def test_the_command_line(site, capsys):
     folders = ["--source", site.source.prefix, "--landing", site.landing.folder]
     code, shown = command("run", *folders, "--start", "2024-01", "--end", "2024-01")
     assert code == 1 and "fetch" in shown
+    code, shown = command("check", "--codes")
+    assert code == 1 and "vendor_id" in shown
 
     (site.folder / "vendor_info.csv").write_text("vendor_id,vendor_name\n3,Newcomer\n")
     assert command("seed", "--lookups", str(site.folder))[0] == 0
@@ -133,4 +137,7 @@ def test_the_command_line(site, capsys):
     assert command("check")[0] == 0
     assert "Newcomer" in command("report", "top-days")[1]
     assert "Credit card" in command("sql", "SELECT * FROM enriched_trips")[1]
-    assert bag(site.warehouse.read(MONTHLY), "vendor_name", "total_trips") == {("Newcomer", 2): 1}
+    database = Database.embedded(site.warehouse.spark)
+    assert command("publish", database.url)[0] == 0
+    published = database.read(DAILY_REVENUE, "pickup_date")
+    assert bag(published, "vendor_name", "total_trips") == {("Newcomer", 2): 1}
