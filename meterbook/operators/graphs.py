@@ -78,9 +78,9 @@ def _extrapolated(masses: list[str], products: list[float]) -> str:
     """The mix of successive vectors whose changes cancel best (reduced rank extrapolation)."""
     gram = np.zeros((len(masses), len(masses)))
     gram[np.triu_indices_from(gram)] = products
-    weights = np.linalg.lstsq(gram + np.triu(gram, 1).T, np.ones(len(masses)), rcond=1e-14)[0]
-    if not weights.sum() > 0:
-        return masses[-1]
+    # The ridge keeps the system solvable when the changes can cancel exactly.
+    ridge = 1e-13 * np.trace(gram) * np.eye(len(masses))
+    weights = np.linalg.solve(gram + np.triu(gram, 1).T + ridge, np.ones(len(masses)))
     return " + ".join(f"{w}D * {m}" for w, m in zip(weights / weights.sum(), masses, strict=True))
 
 
