@@ -16,13 +16,18 @@ from meterbook.schemas import Columns, ddl
 T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Loops and streams come back to more generated classes than the usual hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("meterbook").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("meterbook").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=settings or {}).getOrCreate()
