@@ -15,9 +15,10 @@ from meterbook.folders import materialize
 
 _STEPS_PER_CUT = 8
 _MOST_EXTRAPOLATIONS = 8
-# Moving nodes between communities stops once it gains less modularity than this.
+# Moving nodes between communities stops once so many sweeps, in which every node had a turn,
+# have gained less modularity than this.
+_MOST_IDLE_SWEEPS = 3
 _LEAST_GAIN = 1e-4
-_MOST_IDLE_SWEEPS = 2
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -29,7 +30,11 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Each node's long-run probability (``score``) in a walk that follows edges or jumps."""
+    """Each node's long-run probability (``score``) in a walk that follows edges or jumps.
+
+    The state keeps the mass of each node after every step since the last cut, so that the next
+    steps can start from an estimate of where those were heading.
+    """
     moves = materialize(_walk(edges, damping))
     masses = [f"mass_{step}" for step in range(_STEPS_PER_CUT + 1)]
     state = moves.where("source IS NULL AND chance > 0").selectExpr("target AS node", "chance")
@@ -173,7 +178,10 @@ def _move_nodes(graph: DataFrame, total: int) -> DataFrame:
 
 
 def _best_moves(graph: DataFrame, state: DataFrame, total: int) -> DataFrame:
-    """Each node's best community, and its gain from the present one; both relative to leaving."""
+    """Each node's best community (``choice``), and what its own one gains over being alone.
+
+    Summed over all nodes, those gains are the modularity, up to a constant and a factor.
+    """
     neighbours = graph.where("source <> target").join(
         state.selectExpr("node AS target", "community AS option"), "target"
     )

@@ -70,7 +70,9 @@ def cause_of(failure: Exception) -> str:
 
 def _open(spark: SparkSession, path: str, month: Month) -> MonthlyFile:
     try:
-        return MonthlyFile(path, month, rows=_conform(spark.read.parquet(path), month))
+        # A session that passes over damage would replace the month by a part of its file.
+        reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return MonthlyFile(path, month, rows=_conform(reader.parquet(path), month))
     except (ValueError, *SPARK_FAILURES) as failure:
         log.error("Rejected %s: %s", path, cause_of(failure))
         return MonthlyFile(path, month, error=cause_of(failure))

@@ -16,7 +16,7 @@ from meterbook.schemas import RAW, TRIP_FIELDS
 from meterbook.sources import transfer
 from meterbook.sources.landing import FetchError, Landing, Order, Source
 from meterbook.sources.monthly_files import open_files, rows_of
-from tests.support import NAN, as_dict, bag, frame, trip, write_file
+from tests.support import NAN, as_dict, bag, frame, setting, trip, write_file
 
 NOW = datetime(2025, 6, 15)
 
@@ -64,6 +64,13 @@ def test_a_file_is_rejected_with_its_offending_column(spark, tmp_path, second):
     assert rows_of(spark, [file]).isEmpty()
 
 
+def test_a_file_with_nanoseconds_is_rejected_not_misread(spark, tmp_path):
+    times = pa.array([datetime(2024, 1, 5)], pa.timestamp("ns"))
+    path = write_columns(tmp_path / "raw_2024_1.parquet", ("tpep_pickup_datetime", times))
+    (file,) = open_files(spark, [path])
+    assert "NANOS" in file.error
+
+
 def test_paths_must_name_different_months(spark):
     with pytest.raises(ValueError, match="not named"):
         open_files(spark, ["/raw_2024_1.parquet/notes.txt"])
@@ -98,7 +105,9 @@ def test_each_bad_file_fails_alone_and_keeps_its_month(spark, warehouse, tmp_pat
     write_columns(tmp_path / "raw_2024_5.parquet", ("vendorid", pa.array(["no number"])))
     paths = [str(tmp_path / f"raw_2024_{month}.parquet") for month in range(1, 7)]
 
-    assert set(bag(reload_outcomes(warehouse, paths), "file_month", "outcome", "rows_after")) == {
+    with setting(spark, "spark.sql.files.ignoreCorruptFiles", "true"):
+        outcomes = reload_outcomes(warehouse, paths)
+    assert set(bag(outcomes, "file_month", "outcome", "rows_after")) == {
         (1, "replaced", 500),
         (2, "failed", 1),
         (3, "failed", 1),
