@@ -70,8 +70,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contamination(docs, benchmark, window=10).selectExpr(
         "doc_id",
         "n_words",
-        "long(size(hit_words)) AS n_hit",
-        "long(size(item_ids)) AS n_items",
+        "bigint(size(hit_words)) AS n_hit",
+        "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "size(hit_words) > 0 AS contaminated",
     )

@@ -75,7 +75,7 @@ def write_archives(
     spark = pages.sparkSession
     make_folder(spark, folder)
     payloads = pages.selectExpr(
-        "long(page_id) AS page_id", "url", "binary(ifnull(html, '')) AS payload"
+        "bigint(page_id) AS page_id", "url", "binary(ifnull(html, '')) AS payload"
     ).withColumn("digest", F.sha2("payload", 256))
     originals = store(
         payloads.where(F.octet_length("payload") >= min_revisit_bytes)
