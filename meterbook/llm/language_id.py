@@ -4,7 +4,7 @@ Each language has a zstandard dictionary of raw sample text. A text is shortest
 with the dictionary of its own language, and the lead over the runner-up says how clear that is.
 """
 
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.tasks import annotate
+from meterbook.llm.tasks import annotate, spare_name
 
 UNDETERMINED = "und"
 VERDICTS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -23,14 +23,12 @@ VERDICTS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected
 MOST_LANGUAGES = 500
 # A long text would soon compress by its own words, so each piece is encoded by itself.
 _PIECE_BYTES = 2048
-_ENCODING = {
-    "strategy": zstandard.STRATEGY_GREEDY,
-    "window_log": 18,
-    "hash_log": 16,
-    "search_log": 2,
-    "min_match": 4,
-    "format": zstandard.FORMAT_ZSTD1_MAGICLESS,
-}
+_QUICK = {"strategy": zstandard.STRATEGY_LAZY, "search_log": 3, "min_match": 5}
+# In a short text every byte counts, and a thorough search costs little.
+_SHORT_BYTES = 400
+_THOROUGH = {"strategy": zstandard.STRATEGY_BTULTRA, "search_log": 5, "min_match": 3}
+# zstandard stores a block as it is unless it saves a few bytes, which would hide small leads.
+_FILLER = bytes(32)
 
 
 def learn_dictionaries(
@@ -57,28 +55,61 @@ def learn_dictionaries(
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01
+    docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.005
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to each row, judging its whole ``text``.
 
-    The score is the share of bytes that the best dictionary saves over the next best, or over
-    using none. A row is rejected if that is below ``min_margin``; a tie goes to the first language
-    by name, with score 0. Null texts and texts without a letter are ``und`` and rejected, as is
-    everything if there is no dictionary. Columns with the three names are replaced.
+    The score is the share of bytes that the best dictionary saves over the next best, or a sole
+    one over a blank one. A row is rejected if that is below ``min_margin``; a tie goes to the first
+    language by name, with score 0. Null texts and texts without a letter are ``und`` and rejected,
+    as is everything if there is no dictionary. Columns with the three names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
     return annotate(docs, F.col("text"), partial(_judge, shared, min_margin), VERDICTS)
 
 
-def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(**_ENCODING)
-    if dictionary is None:
-        return zstandard.ZstdCompressor(compression_params=settings)
+def drop_unidentified(
+    docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.005
+) -> DataFrame:
+    """The rows, unchanged, that ``identify_languages`` does not reject."""
+    name = spare_name(docs, "row")
+    wrapped = docs.select(F.struct("*").alias(name), "text")
+    judged = identify_languages(wrapped, dictionaries, min_margin)
+    return judged.where("NOT rejected").select(f"{name}.*")
+
+
+def _compressor(dictionary: bytes, search: dict) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        window_log=19,
+        hash_log=17,
+        chain_log=19,
+        target_length=64,
+        **search,
+    )
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
+class _Encoder:
+    """Measures texts against one dictionary."""
+
+    def __init__(self, dictionary: bytes):
+        self.quick = _compressor(dictionary, _QUICK)
+        self.thorough = _compressor(dictionary, _THOROUGH)
+
+    def size(self, text: bytes) -> int:
+        if len(text) < _SHORT_BYTES:
+            return len(self.thorough.compress(text + _FILLER))
+        pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
+        return sum(len(self.quick.compress(piece)) for piece in pieces)
+
+
+# Preparing a dictionary takes longer than encoding a slice of texts, so workers keep a few.
+_encoder = lru_cache(maxsize=16)(_Encoder)
+
+
 def _judge(dictionaries: Broadcast, min_margin: float, texts: pa.Array) -> dict:
     languages = sorted(dictionaries.value)
     readable = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
@@ -86,23 +117,13 @@ def _judge(dictionaries: Broadcast, min_margin: float, texts: pa.Array) -> dict:
     predicted, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if len(judged):
         lowered = pc.utf8_lower(texts.take(judged)).cast(pa.large_binary()).to_pylist()
-        rivals = [*(dictionaries.value[language] for language in languages), None]
-        sizes = np.array([_encoded_sizes(lowered, _compressor(rival)) for rival in rivals]).T
-        rows, best = np.arange(len(judged)), sizes[:, :-1].argmin(axis=1)
-        smallest = sizes[rows, best]
-        sizes[rows, best] = sizes.max(axis=1)
+        rivals = [dictionaries.value[language] for language in languages]
+        rivals += [_FILLER] * (len(rivals) == 1)
+        sizes = np.array([list(map(_encoder(rival).size, lowered)) for rival in rivals])
+        best = sizes[: len(languages)].argmin(axis=0)
+        smallest = np.take_along_axis(sizes, best[None], axis=0)[0]
         predicted[judged] = np.array(languages, object)[best]
-        scores[judged] = np.maximum(1 - smallest / sizes.min(axis=1), 0)
+        scores[judged] = 1 - smallest / np.partition(sizes, 1, axis=0)[1]
     rejected = np.ones(len(texts), bool)
     rejected[judged] = scores[judged] < min_margin
     return {"lang_pred": predicted, "score": scores, "rejected": rejected}
-
-
-def _encoded_sizes(texts: list[bytes], compressor: zstandard.ZstdCompressor) -> list[int]:
-    return [
-        sum(
-            len(compressor.compress(text[start : start + _PIECE_BYTES]))
-            for start in range(0, len(text), _PIECE_BYTES)
-        )
-        for text in texts
-    ]
