@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.folders import scratch_folder
-from meterbook.llm import decontamination, language_id, mixing, url_filter, warc
+from meterbook.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    token_shards,
+    url_filter,
+    warc,
+)
+from meterbook.llm.minhash import Similarity
 from meterbook.llm.tasks import store
 from meterbook.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -31,6 +40,28 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def tokenize_into(docs: DataFrame, folder: str) -> DataFrame:
+    """Write documents as shards of word-piece ids, and describe each as it is read back."""
+    vocabulary = token_shards.tokenizer_file("word_bpe_49k.json")
+    manifest = token_shards.write_shards(docs, folder, vocabulary, end_id=1, by_words=True)
+    return token_shards.read_documents(manifest).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position, length and checksum of every document's ids in grammar-compressed shards."""
+    return tokenize_into(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where five-word shingles that agree to 85% make a link."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(docs, Similarity(percent=85)).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the longest fitting rule or else by its host's links."""
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)

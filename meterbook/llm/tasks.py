@@ -4,7 +4,7 @@ import atexit
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterbook.folders import materialize
+from meterbook.folders import materialize, materialized
 from meterbook.session import session_settings
 
 Batches = Iterator[pa.RecordBatch]
@@ -122,6 +122,31 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``store`` whose tables are removed when the block ends."""
+    with ExitStack() as tables:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with releasing_shuffles(spark):
+                return tables.enter_context(materialized(spark, rows))
+
+        yield keep
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def grouped(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows with equal keys next to each other, in a number of tasks that Spark will not lower.
+
+    Spark merges small partitions by their bytes, which says little about the work they hold.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+
+
 def row_key() -> Column:
     """128 bits that are equal for two documents only if their ``doc_id`` and ``text`` are."""
     identity = F.expr("concat_ws(':', ifnull(string(doc_id), ''), text)")
