@@ -16,12 +16,20 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.folders import make_folder, qualified
 from meterbook.llm.files import creating, opened
-from meterbook.llm.tasks import Batches, bundles, columns_of, map_batches, records, store
+from meterbook.llm.tasks import (
+    Batches,
+    bundles,
+    columns_of,
+    map_batches,
+    records,
+    store,
+    task_count,
+)
 
 INDEX = pa.schema(
     {
@@ -76,26 +84,24 @@ def write_archives(
     make_folder(spark, folder)
     payloads = pages.selectExpr(
         "bigint(page_id) AS page_id", "url", "binary(ifnull(html, '')) AS payload"
-    ).withColumn("digest", F.sha2("payload", 256))
+    ).withColumn("clue", F.xxhash64("payload"))
+    # A quick hash finds the payloads that may repeat; only their digests are needed in advance.
+    large = payloads.where(F.octet_length("payload") >= min_revisit_bytes)
+    repeated = store(large.groupBy("clue").count().where("count > 1").select("clue"))
     originals = store(
-        payloads.where(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1 AND original IS NOT NULL")
-    )
-    revisits = F.expr("NOT page_id <=> original AND original IS NOT NULL")
-    typed = payloads.join(originals, "digest", "left").select(
-        *("page_id", "url", "digest"),
-        F.when(revisits, F.col("original")).alias("refers_to"),
-        F.octet_length("payload").alias("size"),
-        F.when(~revisits, F.col("payload")).alias("payload"),
+        large.join(repeated, "clue", "left_semi")
+        .groupBy("clue", F.sha2("payload", 256).alias("digest"))
+        .agg(F.min("page_id").alias("original"))
+        .groupBy("clue")
+        .agg(F.expr("map_from_entries(collect_list((digest, original))) AS originals"))
     )
+    typed = payloads.join(originals, "clue", "left").drop("clue")
     write = partial(_write, qualified(spark, folder), captured_at, file_bytes)
     map_batches(typed, write, INDEX).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
-def read_index(spark, folder: str) -> DataFrame:
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of an archive: one row per record."""
     return spark.read.parquet(f"{folder}/index")
 
@@ -111,7 +117,7 @@ def read_records(
     """
     stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
     wanted = selected.select("file", "offset", "length")
-    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(selected.sparkSession)
     in_order = wanted.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
     return map_batches(in_order, partial(_read, max_gap, max_read), RECORDS)
 
@@ -137,7 +143,8 @@ def _record_id(page_id: int | None, digest: str, *more: object) -> str:
 def _encode(page: dict, captured_at: str, record_id: str) -> bytes:
     url = _NOT_IN_HEADERS.sub(lambda found: quote(found[0]), page["url"] or _NO_URL)
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    block = f"{http}Content-Length: {page['size']}\r\n\r\n".encode() + (page["payload"] or b"")
+    block = f"{http}Content-Length: {len(page['payload'])}\r\n\r\n".encode()
+    block += page["payload"] if page["refers_to"] is None else b""
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": record_id,
@@ -159,8 +166,14 @@ def _encode(page: dict, captured_at: str, record_id: str) -> bytes:
     return zlib.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", 3, _GZIP)
 
 
+def _classified(page: dict) -> dict:
+    digest = hashlib.sha256(page["payload"]).hexdigest()
+    original = dict(page["originals"] or ()).get(digest)
+    return page | {"digest": digest, "refers_to": None if original == page["page_id"] else original}
+
+
 def _write(folder: str, captured_at: str, file_bytes: int, batches: Batches) -> Iterator[dict]:
-    pages = records(batches)
+    pages = map(_classified, records(batches))
     page = next(pages, None)
     while page:
         file, entries = f"{folder}/{uuid.uuid4().hex}.warc.gz", []
