@@ -75,6 +75,19 @@ def unpack(packed: bytes, width: int) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(width, -1)
 
 
+def pack_runs(owners: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Like ``pack``, where the first column has runs of values that are hard to compress."""
+    starts = run_starts(owners)
+    head = pack(owners[starts], np.diff(starts, append=len(owners)))
+    return len(head).to_bytes(4) + head + pack(*columns)
+
+
+def unpack_runs(packed: bytes, width: int) -> np.ndarray:
+    """The owners and the ``width`` further columns that ``pack_runs`` was given."""
+    split = 4 + int.from_bytes(packed[:4])
+    return np.vstack([np.repeat(*unpack(packed[4:split], 2)), unpack(packed[split:], width)])
+
+
 def gaps(values: np.ndarray) -> np.ndarray:
     """Differences between neighbours, which ``np.cumsum`` undoes."""
     return np.diff(values, prepend=values.dtype.type(0))

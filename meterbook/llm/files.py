@@ -22,3 +22,9 @@ def opened(address: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     system, path = locate(address)
     return system.open_input_file(path)
+
+
+def exists(address: str) -> bool:
+    """Whether a file is there."""
+    system, path = locate(address)
+    return system.get_file_info(path).is_file

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from meterbook.folders import scratch_folder
 from meterbook.llm import (
     decontamination,
+    kneser_ney,
     language_id,
     mixing,
     near_duplicates,
+    pii,
+    quality,
+    repeats,
     token_shards,
     url_filter,
     warc,
 )
 from meterbook.llm.minhash import Similarity
+from meterbook.llm.pii_patterns import BASE_KINDS
 from meterbook.llm.tasks import store
 from meterbook.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -54,6 +59,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize_into(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and its perplexity under a model of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    model = kneser_ney.train(docs, scratch_folder(spark, "bigrams"))
+    return quality.judge_quality(docs, model).select(
+        "doc_id", *quality.STATISTICS.names, "base_failed", "kept", "perplexity"
+    )
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where five-word shingles that agree to 85% make a link."""
     docs = read_table(spark, data_dir, "documents")
@@ -62,12 +76,40 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, found by patterns and by a field that rules taught."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_tagger(pii.label_by_rules(docs)))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base_spans, s -> s.kind = '{k}'))) AS n_{k}" for k in BASE_KINDS),
+        f"sha2({listed('base_spans')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the longest fitting rule or else by its host's links."""
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that also start earlier."""
+    docs = read_table(spark, data_dir, "documents")
+    return repeats.remove_repeats(docs, length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and describe each record as it is read back through the index."""
     pages = read_table(spark, data_dir, "pages")

@@ -139,6 +139,12 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shard_count(docs: DataFrame, shard_bytes: int) -> int:
+    """So many shards that each stands for at most ``shard_bytes`` of text, and every task has one."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(total // shard_bytes + 1, task_count(docs.sparkSession))
+
+
 def grouped(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Rows with equal keys next to each other, in a number of tasks that Spark will not lower.
 
