@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from meterbook.llm.arrays import offsets_of, ranges, run_starts
+from meterbook.llm.arrays import offsets_of, ranges, run_starts, scramble
 
 _MAGIC = b"REPAIR01"
 # The magic, the bytes per symbol, and the numbers of terminals, rules, documents and symbols.
@@ -87,7 +87,9 @@ def _replace_pairs(sequence: np.ndarray, first: int, room: int) -> tuple[np.ndar
     starts = run_starts(ordered)
     counts = np.diff(starts, append=len(ordered))
     frequent = np.flatnonzero(counts >= _LEAST_USES)
-    chosen = ordered[starts[frequent[np.argsort(counts[frequent], kind="stable")][-room:]]]
+    # Ties go by hash: in order of value, a passage of ascending ids would lose one pair a pass.
+    chosen = ordered[starts[frequent]]
+    chosen = chosen[np.lexsort([scramble(chosen.astype(np.uint64)), counts[frequent]])[-room:]]
 
     priority = _priorities(pairs, chosen)
     wins = priority > 0
