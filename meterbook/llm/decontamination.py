@@ -70,7 +70,9 @@ def find_contamination(
         found.append(map_batches(texts, partial(_probe, shared), _HITS))
     if len(found) == 1:
         return found[0]
-    others = reduce(DataFrame.union, (store(hits.where("size(hit_words) > 0")) for hits in found[1:]))
+    others = reduce(
+        DataFrame.union, (store(hits.where("size(hit_words) > 0")) for hits in found[1:])
+    )
     merged = others.groupBy("row_key").agg(
         *(F.expr(f"flatten(collect_set({c})) AS more_{c}") for c in ("hit_words", "item_ids"))
     )

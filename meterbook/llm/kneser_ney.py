@@ -261,7 +261,9 @@ def _store_words(model: Model, batches: Batches) -> Iterator[dict]:
         unseen = taken_off.sum() / contexts.sum() / SLOTS
         chances = (contexts - taken_off) / contexts.sum() + unseen
         head = np.full(4, unseen)
-        columns = (np.append(*pair) for pair in ((upper, totals), (head, backoffs), (head, chances)))
+        columns = (
+            np.append(*pair) for pair in ((upper, totals), (head, backoffs), (head, chances))
+        )
         with creating(model.file(language, "words")) as sink:
             sink.write(pack(np.append([0] * 4, gaps(slots)), *(c.view(np.int64) for c in columns)))
         yield columns_of([(language, int(totals.sum()))], _LANGUAGES)

@@ -136,7 +136,8 @@ class Candidates:
         labels, percent = labels.copy(), self.similarity.percent
         for one, size in enumerate(self.sizes[:-1]):
             open_pairs = (labels != labels[one]) & (sides != sides[one])
-            open_pairs &= 100 * np.minimum(self.sizes, size) >= percent * np.maximum(self.sizes, size)
+            smaller, larger = np.minimum(self.sizes, size), np.maximum(self.sizes, size)
+            open_pairs &= 100 * smaller >= percent * larger
             others = np.flatnonzero(open_pairs[one:]) + one
             others = self.similarity.survivors(self.table[one], self.table, others)
             if len(others):

@@ -87,7 +87,7 @@ def plan_mix(
     total_share: float = 1.5,
     most_copies: int = 2,
 ) -> DataFrame:
-    """Per ``source``: its target, its ``whole`` copies, and the ``last_rank`` that its sample takes.
+    """Per ``source``: its target, its ``whole`` copies, and the ``last_rank`` of its sample.
 
     The sample's size is fixed at the number of top-ranked documents whose words come nearest to
     the rest of the target, so a source misses it by at most half a document. Rows with the same id

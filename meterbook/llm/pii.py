@@ -34,7 +34,7 @@ _LABELLED = pa.schema({"spans": _SPANS})
 
 _MAY_BE_DATA = r"[0-9@]|^[^\pL\pN]*\p{Lu}"
 _PUNCTUATION = "!\"#$%&'()*,-./:;<=>?[\\]^_`{|}~"
-_SHAPES = [(re.compile(pattern), mark) for pattern, mark in ((r"[^\W\dA-Z]+", "a"), ("[A-Z]+", "A"))]
+_SHAPES = [(re.compile(r"[^\W\dA-Z]+"), "a"), (re.compile("[A-Z]+"), "A")]
 _DIGITS = re.compile(r"\d+")
 _CONTEXT = (-2, -1, 1)
 
@@ -148,9 +148,9 @@ class _Tokens:
 
         data, offsets = utf8(texts)
         continuations = np.flatnonzero(data >> 6 == 2)
+        starts, ends = words.starts[self.places] + before, words.ends[self.places] - after
         self.starts, self.ends, self.offsets = (
-            places - np.searchsorted(continuations, places)
-            for places in (words.starts[self.places] + before, words.ends[self.places] - after, offsets)
+            places - np.searchsorted(continuations, places) for places in (starts, ends, offsets)
         )
         self.base = _spans_in(texts, base_spans)
         self.matched = self.labels(self.base, BASE_KINDS)
@@ -179,7 +179,9 @@ class _Tokens:
             near = self.places + step
             inside = (near >= words.bounds[self.texts]) & (near < words.bounds[self.texts + 1])
             columns.append(hashes.take(near, mode="clip") * inside)
-        features = scramble((np.stack(columns, axis=1) * 16 + np.arange(len(columns))).view(np.uint64))
+        features = scramble(
+            (np.stack(columns, axis=1) * 16 + np.arange(len(columns))).view(np.uint64)
+        )
 
         chain = np.flatnonzero((np.diff(self.places) == 1) & (np.diff(self.texts) == 0))
         mentions = self.texts << 32 | self.cores
@@ -196,6 +198,6 @@ class _Tokens:
         found = []
         for low, high in pairwise(bounds):
             first, last, text = tagged[low], tagged[high - 1], self.texts[tagged[low]]
-            start, end = self.starts[first] - self.offsets[text], self.ends[last] - self.offsets[text]
+            start, end = (self.starts[first], self.ends[last]) - self.offsets[text]
             found.append((int(text), int(labels[first]), int(start), int(end)))
         return found

@@ -28,7 +28,8 @@ _NOT_DIGITS = re.compile(r"[^0-9]")
 # Wording that announces a secret or a name.
 _CUES = {
     "secret": re.compile(
-        r"""(?i:token|secret|password|api[_-]?key) [:=] ["']?(?=[\w/+-]{0,200}[0-9])([\w/+-]{12,})"""
+        r"""(?i:token|secret|password|api[_-]?key) [:=] ["']?"""
+        r"(?=[\w/+-]{0,200}[0-9])([\w/+-]{12,})"
     ),
     "person": re.compile(_TITLE + "([A-Z][a-z]++(?: [A-Z][a-z]++)?)"),
 }
@@ -69,14 +70,18 @@ def base_spans(text: str) -> list[Span]:
     spans = [Span("email", *place) for place in _emails(text)]
     checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in checked:
-        spans += (Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0]))
+        spans += (
+            Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])
+        )
     return spans
 
 
 def announced_spans(text: str) -> list[Span]:
     """Secrets and names that follow a cue, and every other mention of their words."""
     kinds = {
-        word: kind for kind, cue in _CUES.items() for found in cue.findall(text) for word in found.split()
+        word: kind for kind, cue in _CUES.items() for found in cue.findall(
+            text
+        ) for word in found.split()
     }
     mentions = re.finditer(r"[\w/+-]+", text) if kinds else ()
     return [Span(kinds[found[0]], *found.span()) for found in mentions if found[0] in kinds]

@@ -16,7 +16,9 @@ from meterbook.llm.tasks import annotate, spare_name, store
 from meterbook.llm.words import NOT_WHITESPACE, Words, utf8
 
 STATISTICS = pa.schema(
-    dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], pa.int64())
+    dict.fromkeys(
+        ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], pa.int64()
+    )
 )
 
 _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
@@ -74,7 +76,8 @@ def judge_quality(
     scored = store(text_statistics(keyed).drop("text").join(scores, "text_key", "left"))
     name = spare_name(scored, "band_lang")
     limits = store(perplexity_bands(scored, **bands)).withColumnRenamed("lang", name)
-    base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeated_percent} * n_words"
+    repetitive = f"100 * n_repeat_words > {max_repeated_percent} * n_words"
+    base_failed = f"n_words < {min_words} OR {repetitive}"
     return scored.join(limits, F.col("lang").eqNullSafe(F.col(name)), "left").selectExpr(
         *("doc_id", "lang", "text_key", *STATISTICS.names),
         "exp(log_perplexity) AS perplexity",

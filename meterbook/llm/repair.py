@@ -165,7 +165,8 @@ class Shard:
         self._marks = section("<i8", -(-symbols // _SYMBOLS_PER_MARK))
         self.doc_ids = pa.array(section("<i8", docs), mask=section("u1", docs) == 0)
         self.doc_bounds = np.append(0, section("<i8", docs))
-        self._source, self._width, self._symbols, self._offset = source, width, symbols, source.tell()
+        self._source, self._offset = source, source.tell()
+        self._width, self._symbols = width, symbols
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``, counted within the shard."""
@@ -174,7 +175,9 @@ class Shard:
         mark = int(np.searchsorted(self._marks, start, "right")) - 1
         first = mark * _SYMBOLS_PER_MARK
         last = min(int(np.searchsorted(self._marks, stop)) * _SYMBOLS_PER_MARK, self._symbols)
-        data = self._source.read_at((last - first) * self._width, self._offset + first * self._width)
+        data = self._source.read_at(
+            (last - first) * self._width, self._offset + first * self._width
+        )
         symbols = np.frombuffer(data, f"<u{self._width}", last - first)
         bounds = self._marks[mark] + offsets_of(self.grammar.lengths[symbols])
         low, high = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, stop)

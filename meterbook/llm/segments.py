@@ -68,7 +68,8 @@ class Cutter:
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Cuts]:
         """The segments of all windows that lie within one text, a bounded number at a time."""
         for low in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
-            hashes = _hashes(data[low : low + _WINDOWS_AT_ONCE + self.length - 1], self.length - self.flank)
+            piece = data[low : low + _WINDOWS_AT_ONCE + self.length - 1]
+            hashes = _hashes(piece, self.length - self.flank)
             places = _leftmost_minima(hashes, self.flank + 1)
             # Runs also end where windows begin or cease to cross the end of a text.
             ends = offsets[np.searchsorted(offsets, low) :][:, None] - [low, low + self.length - 1]
@@ -167,8 +168,9 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each run of ``width`` hashes, the position of the first that is smallest in its top half."""
-    keys, covered = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64), 1
+    """For each run of ``width`` hashes, the position of the first with the smallest top half."""
+    keys = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+    covered = 1
     while covered < width:
         step = min(covered, width - covered)
         keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step

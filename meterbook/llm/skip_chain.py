@@ -93,15 +93,19 @@ def fit(
     observed = [truth[first].T @ truth[second] for first, second in graph.edges]
 
     def field(values: np.ndarray) -> Field:
-        return Field(values[:size].reshape(-1, n_labels), values[size:].reshape(-1, n_labels, n_labels))
+        weights, pairwise = np.split(values, [size])
+        return Field(weights.reshape(-1, n_labels), pairwise.reshape(-1, n_labels, n_labels))
 
     values, rates, last = prior.copy(), np.full(len(prior), 0.1), np.zeros(len(prior))
     slots = graph.features.ravel()
     for _ in range(steps if len(labels) else 0):
         beliefs, expected = field(values).marginals(graph)
         errors = (np.repeat(error, graph.features.shape[1]) for error in (truth - beliefs).T)
-        by_feature = np.stack([np.bincount(slots, error, FEATURE_SLOTS) for error in errors], axis=1)
-        gradient = np.append(by_feature, np.subtract(observed, expected)) - penalty * (values - prior)
+        by_feature = np.stack(
+            [np.bincount(slots, error, FEATURE_SLOTS) for error in errors], axis=1
+        )
+        gradient = np.append(by_feature, np.subtract(observed, expected))
+        gradient -= penalty * (values - prior)
         turned = gradient * last < 0
         rates = np.minimum(np.where(turned, 0.5, 1 + 0.2 * (gradient * last > 0)) * rates, 1.0)
         last = np.where(turned, 0, np.sign(gradient))

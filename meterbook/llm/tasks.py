@@ -140,7 +140,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def shard_count(docs: DataFrame, shard_bytes: int) -> int:
-    """So many shards that each stands for at most ``shard_bytes`` of text, and every task has one."""
+    """Enough shards for at most ``shard_bytes`` of text in each, and for one in every task."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return max(total // shard_bytes + 1, task_count(docs.sparkSession))
 

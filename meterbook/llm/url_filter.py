@@ -69,7 +69,9 @@ def seeds_from_rules(ruled: DataFrame) -> DataFrame:
     """Per ``host``, its ``trust`` or ``distrust``: the net share of its pages that rules decide."""
     lead = F.expr(f"(count_if(verdict = '{ALLOW}') - count_if(verdict = '{BLOCK}')) / count(*)")
     hosts = ruled.where("host <> ''").groupBy("host").agg(lead.alias("lead")).where("lead <> 0")
-    return hosts.selectExpr("host", "greatest(lead, 0D) AS trust", "greatest(-lead, 0D) AS distrust")
+    return hosts.selectExpr(
+        "host", "greatest(lead, 0D) AS trust", "greatest(-lead, 0D) AS distrust"
+    )
 
 
 def propagate(

@@ -38,7 +38,9 @@ ODD_TEXTS = [
 def prose(seed: int, words: int, lang: str = "xa") -> str:
     """Random words of an invented language."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(_SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(_SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -30,14 +30,18 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("block_bytes", [2**20, 300], ids=["one block", "several blocks"])
 def test_hits_are_those_of_brute_force(spark, block_bytes):
     rng, question = random.Random(0), prose(1, 30, "xb")
-    items = [(9, question), (10, question), (10, question), (None, prose(2, 12)), (3, None), (4, "?!")]
+    items = [
+        (9, question), (10, question), (10, question), (None, prose(2, 12)), (3, None), (4, "?!")
+    ]
     items += [(5, "Two, THREE"), (6, "日本語"), (7, "ab " * 12), (8, "x y x y y x x")]
     part = question.split()
     texts = [*ODD_TEXTS, " ".join(part[:9]), " ".join(part[9:18]), "; ".join(part[5:15]).title()]
     texts += [f"{prose(3, 30_000)} {question} {prose(2, 12)}", "two", "three"]
     texts += [" ".join(rng.choices("xy", k=60)) for _ in range(20)]
     rows = [*numbered(texts), (None, question), (None, question)]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes)
+    found = find_contamination(
+        documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes
+    )
     found = found.orderBy(found.doc_id.asc_nulls_last()).select("n_words", "hit_words", "item_ids")
     assert [tuple(row) for row in found.collect()] == [plain_hits(text, items) for _, text in rows]
 
@@ -54,7 +58,8 @@ def test_lower_containment_joins_a_longer_prefix(spark):
 def test_dropping_goes_by_row_and_not_by_id(spark):
     docs = documents(spark, [(1, "a leak"), (1, "clean"), (None, "Leak!"), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(1, "leak")]))
-    assert kept.columns == docs.columns and {row[:2] for row in kept.collect()} == {(1, "clean"), (None, None)}
+    assert kept.columns == docs.columns
+    assert {row[:2] for row in kept.collect()} == {(1, "clean"), (None, None)}
 
 
 def test_empty_tables(spark):

@@ -24,8 +24,13 @@ def judged(spark, dictionaries, texts):
 @pytest.mark.parametrize("words", [8, 200])
 def test_held_out_texts_are_recognized(spark, dictionaries, words):
     rows = labelled(range(1000, 1150), words)
-    found = judged(spark, dictionaries, [text.upper() for _, text, _ in rows[:3]] + [r[1] for r in rows[3:]])
-    right = [lang == row[2] and not rejected for (lang, _, rejected), row in zip(found, rows, strict=True)]
+    found = judged(
+        spark, dictionaries, [text.upper() for _, text, _ in rows[:3]] + [r[1] for r in rows[3:]]
+    )
+    right = [
+        lang == row[2] and not rejected
+        for (lang, _, rejected), row in zip(found, rows, strict=True)
+    ]
     assert sum(right) >= 0.97 * len(rows)
 
 
@@ -55,4 +60,6 @@ def test_one_language_none_and_an_empty_table(spark, dictionaries):
 
 def test_dropping_keeps_rows_as_they_are(spark, dictionaries):
     docs = documents(spark, [(None, prose(5, 40)), (None, prose(5, 40)), (3, None)])
-    assert drop_unidentified(docs, dictionaries).collect() == docs.where("text IS NOT NULL").collect()
+    assert drop_unidentified(docs, dictionaries).collect() == docs.where(
+        "text IS NOT NULL"
+    ).collect()

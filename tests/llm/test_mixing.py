@@ -21,7 +21,9 @@ def plain_targets(sizes):
         free = {source: weight for source, weight in weights.items() if source not in capped}
         left = 1.5 * sum(sizes.values()) - sum(capped.values())
         targets = {source: left * weight / sum(free.values()) for source, weight in free.items()}
-        above = {source: 2 * sizes[source] for source in free if targets[source] > 2 * sizes[source]}
+        above = {
+            source: 2 * sizes[source] for source in free if targets[source] > 2 * sizes[source]
+        }
         if not above:
             return targets | capped
         capped |= above
@@ -32,7 +34,9 @@ def rows():
     rng = random.Random(0)
     sources = rng.choices(["a", "B", "é", "😀", "￿", "", None], [30, 3, 9, 20, 4, 9, 9], k=900)
     texts = [prose(n, rng.choice([3, 20, 80])) for n in range(900)]
-    found = [(n, text, None, source) for n, (text, source) in enumerate(zip(texts, sources, strict=True))]
+    found = [
+        (n, text, None, source) for n, (text, source) in enumerate(zip(texts, sources, strict=True))
+    ]
     found += [(None, text, None, "odd") for text in ODD_TEXTS]
     return [*found, *found[:20], (1, None, None, "wordless"), (2, prose(1, 9000), None, "one")]
 
@@ -48,13 +52,21 @@ def test_targets_are_shared_by_weight_and_met(spark, rows):
     targets = plain_targets(sizes)
     assert len(found) == len(rows)
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1 and row.copies <= 2
 
 
 def test_hand_worked_targets(spark):
-    docs = documents(spark, [(n, "w " * size, None, s) for n, (s, size) in enumerate({"a": 10, "b": 50, "c": 40}.items())])
+    docs = documents(
+        spark,
+        [
+            (n, "w " * size, None, s)
+            for n, (s, size) in enumerate({"a": 10, "b": 50, "c": 40}.items())
+        ],
+    )
     found = {row.source: row.target for row in allocated(docs)}
     assert found == {"a": 20, "b": pytest.approx(260 / 3), "c": pytest.approx(130 / 3)}
 

@@ -37,7 +37,9 @@ def plain_spans(text):
     ]
 
 
-PIECES = ["a", "é", "@", ".", "_", "-", " ", "+", "(", "1", "0", "25", "256", "b.c", "1.2.3", "4242" * 4]
+PIECES = [
+    "a", "é", "@", ".", "_", "-", " ", "+", "(", "1", "0", "25", "256", "b.c", "1.2.3", "4242" * 4
+]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -69,7 +71,9 @@ def name(seed):
 def letter(seed):
     """A text that introduces a person, mentions them again, and has other capitalized words."""
     rng = random.Random(seed)
-    parts = [f"Dr. {name(seed)}", name(seed), name(seed + 1000), name(seed + 2000), name(seed + 2000)]
+    parts = [
+        f"Dr. {name(seed)}", name(seed), name(seed + 1000), name(seed + 2000), name(seed + 2000)
+    ]
     parts += [f'token = "{rng.getrandbits(128):x}"', f"a{seed}@example.org", f"1.2.3.{seed % 200}"]
     rng.shuffle(parts)
     return " ".join(f"{prose(rng.random(), 8, 'xc')} {part}" for part in parts)

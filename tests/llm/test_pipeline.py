@@ -20,7 +20,9 @@ def dataset(spark, folder, rows):
 
 @pytest.fixture(scope="module")
 def rows():
-    clean = [(n, prose(n, 120, lang), lang, f"s{n % 3}") for n, lang in enumerate(["xa", "xb"] * 30)]
+    clean = [
+        (n, prose(n, 120, lang), lang, f"s{n % 3}") for n, lang in enumerate(["xa", "xb"] * 30)
+    ]
     planted = [
         (100, clean[0][1], "xa", "s0"),
         (101, edited(clean[1][1], 0, 1), "xb", "s1"),
@@ -35,7 +37,9 @@ def test_each_stage_takes_out_what_it_should_and_no_more(spark, tmp_path, rows):
     data_dir, stages = dataset(spark, tmp_path, rows), dict(corpus_pipeline.STAGES)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     schema, ids = docs.dtypes, Counter(row[0] for row in rows)
-    for name, lost in {"language_id": [103], "near_dedup": [2, 100, 101], "decontamination": [102]}.items():
+    for name, lost in {
+        "language_id": [103], "near_dedup": [2, 100, 101], "decontamination": [102]
+    }.items():
         docs, ids = store(stages[name](spark, docs, data_dir)), ids - Counter(lost)
         assert docs.dtypes == schema and Counter(row.doc_id for row in docs.collect()) == ids
     mixed = store(stages["mixing"](spark, docs, data_dir))
@@ -50,7 +54,11 @@ def test_each_stage_takes_out_what_it_should_and_no_more(spark, tmp_path, rows):
 
 
 def test_odd_rows_pass_through_the_whole_run(spark, tmp_path, rows):
-    odd = [(doc_id, text, lang, None) for text in ODD_TEXTS for doc_id, lang in ((None, "xa"), (7, None))]
+    odd = [
+        (doc_id, text, lang, None)
+        for text in ODD_TEXTS
+        for doc_id, lang in ((None, "xa"), (7, None))
+    ]
     result = corpus_pipeline.run(spark, dataset(spark, tmp_path, rows + odd))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert {row.doc_id for row in result.collect()} == {*range(60), None}

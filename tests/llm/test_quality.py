@@ -83,7 +83,9 @@ def test_perplexities_match_the_definition(spark, tmp_path, min_count):
 
 
 def test_bands_reject_both_ends_and_keep_ordinary_text(spark, tmp_path):
-    ordinary = [(seed, prose(seed, 200, lang), lang) for seed, lang in enumerate(["xa", "xb"] * 120)]
+    ordinary = [
+        (seed, prose(seed, 200, lang), lang) for seed, lang in enumerate(["xa", "xb"] * 120)
+    ]
     garbled = (-1, " ".join(f"zq{n}x" for n in range(80)), "xa")
     boilerplate = (-2, " ".join(f"notice{n}" for n in range(80)), "xb")
     odd = [(None, text, None) for text in ODD_TEXTS]

@@ -42,12 +42,14 @@ def test_suffixes_are_sorted(symbols):
 def test_removal_is_that_of_brute_force(spark, length, frequent):
     rng, passage, long = random.Random(0), prose(1, 200, "xc"), prose(2, 30_000)
     quoting = [
-        prose(seed, 9) + passage[(start := rng.randrange(300)) : start + rng.randrange(60, 160)] + prose(-seed, 9)
+        prose(seed, 9) + passage[rng.randrange(300) :][: rng.randrange(60, 160)] + prose(-seed, 9)
         for seed in range(10, 90)
     ]
     halves = [prose(3, 60)[:70], prose(3, 60)[70:140], prose(3, 60)[:140]]
     noise = ["".join(rng.choices("ab\x00", [30, 1, 1], k=400)) for _ in range(20)]
-    texts = [*ODD_TEXTS, *quoting, *halves, *noise, long, edited(long, 0, 900), *ODD_TEXTS, passage * 3]
+    texts = [
+        *ODD_TEXTS, *quoting, *halves, *noise, long, edited(long, 0, 900), *ODD_TEXTS, passage * 3
+    ]
     docs = documents(spark, numbered(texts))
     assert removal(docs, length=length, frequent=frequent) == plain_removal(texts, length)
 
@@ -55,8 +57,12 @@ def test_removal_is_that_of_brute_force(spark, length, frequent):
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     text = prose(0, 60)
     docs = documents(spark, [(None, text), (2, text), (2, text), (2, None)], partitions=4)
-    found = sorted((row.doc_id or 0, row.n_bytes, len(row.kept)) for row in remove_repeats(docs).collect())
-    assert found == [(0, len(text), 0), (2, 0, 0), (2, len(text), len(text)), (2, len(text), len(text))]
+    found = sorted(
+        (row.doc_id or 0, row.n_bytes, len(row.kept)) for row in remove_repeats(docs).collect()
+    )
+    assert found == [
+        (0, len(text), 0), (2, 0, 0), (2, len(text), len(text)), (2, len(text), len(text))
+    ]
 
 
 def test_an_empty_table(spark):

@@ -6,7 +6,9 @@ from meterbook.llm.url_filter import BLOCK, Rule, host_links, judge_urls, propag
 
 
 def pages(spark, rows):
-    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "page_id long, url string, html string")
+    frame = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)], "page_id long, url string, html string"
+    )
     return frame.selectExpr("*", "1 AS host", "2 AS scores", "3 AS verdict", "4 AS trust")
 
 
@@ -36,16 +38,24 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_links_are_distinct_and_between_different_hosts(spark):
     html = linking("b.net", "B.net", "a.net") + "<A HREF=//c.net?x><a href='/d'><img src='//e.net'>"
     rows = [("http://a.net/", html * 20_000), ("http://a.net/2", html), (None, html)]
-    assert sorted(host_links(pages(spark, rows)).collect()) == [("a.net", "b.net"), ("a.net", "c.net")]
+    assert sorted(host_links(pages(spark, rows)).collect()) == [
+        ("a.net", "b.net"), ("a.net", "c.net")
+    ]
 
 
 def test_scores_solve_the_pagerank_equations(spark):
     rng = np.random.default_rng(0)
     matrix = (rng.random((12, 12)) < 0.2) & ~np.eye(12, dtype=bool)
-    links = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in np.argwhere(matrix)], "source string, target string")
-    seeds = spark.createDataFrame([("h0", 1.0, 0.0), ("h1", 0.0, 0.5)], "host string, trust double, distrust double")
+    links = spark.createDataFrame(
+        [(f"h{a}", f"h{b}") for a, b in np.argwhere(matrix)], "source string, target string"
+    )
+    seeds = spark.createDataFrame(
+        [("h0", 1.0, 0.0), ("h1", 0.0, 0.5)], "host string, trust double, distrust double"
+    )
     found = {row.host: row for row in propagate(links, seeds, 0.4, 1e-3).collect()}
-    for kind, moves, start in (("trust", matrix, np.eye(12)[0]), ("distrust", matrix.T, np.eye(12)[1] / 2)):
+    for kind, moves, start in (
+        ("trust", matrix, np.eye(12)[0]), ("distrust", matrix.T, np.eye(12)[1] / 2)
+    ):
         shares = moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(12) - 0.4 * shares.T, start)
         scores = [found[f"h{n}"][kind] if f"h{n}" in found else 0 for n in range(12)]
@@ -62,7 +72,9 @@ def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(spark):
         ("http://victim.net/x", ""),
     ]
     judged = judge_urls(pages(spark, rows), [*URL_RULES, Rule(BLOCK, "bad.com")]).collect()
-    assert {row.host for row in judged if row.verdict == BLOCK} == {"bad.com", "farm.net", "feeder.net"}
+    assert {row.host for row in judged if row.verdict == BLOCK} == {
+        "bad.com", "farm.net", "feeder.net"
+    }
 
 
 def test_an_empty_table_and_no_rules(spark):

@@ -27,7 +27,9 @@ def test_every_page_comes_back_and_copies_revisit_the_first(spark, tmp_path):
         payload = (html or "").encode()
         first = htmls.index(html) if html in htmls and len(payload) >= 100 else page_id
         facts = (page_id, hashlib.sha256(payload).hexdigest(), len(payload))
-        expected[facts + (("response", None, payload) if first == page_id else ("revisit", first, None))] += 1
+        expected[
+            facts + (("response", None, payload) if first == page_id else ("revisit", first, None))
+        ] += 1
     columns = ["page_id", "payload_digest", "payload_bytes", "record_type", "refers_to", "payload"]
     assert Counter(map(tuple, warc.read_records(index).select(columns).collect())) == expected
     unnamed = warc.read_records(index.where("page_id IS NULL")).collect()
@@ -35,8 +37,12 @@ def test_every_page_comes_back_and_copies_revisit_the_first(spark, tmp_path):
 
 
 def test_files_are_plain_gzip_and_revisits_name_their_response(spark, tmp_path):
-    warc.write_archives(pages(spark, [(n, "http://a.net/", LARGE) for n in (3, 1, 2)]), str(tmp_path))
-    text = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz")).decode()
+    warc.write_archives(
+        pages(spark, [(n, "http://a.net/", LARGE) for n in (3, 1, 2)]), str(tmp_path)
+    )
+    text = b"".join(
+        gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz")
+    ).decode()
     response = re.findall(r"WARC-Type: response\r\nWARC-Record-ID: (\S+)", text)
     assert re.findall(r"WARC-Refers-To: (\S+)", text) == response * 2
     assert len(set(re.findall(r"WARC-Record-ID: (\S+)", text))) == 3 and text.count(LARGE) == 1
@@ -51,7 +57,9 @@ def test_only_the_selected_ranges_are_read(spark, tmp_path):
         file.seek(damaged.offset + 20)
         file.write(bytes(40))
     found = warc.read_records(index.where("page_id % 2 = 0")).collect()
-    assert {row.page_id: row.payload.decode() for row in found} == {n: html for n, _, html in rows[::2]}
+    assert {row.page_id: row.payload.decode() for row in found} == {
+        n: html for n, _, html in rows[::2]
+    }
     with pytest.raises(Exception, match="decompressing"):
         warc.read_records(index).collect()
 
@@ -59,7 +67,9 @@ def test_only_the_selected_ranges_are_read(spark, tmp_path):
 def test_ranges_join_across_small_gaps_up_to_a_size():
     entries = [{"offset": offset, "length": 10} for offset in (0, 10, 25, 50, 60, 70, 80, 90)]
     groups = warc.coalesce_ranges(entries, max_gap=5, max_read=40)
-    assert [[e["offset"] for e in group] for group in groups] == [[0, 10, 25], [50, 60, 70, 80], [90]]
+    assert [[e["offset"] for e in group] for group in groups] == [
+        [0, 10, 25], [50, 60, 70, 80], [90]
+    ]
 
 
 def test_an_empty_table(spark, tmp_path):
