@@ -57,8 +57,10 @@ _LEAST_SHARDS = 32
 _SHARD_BYTES = 32 * 1024**2
 _BLOCK_BYTES = 16 * 1024**2
 _MERGE_ROWS = 2_000_000
+_LEAST_PACKET = 256
 
 _PACKETS = pa.schema({"language": pa.string(), "shard": pa.int32(), "packed": pa.binary()})
+_REQUESTS = _PACKETS.append(pa.field("salt", pa.int64()))
 _SUMS = pa.schema({"text_key": pa.int64(), "log_chance": pa.float64(), "n_bigrams": pa.int64()})
 _LANGUAGES = pa.schema({"language": pa.string(), "n_bigrams": pa.int64()})
 # Sums by slot. As a context: its bigrams, and how many distinct ones occur 1, 2, 3 and 4 times or
@@ -127,8 +129,9 @@ def log_perplexities(docs: DataFrame, model: Model, passes: int = 2) -> DataFram
     with temporary_tables(docs.sparkSession) as keep:
         sums = []
         for turn in range(passes):
-            asked = map_batches(texts, partial(_ask, model, turn, passes), _PACKETS)
-            asked = _by_shard(asked.join(known, "language", "left_semi"))
+            asked = map_batches(texts, partial(_ask, model, turn, passes), _REQUESTS)
+            asked = asked.join(known, "language", "left_semi")
+            asked = grouped(asked, "language", "shard", "salt")
             sums.append(keep(_added(map_batches(asked, partial(_answer, model), _SUMS))))
         # Copies of a text add to both sums alike, so the mean is that of one copy.
         totals = _added(reduce(DataFrame.union, sums))
@@ -270,6 +273,8 @@ def _store_words(model: Model, batches: Batches) -> Iterator[dict]:
 
 
 def _ask(model: Model, turn: int, passes: int, batches: Batches) -> Iterator[dict]:
+    """Any task can read a shard, so what a very frequent bigram adds to one is spread by a salt."""
+
     def bigrams_of(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         keys, counts = _bigrams(part["text"])
         shards = model.shard_of(keys).astype(np.int32)
@@ -278,8 +283,12 @@ def _ask(model: Model, turn: int, passes: int, batches: Batches) -> Iterator[dic
 
     for language, parts in _by_language(batches):
         shards, keys, owners = map(np.concatenate, zip(*map(bigrams_of, parts), strict=True))
-        dealt = deal(shards, owners, keys)
-        yield columns_of([(language, shard, pack_runs(*own)) for shard, own in dealt], _PACKETS)
+        most, packets = max(2 * len(keys) * passes // model.shards, _LEAST_PACKET), []
+        for shard, (own, asked) in deal(shards, owners, keys):
+            for start in range(0, len(own), most):
+                packed = pack_runs(own[start : start + most], asked[start : start + most])
+                packets.append((language, shard, packed, start and int(own[start] ^ start)))
+        yield columns_of(packets, _REQUESTS)
 
 
 def _answer(model: Model, batches: Batches) -> Iterator[dict]:
