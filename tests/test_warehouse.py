@@ -69,6 +69,26 @@ def test_append_matches_by_name_and_refuses_unknown_columns(filled, items):
         filled.append(ITEMS, items().withColumn("colour", F.lit(1)))
 
 
+def test_a_null_partition_is_a_partition_like_any_other(filled, items):
+    filled.upsert(ITEMS, items((1, 1, None), (2, 1, None)))
+    filled.upsert(ITEMS, items((2, 5, None)))
+    assert bag(filled.read_partitions(ITEMS, [(None,)])) == {(1, 1, None): 1, (2, 5, None): 1}
+    assert (None,) in filled.partitions(ITEMS)
+    filled.replace(ITEMS, items((7, 7, 1)))
+    assert bag(filled.read(ITEMS)) == {(7, 7, 1): 1}
+
+
+@pytest.mark.parametrize("more", [0, 30], ids=["short list", "long list"])
+def test_reading_partitions_opens_no_other(filled, items, more):
+    filled.append(ITEMS, items((4, 4, None)))
+    # Deliberately corrupted, so that reading this partition would fail.
+    for file in Path(filled.location(ITEMS).removeprefix("file:"), "part=1").glob("*.parquet"):
+        file.write_bytes(b"broken")
+    wanted = [("02",), (None,), *((n + 10,) for n in range(more))]
+    assert bag(filled.read_partitions(ITEMS, wanted)) == {(1, 1, 2): 1, (4, 4, None): 1}
+    assert not bag(filled.read_partitions(ITEMS, []))
+
+
 def test_a_new_catalog_adopts_the_stored_files(spark, filled, items):
     filled.replace(ITEMS, items(), [(1,)])
     again = Warehouse(spark, filled.root, f"{filled.prefix}again_")
