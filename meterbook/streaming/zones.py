@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterbook.folders import materialized
 from meterbook.functions.numbers import cents
-from meterbook.functions.periods import year_month_of
+from meterbook.functions.periods import Month, year_month_of
 from meterbook.operators.measures import total_revenue
 from meterbook.operators.staging import valid_trips
 from meterbook.schemas import Columns, Table
@@ -36,6 +37,8 @@ _TOTALS = {"total_trips": "bigint", "total_revenue": "decimal(20,2)"}
 ZONE_DEMAND = _zone_table("zone_demand", "period_start", _TOTALS)
 # A spell lies in the partition of the month in which it ends.
 ZONE_SPELLS = _zone_table("zone_spells", "spell_start", {"spell_end": "timestamp_ntz"} | _TOTALS)
+# The spells that are under way in the last half hour of a month, with their sums up to then.
+OPEN_SPELLS = _zone_table("zone_spells_open", "slot_start", _SLOT)
 
 
 def start_demand(runner: Runner, raw: DataFrame) -> StreamingQuery:
@@ -56,14 +59,21 @@ def start_spells(runner: Runner, raw: DataFrame) -> StreamingQuery:
     """Keep each zone's spells: runs of pickups that are at most half an hour apart.
 
     A session window would sort all of a zone's trips in one task. But pickups in the same half
-    hour of the clock always share a spell, so it is enough to join such slots.
+    hour of the clock always share a spell, so it is enough to join such slots. A batch reads the
+    slots from its earliest month on; all before that is summed up in the spells then open.
     """
+    warehouse = runner.warehouse
 
     def refresh(slots: DataFrame, months: list[str]) -> None:
-        # A changed spell may have begun in any earlier month, and end in any later one.
-        later = [p for p in runner.warehouse.partitions(ZONE_SPELLS) if p[0] >= min(months)]
-        changed = join_slots(slots).where(F.col("year_month") >= min(months))
-        runner.warehouse.replace(ZONE_SPELLS, changed, later)
+        recent = F.col("year_month") >= min(months)
+        year, month = Month.of_text(min(months))
+        before = Month(year - (month == 1), month - 1 or 12)
+        carried = warehouse.read_partitions(OPEN_SPELLS, [(str(before),)])
+        running = running_spells(slots.where(recent).unionByName(carried))
+        with materialized(warehouse.spark, running) as run:
+            for table, rows in ((OPEN_SPELLS, open_spells(run)), (ZONE_SPELLS, whole_spells(run))):
+                later = [p for p in warehouse.partitions(table) if p[0] >= min(months)]
+                warehouse.replace(table, rows.where(recent), later)
 
     located = valid_trips(raw).where(F.col(_ZONE).isNotNull())
     return _start_view(runner, ZONE_SPELLS, located, _LONGEST_PAUSE, _LONGEST_PAUSE, refresh)
@@ -113,24 +123,38 @@ def sliding_hours(slots: DataFrame) -> DataFrame:
     )
 
 
-def join_slots(slots: DataFrame) -> DataFrame:
-    """Join each zone's slots into spells wherever the pause between two is short enough."""
+def running_spells(slots: DataFrame) -> DataFrame:
+    """Each slot with the first pickup and the sums of its spell so far, and whether it ``ends`` it.
+
+    A zone's slots share a spell wherever the pause between two is short enough.
+    """
     in_order = Window.partitionBy(_ZONE).orderBy("slot_start")
-    reach = F.lag("last_pickup").over(in_order) + F.expr(f"INTERVAL '{_LONGEST_PAUSE}'")
+    in_spell = Window.partitionBy(_ZONE, "spell").orderBy("slot_start")
+    reach = F.col("last_pickup") + F.expr(f"INTERVAL '{_LONGEST_PAUSE}'")
+    ends = F.coalesce(F.lead("first_pickup").over(in_order) > reach, F.lit(True))
+    so_far = {name: F.sum(name).over(in_spell) for name in _SUMS}
     return (
-        slots.withColumn("after_pause", F.col("first_pickup") > reach)
-        .withColumn("spell", F.count_if("after_pause").over(in_order))
-        .groupBy(_ZONE, "spell")
-        .agg(
-            F.min("first_pickup").alias("spell_start"),
-            F.max("last_pickup").alias("spell_end"),
-            *(F.sum(name).alias(name) for name in _SUMS),
-        )
-        .select("*", total_revenue(), year_month_of("spell_end"))
-        .select(*ZONE_SPELLS.columns)
+        slots.withColumn("ends", ends)
+        .withColumn("spell", F.count_if("ends").over(in_order) - F.col("ends").cast("int"))
+        .withColumns(so_far | {"first_pickup": F.min("first_pickup").over(in_spell)})
+        .drop("spell")
     )
 
 
+def whole_spells(running: DataFrame) -> DataFrame:
+    """One row per spell."""
+    ended = running.where("ends").withColumnsRenamed(
+        {"first_pickup": "spell_start", "last_pickup": "spell_end"}
+    )
+    return ended.select("*", total_revenue()).select(*ZONE_SPELLS.columns)
+
+
+def open_spells(running: DataFrame) -> DataFrame:
+    """The rows for the last slot of a month, the only one that the next month can continue."""
+    slot_end = F.expr(f"slot_start + INTERVAL '{_LONGEST_PAUSE}'")
+    return running.where(F.month(slot_end) != F.month("slot_start")).drop("ends")
+
+
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw rows, and return every zone's demand in every sliding hour."""
     runner = Runner.temporary(spark)

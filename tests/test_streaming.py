@@ -1,7 +1,7 @@
 """Streams reach the same result whatever the order of arrival, and across stops and crashes."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -140,6 +140,22 @@ def test_a_late_pickup_unites_spells_across_the_turn_of_a_month(runner, arriving
     }
 
 
+def test_a_spell_over_several_months_grows_without_reading_its_old_slots(runner, arriving):
+    start, step = datetime(2023, 11, 30, 23), timedelta(minutes=30)
+    pickups = [start + n * step for n in range(48 * 63)]
+    marts_folder = Path(runner.warehouse.root.removeprefix("file:"), "marts")
+    for n, batch in enumerate([pickups[:-5], pickups[-5:]]):
+        write_file(Path(arriving.path("raw_trips"), str(n)), map(trip, batch), RAW.columns)
+        finish(zones.start_spells(runner, arriving.stream("raw_trips")))
+        # Deliberately corrupted, so that reading the months before February would fail.
+        old = sorted(marts_folder.glob("zone_spells_slots/year_month=*"))[:-1]
+        assert len(old) == 3
+        for file in (file for month in old for file in month.glob("*.parquet")):
+            file.write_bytes(b"broken")
+    spells = runner.warehouse.read(zones.ZONE_SPELLS).drop("pickup_location_id")
+    assert bag(spells) == {(start, pickups[-1], 3024, 12 * 3024, "2024-02"): 1}
+
+
 def test_hours_reach_across_the_turn_of_a_month_in_both_directions(runner, arriving):
     for n, pickup in enumerate(["2024-02-01 00:00", "2024-01-31 23:45", "2024-02-01 00:44:59"]):
         write_file(Path(arriving.path("raw_trips"), str(n)), [trip(pickup)], RAW.columns)
