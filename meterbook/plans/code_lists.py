@@ -18,6 +18,10 @@ from meterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+BAD_LINES = Table(
+    "audit", "bad_lines", {"file_name": "string", "line_no": "int", "line_text": "string"}
+)
+
 
 class LoadedLists(NamedTuple):
     """The stored lists as lookup, code and label, and the lines that gave no row."""
@@ -40,7 +44,8 @@ def stored_lookups(warehouse: Warehouse) -> Lookups:
 def load_csv_lists(warehouse: Warehouse, folder: str) -> LoadedLists:
     """Replace each stored list whose ``<list>.csv`` is in the folder by that file's good lines.
 
-    Blank lines are passed over, and other lines that are not a code and a label are reported.
+    Blank lines are passed over. Other lines that are not a code and a label replace those of the
+    last load in ``audit.bad_lines``.
     """
     lines = materialize(read_lines(warehouse.spark, folder))
     headers, parsed = header_names(lines), parse_lines(lines)
@@ -56,8 +61,10 @@ def load_csv_lists(warehouse: Warehouse, folder: str) -> LoadedLists:
 
     stored = side_by_side(warehouse.spark, [partial(store, table) for table in LOOKUP_TABLES])
     bad = parsed.where("code IS NULL AND trim(line_text) <> ''").select(*lines.columns)
-    for file_name, line_no, text in bad.toLocalIterator():
-        log.warning("%s, line %d, is not a code and a label: %s", file_name, line_no, text)
+    warehouse.replace(BAD_LINES, bad)
+    bad = warehouse.read(BAD_LINES)
+    if count := bad.count():
+        log.warning("%d lines are not a code and a label; see %s", count, warehouse.name(BAD_LINES))
     return LoadedLists(reduce(DataFrame.union, stored), bad)
 
 
