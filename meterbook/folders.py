@@ -25,6 +25,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents if they are absent."""
     system, path = _resolve(spark, location)
