@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a new, small file."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as sink:
+        sink.write(content)
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """One file of a folder that is not hidden; None if there is none, or no folder."""
     system, path = _resolve(spark, folder)
