@@ -1,13 +1,13 @@
 """Running numpy code inside Spark tasks, a bounded slice of rows at a time."""
 
-import atexit
-import tempfile
+import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterbook.folders import materialize, materialized
+from meterbook.folders import materialize, materialized, scratch_folder, write_bytes
 from meterbook.session import session_settings
 
 Batches = Iterator[pa.RecordBatch]
@@ -25,26 +25,29 @@ Batches = Iterator[pa.RecordBatch]
 # Arrays over this much text stay near the processor's cache. A longer text is a slice of its own.
 SLICE_BYTES = 2 * 1024**2
 
+_supplied: WeakSet[SparkContext] = WeakSet()
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Send the library to the executors, which need not have it installed."""
+
+def _ship_library(spark: SparkSession) -> None:
+    """Send the library to the executors, once; they need not have it installed."""
     root = Path(__file__).parents[1]
-    if not root.is_dir():
+    if spark.sparkContext in _supplied or not root.is_dir():
         return
-    folder = tempfile.TemporaryDirectory(prefix="meterbook-")
-    atexit.register(folder.cleanup)
-    with zipfile.ZipFile(f"{folder.name}/meterbook_sources.zip", "w") as archive:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in root.rglob("*.py"):
             archive.write(source, source.relative_to(root.parent))
-    context.addPyFile(archive.filename)
+    file = f"{scratch_folder(spark, 'library')}/meterbook-{uuid.uuid4().hex}.zip"
+    write_bytes(spark, file, content.getvalue())
+    spark.sparkContext.addPyFile(file)
+    _supplied.add(spark.sparkContext)
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[dict]], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its output as columns by name."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
@@ -57,7 +60,7 @@ def annotate(
     rows: DataFrame, texts: Column, function: Callable[[pa.Array], dict], schema: pa.Schema
 ) -> DataFrame:
     """Add the columns that a function computes from each text, in place of any of those names."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
 
     @F.arrow_udf(from_arrow_schema(schema))
     def annotations(batch: pa.Array) -> pa.Array:
