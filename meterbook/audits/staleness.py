@@ -1,11 +1,14 @@
 """Audits of incremental updates, which never revisit days before the mart's latest."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.folders import materialize
 from meterbook.functions.numbers import from_cents
-from meterbook.functions.periods import in_months
+from meterbook.functions.periods import Month, in_months
 from meterbook.functions.times import pickup_date
 from meterbook.operators.deliveries import months_in
 from meterbook.operators.measures import revenue_by
@@ -14,17 +17,24 @@ from meterbook.schemas import DAILY
 from meterbook.sources.dataset import Dataset
 
 
+def _last_day(trips: DataFrame, months: Sequence[Month]) -> date | None:
+    """The latest pickup day. The last month nearly always has it; each try reads twice as many."""
+    count = 1
+    while months:
+        months, latest = months[:-count], months[-count:]
+        if day := trips.where(in_months(latest)).agg(F.max(pickup_date())).collect()[0][0]:
+            return day
+        count *= 2
+    return None
+
+
 def stale_rows(raw: DataFrame, offered: DataFrame) -> DataFrame:
     """The vendor-days that loading ``offered`` and updating incrementally would leave wrong.
 
     Only reloaded months can differ from a full rebuild, so only they are summed.
     """
     loaded = valid_trips(raw)
-    last_days = (
-        loaded.where(in_months([month])).agg(F.max(pickup_date())).collect()[0][0]
-        for month in reversed(months_in(raw))
-    )
-    mark = next(filter(None, last_days), None)
+    mark = _last_day(loaded, months_in(raw))
     replaced = loaded.where(in_months(months_in(offered)))
     sides = {"mart": replaced, "true": valid_trips(offered)}
     before, after = (
