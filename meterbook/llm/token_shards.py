@@ -9,7 +9,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -35,7 +35,7 @@ from meterbook.llm.tasks import (
     slices,
     store,
 )
-from meterbook.llm.words import Words, byte_strings
+from meterbook.llm.words import Words, byte_strings, utf8
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "file": pa.string(), "ids": pa.binary()}
@@ -53,6 +53,8 @@ _FILES = pa.schema(
 _PIECES = pa.schema(dict.fromkeys(["start", "stop", "first"], pa.int64()) | {"ids": pa.binary()})
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 64
+# By byte value: 1 for an ASCII letter, 2 for punctuation that special tokens do not have.
+_BYTE_KINDS = bytes(bytes([b]).isalpha() + 2 * (b in b".,;:!?#$%&*") for b in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,8 +73,9 @@ def write_shards(
     """Write the ids of every whole text below a new ``folder``, and return the stored manifest.
 
     Each document's ids are followed by ``end_id``, and documents follow each other by ascending
-    ``doc_id``. ``by_words`` promises that the tokenizer splits at white space and drops it; each
-    distinct word is then encoded once, which gives the same ids many times faster.
+    ``doc_id``. ``by_words`` promises a tokenizer that lower-cases, drops white space, and keeps a
+    run of letters together and apart from punctuation. Each distinct word is then encoded once,
+    which gives the same ids many times faster.
 
     A null text is empty. Null ids come last, rows that share an id are ordered by a hash of their
     text, and repeated rows are all written. No document is split, so a very long one makes its
@@ -123,7 +126,8 @@ def read_ranges(manifest: DataFrame, wanted: DataFrame, stride: int = 2**20) ->
         return rows.where(f"{low} < {high}").withColumn("cell", cells)
 
     met = with_cells(wanted, "start", "stop").join(with_cells(shards, "first", "last"), "cell")
-    pieces = met.where(f"start < last AND first < stop AND cell = greatest(start, first) DIV {stride}")
+    pieces = met.where("start < last AND first < stop")
+    pieces = pieces.where(f"cell = greatest(start, first) DIV {stride}")
     read = map_batches(grouped(pieces, "file"), _read_pieces, _PIECES)
     joined = "aggregate(array_sort(collect_list((first, ids))).ids, X'', (a, b) -> a || b)"
     return read.groupBy("start", "stop").agg(F.expr(joined).alias("ids"))
@@ -138,32 +142,37 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.bare_model = Tokenizer(self.tokenizer.model)
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 2000):
-            found = self.tokenizer.encode_batch_fast(texts[start : start + 2000], False, False)
-            yield from (array("I", encoding.ids).tobytes() for encoding in found)
-
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in a row."""
-        return _joined(list(self._encode(texts.fill_null("").to_pylist())))
+        return _joined(list(_encode(self.tokenizer, texts.fill_null("").to_pylist())))
+
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of new words. Those of ASCII letters alone need no normalizing or splitting."""
+        plain, others = ([w for w in words if w.isalpha() == wanted] for wanted in (True, False))
+        encoded = chain(
+            _encode(self.bare_model, [word.decode().lower() for word in plain]),
+            _encode(self.tokenizer, [word.decode() for word in others]),
+        )
+        learned = dict(zip(plain + others, encoded, strict=True))
+        if len(self.known) + len(learned) > _REMEMBERED_WORDS:
+            # Frequent words were met first, so the later ones are forgotten.
+            for word in list(islice(reversed(self.known), len(self.known) // 4)):
+                del self.known[word]
+        self.known.update(item for item in learned.items() if len(item[0]) <= _LONGEST_REMEMBERED)
+        return learned
 
     def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same, put together from the ids of the words."""
-        words = Words.of(texts)
-        distinct = words.vocabulary.to_pylist()
+        """The same as ``whole``, put together from the ids of the words."""
+        words = Words.of(_punctuation_apart(texts))
+        distinct = words.distinct()
         pieces = list(map(self.known.get, distinct))
         missing = [place for place, piece in enumerate(pieces) if piece is None]
-        encoded = self._encode([distinct[place].decode() for place in missing])
-        if len(self.known) + len(missing) > _REMEMBERED_WORDS:
-            # Frequent words were met first, so the later ones are forgotten.
-            for word in list(islice(reversed(self.known), len(self.known) // 4)):
-                del self.known[word]
-        for place, piece in zip(missing, encoded, strict=True):
-            pieces[place] = piece
-            if len(distinct[place]) <= _LONGEST_REMEMBERED:
-                self.known[distinct[place]] = piece
+        learned = self._learn([distinct[place] for place in missing])
+        for place in missing:
+            pieces[place] = learned[distinct[place]]
         lengths, pool = _joined(pieces)
         starts, lengths = offsets_of(lengths)[words.ids], lengths[words.ids]
         return sums_between(lengths, words.bounds), pool[ranges(starts, lengths)]
@@ -172,6 +181,20 @@ class _Encoder:
 _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+    for start in range(0, len(texts), 2000):
+        found = tokenizer.encode_batch_fast(texts[start : start + 2000], add_special_tokens=False)
+        yield from (array("I", encoding.ids).tobytes() for encoding in found)
+
+
+def _punctuation_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space between letter and punctuation, which leaves fewer distinct words."""
+    data, offsets = utf8(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+    return byte_strings(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+
+
 def _joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
     return lengths, np.frombuffer(b"".join(pieces), np.uint32)

@@ -11,7 +11,9 @@ from meterbook.llm.arrays import offsets_of
 # What a word consists of: for each byte value, 1 if it belongs to words.
 NOT_WHITESPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 # Digits, small ASCII letters and everything beyond ASCII.
-ALPHANUMERIC = bytes(byte > 0x7F or chr(byte).isdigit() or chr(byte).islower() for byte in range(256))
+ALPHANUMERIC = bytes(
+    byte > 0x7F or chr(byte).isdigit() or chr(byte).islower() for byte in range(256)
+)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +68,11 @@ class Words:
         """For each word, how many words its text has from there on."""
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.ids))
 
+    def distinct(self) -> list[bytes]:
+        """The vocabulary as Python objects; going through numpy is several times faster."""
+        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist())
+        distinct = map(xxhash.xxh3_64_intdigest, self.distinct())
         return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.ids]

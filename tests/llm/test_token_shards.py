@@ -15,7 +15,9 @@ def test_any_range_of_a_shard_decodes(phrases, data):
     ids = np.array([9, *(token for phrase in phrases for token in phrase * 400)], np.uint32)
     content = repair.encode_shard(pa.array([7]), np.array([len(ids)]), ids)
     start, stop = sorted(data.draw(st.integers(0, len(ids))) for _ in range(2))
-    assert repair.Shard(pa.BufferReader(content)).read(start, stop).tolist() == ids[start:stop].tolist()
+    assert repair.Shard(
+        pa.BufferReader(content)
+    ).read(start, stop).tolist() == ids[start:stop].tolist()
 
 
 def test_the_most_frequent_pair_becomes_a_rule_and_rules_nest():
@@ -39,7 +41,9 @@ def test_runs_and_large_alphabets_shrink_and_decode(distinct):
 @pytest.mark.parametrize(
     ("vocabulary", "by_words"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
-def test_documents_come_back_in_order_with_the_tokenizers_ids(spark, tmp_path, vocabulary, by_words):
+def test_documents_come_back_in_order_with_the_tokenizers_ids(
+    spark, tmp_path, vocabulary, by_words
+):
     path = token_shards.tokenizer_file(vocabulary)
     rows = numbered([*ODD_TEXTS, prose(0, 30_000), *(prose(seed, 300) for seed in range(40))])
     rows += [rows[5], (None, "no id"), (-4, "first")]
@@ -60,7 +64,9 @@ def test_documents_come_back_in_order_with_the_tokenizers_ids(spark, tmp_path, v
     assert [(row.doc_id, row.start, unpacked(row.ids)) for row in found] == expected
     assert manifest.count() > 3
 
-    wanted = [(0, 1), (900, len(stream) - 900), (len(stream) - 3, len(stream) + 9), (5, 5), (None, 3)]
+    wanted = [
+        (0, 1), (900, len(stream) - 900), (len(stream) - 3, len(stream) + 9), (5, 5), (None, 3)
+    ]
     frame = spark.createDataFrame(wanted, "start long, stop long")
     pieces = token_shards.read_ranges(manifest, frame, stride=1000).collect()
     assert {row[:2]: unpacked(row.ids) for row in pieces} == {
@@ -72,3 +78,22 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
     path = token_shards.tokenizer_file("word_bpe_49k.json")
     manifest = token_shards.write_shards(documents(spark, []), str(tmp_path), path, 1)
     assert token_shards.read_documents(manifest).collect() == []
+
+
+@pytest.fixture(scope="module")
+def encoder():
+    with open(token_shards.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        return token_shards._Encoder(file.read())
+
+
+FRAGMENTS = [*"aIJsé.,!&' \n\x0b\x1c\x85 ̌̇ΣΩ1<|", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4)
+)
+def test_encoding_by_words_changes_no_id(encoder, texts):
+    batch = pa.array(texts, pa.string())
+    for found, expected in zip(encoder.by_words(batch), encoder.whole(batch), strict=True):
+        assert found.tolist() == expected.tolist()
