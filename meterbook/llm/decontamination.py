@@ -59,7 +59,8 @@ def find_contamination(
 
     Null texts have no words, and items without words match nothing. An item with a null id hits
     words but is not listed; items that share an id are listed once. Repeated rows each get their
-    result. Other columns are ignored.
+    result. Other columns are ignored. Long texts are searched in full; no documents give no rows,
+    and no items give no hits.
     """
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
     found = []

@@ -63,6 +63,7 @@ def identify_languages(
     one over a blank one. A row is rejected if that is below ``min_margin``; a tie goes to the first
     language by name, with score 0. Null texts and texts without a letter are ``und`` and rejected,
     as is everything if there is no dictionary. Columns with the three names are replaced.
+    Each row is judged by itself, however long, repeated or not; an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
     return annotate(docs, F.col("text"), partial(_judge, shared, min_margin), VERDICTS)

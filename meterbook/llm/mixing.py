@@ -148,7 +148,8 @@ def allocate(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target``, and the ``copies`` and words (``taken``) of each row.
 
     Null is a source like any other. A document without words gets only its source's whole copies.
-    Columns with the four names are replaced.
+    A long document is taken whole or not at all, and an empty table stays empty. Columns with the
+    four names are replaced.
     """
     name = spare_name(measured, "plan")
     copies = _copies(F.col("size"), F.col("draw"), F.col(name))

@@ -90,7 +90,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, min_chance: float = 0.5)
     Spans count code points and are sorted by kind, then start. The field adds each run of words
     whose chance of one kind exceeds ``min_chance``, unless a pattern has matched there; of equally
     likely kinds the first wins. A null text is empty, every row is judged by itself, and columns
-    with the two names are replaced.
+    with the two names are replaced. Long texts are tagged in full; an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     return annotate(docs, F.col("text"), partial(_find, shared, min_chance), _FOUND)

@@ -69,7 +69,7 @@ def judge_quality(
     not, and its ``perplexity`` lies within the band of its language; the ends count as inside.
     Texts without words, or of a language that the model lacks, have no perplexity and are not
     kept. Null is a language of its own, repeated rows get the same result, and other columns are
-    ignored.
+    ignored. Long texts are scored in full, and an empty table gives no rows.
     """
     keyed = docs.select("doc_id", "lang", kneser_ney.text_key().alias("text_key"), "text")
     scores = kneser_ney.log_perplexities(docs, model)

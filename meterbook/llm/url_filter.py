@@ -126,7 +126,8 @@ def judge_urls(
     Where no rule fits, a page is blocked if its host's distrust exceeds its trust by more than
     ``threshold``. So hosts that nothing reaches are allowed, as are pages without a host. Seeds
     (``host``, ``trust``, ``distrust``) come from the rules unless given. Null html has no links,
-    repeated links count once, and columns with the six names are replaced.
+    repeated links count once, and columns with the six names are replaced. Long pages are
+    searched in full, repeated rows get the same verdict, and an empty table stays empty.
     """
     ruled = apply_rules(pages, rules)
     seeds = seeds_from_rules(ruled) if seeds is None else seeds

@@ -76,7 +76,7 @@ def write_archives(
     ``page_id`` is a response and the others revisit it. Rows that tie for that id are all
     responses; a null id comes last. Null html is an empty payload. A null URL is written as
     ``about:blank``, and blanks and control characters in one are percent-encoded. Other columns
-    are ignored.
+    are ignored. A long page is one record, and an empty table gives an empty index.
 
     Only the files in the index belong to the archive: a lost task may leave others behind.
     """
