@@ -1,8 +1,8 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and tokenize.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return rows of ``docs`` unchanged, extra columns included. An empty input gives an empty
-output; what else happens to odd rows is stated by the operator that a stage calls.
+the last return rows of ``docs`` unchanged, extra columns included, whatever their names. Texts are
+judged in full however long they are, and an empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,27 +21,44 @@ SHARDS_FOLDER = "spark.meterbook.shards.dir"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with no letter or no clear language, learned from the labelled ones."""
+    """Drop documents with no letter or no clear language, learned from the labelled ones.
+
+    Null and empty texts go, as do those on which two languages tie. A null ``lang`` only means that
+    a row teaches nothing; if no row has a label, all go. Repeated rows stay repeated.
+    """
     return drop_unidentified(docs, learn_dictionaries(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of exact and near copies."""
+    """Keep one row, that with the smallest id, of each group of exact and near copies.
+
+    A null id comes last, a tie for the smallest id goes by hash, and repeated rows become one.
+    Texts without words are copies of nothing.
+    """
     return drop_near_duplicates(docs, Similarity(percent=80, shingle_words=5))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources weighing 5, 2, 1 in turn give 150% of the words."""
+    """Repeat or drop documents so that sources weighing 5, 2, 1 in turn give 150% of the words.
+
+    Null is the last source, and a null text has no words. Repeated rows are drawn together.
+    """
     return mix(docs, weights=(5, 2, 1), total_share=1.5, most_copies=2)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's ids to shards; return its position, length and checksum in them."""
+    """Write every row's ids to shards; return its position, length and checksum in them.
+
+    A null or empty text is the end id alone. Null ids come last; repeated rows are all written.
+    """
     folder = spark.conf.get(SHARDS_FOLDER, None) or scratch_folder(spark, "tokens")
     return tokenize_into(docs, folder)
 
