@@ -1,14 +1,15 @@
 """Groups of near copies: banded MinHash candidates, pruned by Bayes' rule and verified exactly.
 
 1. Rows with the same shingle set become one node, so exact copies cost nothing further.
-2. Nodes that share a band form a bucket. Buckets with the same members count once.
+2. Nodes that share a band are candidates. The bands of a family repeat each other, so those with
+   the same first node make one bucket.
 3. A task receives a tile: a bucket, or a bounded block of a large one. It emits a spanning forest
    of the tile's verified links, never all pairs.
-4. Blocks of different bands overlap, so a large family is mostly connected by then. What is still
+4. Blocks of different buckets overlap, so a large family is mostly connected by then. What is still
    apart from its bucket's largest component is compared with the whole bucket, block against block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.components import connected_components
-from meterbook.llm.minhash import HASHES, Candidates, Similarity, abridged, shingle_sets, signatures
+from meterbook.llm.minhash import Candidates, Similarity, abridged, shingle_sets, signatures
 from meterbook.llm.tasks import (
     Batches,
     bundles,
@@ -42,15 +43,14 @@ _SKETCHES = pa.schema(
         "row_key": pa.binary(),
         "n_shingles": pa.int64(),
         "fingerprint": pa.binary(),
-        "signature": pa.binary(),
-        "buckets": pa.list_(pa.int64()),
+        "bands": pa.list_(pa.int64()),
     }
 )
-_SETS = pa.schema({"node": pa.int64(), "signature": pa.binary(), "shingles": pa.binary()})
 _LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
+_SLICE_BYTES = 1024**2
 _TILE = ("bucket", "low", "high")
 # A node weighs its shingles, but at least this much: it bounds the number of nodes in a block.
-_LEAST_WEIGHT = 512
+_LEAST_WEIGHT = 2048
 
 
 def find_near_duplicates(
@@ -73,24 +73,29 @@ def find_near_duplicates(
         sketches = map_batches(texts, partial(_sketch, similarity), _SKETCHES)
         sketches = keep(sketches.withColumn("node", F.monotonically_increasing_id()))
         # Rows compare by this struct to decide which of them a component keeps.
-        sketches = sketches.withColumn("rank", F.expr("(doc_id IS NULL AS lacks_id, doc_id, row_key)"))
+        rank = F.expr("(doc_id IS NULL AS lacks_id, doc_id, row_key)")
+        sketches = sketches.withColumn("rank", rank)
         classes = keep(
             sketches.where("n_shingles > 0")
             .groupBy("fingerprint")
-            .agg(F.min("node").alias("node"), F.min("rank").alias("first"))
+            .agg(F.expr("min((rank, node, n_shingles, bands)) AS first"))
+            .select("fingerprint", "first.*")
         )
-        nodes = sketches.join(classes, "node", "left_semi")
-        members = keep(_bucket_members(nodes, keep))
-        sets = keep(_sets_of(texts, sketches.join(members, "node", "left_semi"), similarity))
+        members = keep(_bucket_members(classes, block_weight, keep))
+        wanted = classes.select("rank.row_key", "node").join(members, "node", "left_semi")
+        # Only the texts that have candidates are stored and shuffled.
+        likely = candidates_for(texts.drop("doc_id"), wanted, "row_key").dropDuplicates(["row_key"])
+        node_texts = keep(likely.join(wanted, "row_key").select("node", "text"))
 
-        links = _links_in(_blocks(members, block_weight), sets, similarity)
+        links = _links_in(_blocks(members, block_weight), node_texts, similarity)
         components = connected_components(links)
         pending = keep(_across_blocks(members, components, block_weight))
         if not pending.isEmpty():
-            components = connected_components(components.union(_links_in(pending, sets, similarity)))
+            links = _links_in(pending, node_texts, similarity)
+            components = connected_components(components.union(links))
 
         labelled = _labelled(classes, components)
-        keepers = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
+        keepers = labelled.groupBy("component").agg(F.min("rank").alias("keeper"))
         by_set = labelled.join(keepers, "component").select("fingerprint", "keeper")
         return store(
             sketches.join(by_set, "fingerprint", "left").selectExpr(
@@ -111,45 +116,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 
 
 def _sketch(similarity: Similarity, batches: Batches) -> Iterator[dict]:
-    for batch in slices(batches, limit=1024**2):
+    for batch in slices(batches, limit=_SLICE_BYTES):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
-        minima = signatures(sets)
         yield {
             "doc_id": batch["doc_id"],
             "row_key": batch["row_key"],
             "n_shingles": [len(shingles) for shingles in sets],
             "fingerprint": [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets],
-            "signature": [row.tobytes() for row in abridged(minima)],
-            "buckets": list(similarity.band_keys(minima)),
+            "bands": list(similarity.band_keys(signatures(sets))),
         }
 
 
-def _bucket_members(nodes: DataFrame, keep) -> DataFrame:
-    """The ``node`` and ``weight`` of each member of each distinct ``bucket``, and their ``total``."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    entries = nodes.select("node", weight, "buckets").select(
-        "node", "weight", F.explode("buckets").alias("bucket")
-    )
-    shared = keep(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    entries = keep(candidates_for(entries, shared, "bucket").join(shared, "bucket", "left_semi"))
-    membership = [F.expr(f"bit_xor(xxhash64({seed}, node)) AS members_{seed}") for seed in (0, 1)]
-    buckets = entries.groupBy("bucket").agg(F.sum("weight").alias("total"), *membership)
-    distinct = buckets.groupBy("total", "members_0", "members_1").agg(F.min("bucket").alias("bucket"))
-    return entries.join(distinct.select("bucket", "total"), "bucket")
-
-
-def _sets_of(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full sets of the nodes that have candidates; those of all others are never stored."""
-    likely = candidates_for(texts.drop("doc_id"), wanted, "row_key").dropDuplicates(["row_key"])
-    chosen = likely.join(wanted.select("row_key", "node", "signature"), "row_key")
-
-    def shingle(batches: Batches) -> Iterator[dict]:
-        for batch in slices(batches):
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
-            shingles = [values.tobytes() for values in sets]
-            yield {"node": batch["node"], "signature": batch["signature"], "shingles": shingles}
-
-    return map_batches(chosen, shingle, _SETS)
+def _bucket_members(
+    nodes: DataFrame, block_weight: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``node`` and ``weight`` of each member of each ``bucket``, and the bucket's ``total``."""
+    # However long they are, two texts fit into a block.
+    weight = F.expr(f"least(greatest(n_shingles, {_LEAST_WEIGHT}), {block_weight // 2}) AS weight")
+    entries = nodes.select("node", weight, F.explode("bands").alias("band"))
+    bands = entries.groupBy("band").agg(F.min("node").alias("bucket"), F.count("*").alias("size"))
+    shared = keep(bands.where("size > 1").drop("size"))
+    members = candidates_for(entries, shared, "band").join(shared, "band").drop("band").distinct()
+    members = keep(members)
+    return members.join(members.groupBy("bucket").agg(F.sum("weight").alias("total")), "bucket")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -190,25 +179,21 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_weight: int)
     )
 
 
-def _links_in(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    # A node is in many tiles, so its set is joined once and then repeated.
-    places = tiles.groupBy("node", "component").agg(
-        F.collect_list(F.struct(*_TILE, "block")).alias("places")
-    )
-    filled = places.join(sets, "node").select("*", F.inline("places")).drop("places", "node")
+def _links_in(tiles: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    filled = tiles.join(node_texts, "node").drop("node")
     return map_batches(grouped(filled, *_TILE), partial(_link, similarity), _LINKS)
 
 
 def _link(similarity: Similarity, batches: Batches) -> Iterator[dict]:
-    def links() -> Iterator[tuple[int, int]]:
-        for (_, low, high), tile in groupby(records(batches), itemgetter(*_TILE)):
-            members = sorted(tile, key=itemgetter("block"))
-            sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
-            table = np.frombuffer(b"".join(member["signature"] for member in members), np.uint8)
-            labels, blocks = np.array([(m["component"], m["block"]) for m in members]).T
-            sides = np.arange(len(members)) if low == high else blocks
-            candidates = Candidates(sets, table.reshape(-1, HASHES), similarity)
-            yield from candidates.spanning_links(labels, sides)
-
-    for bundle in bundles(links(), lambda _: 1, 50_000):
-        yield columns_of(bundle, _LINKS)
+    tiles = (list(tile) for _, tile in groupby(records(batches), itemgetter(*_TILE)))
+    # Most tiles are tiny, so several are sketched at once.
+    for bundle in bundles(tiles, lambda tile: sum(len(row["text"]) for row in tile), _SLICE_BYTES):
+        texts = pa.array([row["text"] for tile in bundle for row in tile], pa.large_string())
+        sets = shingle_sets(texts, similarity.shingle_words)
+        table, links, start = abridged(signatures(sets)), [], 0
+        for tile in bundle:
+            labels, blocks = np.array([(row["component"], row["block"]) for row in tile]).T
+            sides = np.arange(len(tile)) if tile[0]["low"] == tile[0]["high"] else blocks
+            own, start = slice(start, start + len(tile)), start + len(tile)
+            links += Candidates(sets[own], table[own], similarity).spanning_links(labels, sides)
+        yield columns_of(links, _LINKS)

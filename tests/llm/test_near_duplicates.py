@@ -31,7 +31,10 @@ def test_groups_are_those_of_brute_force(spark, block_weight):
     for seed in range(25):
         chain.append(edited(chain[-1], seed, 1))
     # Seventeen of twenty shingles are exactly the threshold, and sixteen of nineteen just below.
-    edges = [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in zip("ppqq", (24, 21, 23, 20), strict=True)]
+    edges = [
+        " ".join(f"{mark}{n}" for n in range(size))
+        for mark, size in zip("ppqq", (24, 21, 23, 20), strict=True)
+    ]
     long = prose(3, 60_000)
     texts = [*ODD_TEXTS, *family, *chain[::-1], *edges, long, edited(long, 0, 300), *ODD_TEXTS]
     docs = documents(spark, numbered(texts))
@@ -42,7 +45,9 @@ def test_groups_are_those_of_brute_force(spark, block_weight):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other, third = (prose(seed, 200) for seed in range(3))
-    rows = [(None, text), (5, edited(text, 0, 1)), (5, other), (5, other), (None, third), (None, None)]
+    rows = [
+        (None, text), (5, edited(text, 0, 1)), (5, other), (5, other), (None, third), (None, None)
+    ]
     docs = documents(spark, [*rows, (8, text), (8, edited(other, 0, 1)), (9, "")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -57,7 +62,11 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_pruning_drops_distant_pairs_and_spares_those_at_the_threshold():
     def signatures(shared):
-        texts = [" ".join(f"w{pair}-{n}" for n in range(size)) for pair in range(200) for size in (204, shared + 4)]
+        texts = [
+            " ".join(f"w{pair}-{n}" for n in range(size))
+            for pair in range(200)
+            for size in (204, shared + 4)
+        ]
         return minhash.abridged(minhash.signatures(minhash.shingle_sets(pa.array(texts), 5)))
 
     def survivors(table):
