@@ -52,6 +52,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        # The worker outlives the task, and would hold on to its largest batches.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
@@ -114,9 +116,12 @@ def columns_of(rows: list[tuple], schema: pa.Schema) -> dict:
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, an action's shuffle files are freed as soon as it has ended."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return session_settings(spark, {setting: "true"})
+    """Within the block, an action frees its shuffle files when it ends, and sends small batches."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    }
+    return session_settings(spark, settings)
 
 
 def store(rows: DataFrame) -> DataFrame:
