@@ -12,14 +12,13 @@ Tasks merge what they hold before they shuffle it, so a heap of copies adds one
 shard. An anchor that is frequent all the same is split: its windows are dealt one by one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,16 +66,18 @@ RESULT = pa.schema(
     }
 )
 _PACKETS = pa.schema({"shard": pa.int32(), "packed": pa.binary()})
-# Either the anchors of a row that occur elsewhere too, or, without a row, a frequent anchor.
-_SHARED = pa.schema(
-    {"row": pa.int64(), "marks": pa.binary(), "frequent": pa.int64(), "count": pa.int64()}
-)
+# Either a packet of anchors that occur more than once, with their rows, or one frequent anchor.
+_SHARED = pa.schema([*_PACKETS, ("frequent", pa.int64()), ("count", pa.int64())])
+_MARKS = pa.schema({"row": pa.int64(), "marks": pa.binary()})
 _RUNS = pa.schema({"place": pa.int64(), "text_hash": pa.int64(), "runs": pa.binary()})
+# The first byte of a packet says what it holds.
+_SEGMENTS, _REPEATS = b"S", b"R"
 
 _ANCHORS_PER_BLOCK = 1_000_000
 _SEGMENTS_PER_BLOCK = 200_000
 # Counting needs only a part of an anchor's hash: a false match costs time, not correctness.
 _COUNTED_BITS = 2**48 - 1
+_MARK_BITS = 2**32 - 1
 # Bounds the broadcast list of frequent anchors. Any beyond it just get a larger suffix array.
 _MOST_FREQUENT = 1_000_000
 
@@ -100,22 +101,32 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = 4096) ->
     )
     row = F.xxhash64("place", "text_hash").alias("row")
     with temporary_tables(spark) as keep:
-        anchors = map_batches(texts.select(row, "text"), partial(_deal_anchors, cutter, shards), _PACKETS)
-        shared = keep(map_batches(grouped(anchors, "shard"), partial(_count, frequent), _SHARED))
-        top = shared.where("row IS NULL").orderBy(F.desc("count"), "frequent").limit(_MOST_FREQUENT)
-        split = spark.sparkContext.broadcast(np.sort(top.toArrow()["frequent"].to_numpy()))
-
-        marked = texts.select("*", row).join(_gathered(shared, "marks", "row"), "row")
+        anchors = texts.select(row, "text")
+        anchors = map_batches(anchors, partial(_deal_anchors, cutter, shards), _PACKETS)
+        shared = keep(_by_shard(anchors, partial(_count, shards, frequent), _SHARED))
+        top = shared.where("shard IS NULL").orderBy(F.desc("count"), "frequent")
+        top = top.select("frequent").limit(_MOST_FREQUENT).toArrow()["frequent"]
+        split = spark.sparkContext.broadcast(np.sort(top.to_numpy()))
+
+        marks = _by_shard(shared.where("shard IS NOT NULL"), _gather_marks, _MARKS)
+        marked = texts.select("*", row).join(marks, "row")
         segments = map_batches(marked, partial(_deal_segments, cutter, shards, split), _PACKETS)
-        runs = keep(map_batches(grouped(segments, "shard"), partial(_search, cutter), _RUNS))
-        by_text = store(_gathered(runs, "runs", "place", "text_hash"))
-    joined = texts.join(by_text, ["place", "text_hash"], "left").select("doc_id", "text", "runs")
+        found = _by_shard(segments, partial(_search, cutter, shards), _PACKETS)
+        runs = store(_by_shard(found, _gather_runs, _RUNS))
+    joined = texts.join(runs, ["place", "text_hash"], "left").select("doc_id", "text", "runs")
     return map_batches(joined, partial(_cut_out, length), RESULT)
 
 
-def _gathered(rows: DataFrame, column: str, *keys: str) -> DataFrame:
-    """The distinct pieces for each document; their size is bounded by its text."""
-    return rows.where(F.col(column).isNotNull()).groupBy(*keys).agg(F.collect_set(column).alias(column))
+def _by_shard(
+    packets: DataFrame, function: Callable[[Iterator[bytes]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Apply a function to the packets of each shard."""
+
+    def each_shard(batches: Batches) -> Iterator[dict]:
+        for _, rows in groupby(records(batches), itemgetter("shard")):
+            yield from function(map(itemgetter("packed"), rows))
+
+    return map_batches(grouped(packets.select(_PACKETS.names), "shard"), each_shard, schema)
 
 
 def _shard_of(values: np.ndarray, shards: int) -> np.ndarray:
@@ -125,7 +136,7 @@ def _shard_of(values: np.ndarray, shards: int) -> np.ndarray:
 def _deal_anchors(cutter: Cutter, shards: int, batches: Batches) -> Iterator[dict]:
     """A task's first occurrence of an anchor carries its count, and goes to the anchor's shard.
 
-    The others are known to be shared. They carry no count, and are spread by their rows.
+    The others are known to be shared. One for each row is sent, with no count, and spread by row.
     """
     found = (
         (batch["row"].to_numpy()[cuts.texts], cuts.anchors)
@@ -134,52 +145,58 @@ def _deal_anchors(cutter: Cutter, shards: int, batches: Batches) -> Iterator[dic
     )
     for block in bundles(found, lambda part: len(part[0]), _ANCHORS_PER_BLOCK):
         rows, anchors = map(np.concatenate, zip(*block, strict=True))
-        order = np.argsort(anchors)
+        order = np.argsort(anchors, kind="stable")
         firsts, counts = run_starts(anchors[order]), np.zeros(len(anchors), np.int64)
         counts[order[firsts]] = np.diff(firsts, append=len(anchors))
+        distinct = np.sort(order[run_starts(anchors[order], rows[order])])
+        rows, anchors, counts = rows[distinct], anchors[distinct], counts[distinct]
         homes = _shard_of(np.where(counts > 0, anchors, rows), shards)
         dealt = deal(homes, rows, anchors & _COUNTED_BITS, counts)
         yield columns_of([(shard, pack_runs(*columns)) for shard, columns in dealt], _PACKETS)
 
 
-def _shards(batches: Batches) -> Iterator[Iterator[bytes]]:
-    for _, packets in groupby(records(batches), itemgetter("shard")):
-        yield map(itemgetter("packed"), packets)
-
-
-def _count(frequent: int, batches: Batches) -> Iterator[dict]:
-    for packets in _shards(batches):
-        rows, anchors, counts = np.hstack([unpack_runs(packet, 2) for packet in packets])
-        order = np.argsort(anchors)
-        firsts = run_starts(anchors[order])
-        totals = np.add.reduceat(counts[order], firsts)
-        often = totals >= frequent
-        nothing = pa.nulls(np.count_nonzero(often))
-        yield {"row": nothing, "marks": nothing, "frequent": anchors[order[firsts[often]]], "count": totals[often]}
-
-        shared = np.repeat(totals > 1, np.diff(firsts, append=len(order))) | (counts[order] == 0)
-        shared = order[shared][np.argsort(rows[order[shared]], kind="stable")]
-        firsts = run_starts(rows[shared])
-        marks = byte_strings(anchors[shared].astype(np.uint32), 4 * np.append(firsts, len(shared)))
-        nothing = pa.nulls(len(firsts))
-        yield {"row": rows[shared[firsts]], "marks": marks, "frequent": nothing, "count": nothing}
-
-
-def _joined_pieces(lists: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The integers in each row's list of binary pieces, and for each the number of its row."""
-    data, offsets = utf8(lists.flatten())
-    owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+def _count(shards: int, frequent: int, packets: Iterator[bytes]) -> Iterator[dict]:
+    rows, anchors, counts = np.hstack([unpack_runs(packet, 2) for packet in packets])
+    order = np.argsort(anchors)
+    firsts = run_starts(anchors[order])
+    totals = np.add.reduceat(counts[order], firsts)
+    often = totals >= frequent
+    listed = zip(anchors[order[firsts[often]]].tolist(), totals[often].tolist(), strict=True)
+    yield columns_of([(None, None, *entry) for entry in listed], _SHARED)
+
+    shared = np.repeat(totals > 1, np.diff(firsts, append=len(order))) | (counts[order] == 0)
+    shared = np.sort(order[shared])
+    dealt = deal(_shard_of(rows[shared], shards), rows[shared], anchors[shared] & _MARK_BITS)
+    yield columns_of([(shard, pack_runs(*own), None, None) for shard, own in dealt], _SHARED)
+
+
+def _gather_marks(packets: Iterator[bytes]) -> Iterator[dict]:
+    """For each row, the marks of its shared anchors. Repeated rows add nothing to the first."""
+    parts = bundles((unpack_runs(packet, 1) for packet in packets), np.size, _ANCHORS_PER_BLOCK)
+    pairs = np.zeros((2, 0), np.int64)
+    for part in parts:
+        pairs = np.hstack([pairs, *part])
+        pairs = pairs[:, np.lexsort(pairs[::-1])]
+        pairs = pairs[:, run_starts(*pairs)]
+    firsts = run_starts(pairs[0])
+    marks = byte_strings(pairs[1].astype(np.uint32), 4 * np.append(firsts, pairs.shape[1]))
+    yield {"row": pairs[0, firsts], "marks": marks}
+
+
+def _integers(pieces: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The integers in a binary column, and for each the number of its row."""
+    data, offsets = utf8(pieces)
     values = np.frombuffer(data.tobytes(), kind)
-    return values, np.repeat(owners, np.diff(offsets) // values.itemsize)
+    return values, np.repeat(np.arange(len(pieces)), np.diff(offsets) // values.itemsize)
 
 
 def _segments_of(cutter: Cutter, split: np.ndarray, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     data, offsets = utf8(batch["text"])
-    marks, owners = _joined_pieces(batch["marks"], np.uint32)
+    marks, owners = _integers(batch["marks"], np.uint32)
     marks = np.sort(owners << 32 | marks)
     documents = np.stack([batch[name].to_numpy() for name in ("place", "text_hash")])
     for cuts in cutter.cuts(data, offsets):
-        cuts = cuts.take(look_up(marks, cuts.texts << 32 | cuts.anchors & 0xFFFFFFFF)[0])
+        cuts = cuts.take(look_up(marks, cuts.texts << 32 | cuts.anchors & _MARK_BITS)[0])
         is_split = look_up(split, cuts.anchors & _COUNTED_BITS)[0]
         whole, single = cuts.take(~is_split), cuts.take(is_split).singly()
         for part, contents in (
@@ -189,50 +206,63 @@ def _segments_of(cutter: Cutter, split: np.ndarray, batch: pa.RecordBatch) -> It
             yield np.vstack([documents[:, part.texts], part.starts - offsets[part.texts], contents])
 
 
-def _deal_segments(cutter: Cutter, shards: int, split: Broadcast, batches: Batches) -> Iterator[dict]:
+def _deal_segments(
+    cutter: Cutter, shards: int, split: Broadcast, batches: Batches
+) -> Iterator[dict]:
     """Distinct segments go to their anchors' shards, and known repeats to their documents'."""
-    found = (table for batch in slices(batches) for table in _segments_of(cutter, split.value, batch))
+    found = (
+        table for batch in slices(batches) for table in _segments_of(cutter, split.value, batch)
+    )
     for block in bundles(found, lambda table: table.shape[1], _SEGMENTS_PER_BLOCK):
         earliest, later = without_copies(np.hstack(block))
-        later = _merged_runs(later)
-        for tag, table, key in ((b"S", earliest, ANCHOR), (b"R", later, TEXT_HASH)):
-            homes = table[key] + (table[DOC_ID] if tag == b"R" else 0)
-            dealt = deal(_shard_of(homes, shards), *table)
-            yield columns_of([(shard, tag + pack(*rows)) for shard, rows in dealt], _PACKETS)
+        dealt = deal(_shard_of(earliest[ANCHOR], shards), *earliest)
+        yield columns_of([(shard, _SEGMENTS + pack(*rows)) for shard, rows in dealt], _PACKETS)
+        yield _run_packets(later, shards)
 
 
 def _merged_runs(runs: np.ndarray) -> np.ndarray:
-    """Runs of windows by document and position, with those that follow each other joined."""
-    runs = runs[:, np.lexsort(runs[[START, TEXT_HASH, DOC_ID]])]
-    firsts = run_starts(runs[DOC_ID], runs[TEXT_HASH], runs[START] - offsets_of(runs[WINDOWS])[:-1])
+    """Distinct runs of windows by document and position, those that follow each other joined."""
+    runs = runs[:, np.lexsort(runs[::-1])]
+    runs = runs[:, run_starts(*runs)]
+    before = offsets_of(runs[WINDOWS])
+    firsts = run_starts(runs[DOC_ID], runs[TEXT_HASH], runs[START] - before[:-1])
     merged = runs[:, firsts]
-    merged[WINDOWS] = np.diff(offsets_of(runs[WINDOWS])[np.append(firsts, runs.shape[1])])
+    merged[WINDOWS] = np.diff(before[np.append(firsts, runs.shape[1])])
     return merged
 
 
-def _search(cutter: Cutter, batches: Batches) -> Iterator[dict]:
-    for packets in _shards(batches):
-        segments, found = [np.zeros((cutter.table_rows, 0), np.int64)], []
-        for packet in packets:
-            if packet[:1] == b"S":
-                segments.append(unpack(packet[1:], cutter.table_rows))
-            else:
-                found.append(unpack(packet[1:], WINDOWS + 1))
-        segments, later = without_copies(np.hstack(segments))
-        runs = _merged_runs(np.hstack([*found, later, *cutter.repeated_windows(segments)]))
-        firsts = run_starts(runs[DOC_ID], runs[TEXT_HASH])
-        pairs = np.ascontiguousarray(runs[[START, WINDOWS]].T, np.int32).ravel()
-        yield {
-            "place": runs[DOC_ID, firsts],
-            "text_hash": runs[TEXT_HASH, firsts],
-            "runs": byte_strings(pairs, 8 * np.append(firsts, runs.shape[1])),
-        }
+def _run_packets(runs: np.ndarray, shards: int) -> dict:
+    runs = _merged_runs(runs)
+    dealt = deal(_shard_of(runs[DOC_ID] + runs[TEXT_HASH], shards), *runs)
+    return columns_of([(shard, _REPEATS + pack(*rows)) for shard, rows in dealt], _PACKETS)
+
+
+def _search(cutter: Cutter, shards: int, packets: Iterator[bytes]) -> Iterator[dict]:
+    segments, found = [np.zeros((cutter.table_rows, 0), np.int64)], []
+    for packet in packets:
+        if packet.startswith(_SEGMENTS):
+            segments.append(unpack(packet[1:], cutter.table_rows))
+        else:
+            found.append(unpack(packet[1:], WINDOWS + 1))
+    segments, later = without_copies(np.hstack(segments))
+    yield _run_packets(np.hstack([*found, later, *cutter.repeated_windows(segments)]), shards)
+
+
+def _gather_runs(packets: Iterator[bytes]) -> Iterator[dict]:
+    runs = _merged_runs(np.hstack([unpack(packet[1:], WINDOWS + 1) for packet in packets]))
+    firsts = run_starts(runs[DOC_ID], runs[TEXT_HASH])
+    pairs = np.ascontiguousarray(runs[[START, WINDOWS]].T, np.int32).ravel()
+    yield {
+        "place": runs[DOC_ID, firsts],
+        "text_hash": runs[TEXT_HASH, firsts],
+        "runs": byte_strings(pairs, 8 * np.append(firsts, runs.shape[1])),
+    }
 
 
 def _cut_out(length: int, batches: Batches) -> Iterator[dict]:
     for batch in slices(batches):
         data, offsets = utf8(batch["text"])
-        pairs, owners = _joined_pieces(batch["runs"], np.int32)
+        pairs, owners = _integers(batch["runs"], np.int32)
         # One spare position after each text keeps the ranges of two texts from joining.
         shift = offsets + np.arange(len(offsets))
         order = np.argsort(pairs[::2] + shift[owners[::2]])
