@@ -93,6 +93,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = 4096) ->
 
     A null text is empty and a null id comes last. Rows that share an id are ordered by a hash of
     their text; repeated rows are one document, and get the same result. Other columns are ignored.
+    Long texts are searched in full, and an empty table gives no rows.
     """
     spark, cutter, shards = docs.sparkSession, Cutter(length), shard_count(docs, 16 * 1024**2)
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place")
