@@ -6,9 +6,10 @@ through Spark, so files that a lost task left behind are not part of the result.
 """
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterbook.folders import make_folder, qualified
-from meterbook.llm.arrays import offsets_of, ranges, sums_between
 from meterbook.llm.files import creating, opened
 from meterbook.llm.repair import Shard, encode_shard
 from meterbook.llm.tasks import (
@@ -53,6 +53,8 @@ _FILES = pa.schema(
 _PIECES = pa.schema(dict.fromkeys(["start", "stop", "first"], pa.int64()) | {"ids": pa.binary()})
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 64
+# The letters of Latin-1, as UTF-8.
+_LATIN_WORD = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 # By byte value: 1 for an ASCII letter, 2 for punctuation that special tokens do not have.
 _BYTE_KINDS = bytes(bytes([b]).isalpha() + 2 * (b in b".,;:!?#$%&*") for b in range(256))
 
@@ -73,9 +75,9 @@ def write_shards(
     """Write the ids of every whole text below a new ``folder``, and return the stored manifest.
 
     Each document's ids are followed by ``end_id``, and documents follow each other by ascending
-    ``doc_id``. ``by_words`` promises a tokenizer that lower-cases, drops white space, and keeps a
-    run of letters together and apart from punctuation. Each distinct word is then encoded once,
-    which gives the same ids many times faster.
+    ``doc_id``. ``by_words`` promises a tokenizer that drops white space, and keeps a run of
+    letters together and apart from punctuation. Each distinct word is then encoded once, which
+    gives the same ids many times faster.
 
     A null text is empty. Null ids come last, rows that share an id are ordered by a hash of their
     text, and repeated rows are all written. No document is split, so a very long one makes its
@@ -147,13 +149,26 @@ class _Encoder:
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in a row."""
-        return _joined(list(_encode(self.tokenizer, texts.fill_null("").to_pylist())))
+        pieces = list(_encode(self.tokenizer, texts.fill_null("").to_pylist()))
+        ids, offsets = utf8(pa.array(pieces, pa.large_binary()))
+        return np.diff(offsets) // 4, ids.view(np.uint32)
+
+    @cached_property
+    def spelling(self) -> dict[int, str]:
+        """How each Latin letter reaches the model, after normalizing and splitting."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = (c for c in map(chr, range(256)) if _LATIN_WORD.fullmatch(c.encode()))
+        normalize = normalizer.normalize_str if normalizer else str
+        return {ord(c): splitter.pre_tokenize_str(normalize(c))[0][0] for c in letters}
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of new words. Those of ASCII letters alone need no normalizing or splitting."""
-        plain, others = ([w for w in words if w.isalpha() == wanted] for wanted in (True, False))
+        """The ids of new words. Those of Latin letters alone go straight to the model."""
+        plain, others = [], []
+        for word in words:
+            (plain if word.isalpha() or _LATIN_WORD.fullmatch(word) else others).append(word)
+        spelled = b" ".join(plain).decode().translate(self.spelling).split(" ") if plain else []
         encoded = chain(
-            _encode(self.bare_model, [word.decode().lower() for word in plain]),
+            _encode(self.bare_model, spelled),
             _encode(self.tokenizer, [word.decode() for word in others]),
         )
         learned = dict(zip(plain + others, encoded, strict=True))
@@ -173,9 +188,8 @@ class _Encoder:
         learned = self._learn([distinct[place] for place in missing])
         for place in missing:
             pieces[place] = learned[distinct[place]]
-        lengths, pool = _joined(pieces)
-        starts, lengths = offsets_of(lengths)[words.ids], lengths[words.ids]
-        return sums_between(lengths, words.bounds), pool[ranges(starts, lengths)]
+        ids, offsets = utf8(pa.array(pieces, pa.large_binary()).take(words.ids))
+        return np.diff(offsets[words.bounds]) // 4, ids.view(np.uint32)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
@@ -195,11 +209,6 @@ def _punctuation_apart(texts: pa.Array) -> pa.Array:
     return byte_strings(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
 
 
-def _joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-    return lengths, np.frombuffer(b"".join(pieces), np.uint32)
-
-
 def _write(
     folder: str,
     vocabulary: Broadcast,

@@ -45,13 +45,15 @@ class Words:
     def of(cls, texts: pa.Array, word_bytes: bytes = NOT_WHITESPACE) -> "Words":
         """Split texts into maximal runs of word bytes."""
         data, offsets = utf8(texts)
-        inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
-        joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
-        coded = byte_strings(data[inside], offsets_of(ends - starts)).dictionary_encode()
+        raw, separators = data.tobytes(), bytes(b for b in range(256) if not word_bytes[b])
+        inside = np.frombuffer(b"\0" + raw.translate(word_bytes) + b"\0", bool)
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        # Where one text ends within a run and the next one begins, a word ends and another begins.
+        seams = np.unique(offsets[inside[offsets] & inside[offsets + 1]]).repeat(2)
+        edges = np.insert(edges, np.searchsorted(edges, seams), seams)
+        starts, ends = edges.reshape(-1, 2).T.copy()
+        letters = np.frombuffer(raw.translate(None, separators), np.uint8)
+        coded = byte_strings(letters, offsets_of(ends - starts)).dictionary_encode()
         bounds = np.searchsorted(starts, offsets)
         return cls(coded.dictionary, coded.indices.to_numpy(), bounds, starts, ends)
 

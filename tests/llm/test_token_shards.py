@@ -86,7 +86,9 @@ def encoder():
         return token_shards._Encoder(file.read())
 
 
-FRAGMENTS = [*"aIJsé.,!&' \n\x0b\x1c\x85 ̌̇ΣΩ1<|", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+FRAGMENTS = [
+    *"aIJséÉßÿÞ×µ.,!&' \n\x0b\x1c\x85 ̌̇ΣΩ1<|", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "The"
+]
 
 
 @settings(max_examples=500, deadline=None)
