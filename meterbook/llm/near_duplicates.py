@@ -35,7 +35,6 @@ from meterbook.llm.tasks import (
     store,
     temporary_tables,
 )
-from meterbook.operators.joins import candidates_for
 
 _SKETCHES = pa.schema(
     {
@@ -51,6 +50,8 @@ _SLICE_BYTES = 1024**2
 _TILE = ("bucket", "low", "high")
 # A node weighs its shingles, but at least this much: it bounds the number of nodes in a block.
 _LEAST_WEIGHT = 2048
+# So many rows of two keys make a broadcast table of about 50 MB.
+_MOST_BROADCAST_ROWS = 500_000
 
 
 def find_near_duplicates(
@@ -65,7 +66,8 @@ def find_near_duplicates(
 
     A null or wordless text has no shingles and no links. A null id comes after all others. Rows
     that share an id are each judged by their own text, and a tie for keeper goes by ``row_key``;
-    repeated rows get the same result. Other columns are ignored.
+    repeated rows get the same result. Long texts are compared in full, an empty table gives no
+    rows, and other columns are ignored.
     """
     similarity = similarity or Similarity()
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
@@ -82,15 +84,17 @@ def find_near_duplicates(
             .select("fingerprint", "first.*")
         )
         members = keep(_bucket_members(classes, block_weight, keep))
-        wanted = classes.select("rank.row_key", "node").join(members, "node", "left_semi")
-        # Only the texts that have candidates are stored and shuffled.
-        likely = candidates_for(texts.drop("doc_id"), wanted, "row_key").dropDuplicates(["row_key"])
-        node_texts = keep(likely.join(wanted, "row_key").select("node", "text"))
+        wanted = keep(classes.select("rank.row_key", "node").join(members, "node", "left_semi"))
+        # Only the texts that have candidates are stored.
+        node_texts = texts.join(_broadcast_if_small(wanted), "row_key").select("node", "text")
+        node_texts = keep(node_texts.dropDuplicates(["node"]))
 
+        totals = members.groupBy("bucket").agg(F.sum("weight").alias("total"))
+        members = members.join(totals, "bucket")
         links = _links_in(_blocks(members, block_weight), node_texts, similarity)
         components = connected_components(links)
-        pending = keep(_across_blocks(members, components, block_weight))
-        if not pending.isEmpty():
+        if not totals.where(F.col("total") > block_weight).isEmpty():
+            pending = _across_blocks(members, components, block_weight)
             links = _links_in(pending, node_texts, similarity)
             components = connected_components(components.union(links))
 
@@ -130,15 +134,18 @@ def _sketch(similarity: Similarity, batches: Batches) -> Iterator[dict]:
 def _bucket_members(
     nodes: DataFrame, block_weight: int, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The ``node`` and ``weight`` of each member of each ``bucket``, and the bucket's ``total``."""
+    """The ``node`` and ``weight`` of each member of each ``bucket``."""
     # However long they are, two texts fit into a block.
     weight = F.expr(f"least(greatest(n_shingles, {_LEAST_WEIGHT}), {block_weight // 2}) AS weight")
     entries = nodes.select("node", weight, F.explode("bands").alias("band"))
     bands = entries.groupBy("band").agg(F.min("node").alias("bucket"), F.count("*").alias("size"))
     shared = keep(bands.where("size > 1").drop("size"))
-    members = candidates_for(entries, shared, "band").join(shared, "band").drop("band").distinct()
-    members = keep(members)
-    return members.join(members.groupBy("bucket").agg(F.sum("weight").alias("total")), "bucket")
+    return entries.join(_broadcast_if_small(shared), "band").drop("band").distinct()
+
+
+def _broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Narrow rows, marked for broadcast if few enough; a join with more of them shuffles."""
+    return F.broadcast(stored) if stored.count() <= _MOST_BROADCAST_ROWS else stored
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
