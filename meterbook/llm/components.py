@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.tasks import store, temporary_tables
+from meterbook.llm.tasks import per_key, store, temporary_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("child").alias(name)).agg(F.min("parent").alias("lowest"))
+    return per_key(edges, "child", F.min("parent")).toDF(name, "lowest")
 
 
 def _skip_parents(edges: DataFrame) -> DataFrame:

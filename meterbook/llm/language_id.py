@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.tasks import annotate, spare_name
+from meterbook.llm.tasks import annotate, first_rows, spare_name
 
 UNDETERMINED = "und"
 VERDICTS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -45,8 +45,7 @@ def learn_dictionaries(
     excerpts = usable.select(
         "lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_rows)
+    sample = first_rows(excerpts, "lang", "draw", sample_rows)
     by_language = sample.groupBy("lang").agg(F.sort_array(F.collect_set("excerpt")))
     rows = by_language.limit(MOST_LANGUAGES + 1).collect()
     if len(rows) > MOST_LANGUAGES:

@@ -28,6 +28,7 @@ from meterbook.llm.tasks import (
     columns_of,
     grouped,
     map_batches,
+    per_key,
     records,
     row_key,
     slices,
@@ -89,7 +90,7 @@ def find_near_duplicates(
         node_texts = texts.join(_broadcast_if_small(wanted), "row_key").select("node", "text")
         node_texts = keep(node_texts.dropDuplicates(["node"]))
 
-        totals = members.groupBy("bucket").agg(F.sum("weight").alias("total"))
+        totals = per_key(members, "bucket", F.sum("weight").alias("total"))
         members = members.join(totals, "bucket")
         links = _links_in(_blocks(members, block_weight), node_texts, similarity)
         components = connected_components(links)
@@ -99,7 +100,7 @@ def find_near_duplicates(
             components = connected_components(components.union(links))
 
         labelled = _labelled(classes, components)
-        keepers = labelled.groupBy("component").agg(F.min("rank").alias("keeper"))
+        keepers = per_key(labelled, "component", F.min("rank").alias("keeper"))
         by_set = labelled.join(keepers, "component").select("fingerprint", "keeper")
         return store(
             sketches.join(by_set, "fingerprint", "left").selectExpr(
@@ -168,7 +169,7 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_weight: int)
     """The tiles that meet each stray node of a split bucket with all other members."""
     labelled = _labelled(members.where(F.col("total") > block_weight), components)
     parts = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    cores = parts.groupBy("bucket").agg(F.max(F.struct("weight", "component")).alias("core"))
+    cores = per_key(parts, "bucket", F.max(F.struct("weight", "component")).alias("core"))
     stray_blocks = F.ceil((F.col("total") - F.col("core.weight")) / block_weight)
     core_blocks = F.ceil(F.col("core.weight") / block_weight)
     in_core = F.col("component") == F.col("core.component")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterbook.llm import skip_chain
 from meterbook.llm.arrays import ranges, run_starts, scramble
 from meterbook.llm.pii_patterns import BASE_KINDS, HINT, Span, announced_spans, base_spans
-from meterbook.llm.tasks import annotate, store
+from meterbook.llm.tasks import annotate, first_rows
 from meterbook.llm.words import Words, utf8
 
 KINDS = (*BASE_KINDS, "secret", "person")
@@ -70,12 +70,8 @@ def fit_tagger(
     """
     rows = labelled.where(F.length("text").between(1, sample_chars)).select("text", "spans")
     draw, has_spans = F.xxhash64("text"), F.coalesce(F.size("spans") > 0, F.lit(False))
-    draws = store(rows.select(has_spans.alias("has_spans"), draw.alias("draw")).distinct())
-    drawn = [
-        row.draw
-        for wanted in (True, False)
-        for row in draws.where(F.col("has_spans") == wanted).orderBy("draw").head(sample_rows)
-    ]
+    draws = rows.select(has_spans.alias("has_spans"), draw.alias("draw")).distinct()
+    drawn = [row.draw for row in first_rows(draws, "has_spans", "draw", sample_rows).collect()]
     sample = rows.where(draw.isin(drawn)).groupBy("text").agg(F.max("spans").alias("spans"))
     sample = sample.toArrow().sort_by("text")
     tokens = _Tokens(sample["text"].combine_chunks())

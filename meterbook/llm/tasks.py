@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +24,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Arrays over this much text stay near the processor's cache. A longer text is a slice of its own.
 SLICE_BYTES = 2 * 1024**2
+# The root of a million input tasks, so that a heat and the final then read about as much.
+_HEATS = 1024
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -116,8 +118,12 @@ def columns_of(rows: list[tuple], schema: pa.Schema) -> dict:
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, an action frees its shuffle files when it ends, and sends small batches."""
+    """Within the block, an action frees its shuffle files when it ends, and sends small batches.
+
+    It also splits the hot partitions of a join where the next step must then shuffle again.
+    """
     settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     }
@@ -161,6 +167,31 @@ def grouped(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by an integer key, fit to be joined to rows of which very many share a key.
+
+    Spark splits a hot partition only if both sides of the join come straight from a shuffle. The
+    key is returned as an aggregate of itself, which hides that the result is partitioned by it.
+    """
+    name = spare_name(rows, "group")
+    groups = rows.groupBy(F.col(key).alias(name))
+    return groups.agg(F.min(key).alias(key), *aggregates).drop(name)
+
+
+def first_rows(rows: DataFrame, key: str, order: str, count: int) -> DataFrame:
+    """For each value of ``key``, the ``count`` rows that come first by ``order``.
+
+    Each input task offers its own first rows. They meet in heats, so what the final choice reads
+    is bounded however many tasks there are.
+    """
+    heat, place = spare_name(rows, "heat"), spare_name(rows, "place")
+    rows = rows.withColumn(heat, F.spark_partition_id() % _HEATS)
+    for rivals in (Window.partitionBy(key, heat), Window.partitionBy(key)):
+        placed = rows.withColumn(place, F.row_number().over(rivals.orderBy(order)))
+        rows = placed.where(F.col(place) <= count).drop(place)
+    return rows.drop(heat)
+
+
 def row_key() -> Column:
     """128 bits that are equal for two documents only if their ``doc_id`` and ``text`` are."""
     identity = F.expr("concat_ws(':', ifnull(string(doc_id), ''), text)")

@@ -89,7 +89,8 @@ def propagate(
             "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)"
         )
     )
-    degrees = both_ways.groupBy("kind", "host").count()
+    # Stored, so that Spark can split the join for a host that very many others link to.
+    degrees = store(both_ways.groupBy("kind", "host").count())
     moves = store(
         both_ways.join(degrees, ["kind", "host"]).selectExpr(
             "kind", "host", "next", f"{damping}D / count AS share"
