@@ -4,10 +4,12 @@ Text that is far more surprising than is usual for its language is garbled or fo
 far less surprising is boilerplate.
 """
 
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm import kneser_ney
@@ -26,6 +28,8 @@ _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _WORD_CHARACTERS = bytes(NOT_WHITESPACE[byte] and byte >> 6 != 2 for byte in range(256))
 _NOT_NEWLINE = bytes(byte != ord("\n") for byte in range(256))
 _REPEATED_WORDS = 3
+# The standard deviation of a normal distribution, in median absolute deviations.
+_NORMAL_SPREAD = 1.4826
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -40,20 +44,33 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def perplexity_bands(
-    scored: DataFrame, tails: tuple[float, float] = (0.02, 0.98), margin: float = 0.5
+    scored: DataFrame,
+    tails: tuple[float, float] = (0.02, 0.98),
+    margin: float = 0.5,
+    least_share: float = 0.25,
 ) -> DataFrame:
     """Per ``lang``, the ``lowest`` and ``highest`` acceptable ``log_perplexity``.
 
-    The band reaches ``margin`` beyond two quantiles of all of the language's distinct texts, so a
-    corpus without outliers loses nothing, and a heap of copies does not move it. The quantiles are
-    exact on a grid of hundredths.
+    Centre and spread are the median and the scaled median absolute deviation of all the language's
+    distinct texts, exact on a grid of hundredths. Junk cannot carry them off while it is the lesser
+    part, and a heap of copies counts once. The band reaches ``margin`` beyond the two quantiles of
+    a normal distribution with that centre and spread, so a corpus without outliers loses nothing.
+
+    It also reaches down to ``least_share`` of the centre: the model has counted the texts that it
+    scores, so sound text with a copy or two lies many spreads below the rest.
     """
     texts = scored.select("lang", "text_key", "log_perplexity").distinct()
     cells = texts.groupBy("lang", F.round("log_perplexity", 2).alias("cell")).count()
-    quantiles = F.percentile("cell", list(tails), F.col("count"))
-    return cells.groupBy("lang").agg(
-        (quantiles[0] - margin).alias("lowest"), (quantiles[1] + margin).alias("highest")
+    # The grid leaves a language a few thousand cells, however many texts it has.
+    median = F.percentile("cell", 0.5, F.col("count")).over(Window.partitionBy("lang"))
+    centre, languages = F.col("centre"), cells.withColumn("centre", median)
+    spread = _NORMAL_SPREAD * F.percentile(F.abs(F.col("cell") - centre), 0.5, F.col("count"))
+    low, high = (centre + NormalDist().inv_cdf(tail) * spread for tail in tails)
+    bands = languages.groupBy("lang", "centre").agg(
+        F.least(low - margin, centre * least_share).alias("lowest"),
+        (high + margin).alias("highest"),
     )
+    return bands.drop("centre")
 
 
 def judge_quality(
@@ -67,6 +84,7 @@ def judge_quality(
 
     ``base_failed`` marks texts that are too short or too repetitive. A row is ``kept`` if it is
     not, and its ``perplexity`` lies within the band of its language; the ends count as inside.
+    Only texts that are not ``base_failed`` shape a band, so a language without any has none.
     Texts without words, or of a language that the model lacks, have no perplexity and are not
     kept. Null is a language of its own, repeated rows get the same result, and other columns are
     ignored. Long texts are scored in full, and an empty table gives no rows.
@@ -75,9 +93,10 @@ def judge_quality(
     scores = kneser_ney.log_perplexities(docs, model)
     scored = store(text_statistics(keyed).drop("text").join(scores, "text_key", "left"))
     name = spare_name(scored, "band_lang")
-    limits = store(perplexity_bands(scored, **bands)).withColumnRenamed("lang", name)
     repetitive = f"100 * n_repeat_words > {max_repeated_percent} * n_words"
     base_failed = f"n_words < {min_words} OR {repetitive}"
+    passing = scored.where(f"NOT ({base_failed})")
+    limits = store(perplexity_bands(passing, **bands)).withColumnRenamed("lang", name)
     return scored.join(limits, F.col("lang").eqNullSafe(F.col(name)), "left").selectExpr(
         *("doc_id", "lang", "text_key", *STATISTICS.names),
         "exp(log_perplexity) AS perplexity",

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from meterbook.llm import kneser_ney, quality
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, numbered, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, numbered, prose, words_of
 
 
 def plain_statistics(text):
@@ -100,6 +100,23 @@ def test_bands_reject_both_ends_and_keep_ordinary_text(spark, tmp_path):
     assert all(row.base_failed for row in judged if row.doc_id is None)
 
 
+def test_plentiful_junk_does_not_set_its_own_limit_and_copied_text_stays(spark, tmp_path):
+    sound = [prose(seed, 200) for seed in range(180)]
+    sound += [edited(text, 0, 2) for text in sound[:20]]
+    # Made up for the test: a tenth of the long texts are garbled, and most texts are short scraps.
+    rng = random.Random(0)
+    garbled = [
+        " ".join(word + "".join(rng.choices("#*$%&", k=3)) for word in prose(-seed, 200).split())
+        for seed in range(1, 23)
+    ]
+    scraps = [f"zq{n}x qz{n}x xq{n}z" for n in range(300)]
+    docs = documents(spark, numbered([*sound, *garbled, *scraps]))
+    judged = quality.judge_quality(docs, kneser_ney.train(docs, str(tmp_path), shards=4)).collect()
+
+    assert sum(not row.base_failed for row in judged) == len(sound) + len(garbled)
+    assert {row.doc_id for row in judged if row.kept} == set(range(len(sound)))
+
+
 def test_an_empty_table_trains_and_judges(spark, tmp_path):
     docs = documents(spark, [])
     assert quality.judge_quality(docs, kneser_ney.train(docs, str(tmp_path))).collect() == []
