@@ -1,37 +1,30 @@
 """An interpolated modified Kneser-Ney bigram model for each language (Chen and Goodman, 1998).
 
-Spark counts the bigrams of the whole corpus, dealt into shards by their hash. The model is a folder
-of sorted hash arrays: for each language one array per shard, which grows with the corpus, and one
-table of words. Words are hashed into 2**20 slots per language, which bounds that table.
-
-Scoring sends the bigrams of each text to their shards, so no task needs more than one shard and
-one word table at a time. Bigrams travel in compressed packets, not as a row each.
+Spark counts the bigrams of the whole corpus. Words and bigrams are known by 64-bit hashes and dealt
+into shards by them. The model is a folder of such shards for each language, and the number of both
+kinds grows with the corpus.
+
+A bigram's log chance is the sum of its context's log backoff weight, its follower's lower-order log
+chance, and a gain if the bigram is stored. Scoring can therefore send the words and the bigrams of
+each text to their shards separately, and no task needs more than one shard at a time. They travel
+in compressed packets, not as a row each.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.folders import make_folder, qualified
-from meterbook.llm.arrays import (
-    deal,
-    gaps,
-    look_up,
-    pack,
-    pack_runs,
-    run_starts,
-    scramble,
-    unpack,
-    unpack_runs,
-)
+from meterbook.llm.arrays import deal, gaps, look_up, pack, run_starts, scramble, unpack
 from meterbook.llm.files import creating, exists, opened
 from meterbook.llm.tasks import (
     Batches,
@@ -48,11 +41,10 @@ from meterbook.llm.tasks import (
 )
 from meterbook.llm.words import Words
 
-SLOT_BITS = 20
-SLOTS = 2**SLOT_BITS
-# This slot stands before the first word of a text and after the last.
+# This stands for a word before the first of a text and after the last.
 _BOUNDARY = 0
-_SLOT_RANGES = 16
+_LEAST_WORD_SHARDS = 16
+_SHARDS_PER_WORD_SHARD = 8
 _LEAST_SHARDS = 32
 _SHARD_BYTES = 32 * 1024**2
 _BLOCK_BYTES = 16 * 1024**2
@@ -63,7 +55,7 @@ _PACKETS = pa.schema({"language": pa.string(), "shard": pa.int32(), "packed": pa
 _REQUESTS = _PACKETS.append(pa.field("salt", pa.int64()))
 _SUMS = pa.schema({"text_key": pa.int64(), "log_chance": pa.float64(), "n_bigrams": pa.int64()})
 _LANGUAGES = pa.schema({"language": pa.string(), "n_bigrams": pa.int64()})
-# Sums by slot. As a context: its bigrams, and how many distinct ones occur 1, 2, 3 and 4 times or
+# Sums by word. As a context: its bigrams, and how many distinct ones occur 1, 2, 3 and 4 times or
 # more than that. As a follower: the number of its distinct contexts.
 _WORD_SUMS = ("total", "once", "twice", "thrice", "four_times", "often", "contexts")
 
@@ -76,13 +68,25 @@ class Model:
     shards: int
     min_count: int
 
-    def file(self, language: str, part: int | str) -> str:
-        """The address of a shard or of the word table."""
-        return f"{self.folder}/{language}-{part}.bin"
+    @property
+    def word_shards(self) -> int:
+        """Into how many shards the words of a language are dealt."""
+        return max(self.shards // _SHARDS_PER_WORD_SHARD, _LEAST_WORD_SHARDS)
+
+    def write(self, language: str, part: str, shard: int, packed: bytes) -> None:
+        """Store a shard of one part of a language's model."""
+        with creating(self._file(language, part, shard)) as sink:
+            sink.write(packed)
+
+    def read(self, language: str, part: str, shard: int) -> bytes | None:
+        """What ``write`` stored; nothing for a shard to which nothing was dealt."""
+        if not exists(self._file(language, part, shard)):
+            return None
+        with opened(self._file(language, part, shard)) as source:
+            return source.read()
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each bigram."""
-        return (scramble(keys.view(np.uint64)) >> 32) * np.uint64(self.shards) >> 32
+    def _file(self, language: str, part: str, shard: int) -> str:
+        return f"{self.folder}/{language}-{part}-{shard}.bin"
 
 
 def _language() -> Column:
@@ -95,12 +99,15 @@ def text_key() -> Column:
     return F.xxhash64(F.col("lang").isNull(), "lang", "text")
 
 
-def train(docs: DataFrame, folder: str, min_count: int = 2, shards: int | None = None) -> Model:
+def train(
+    docs: DataFrame, folder: str, min_count: int = 2, shards: int | None = None, passes: int = 3
+) -> Model:
     """Count every bigram of every text by ``lang``, and store the model in a new ``folder``.
 
     Words are runs without ASCII white space, with A-Z lower-cased. Bigrams seen fewer than
     ``min_count`` times count in all statistics but are not stored; their whole mass goes to the
-    lower order. Null is a language of its own, and a null text has no words.
+    lower order. Null is a language of its own, and a null text has no words. Each pass counts a
+    share of the shards, which divides the disk that the shuffle needs.
     """
     if not 1 <= min_count <= 5:
         raise ValueError("min_count must be from 1 to 5")
@@ -108,13 +115,25 @@ def train(docs: DataFrame, folder: str, min_count: int = 2, shards: int | None =
     make_folder(spark, folder)
     shards = shards or max(shard_count(docs, _SHARD_BYTES), _LEAST_SHARDS)
     model = Model(qualified(spark, folder), shards, min_count)
-    counted = map_batches(docs.select(_language(), "text"), partial(_count, model), _PACKETS)
-    by_slot = map_batches(_by_shard(counted), partial(_store_shards, model), _PACKETS)
-    summed = map_batches(_by_shard(by_slot), _sum_slots, _PACKETS)
-    # Each language now has one packet per range of slots, whatever the size of the corpus.
-    tables = map_batches(grouped(summed, "language"), partial(_store_words, model), _LANGUAGES)
-    with releasing_shuffles(spark):
+    texts = docs.select(_language(), "text")
+    with temporary_tables(spark) as keep, releasing_shuffles(spark):
+        by_word = []
+        for turn in range(passes):
+            counted = _by_shard(map_batches(texts, partial(_count, model, turn, passes), _PACKETS))
+            by_word.append(keep(map_batches(counted, partial(_store_bigrams, model), _PACKETS)))
+        by_word = _by_shard(reduce(DataFrame.union, by_word))
+        # Each language now has one short packet per shard of words.
+        tallies = grouped(map_batches(by_word, partial(_store_words, model), _PACKETS), "language")
+        tables = map_batches(tallies, partial(_store_tallies, model), _LANGUAGES)
         tables.write.parquet(f"{folder}/languages")
+
+    # Each shard of bigrams fetches the weights of its own words, asking once for each.
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    packets = _languages(spark, model).select("language", every)
+    for step in (_ask_weights, _answer_weights, _store_weights):
+        packets = map_batches(_by_shard(packets), partial(step, model), _PACKETS)
+    with releasing_shuffles(spark):
+        packets.write.format("noop").mode("append").save()
     return model
 
 
@@ -122,22 +141,29 @@ def log_perplexities(docs: DataFrame, model: Model, passes: int = 2) -> DataFram
     """For each ``text_key`` with a word: the ``log_perplexity`` under its language's model.
 
     The mean is over the text's words and its end. Texts of a language that the model lacks get no
-    row. Each pass serves a share of the shards, which divides the disk that the shuffle needs.
+    row. Words are looked up in one pass. Each of the further ``passes`` serves a share of the
+    bigram shards, which divides the disk that the shuffle needs.
     """
-    known = docs.sparkSession.read.schema("language string").parquet(f"{model.folder}/languages")
+    known = _languages(docs.sparkSession, model)
     texts = docs.select(_language(), text_key().alias("text_key"), "text")
+    lookups = [(_words, model.word_shards, 0, 1, _read_word_terms)]
+    lookups += [(_bigrams, model.shards, turn, passes, _read_gains) for turn in range(passes)]
     with temporary_tables(docs.sparkSession) as keep:
         sums = []
-        for turn in range(passes):
-            asked = map_batches(texts, partial(_ask, model, turn, passes), _REQUESTS)
+        for *question, read in lookups:
+            asked = map_batches(texts, partial(_ask, *question), _REQUESTS)
             asked = asked.join(known, "language", "left_semi")
             asked = grouped(asked, "language", "shard", "salt")
-            sums.append(keep(_added(map_batches(asked, partial(_answer, model), _SUMS))))
+            sums.append(keep(_added(map_batches(asked, partial(_answer, model, read), _SUMS))))
         # Copies of a text add to both sums alike, so the mean is that of one copy.
         totals = _added(reduce(DataFrame.union, sums))
         return store(totals.selectExpr("text_key", "-log_chance / n_bigrams AS log_perplexity"))
 
 
+def _languages(spark: SparkSession, model: Model) -> DataFrame:
+    return spark.read.schema("language string").parquet(f"{model.folder}/languages")
+
+
 def _by_shard(packets: DataFrame) -> DataFrame:
     return grouped(packets, "language", "shard")
 
@@ -146,16 +172,53 @@ def _added(sums: DataFrame) -> DataFrame:
     return sums.groupBy("text_key").agg(*(F.sum(name).alias(name) for name in _SUMS.names[1:]))
 
 
-def slots_of(words: Words) -> np.ndarray:
-    """The slot of each word."""
-    return (words.hashes() % (SLOTS - 1)).astype(np.int64) + 1
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys.view(np.uint64) >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+
+
+def _bigram_keys(contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
+    return scramble(scramble(contexts.view(np.uint64)) + followers.view(np.uint64)).view(np.int64)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts as keys, a boundary after each text, and how many each text has."""
+    words = Words.of(pc.ascii_lower(texts))
+    keys = np.insert(words.hashes().view(np.int64), words.bounds[1:][words.counts > 0], _BOUNDARY)
+    return keys, words.counts + (words.counts > 0)
 
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bigrams of all texts as keys, and how many each text has."""
-    words = Words.of(pc.ascii_lower(texts))
-    stream = np.insert(slots_of(words), words.bounds[1:][words.counts > 0], _BOUNDARY)
-    return np.roll(stream, 1) << SLOT_BITS | stream, words.counts + (words.counts > 0)
+    words, counts = _words(texts)
+    return _bigram_keys(np.roll(words, 1), words), counts
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in the order in which they appear, and the place of each value there."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+
+
+def _pack_coded(distinct: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Hashes do not compress, so a packet lists each once and its columns point into that list."""
+    head = pack(distinct)
+    return len(head).to_bytes(4) + head + pack(*columns)
+
+
+def _unpack_coded(packed: bytes, width: int) -> tuple[np.ndarray, ...]:
+    split = 4 + int.from_bytes(packed[:4])
+    return *unpack(packed[4:split], 1), *unpack(packed[split:], width)
+
+
+def _pack_bigrams(contexts: np.ndarray, followers: np.ndarray, counts: np.ndarray) -> bytes:
+    """Equal contexts must lie together."""
+    words, codes = _coded(np.concatenate([contexts, followers]))
+    return _pack_coded(words, gaps(codes[: len(counts)]), codes[len(counts) :], counts)
+
+
+def _unpack_bigrams(packed: bytes) -> np.ndarray:
+    words, steps, followers, counts = _unpack_coded(packed, 3)
+    return np.stack([words[np.cumsum(steps)], words[followers], counts])
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[str, list[pa.RecordBatch]]]:
@@ -166,12 +229,21 @@ def _by_language(batches: Batches) -> Iterator[tuple[str, list[pa.RecordBatch]]]
             yield languages.dictionary[code].as_py(), list(slices([block.take(rows)]))
 
 
-def _count(model: Model, batches: Batches) -> Iterator[dict]:
+def _count(model: Model, turn: int, passes: int, batches: Batches) -> Iterator[dict]:
+    def bigrams_in(part: pa.RecordBatch) -> np.ndarray:
+        words = _words(part["text"])[0]
+        bigrams = np.stack([np.roll(words, 1), words])
+        now = _shard_of(_bigram_keys(*bigrams), model.shards) % passes == turn
+        return bigrams.compress(now, axis=1)
+
     for language, parts in _by_language(batches):
-        keys = np.concatenate([_bigrams(part["text"])[0] for part in parts])
-        keys, counts = np.unique(keys, return_counts=True)
-        dealt = deal(model.shard_of(keys), keys, counts)
-        yield columns_of([(language, s, pack(gaps(k), n)) for s, (k, n) in dealt], _PACKETS)
+        words, codes = _coded(np.hstack([bigrams_in(part) for part in parts]).ravel())
+        first, second = codes.reshape(2, -1)
+        pairs, counts = np.unique(first << 32 | second, return_counts=True)
+        contexts, followers = words[pairs >> 32], words[pairs & 0xFFFFFFFF]
+        shards = _shard_of(_bigram_keys(contexts, followers), model.shards)
+        dealt = deal(shards, contexts, followers, counts)
+        yield columns_of([(language, s, _pack_bigrams(*rest)) for s, rest in dealt], _PACKETS)
 
 
 def _groups(batches: Batches) -> Iterator[tuple[tuple[str, int], Iterator[bytes]]]:
@@ -192,30 +264,52 @@ def _merged(packets: Iterable[bytes], width: int) -> tuple[np.ndarray, np.ndarra
     return keys, sums
 
 
-def _store_shards(model: Model, batches: Batches) -> Iterator[dict]:
+def _merged_bigrams(packets: Iterable[bytes]) -> np.ndarray:
+    """The contexts, followers and summed counts of the distinct bigrams of packets."""
+    bigrams = np.zeros((3, 0), np.int64)
+    for parts in bundles(map(_unpack_bigrams, packets), lambda part: part.size, _MERGE_ROWS):
+        bigrams = np.hstack([bigrams, *parts])
+        keys = _bigram_keys(bigrams[0], bigrams[1])
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        counts = np.add.reduceat(bigrams[2][order], starts)
+        bigrams = np.vstack([bigrams[:2].take(order[starts], axis=1), counts])
+    return bigrams
+
+
+def _store_bigrams(model: Model, batches: Batches) -> Iterator[dict]:
     for (language, shard), packets in _groups(batches):
-        keys, (counts,) = _merged(packets, 1)
-        kept = counts >= model.min_count
-        with creating(model.file(language, shard)) as sink:
-            sink.write(pack(gaps(keys[kept]), counts[kept]))
-
-        contexts, followers = keys >> SLOT_BITS, keys & (SLOTS - 1)
-        used = np.zeros(SLOTS, bool)
-        used[contexts] = used[followers] = True
-        slots, place = np.flatnonzero(used), np.cumsum(used) - 1
+        bigrams = _merged_bigrams(packets)
+        kept = bigrams[:, bigrams[2] >= model.min_count]
+        if kept.size:
+            model.write(language, "bigrams", shard, _pack_bigrams(*kept[:, np.argsort(kept[0])]))
+
+        (words, codes), counts = _coded(bigrams[:2].ravel()), bigrams[2]
+        contexts, followers = codes.reshape(2, -1)
         sums = np.bincount(
-            np.minimum(counts, 5) * len(slots) + place[contexts], minlength=7 * len(slots)
+            np.minimum(counts, 5) * len(words) + contexts, minlength=7 * len(words)
         ).reshape(7, -1)
-        sums[0] = np.bincount(place[contexts], counts, len(slots))
-        sums[6] = np.bincount(place[followers], minlength=len(slots))
-        dealt = deal(slots * _SLOT_RANGES // SLOTS, slots, *sums)
-        yield columns_of([(language, r, pack(gaps(s), *rest)) for r, (s, *rest) in dealt], _PACKETS)
+        sums[0] = np.bincount(contexts, counts, len(words))
+        sums[6] = np.bincount(followers, minlength=len(words))
+        order = np.argsort(words)
+        dealt = deal(_shard_of(words[order], model.word_shards), words[order], *sums[:, order])
+        yield columns_of([(language, s, pack(gaps(w), *rest)) for s, (w, *rest) in dealt], _PACKETS)
+
+
+def _store_words(model: Model, batches: Batches) -> Iterator[dict]:
+    for (language, shard), packets in _groups(batches):
+        words, sums = _merged(packets, len(_WORD_SUMS))
+        model.write(language, "words", shard, pack(gaps(words), *sums))
+        # The sums of all words, and how many words have 1, 2, 3, 4 or more distinct contexts.
+        tally = np.append(sums.sum(axis=1), np.bincount(np.minimum(sums[6], 5), minlength=6)[1:])
+        yield columns_of([(language, shard, pack(tally))], _PACKETS)
 
 
-def _sum_slots(batches: Batches) -> Iterator[dict]:
-    for (language, slot_range), packets in _groups(batches):
-        slots, sums = _merged(packets, len(_WORD_SUMS))
-        yield columns_of([(language, slot_range, pack(gaps(slots), *sums))], _PACKETS)
+def _store_tallies(model: Model, batches: Batches) -> Iterator[dict]:
+    for language, packets in groupby(records(batches), itemgetter("language")):
+        tally = sum(unpack(packet["packed"], 1)[0] for packet in packets)
+        model.write(language, "tally", 0, pack(tally))
+        yield columns_of([(language, int(tally[0]))], _LANGUAGES)
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -229,93 +323,141 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.append(0, np.where((estimates > 0) & (estimates < k), estimates, k / 2))
 
 
+def _read_tally(model: Model, language: str) -> list[np.ndarray]:
+    """The sums of all of a language's words, and its words by their number of contexts."""
+    return np.split(unpack(model.read(language, "tally", 0), 1)[0], [len(_WORD_SUMS)])
+
+
 @dataclass(frozen=True)
 class _WordTable:
-    """By slot, a context's total and backoff weight, and a word's lower-order chance."""
+    """By sorted word, its total and backoff weight as a context, and its lower-order chance."""
 
-    discounts: np.ndarray
+    words: np.ndarray
     totals: np.ndarray
     backoffs: np.ndarray
     chances: np.ndarray
+    unseen: float
 
     @classmethod
-    def read(cls, model: Model, language: str) -> "_WordTable":
-        with opened(model.file(language, "words")) as source:
-            slots, *columns = unpack(source.read(), 4)
-        # The first rows hold the discounts, and the lower-order chance of an unseen word.
-        totals, backoffs, chances = (column.view(float) for column in columns)
-        table = np.ones((3, SLOTS))
-        table[2] = chances[0]
-        table[:, np.cumsum(slots[4:])] = totals[4:], backoffs[4:], chances[4:]
-        return cls(totals[:4], *table)
-
-
-def _store_words(model: Model, batches: Batches) -> Iterator[dict]:
-    for language, packets in groupby(records(batches), itemgetter("language")):
-        slots, sums = _merged(map(itemgetter("packed"), packets), len(_WORD_SUMS))
-        totals, by_count, contexts = sums[0], sums[1:6], sums[6]
-        upper = discounts(by_count[:4].sum(axis=1))
+    def read(cls, model: Model, language: str, shard: int) -> "_WordTable":
+        packed = model.read(language, "words", shard)
+        columns = unpack(packed, 8) if packed else np.zeros((8, 0), np.int64)
+        steps, totals, by_count, contexts = columns[0], columns[1], columns[2:7], columns[7]
+        overall, by_contexts = _read_tally(model, language)
+        upper, lower = discounts(overall[1:5]), discounts(by_contexts[:4])
         # A stored bigram gives up its discount, and any other its whole count.
         given_up = [upper[min(n, 3)] if n >= model.min_count else n for n in range(1, 6)]
         backoffs = np.array(given_up, float) @ by_count / totals
+        # What the lower order gives up is shared by all known words and one unknown.
+        unseen = lower[[1, 2, 3, 3, 3]] @ by_contexts / overall[6] / (by_contexts.sum() + 1)
+        chances = (contexts - lower[np.minimum(contexts, 3)]) / overall[6] + unseen
+        return cls(np.cumsum(steps), totals, backoffs, chances, unseen)
+
+
+def _ask_weights(model: Model, batches: Batches) -> Iterator[dict]:
+    for language, shard in map(itemgetter("language", "shard"), records(batches)):
+        if packed := model.read(language, "bigrams", shard):
+            words = np.sort(_unpack_coded(packed, 3)[0])
+            dealt = deal(_shard_of(words, model.word_shards), words)
+            asked = [(language, s, pack(np.append(shard, gaps(w)))) for s, (w,) in dealt]
+            yield columns_of(asked, _PACKETS)
+
+
+def _answer_weights(model: Model, batches: Batches) -> Iterator[dict]:
+    """Words are answered in the order asked, so their keys need not travel back."""
+    for (language, shard), packets in _groups(batches):
+        table = _WordTable.read(model, language, shard)
+        weights = np.stack([table.totals * table.backoffs, table.chances])
+        for packet in packets:
+            (asker,), steps = np.split(unpack(packet, 1)[0], [1])
+            words = np.cumsum(steps)
+            found = weights[:, np.searchsorted(table.words, words)].ravel()
+            distinct, codes = _coded(found.view(np.int64))
+            packed = shard.to_bytes(4) + _pack_coded(distinct, *codes.reshape(2, -1))
+            yield columns_of([(language, int(asker), packed)], _PACKETS)
 
-        taken_off = discounts(np.bincount(np.minimum(contexts, 5), minlength=6)[1:5])
-        taken_off = taken_off[np.minimum(contexts, 3)]
-        unseen = taken_off.sum() / contexts.sum() / SLOTS
-        chances = (contexts - taken_off) / contexts.sum() + unseen
-        head = np.full(4, unseen)
-        columns = (
-            np.append(*pair) for pair in ((upper, totals), (head, backoffs), (head, chances))
-        )
-        with creating(model.file(language, "words")) as sink:
-            sink.write(pack(np.append([0] * 4, gaps(slots)), *(c.view(np.int64) for c in columns)))
-        yield columns_of([(language, int(totals.sum()))], _LANGUAGES)
-
-
-def _ask(model: Model, turn: int, passes: int, batches: Batches) -> Iterator[dict]:
-    """Any task can read a shard, so what a very frequent bigram adds to one is spread by a salt."""
-
-    def bigrams_of(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        keys, counts = _bigrams(part["text"])
-        shards = model.shard_of(keys).astype(np.int32)
+
+def _store_weights(model: Model, batches: Batches) -> Iterator[dict]:
+    """The weights are stored by the shard of their word, and then by its key."""
+    for (language, shard), packets in _groups(batches):
+        answers = (_unpack_coded(packet[4:], 2) for packet in sorted(packets))
+        found = np.hstack([distinct[np.stack(codes)] for distinct, *codes in answers])
+        distinct, codes = _coded(found.ravel())
+        model.write(language, "weights", shard, _pack_coded(distinct, *codes.reshape(2, -1)))
+    yield columns_of([], _PACKETS)
+
+
+class _Terms(NamedTuple):
+    """What sorted keys add to a log chance, what any other adds, and as how many bigrams."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    default: float
+    bigrams_each: int
+
+
+def _read_word_terms(model: Model, language: str, shard: int) -> _Terms:
+    """Each word of a text, and its boundary, is once a context and once a follower."""
+    table = _WordTable.read(model, language, shard)
+    return _Terms(table.words, np.log(table.backoffs * table.chances), np.log(table.unseen), 1)
+
+
+def _read_gains(model: Model, language: str, shard: int) -> _Terms:
+    """How much likelier each stored bigram is than backing off alone would make it."""
+    packed = model.read(language, "bigrams", shard)
+    if not packed:
+        return _Terms(np.zeros(0, np.int64), np.zeros(0), 0.0, 0)
+    words, steps, followers, counts = _unpack_coded(packed, 3)
+    contexts = np.cumsum(steps)
+    distinct, *codes = _unpack_coded(model.read(language, "weights", shard), 2)
+    given_up, chances = weights = np.empty((2, len(words)))
+    order = np.lexsort((words, _shard_of(words, model.word_shards)))
+    weights[:, order] = distinct.view(float)[np.stack(codes)]
+    upper = discounts(_read_tally(model, language)[0][1:5])
+    gains = (counts - upper[np.minimum(counts, 3)]) / (given_up[contexts] * chances[followers])
+    keys = _bigram_keys(words[contexts], words[followers])
+    order = np.argsort(keys)
+    return _Terms(keys[order], np.log1p(gains[order]), 0.0, 0)
+
+
+def _ask(
+    keys_of: Callable, shard_total: int, turn: int, passes: int, batches: Batches
+) -> Iterator[dict]:
+    """Any task can read a shard, so what a very frequent key adds to one is spread by a salt."""
+
+    def asked_in(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        keys, counts = keys_of(part["text"])
+        shards = _shard_of(keys, shard_total)
         now = shards % passes == turn
         return shards[now], keys[now], np.repeat(part["text_key"].to_numpy(), counts)[now]
 
     for language, parts in _by_language(batches):
-        shards, keys, owners = map(np.concatenate, zip(*map(bigrams_of, parts), strict=True))
-        most, packets = max(2 * len(keys) * passes // model.shards, _LEAST_PACKET), []
+        shards, keys, owners = map(np.concatenate, zip(*map(asked_in, parts), strict=True))
+        most, packets = max(2 * len(keys) * passes // shard_total, _LEAST_PACKET), []
         for shard, (own, asked) in deal(shards, owners, keys):
             for start in range(0, len(own), most):
-                packed = pack_runs(own[start : start + most], asked[start : start + most])
+                packed = _pack_request(own[start : start + most], asked[start : start + most])
                 packets.append((language, shard, packed, start and int(own[start] ^ start)))
         yield columns_of(packets, _REQUESTS)
 
 
-def _answer(model: Model, batches: Batches) -> Iterator[dict]:
-    table, table_language = None, None
+def _pack_request(owners: np.ndarray, keys: np.ndarray) -> bytes:
+    """Sorted keys take less room, and are found faster."""
+    starts, order = run_starts(owners), np.argsort(keys)
+    runs = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(owners)))
+    return _pack_coded(owners[starts], runs[order], gaps(keys[order]))
+
+
+def _answer(model: Model, read: Callable[..., _Terms], batches: Batches) -> Iterator[dict]:
     for (language, shard), packets in _groups(batches):
-        if language != table_language:
-            table, table_language = _WordTable.read(model, language), language
-        stored, stored_counts = _read_shard(model, language, shard)
+        terms = read(model, language, shard)
         for packet in packets:
-            owners, keys = unpack_runs(packet, 1)
-            counts = np.zeros(len(keys), np.int64)
-            found, places = look_up(stored, keys)
-            counts[found] = stored_counts[places]
-            contexts = keys >> SLOT_BITS
-            chances = (counts - table.discounts[np.minimum(counts, 3)]) / table.totals[contexts]
-            chances += table.backoffs[contexts] * table.chances[keys & (SLOTS - 1)]
-            starts = run_starts(owners)
+            owners, runs, steps = _unpack_coded(packet, 2)
+            values = np.full(len(runs), terms.default)
+            found, places = look_up(terms.keys, np.cumsum(steps))
+            values[found] = terms.values[places]
             yield {
-                "text_key": owners[starts],
-                "log_chance": np.add.reduceat(np.log(chances), starts),
-                "n_bigrams": np.diff(starts, append=len(owners)),
+                "text_key": owners,
+                "log_chance": np.bincount(runs, values),
+                "n_bigrams": np.bincount(runs) * terms.bigrams_each,
             }
-
-
-def _read_shard(model: Model, language: str, shard: int) -> tuple[np.ndarray, np.ndarray]:
-    if not exists(model.file(language, shard)):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    with opened(model.file(language, shard)) as source:
-        steps, counts = unpack(source.read(), 2)
-    return np.cumsum(steps), counts

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
-import xxhash
 
 from meterbook.llm import kneser_ney, quality
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, numbered, prose, words_of
@@ -30,9 +29,8 @@ def plain_discounts(counts):
 
 
 def bigrams_of(text):
-    hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, words_of(ascii_lower(text))))
-    slots = [value % (kneser_ney.SLOTS - 1) + 1 for value in hashes]
-    return list(pairwise([0, *slots, 0])) if slots else []
+    words = words_of(ascii_lower(text))
+    return list(pairwise([None, *words, None])) if words else []
 
 
 def plain_model(texts, min_count):
@@ -42,7 +40,7 @@ def plain_model(texts, min_count):
     for (context, word), count in counts.items():
         following[context][word] = count
     upper, lower = plain_discounts(counts.values()), plain_discounts(contexts.values())
-    unseen = sum(map(lower, contexts.values())) / kneser_ney.SLOTS
+    unseen = sum(map(lower, contexts.values())) / (len(contexts) + 1)
 
     def chance(context, word):
         below = (contexts[word] - lower(contexts[word]) + unseen) / len(counts)
@@ -82,6 +80,23 @@ def test_perplexities_match_the_definition(spark, tmp_path, min_count):
         assert row.log_perplexity == pytest.approx(-sum(logs) / len(logs))
 
 
+def test_words_of_a_large_vocabulary_share_no_counts(spark, tmp_path):
+    # Texts of one shape with no word in common must score alike, and so must unseen ones.
+    texts = [" ".join(f"w{text}x{n}" for n in range(100)) for text in range(400)]
+    seen, unseen = texts[:300], texts[300:]
+    model = kneser_ney.train(documents(spark, numbered(seen * 2)), str(tmp_path), shards=160)
+    docs = documents(spark, numbered(texts)).withColumn("text_key", kneser_ney.text_key())
+    found = docs.join(kneser_ney.log_perplexities(docs, model), "text_key").orderBy("doc_id")
+
+    chance = plain_model(seen * 2, 2)
+    expected = []
+    for group in (seen, unseen):
+        logs = [math.log(chance(*bigram)) for bigram in bigrams_of(group[0])]
+        expected += [-sum(logs) / len(logs)] * len(group)
+    assert [row.log_perplexity for row in found.collect()] == pytest.approx(expected)
+    assert len(list(tmp_path.glob("*-words-*"))) == 20
+
+
 def test_bands_reject_both_ends_and_keep_ordinary_text(spark, tmp_path):
     ordinary = [
         (seed, prose(seed, 200, lang), lang) for seed, lang in enumerate(["xa", "xb"] * 120)
