@@ -1,7 +1,8 @@
 """Finding personal data with patterns and a skip-chain conditional random field.
 
-The field labels the words of a document. A word without a digit, an @ or a leading capital can
-only be ordinary text, so it is no variable of the field, though it is a feature of its neighbours.
+The field labels the words of a document. Its variables are the words with a digit, an @ or a
+leading capital, the two words after a cue such as "password" or a title, and every other mention of
+any of these in the document. The rest count as ordinary, but are features of their neighbours.
 Words that are equal but for case and surrounding punctuation are joined by skip edges, each to its
 next mention however far away, which keeps the graph linear in the text.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterbook.llm import skip_chain
 from meterbook.llm.arrays import ranges, run_starts, scramble
-from meterbook.llm.pii_patterns import BASE_KINDS, HINT, Span, announced_spans, base_spans
+from meterbook.llm.pii_patterns import BASE_KINDS, CUE_WORD, HINT, Span, announced_spans, base_spans
 from meterbook.llm.tasks import annotate, first_rows
 from meterbook.llm.words import Words, utf8
 
@@ -127,18 +128,34 @@ def _describe(word: str) -> tuple[int, ...]:
     return before, len(word) - before - len(core), *(zlib.crc32(look.encode()) for look in looks)
 
 
+def _variables(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    """The places of the words that look like data or follow a cue, and of their other mentions."""
+    cores = [word.strip(_PUNCTUATION).lower() for word in vocabulary.to_numpy(False)]
+    cores = pa.array(cores, pa.large_string())
+
+    def having(strings: pa.Array, pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)
+
+    chosen, owners = having(vocabulary, _MAY_BE_DATA)[words.ids], words.owners()
+    cues, has_core = np.flatnonzero(having(cores, CUE_WORD)[words.ids]), having(cores, ".")
+    for step in (-step for step in _CONTEXT if step < 0):
+        after = cues[cues + step < words.bounds[owners[cues] + 1]] + step
+        chosen[after] |= has_core[words.ids[after]]
+    mentions = pa.array(owners << 32 | cores.dictionary_encode().indices.to_numpy()[words.ids])
+    return np.flatnonzero(pc.is_in(mentions, mentions.filter(chosen)).to_numpy(False))
+
+
 class _Tokens:
     """The words of some texts that may be personal data. Positions count code points throughout."""
 
     def __init__(self, texts: pa.Array):
         self.words = words = Words.of(texts)
         self.vocabulary = words.vocabulary.cast(pa.large_string())
-        possible = pc.match_substring_regex(self.vocabulary, _MAY_BE_DATA)
+        self.places = _variables(words, self.vocabulary)
+        possible = np.bincount(words.ids[self.places], minlength=len(self.vocabulary)) > 0
         described = np.zeros((len(self.vocabulary), 6), np.int64)
         looks = map(_describe, self.vocabulary.filter(possible).to_pylist())
-        possible = possible.to_numpy(zero_copy_only=False)
         described[possible] = np.fromiter(looks, (np.int64, 6), np.count_nonzero(possible))
-        self.places = np.flatnonzero(possible[words.ids])
         self.texts = words.owners()[self.places]
         before, after, self.cores, *self.looks = described[words.ids[self.places]].T
 

@@ -6,7 +6,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-_TITLE = r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.? "
+_TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra"
+_SECRET_NAMES = "token|secret|password|api[_-]?key"
+_TITLE = rf"\b(?:{_TITLES})\.? "
+# A word, less its punctuation, after which a name or a secret may come.
+CUE_WORD = f"(?i)^(?:{_TITLES})$|(?:{_SECRET_NAMES})$"
 # No pattern matches a text that lacks this.
 HINT = f"[0-9@]|{_TITLE}"
 
@@ -28,7 +32,7 @@ _NOT_DIGITS = re.compile(r"[^0-9]")
 # Wording that announces a secret or a name.
 _CUES = {
     "secret": re.compile(
-        r"""(?i:token|secret|password|api[_-]?key) [:=] ["']?"""
+        rf"""(?i:{_SECRET_NAMES}) [:=] ["']?"""
         r"(?=[\w/+-]{0,200}[0-9])([\w/+-]{12,})"
     ),
     "person": re.compile(_TITLE + "([A-Z][a-z]++(?: [A-Z][a-z]++)?)"),
@@ -77,11 +81,14 @@ def base_spans(text: str) -> list[Span]:
 
 
 def announced_spans(text: str) -> list[Span]:
-    """Secrets and names that follow a cue, and every other mention of their words."""
+    """Secrets and names that follow a cue, and every other mention of their words in any case."""
     kinds = {
-        word: kind for kind, cue in _CUES.items() for found in cue.findall(
-            text
-        ) for word in found.split()
+        word.lower(): kind
+        for kind, cue in _CUES.items()
+        for found in cue.findall(text)
+        for word in found.split()
     }
     mentions = re.finditer(r"[\w/+-]+", text) if kinds else ()
-    return [Span(kinds[found[0]], *found.span()) for found in mentions if found[0] in kinds]
+    return [
+        Span(kind, *found.span()) for found in mentions if (kind := kinds.get(found[0].lower()))
+    ]

@@ -97,6 +97,37 @@ def test_a_cue_reaches_a_distant_mention_only_through_the_skip_edge(spark, tagge
     assert tagged(spark, tagger, [with_cue, without]) == [[("person", "Quentara")] * 2, []]
 
 
+def test_a_lower_case_repeat_of_a_name_is_marked(spark):
+    texts = [
+        f"{letter(seed)} {prose(seed, 8, 'xc')} {name(seed).lower()} {prose(-seed, 8, 'xc')}"
+        for seed in range(1, 150)
+    ]
+    tagger = pii.fit_tagger(pii.label_by_rules(documents(spark, numbered(texts))))
+    filler = prose(0, 30, "xc")
+    with_cue = f"{filler} Dr. Quentara {filler} quentara, {filler}"
+    without = f"{filler} Quentara {filler} quentara, {filler}"
+    assert tagged(spark, tagger, [with_cue, without]) == [
+        [("person", "Quentara"), ("person", "quentara")],
+        [],
+    ]
+
+
+def test_a_secret_of_small_letters_is_learned_from_labels(spark):
+    def note(seed):
+        rng = random.Random(seed)
+        secret = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16))
+        before = f"{prose(seed, 8, 'xc')} {rng.choice(['password:', 'token ='])} "
+        spans = [("secret", len(before), len(before) + len(secret))]
+        return f"{before}{secret} {prose(-seed, 8, 'xc')}", spans
+
+    columns = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
+    tagger = pii.fit_tagger(spark.createDataFrame(map(note, range(1, 100)), columns))
+    notes = [note(seed) for seed in range(500, 510)]
+    assert tagged(spark, tagger, [text for text, _ in notes]) == [
+        [(kind, text[start:end]) for kind, start, end in spans] for text, spans in notes
+    ]
+
+
 def test_held_out_letters_are_tagged(spark, tagger):
     seeds = range(500, 540)
     found = tagged(spark, tagger, [letter(seed) for seed in seeds])
