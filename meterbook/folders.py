@@ -44,12 +44,38 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         sink.write(content)
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """One file of a folder that is not hidden; None if there is none, or no folder."""
+def claim(spark: SparkSession, location: str, content: bytes) -> bool:
+    """Make a small file appear all at once, unless one of that name is there already."""
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    (system, path), (_, hidden) = _resolve(spark, location), _resolve(spark, draft)
+    claimed = not system.exists(path) and system.rename(hidden, path)
+    if not claimed:
+        system.delete(hidden, False)
+    return claimed
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as source:
+        return bytes(source.readAllBytes())
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that are not hidden, in order; none if there is no folder."""
     system, path = _resolve(spark, folder)
     entries = system.listStatus(path) if system.exists(path) else []
-    paths = (entry.getPath() for entry in entries)
-    return next((p.toString() for p in paths if not p.getName().startswith(("_", "."))), None)
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this application."""
+    system, path = _resolve(spark, folder)
+    system.cancelDeleteOnExit(path)
+    system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -93,6 +119,4 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _store(rows, folder, spark)
     finally:
-        system, path = _resolve(spark, folder)
-        system.cancelDeleteOnExit(path)
-        system.delete(path, True)
+        remove_own(spark, folder)

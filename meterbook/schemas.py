@@ -24,6 +24,9 @@ class Table:
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
 
+    def __str__(self) -> str:
+        return f"{self.layer}.{self.name}"
+
 
 # The fields of a published trip file, lower-cased and in file order.
 TRIP_FIELDS: Columns = {
@@ -116,6 +119,9 @@ LABELS: Columns = {label: "string" for _, label in (table.columns for table in L
 
 RAW = Table("raw", "trips", TRIP_FIELDS | LINEAGE, partition_by=FILE_MONTH)
 STAGED = Table("staging", "trips", STAGED_FIELDS | LINEAGE, partition_by=FILE_MONTH)
+HELD = Table(
+    "staging", "held_trips", {"reasons": "array<string>"} | STAGED.columns, partition_by=FILE_MONTH
+)
 REJECTED = Table(
     "staging",
     "rejected_trips",

@@ -14,11 +14,13 @@ from tests.support import assert_matches_sql
 
 
 def _queries_with_sql():
-    for found in pkgutil.walk_packages(meterbook.__path__, "meterbook."):
-        module = importlib.import_module(found.name)
-        for _, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == found.name and sql_for(function):
-                yield function
+    """Only packages with a folder of statements are imported; others may need optional extras."""
+    for package in sorted(path.parent for path in Path(meterbook.__file__).parent.glob("*/sql")):
+        for found in pkgutil.iter_modules([package], f"meterbook.{package.name}."):
+            module = importlib.import_module(found.name)
+            for _, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and sql_for(function):
+                    yield function
 
 
 QUERIES = list(_queries_with_sql())

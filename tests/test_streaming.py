@@ -148,7 +148,8 @@ def test_a_spell_over_several_months_grows_without_reading_its_old_slots(runner,
         write_file(Path(arriving.path("raw_trips"), str(n)), map(trip, batch), RAW.columns)
         finish(zones.start_spells(runner, arriving.stream("raw_trips")))
         # Deliberately corrupted, so that reading the months before February would fail.
-        old = sorted(marts_folder.glob("zone_spells_slots/year_month=*"))[:-1]
+        months = marts_folder.glob("zone_spells_slots/batch=*/year_month=*")
+        old = [month for month in months if month.name < "year_month=2024-02"]
         assert len(old) == 3
         for file in (file for month in old for file in month.glob("*.parquet")):
             file.write_bytes(b"broken")

@@ -82,8 +82,8 @@ def test_a_null_partition_is_a_partition_like_any_other(filled, items):
 def test_reading_partitions_opens_no_other(filled, items, more):
     filled.append(ITEMS, items((4, 4, None)))
     # Deliberately corrupted, so that reading this partition would fail.
-    for file in Path(filled.location(ITEMS).removeprefix("file:"), "part=1").glob("*.parquet"):
-        file.write_bytes(b"broken")
+    for file in files_of(filled, 1):
+        Path(file.removeprefix("file:")).write_bytes(b"broken")
     wanted = [("02",), (None,), *((n + 10,) for n in range(more))]
     assert bag(filled.read_partitions(ITEMS, wanted)) == {(1, 1, 2): 1, (4, 4, None): 1}
     assert not bag(filled.read_partitions(ITEMS, []))
