@@ -30,6 +30,22 @@ def in_utc(instant: str) -> Column:
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
 
 
+def from_nanos(count: str) -> Column:
+    """The time so many nanoseconds after 1970 began, cut to the microsecond at or before it."""
+    micros = f"{count} div 1000 - int({count} % 1000 < 0)"
+    return F.expr(f"timestampadd(MICROSECOND, {micros}, {_EPOCH})")
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """The wall-clock seconds from one time to another, fractions dropped."""
+    return F.expr(f"bigint({end} - {start})")
+
+
+def span_number(timestamp: str, seconds: int) -> Column:
+    """Which of the spans of so many seconds, counted from 1970, holds a time. It never falls."""
+    return F.call_function("div", seconds_between(_EPOCH, timestamp), F.lit(seconds))
+
+
 def minute_of_day(timestamp: str) -> Column:
     """The minutes since midnight, from 0 to 1439."""
     return F.expr(f"hour({timestamp}) * 60 + minute({timestamp})")

@@ -1,22 +1,27 @@
 """Reading landed files whose column names, order and types drift from month to month."""
 
+import json
 import logging
 import re
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NullType, NumericType, StructField, TimestampType
 
+from meterbook import folders
 from meterbook.functions.numbers import strict_cast, whole
 from meterbook.functions.periods import Month
-from meterbook.functions.times import in_utc
+from meterbook.functions.times import from_nanos, in_utc
 from meterbook.schemas import FILE_MONTH, TRIP_FIELDS
 from meterbook.session import local_table, side_by_side
+from meterbook.sources.transfer import locate
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +41,8 @@ def open_files(spark: SparkSession, paths: Iterable[str]) -> list[MonthlyFile]:
     """Read each file's own schema and bring its rows to the raw table's trip fields.
 
     Header names match after trimming and lower-casing. A field that a file lacks is null, and
-    NaN becomes null. A file is rejected if it is unreadable or has an unknown or repeated name.
+    NaN becomes null. Times may be in any unit; nanoseconds are cut toward the earlier microsecond.
+    A file is rejected if it is unreadable or has an unknown or repeated name.
     """
     months: dict[Month, str] = {}
     for path in paths:
@@ -70,14 +76,35 @@ def cause_of(failure: Exception) -> str:
 
 def _open(spark: SparkSession, path: str, month: Month) -> MonthlyFile:
     try:
-        # A session that passes over damage would replace the month by a part of its file.
-        reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return MonthlyFile(path, month, rows=_conform(reader.parquet(path), month))
-    except (ValueError, *SPARK_FAILURES) as failure:
+        return MonthlyFile(path, month, rows=_conform(_read(spark, path), month))
+    except (ValueError, OSError, pa.ArrowException, *SPARK_FAILURES) as failure:
         log.error("Rejected %s: %s", path, cause_of(failure))
         return MonthlyFile(path, month, error=cause_of(failure))
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """Spark has no type for times in nanoseconds, but reads them as longs if a schema says so."""
+    # A session that passes over damage would replace the month by a part of its file.
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    in_nanos = _nanosecond_columns(folders.qualified(spark, path))
+    if not in_nanos:
+        return reader.parquet(path)
+    # Only inferring that schema needs the setting, so the caller's session stays as it is.
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    rows = reader.schema(lenient.read.parquet(path).schema).parquet(path)
+    return rows.withColumns({name: from_nanos(f"`{name}`") for name in in_nanos})
+
+
+def _nanosecond_columns(address: str) -> list[str]:
+    """The columns that a file's footer declares to be times in nanoseconds."""
+    system, path = locate(address)
+    schema = pq.read_metadata(path, filesystem=system).schema
+    kinds = {column.path: json.loads(column.logical_type.to_json()) for column in schema}
+    wanted = {"Type": "Timestamp", "timeUnit": "nanoseconds"}
+    return [name for name, kind in kinds.items() if wanted.items() <= kind.items()]
+
+
 def _conform(rows: DataFrame, month: Month) -> DataFrame:
     found: dict[str, StructField] = {}
     for column in rows.schema:
