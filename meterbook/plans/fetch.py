@@ -29,7 +29,7 @@ def find_offers(requested: DataFrame, source: Source) -> dict[Month, Order]:
     for row in months.collect():
         month, answer = Month(row.file_year, row.file_month), answers[row.url]
         if answer.http_status == 200:
-            offers[month] = Order(row.url, row.landed_name, answer.size_bytes)
+            offers[month] = Order(row.url, row.landed_name, answer.size_bytes, answer.version)
         else:
             log.warning("%s is not available (status %s)", month, answer.http_status)
     return offers
@@ -45,6 +45,6 @@ def land_available(
     counts = count_rows(spark, list(sizes))
     files = [
         (str(month), url.rpartition("/")[2], name, counts.get(name, 0), sizes[landing.path(name)])
-        for month, (url, name, _) in offers.items()
+        for month, (url, name, *_) in offers.items()
     ]
     return local_table(spark, files, _LANDED)

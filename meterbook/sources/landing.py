@@ -1,7 +1,8 @@
 """The source that publishes the monthly files, and the folder in which they land."""
 
-from collections import Counter
-from collections.abc import Sequence
+import logging
+import time
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from meterbook import folders
 from meterbook.session import local_table
 from meterbook.sources import transfer
 
+log = logging.getLogger(__name__)
+
 # Tasks carry the transfer code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transfer)
 
@@ -22,7 +25,9 @@ _MANIFEST = {
     "url": "string",
     "path": "string",
     "total": "bigint",
+    "version": "string",
     "draft": "string",
+    "number": "int",
     "start": "bigint",
     "end": "bigint",
     "task": "int",
@@ -30,11 +35,12 @@ _MANIFEST = {
 
 
 class Order(NamedTuple):
-    """A file to fetch, with the size that the source announced, if any."""
+    """A file to fetch, with the size and version that the source announced, if any."""
 
     url: str
     landed_name: str
     size_bytes: int | None = None
+    version: str | None = None
 
 
 class FetchError(RuntimeError):
@@ -59,7 +65,7 @@ class Source:
         return months.withColumn("url", F.concat(F.lit(self.prefix), "source_name"))
 
     def probe(self, months: DataFrame) -> DataFrame:
-        """Ask from the executors for each ``url``: url, http_status and size_bytes."""
+        """Ask from the executors for each ``url``: url, http_status, size_bytes and version."""
         return months.select("url").mapInArrow(
             transfer.probe_all, from_arrow_schema(transfer.PROBED)
         )
@@ -70,12 +76,24 @@ class Landing:
 
     If the folder is mounted, a file beyond ``range_bytes`` is fetched by many tasks at once, each
     writing one range of it. Object stores take no such writes, so there a file is one stream.
+    What fails is tried up to ``attempts`` times, after a ``pause`` in seconds that doubles.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, range_bytes: int = 256 * 1024**2) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        range_bytes: int = 256 * 1024**2,
+        attempts: int = 3,
+        pause: float = 0.25,
+    ) -> None:
+        if attempts < 1:
+            raise ValueError("there must be at least one attempt")
         self.spark = spark
         self.folder = folders.qualified(spark, folder)
         self.range_bytes = range_bytes
+        self.attempts = attempts
+        self.pause = pause
         folders.make_folder(spark, self.folder)
 
     def path(self, name: str) -> str:
@@ -89,38 +107,56 @@ class Landing:
     def fetch(self, orders: Sequence[Order]) -> dict[str, int]:
         """Copy files here on the executors, replacing older copies; return sizes by path.
 
-        Raises FetchError after all files have been tried; those that arrived stay.
+        Raises FetchError after all files have been tried; those that arrived stay. So do the
+        finished ranges of a file whose version is known, in a hidden draft: a later fetch of the
+        same version, also by another application, asks only for the rest.
         """
-        large = [self.path(order.landed_name) for order in orders if self._is_split(order)]
-        drafts = {path: transfer.draft_for(path) for path in large}
-        sizes, failures = Counter(), {}
+        due = {self.path(order.landed_name): order for order in orders}
+        large = {path: order for path, order in due.items() if self._is_split(order)}
+        drafts = {path: self._draft_for(path, order) for path, order in large.items()}
+        sizes, failures = {}, {}
         try:
             for draft in drafts.values():
                 _mounted(draft).touch()
-            for path, size, error in self._copy(orders, drafts):
-                sizes[path] += size
-                if error:
-                    failures[path] = error
-            for path in drafts.keys() - failures.keys():
-                _mounted(drafts[path]).replace(_mounted(path))
+            for attempt in range(self.attempts):
+                if not due:
+                    break
+                if attempt:
+                    log.warning("Trying again after: %s", "; ".join(map(failures.pop, due)))
+                    time.sleep(self.pause * 2 ** (attempt - 1))
+                copies = self._copy(due, drafts)
+                failures |= {copy.path: copy.error for copy in copies if copy.error}
+                sizes |= {copy.path: copy.size_bytes for copy in copies}
+                for path in due.keys() & drafts.keys() - failures.keys():
+                    sizes[path] = due[path].size_bytes
+                    transfer.complete(drafts[path], sizes[path], path)
+                refused = {copy.path for copy in copies if copy.lasting}
+                due = {path: due[path] for path in due.keys() & failures.keys() - refused}
         finally:
-            for draft in drafts.values():
-                _mounted(draft).unlink(missing_ok=True)
+            # Without a version, ranges of two issues could get mixed, so such a draft is new.
+            for path in (path for path, order in large.items() if not order.version):
+                _mounted(drafts[path]).unlink(missing_ok=True)
         if failures:
             raise FetchError(failures)
-        return dict(sizes)
+        return sizes
 
     def _is_split(self, order: Order) -> bool:
         return self.folder.startswith("file:") and (order.size_bytes or 0) > self.range_bytes
 
-    def _copy(self, orders: Sequence[Order], drafts: dict[str, str]) -> list[Row]:
-        """Run a task for each whole file and for each range of a file that has a draft."""
+    def _draft_for(self, path: str, order: Order) -> str:
+        return transfer.draft_for(path, order.version and repr((*order, self.range_bytes)))
+
+    def _missing_ranges(self, draft: str, total: int) -> Iterator[tuple[int, int, int]]:
+        ranges = enumerate(pairwise([*range(0, total, self.range_bytes), total]))
+        return ((n, *ends) for n, ends in ranges if not transfer.is_finished(draft, total, n))
+
+    def _copy(self, orders: Mapping[str, Order], drafts: Mapping[str, str]) -> list[Row]:
+        """Run a task for each whole file, and for each range that a draft still lacks."""
         tasks = []
-        for url, name, total in orders:
-            path = self.path(name)
-            starts = range(0, total, self.range_bytes) if path in drafts else [0]
-            for start, end in pairwise([*starts, total]):
-                tasks.append((url, path, total, drafts.get(path), start, end, len(tasks)))
+        for path, (url, _, total, version) in orders.items():
+            draft = drafts.get(path)
+            for stretch in self._missing_ranges(draft, total) if draft else [(0, 0, total)]:
+                tasks.append((url, path, total, version, draft, *stretch, len(tasks)))
         if not tasks:
             return []
         manifest = local_table(self.spark, tasks, _MANIFEST).repartitionById(len(tasks), "task")

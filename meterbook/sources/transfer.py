@@ -3,7 +3,9 @@
 Addresses are HTTP(S) URLs or anything that Arrow's file systems can open.
 """
 
+import hashlib
 import http.client
+import os
 import shutil
 import urllib.error
 import urllib.request
@@ -18,6 +20,9 @@ import pyarrow.fs
 _TIMEOUT_SECONDS = 60
 _BUFFER_BYTES = 8 * 1024**2
 _FAILURES = (OSError, http.client.HTTPException)
+# Each range has a page of its own for its mark, since machines write back whole pages.
+_PAGE_BYTES = 4096
+_FINISHED = b"finished"
 
 
 class _StopAtRedirect(urllib.request.HTTPRedirectHandler):
@@ -37,27 +42,38 @@ def locate(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
 
-def probe(url: str) -> tuple[int | None, int | None]:
-    """The HTTP status and announced size of an address; no status if the request fails."""
+def probe(url: str) -> tuple[int | None, int | None, str | None]:
+    """The HTTP status, announced size and version of an address; no status if the request fails.
+
+    The version is whatever changes when the file is issued anew: its entity tag or its time.
+    """
     try:
         if not is_web(url):
             system, path = locate(url)
             info = system.get_file_info(path)
-            return (200, info.size) if info.is_file else (404, None)
+            if not info.is_file:
+                return 404, None, None
+            return 200, info.size, str(info.mtime_ns) if info.mtime_ns else None
         request = urllib.request.Request(url, method="HEAD")
         opener = urllib.request.build_opener(_StopAtRedirect)
         with opener.open(request, timeout=_TIMEOUT_SECONDS) as response:
-            return response.status, int(response.headers.get("Content-Length") or 0) or None
+            headers = response.headers
+            version = headers.get("ETag") or headers.get("Last-Modified")
+            return response.status, int(headers.get("Content-Length") or 0) or None, version
     except urllib.error.HTTPError as refusal:
-        return refusal.code, None
+        return refusal.code, None, None
     except _FAILURES:
-        return None, None
+        return None, None, None
 
 
-def draft_for(target: str) -> str:
-    """A new hidden name beside a target, under which a copy stays until it is complete."""
+def draft_for(target: str, identity: str | None = None) -> str:
+    """A hidden name beside a target, under which a copy stays until it is complete.
+
+    The name is new, unless an ``identity`` is given by which a later attempt is to find it again.
+    """
     folder, _, name = target.rpartition("/")
-    return f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
+    token = hashlib.sha256(identity.encode()).hexdigest()[:32] if identity else uuid.uuid4().hex
+    return f"{folder}/.{name}.{token}.partial"
 
 
 def copy(url: str, target: str, expected_bytes: int | None) -> int:
@@ -81,7 +97,9 @@ def copy(url: str, target: str, expected_bytes: int | None) -> int:
     return size
 
 
-def copy_range(url: str, draft: str, start: int, end: int, total: int) -> int:
+def copy_range(
+    url: str, draft: str, start: int, end: int, total: int, version: str | None = None
+) -> int:
     """Write some bytes of a file to their place in a mounted draft; doing so twice is harmless."""
     with _open(url, start) as source, open(locate(draft)[1], "r+b") as sink:
         sink.seek(start)
@@ -89,9 +107,48 @@ def copy_range(url: str, draft: str, start: int, end: int, total: int) -> int:
             sink.write(chunk)
         if sink.tell() < end or (end == total and source.read(1)):
             raise OSError(f"the file does not have the announced {total} bytes")
+        sink.flush()
+        os.fsync(sink)
+    if version and probe(url)[2] != version:
+        raise OSError("the file is no longer of the announced version")
     return end - start
 
 
+def mark_finished(draft: str, total: int, number: int) -> None:
+    """Note that a range has arrived. The marks lie in the draft itself, past the file's end."""
+    with open(locate(draft)[1], "r+b") as file:
+        file.seek(_place_of_mark(total, number))
+        file.write(_FINISHED)
+
+
+def is_finished(draft: str, total: int, number: int) -> bool:
+    """Whether a range of a draft has its mark."""
+    with open(locate(draft)[1], "rb") as file:
+        file.seek(_place_of_mark(total, number))
+        return file.read(len(_FINISHED)) == _FINISHED
+
+
+def complete(draft: str, total: int, target: str) -> None:
+    """Cut the marks off a draft and land it. It is renamed first, so no late task adds a mark."""
+    path = locate(target)[1]
+    private = draft_for(path)
+    os.replace(locate(draft)[1], private)
+    os.truncate(private, total)
+    os.replace(private, path)
+
+
+def _place_of_mark(total: int, number: int) -> int:
+    return (total // _PAGE_BYTES + 1 + number) * _PAGE_BYTES
+
+
+def _is_lasting(failure: Exception) -> bool:
+    """Whether the source has refused, so that asking again at once would be of no use."""
+    if isinstance(failure, urllib.error.HTTPError):
+        passing = http.client.REQUEST_TIMEOUT, http.client.TOO_MANY_REQUESTS
+        return failure.code < http.client.INTERNAL_SERVER_ERROR and failure.code not in passing
+    return isinstance(failure, FileNotFoundError | PermissionError)
+
+
 def _open(url: str, start: int = 0) -> BinaryIO:
     if not is_web(url):
         system, path = locate(url)
@@ -107,27 +164,38 @@ def _open(url: str, start: int = 0) -> BinaryIO:
     return response
 
 
-PROBED = pa.schema({"url": pa.string(), "http_status": pa.int32(), "size_bytes": pa.int64()})
-COPIED = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "error": pa.string()})
+PROBED = pa.schema(
+    {
+        "url": pa.string(),
+        "http_status": pa.int32(),
+        "size_bytes": pa.int64(),
+        "version": pa.string(),
+    }
+)
+COPIED = pa.schema(
+    {"path": pa.string(), "size_bytes": pa.int64(), "error": pa.string(), "lasting": pa.bool_()}
+)
 
 
 def probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Probe each ``url``."""
     for batch in batches:
         for url in batch["url"].to_pylist():
-            status, size = probe(url)
-            yield pa.record_batch([[url], [status], [size]], PROBED)
+            yield pa.record_batch([[value] for value in (url, *probe(url))], PROBED)
 
 
 def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copy each file, or range of one. A failure is reported and stops no other copy."""
     for batch in batches:
-        for url, path, total, draft, start, end, _ in map(dict.values, batch.to_pylist()):
+        for task in map(dict.values, batch.to_pylist()):
+            url, path, total, version, draft, number, start, end, _ = task
             try:
                 if draft:
-                    size = copy_range(url, draft, start, end, total)
+                    copy_range(url, draft, start, end, total, version)
+                    mark_finished(draft, total, number)
                 else:
-                    size = copy(url, path, total)
-                yield pa.record_batch([[path], [size], [None]], COPIED)
+                    total = copy(url, path, total)
+                outcome = total, None, False
             except _FAILURES as failure:
-                yield pa.record_batch([[path], [0], [f"{url}: {failure}"]], COPIED)
+                outcome = 0, f"{url}: {failure}", _is_lasting(failure)
+            yield pa.record_batch([[value] for value in (path, *outcome)], COPIED)

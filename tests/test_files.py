@@ -64,11 +64,47 @@ def test_a_file_is_rejected_with_its_offending_column(spark, tmp_path, second):
     assert rows_of(spark, [file]).isEmpty()
 
 
-def test_a_file_with_nanoseconds_is_rejected_not_misread(spark, tmp_path):
-    times = pa.array([datetime(2024, 1, 5)], pa.timestamp("ns"))
-    path = write_columns(tmp_path / "raw_2024_1.parquet", ("tpep_pickup_datetime", times))
-    (file,) = open_files(spark, [path])
-    assert "NANOS" in file.error
+@pytest.mark.parametrize("zone", [None, "UTC"])
+def test_nanoseconds_are_cut_toward_the_earlier_microsecond(spark, warehouse, tmp_path, zone):
+    times = {
+        -(2**63) + 1: datetime(1677, 9, 21, 0, 12, 43, 145224),
+        -1001: datetime(1969, 12, 31, 23, 59, 59, 999998),
+        -1000: datetime(1969, 12, 31, 23, 59, 59, 999999),
+        -1: datetime(1969, 12, 31, 23, 59, 59, 999999),
+        999: datetime(1970, 1, 1),
+        # This half past two does not exist in the session's time zone.
+        1_710_037_800_000_001_999: datetime(2024, 3, 10, 2, 30, 0, 1),
+        2**63 - 1: datetime(2262, 4, 11, 23, 47, 16, 854775),
+        None: None,
+    }
+    paths = [
+        write_columns(
+            tmp_path / "raw_2024_1.parquet",
+            ("VendorID", pa.array(times.keys(), pa.int64())),
+            (" TPEP_pickup_datetime", pa.array(times.keys(), pa.timestamp("ns", zone))),
+            ("tpep_dropoff_datetime", pa.array([-1] * len(times), pa.timestamp("ms"))),
+        ),
+        write_file(tmp_path / "raw_2024_2.parquet", [trip(NOW, vendorid=5)]),
+    ]
+    assert not any(file.error for file in load_files(warehouse, paths, NOW))
+    raw = warehouse.read(RAW)
+    assert as_dict(raw, "vendorid", "tpep_pickup_datetime") == times | {5: NOW}
+    assert bag(raw, "tpep_dropoff_datetime")[datetime(1969, 12, 31, 23, 59, 59, 999000),] == 8
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
+
+def test_plain_numbers_are_not_taken_for_nanoseconds_nor_these_for_numbers(warehouse, tmp_path):
+    nanos, numbers = pa.array([1], pa.timestamp("ns")), pa.array([1], pa.int64())
+    paths = [
+        write_columns(
+            tmp_path / "raw_2024_1.parquet",
+            ("tpep_pickup_datetime", nanos),
+            ("tpep_dropoff_datetime", numbers),
+        ),
+        write_columns(tmp_path / "raw_2024_2.parquet", ("vendorid", nanos)),
+    ]
+    assert all(file.error for file in load_files(warehouse, paths, NOW))
+    assert warehouse.read(RAW).isEmpty()
 
 
 def test_paths_must_name_different_months(spark):
@@ -163,15 +199,15 @@ class Answer(io.BytesIO):
     """A made-up HTTP response."""
 
     status = 200
-    headers = {"Content-Length": "5"}
+    headers = {"Content-Length": "5", "ETag": "first"}
 
 
 @pytest.mark.parametrize(
     ("outcome", "expected"),
     [
-        (Answer(), (200, 5)),
-        (urllib.error.HTTPError("", 301, "moved", {}, None), (301, None)),
-        (urllib.error.URLError("no route"), (None, None)),
+        (Answer(), (200, 5, "first")),
+        (urllib.error.HTTPError("", 301, "moved", {}, None), (301, None, None)),
+        (urllib.error.URLError("no route"), (None, None, None)),
     ],
 )
 def test_web_addresses_are_probed_with_head(monkeypatch, outcome, expected):
