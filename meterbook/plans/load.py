@@ -5,13 +5,13 @@ from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.numbers import quotient
 from meterbook.functions.periods import Month, in_months, landed_name
 from meterbook.functions.times import utc_now, wall_clock
-from meterbook.operators.deliveries import as_raw, months_in
+from meterbook.operators.deliveries import as_raw
 from meterbook.schemas import FILE_MONTH, RAW, Table
 from meterbook.session import local_table, side_by_side
 from meterbook.sources.dataset import Dataset
@@ -34,6 +34,16 @@ LOADS = Table(
 )
 
 
+class RowCountError(RuntimeError):
+    """Months as read back do not have the rows that went into them, and were not published."""
+
+
+def loaded_months(warehouse: Warehouse) -> list[Month]:
+    """The months of which the raw table has a row, at a cost that its size does not change."""
+    known = (partition for partition in warehouse.partitions(RAW) if None not in partition)
+    return sorted(Month(*map(int, partition)) for partition in known)
+
+
 def rows_by_month(rows: DataFrame) -> dict[Month, int]:
     """Count rows per file month. The calendar bounds the size of the result."""
     counts = rows.groupBy(*FILE_MONTH).count().collect()
@@ -45,17 +55,30 @@ def replace_months(
 ) -> None:
     """Make the delivered rows the whole content of these months, and record the row counts.
 
-    A month without delivered rows is emptied. If the write fails, no month changes.
+    The delivery is read once, and counted on its way to the writer. The months are published,
+    together with their audit rows, only if the new files hold just as many rows; otherwise, or if
+    any step fails, nothing changes. A month without delivered rows is emptied.
     """
-    spark, wanted = warehouse.spark, in_months(months)
-    delivered, stored = delivered.where(wanted), warehouse.read(RAW).where(wanted)
-    counts = side_by_side(spark, [partial(rows_by_month, rows) for rows in (delivered, stored)])
-    warehouse.replace(RAW, as_raw(delivered, loaded_at), months)
-    counts.append(rows_by_month(warehouse.read(RAW).where(wanted)))
-
-    audit = [(*month, *(count.get(month, 0) for count in counts)) for month in months]
-    for entry in audit:
-        log.info("%04d-%02d: %d rows in the file, %d displaced, %d loaded", *entry)
+    if not months:
+        return
+    spark, wanted, passing = warehouse.spark, in_months(months), Observation()
+    tallies = (F.count_if(in_months([month])).alias(str(month)) for month in months)
+    new = as_raw(delivered.where(wanted), loaded_at).observe(passing, *tallies)
+    with warehouse.release(f"load {', '.join(map(str, months))}") as draft:
+        old = draft.read(RAW).where(wanted)
+        steps = partial(rows_by_month, old), partial(draft.replace, RAW, new, months)
+        displaced, _ = side_by_side(spark, steps)
+        sent, arrived = passing.get, rows_by_month(draft.read(RAW).where(wanted))
+        counts = {m: (sent.get(str(m), 0), displaced.get(m, 0), arrived.get(m, 0)) for m in months}
+        for month, (total, deleted, loaded) in counts.items():
+            if loaded != total:
+                raise RowCountError(f"{month}: {total} rows were written but {loaded} read back")
+            log.info("%s: %d rows replace %d", month, loaded, deleted)
+        draft.append(LOADS, _audit_rows(spark, counts, loaded_at))
+
+
+def _audit_rows(spark: SparkSession, counts: dict[Month, tuple], loaded_at: datetime) -> DataFrame:
+    audit = [(*month, *figures) for month, figures in counts.items()]
     per_mille = quotient("rows_loaded * 1000", "total_rows")
     records = local_table(spark, audit, dict.fromkeys(FILE_MONTH, "int") | _COUNTS).select(
         wall_clock(loaded_at).alias("loaded_at"),
@@ -63,7 +86,7 @@ def replace_months(
         *_COUNTS,
         (per_mille / 10).cast("decimal(4,1)").alias("pct_loaded"),
     )
-    warehouse.append(LOADS, records.coalesce(1))
+    return records.coalesce(1)
 
 
 def load_files(
@@ -73,6 +96,7 @@ def load_files(
 
     All files go in one write. Damage that a file's footer does not show fails that write before
     anything changes, and the files are then tried by halves until only the bad ones are left.
+    A file has an error only if its month has kept all its old rows.
     """
     files = open_files(warehouse.spark, paths)
     readable = [file for file in files if not file.error]
@@ -89,7 +113,7 @@ def _load_together(
     try:
         rows = rows_of(warehouse.spark, files)
         replace_months(warehouse, rows, [file.month for file in files], loaded_at)
-    except SPARK_FAILURES as failure:
+    except (RowCountError, *SPARK_FAILURES) as failure:
         if len(files) == 1:
             log.error("Could not load %s: %s", files[0].path, cause_of(failure))
             return {files[0].month: cause_of(failure)}
@@ -119,7 +143,7 @@ def append_missing_months(
     warehouse: Warehouse, delivered: DataFrame, loaded_at: datetime
 ) -> DataFrame:
     """Append the months of which the raw table has no row; return the rows appended."""
-    new = as_raw(delivered.where(~in_months(months_in(warehouse.read(RAW)))), loaded_at)
+    new = as_raw(delivered.where(~in_months(loaded_months(warehouse))), loaded_at)
     warehouse.append(RAW, new)
     return new
 

@@ -70,9 +70,10 @@ def rebuild_marts(
         trips, partitions = trips.where(in_months(months)), [(str(month),) for month in months]
 
     def write(mart: Mart, totals: DataFrame) -> None:
-        warehouse.replace(mart.table, mart.rows(totals, vendors), partitions)
+        draft.replace(mart.table, mart.rows(totals, vendors), partitions)
 
-    _from_one_scan(warehouse.spark, trips, marts, write)
+    with warehouse.release("rebuild marts") as draft:
+        _from_one_scan(warehouse.spark, trips, marts, write)
 
 
 def update_marts(
@@ -92,16 +93,24 @@ def update_marts(
     def write(mart: Mart, totals: DataFrame) -> None:
         if mark := marks[mart.period]:
             recent = totals.where(F.col(mart.period) >= mark)
-            warehouse.upsert(mart.table, mart.rows(recent, vendors))
+            draft.upsert(mart.table, mart.rows(recent, vendors))
         else:
-            warehouse.replace(mart.table, mart.rows(totals, vendors))
+            draft.replace(mart.table, mart.rows(totals, vendors))
 
-    _from_one_scan(warehouse.spark, trips, marts, write)
+    with warehouse.release("update marts") as draft:
+        _from_one_scan(warehouse.spark, trips, marts, write)
 
 
 def latest_period(warehouse: Warehouse, mart: Mart) -> str | None:
-    """The mart's latest day or month across all vendors; None if it has no row."""
-    return warehouse.read(mart.table).agg(F.max(mart.period).cast("string")).collect()[0][0]
+    """The mart's latest day or month across all vendors; None if it has no row.
+
+    The list of partitions gives the month, and only that month is read to find the day.
+    """
+    last = max(warehouse.partitions(mart.table), default=None)
+    if last is None or mart.table.partition_by == (mart.period,):
+        return last and last[0]
+    rows = warehouse.read_partitions(mart.table, [last])
+    return rows.orderBy(F.desc(mart.period)).select(F.col(mart.period).cast("string")).first()[0]
 
 
 def _from_one_scan(
@@ -120,10 +129,15 @@ def relabel(warehouse: Warehouse, mart: Mart, vendors: DataFrame) -> DataFrame:
 
     Returns the key and ``old_name`` of the renamed rows. Months without any are not rewritten.
     """
-    warehouse.replace(VENDORS, vendors)
+    with warehouse.release("relabel vendors") as draft:
+        draft.replace(VENDORS, vendors)
+        return apply_names(draft, mart, draft.read(VENDORS))
+
+
+def apply_names(warehouse: Warehouse, mart: Mart, vendors: DataFrame) -> DataFrame:
+    """Like ``relabel``, for a vendor list that is stored already."""
     stored = warehouse.read(mart.table).withColumnRenamed("vendor_name", "old_name")
-    relabelled = label(stored, warehouse.read(VENDORS))
-    renamed = materialize(relabelled.where("NOT vendor_name <=> old_name"))
+    renamed = materialize(label(stored, vendors).where("NOT vendor_name <=> old_name"))
     warehouse.upsert_stored(mart.table, renamed.drop("old_name"))
     return renamed.select(*mart.table.key, "old_name")
 

@@ -104,3 +104,9 @@ def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> Non
 def _rows(table: pa.Table) -> Counter:
     columns = (["NaN" if v != v else v for v in column.to_pylist()] for column in table.columns)
     return Counter(zip(*columns, strict=True))
+
+
+def spoil(files: Iterable[str]) -> None:
+    """Corrupt data files on purpose, so that any read of them fails."""
+    for file in files:
+        Path(file.removeprefix("file:")).write_bytes(b"broken")

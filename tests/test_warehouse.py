@@ -9,7 +9,7 @@ from meterbook import folders
 from meterbook.schemas import Table
 from meterbook.session import local_table
 from meterbook.sources.warehouse import Warehouse
-from tests.support import bag
+from tests.support import bag, spoil
 
 ITEMS = Table("marts", "items", {"id": "int", "n": "int", "part": "int"}, ("part",), ("id", "part"))
 
@@ -81,9 +81,7 @@ def test_a_null_partition_is_a_partition_like_any_other(filled, items):
 @pytest.mark.parametrize("more", [0, 30], ids=["short list", "long list"])
 def test_reading_partitions_opens_no_other(filled, items, more):
     filled.append(ITEMS, items((4, 4, None)))
-    # Deliberately corrupted, so that reading this partition would fail.
-    for file in files_of(filled, 1):
-        Path(file.removeprefix("file:")).write_bytes(b"broken")
+    spoil(files_of(filled, 1))
     wanted = [("02",), (None,), *((n + 10,) for n in range(more))]
     assert bag(filled.read_partitions(ITEMS, wanted)) == {(1, 1, 2): 1, (4, 4, None): 1}
     assert not bag(filled.read_partitions(ITEMS, []))
