@@ -2,7 +2,6 @@
 
 import logging
 import re
-from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -31,21 +30,23 @@ class LoadedLists(NamedTuple):
 
 
 def store_lookups(warehouse: Warehouse, lookups: Lookups) -> None:
-    """Replace the three stored lists."""
+    """Replace the three stored lists, all or none."""
     pairs = zip(LOOKUP_TABLES, lookups, strict=True)
-    side_by_side(warehouse.spark, [partial(warehouse.replace, *pair) for pair in pairs])
+    with warehouse.release("store code lists") as draft:
+        side_by_side(warehouse.spark, [partial(draft.replace, *pair) for pair in pairs])
 
 
 def stored_lookups(warehouse: Warehouse) -> Lookups:
-    """The stored lists, safe to join trips with."""
-    return Lookups(*(one_row_per_code(warehouse.read(table)) for table in LOOKUP_TABLES))
+    """The stored lists, safe to join trips with whatever their files called the columns."""
+    lists = (warehouse.read(table).toDF(*table.columns) for table in LOOKUP_TABLES)
+    return Lookups(*map(one_row_per_code, lists))
 
 
 def load_csv_lists(warehouse: Warehouse, folder: str) -> LoadedLists:
     """Replace each stored list whose ``<list>.csv`` is in the folder by that file's good lines.
 
-    Blank lines are passed over. Other lines that are not a code and a label replace those of the
-    last load in ``audit.bad_lines``.
+    The header names the list's columns. Blank lines are passed over. Other lines that are not a
+    code and a label replace those of the last load in ``audit.bad_lines``.
     """
     lines = materialize(read_lines(warehouse.spark, folder))
     headers, parsed = header_names(lines), parse_lines(lines)
@@ -54,23 +55,24 @@ def load_csv_lists(warehouse: Warehouse, folder: str) -> LoadedLists:
     def store(table: Table) -> DataFrame:
         file_name = f"{table.name}.csv"
         if file_name in headers:
-            table = _with_names(table, headers[file_name])
             rows = good.where(F.col("file_name") == file_name).select("code", "label")
-            warehouse.replace(table, rows.toDF(*table.columns))
-        return warehouse.read(table).select(F.lit(table.name), "*").toDF("lookup", "code", "label")
-
-    stored = side_by_side(warehouse.spark, [partial(store, table) for table in LOOKUP_TABLES])
-    bad = parsed.where("code IS NULL AND trim(line_text) <> ''").select(*lines.columns)
-    warehouse.replace(BAD_LINES, bad)
+            draft.replace(table, rows.toDF(*table.columns))
+            draft.rename_columns(table, _column_names(table, headers[file_name]))
+        return draft.read(table).select(F.lit(table.name), "*").toDF("lookup", "code", "label")
+
+    with warehouse.release("load code lists") as draft:
+        stored = side_by_side(warehouse.spark, [partial(store, table) for table in LOOKUP_TABLES])
+        bad = parsed.where("code IS NULL AND trim(line_text) <> ''").select(*lines.columns)
+        draft.replace(BAD_LINES, bad)
     bad = warehouse.read(BAD_LINES)
     if count := bad.count():
         log.warning("%d lines are not a code and a label; see %s", count, warehouse.name(BAD_LINES))
     return LoadedLists(reduce(DataFrame.union, stored), bad)
 
 
-def _with_names(table: Table, header: tuple[str | None, str | None]) -> Table:
+def _column_names(table: Table, header: tuple[str | None, str | None]) -> list[str]:
     names = [(name or "").strip().lower() for name in header]
     if len(set(names)) < 2 or not all(re.fullmatch(r"[a-z_][a-z0-9_]*", name) for name in names):
         log.warning("%s.csv has no usable header; keeping the usual column names", table.name)
-        return table
-    return replace(table, columns=dict(zip(names, table.columns.values(), strict=True)))
+        return list(table.columns)
+    return names
