@@ -12,7 +12,7 @@ from meterbook.operators.staging import stage
 from meterbook.plans.code_lists import store_lookups, stored_lookups
 from meterbook.plans.marts import rebuild_marts, update_marts
 from meterbook.plans.quality import CheckRun, check_tables
-from meterbook.schemas import DAILY, LOOKUP_TABLES, MONTHLY, RAW, STAGED
+from meterbook.schemas import DAILY, HELD, LOOKUP_TABLES, MONTHLY, RAW, STAGED
 from meterbook.sources.dataset import Dataset
 from meterbook.sources.warehouse import Warehouse
 
@@ -28,22 +28,28 @@ def offer_enriched(staged: DataFrame, lookups: Lookups, name: str = ENRICHED_VIE
 
 
 def build_models(warehouse: Warehouse, full_refresh: bool = False) -> None:
-    """Rebuild the staged table from raw; then update both marts, or rebuild them if asked."""
-    warehouse.replace(STAGED, stage(warehouse.read(RAW)))
-    refresh = rebuild_marts if full_refresh else update_marts
-    refresh(warehouse, warehouse.read(STAGED), stored_lookups(warehouse).vendors)
+    """Rebuild the staged table from raw; then update both marts, or rebuild them if asked.
+
+    All valid trips are staged. If some were in quarantine, the marts are rebuilt to take them in.
+    """
+    with warehouse.release("build models") as draft:
+        refresh = rebuild_marts if full_refresh or draft.parts(HELD) else update_marts
+        draft.replace(STAGED, stage(draft.read(RAW)))
+        draft.clear(HELD)
+        refresh(draft, draft.read(STAGED), stored_lookups(draft).vendors)
 
 
 def backfill_models(warehouse: Warehouse, months: Collection[Month]) -> None:
     """Recompute just these months, however old, in the staged table and both marts."""
-    warehouse.replace(STAGED, stage(warehouse.read(RAW).where(in_months(months))), months)
-    vendors = stored_lookups(warehouse).vendors
-    rebuild_marts(warehouse, warehouse.read(STAGED), vendors, months=months)
+    with warehouse.release("backfill models") as draft:
+        draft.replace(STAGED, stage(draft.read(RAW).where(in_months(months))), months)
+        draft.clear(HELD, months)
+        rebuild_marts(draft, draft.read(STAGED), stored_lookups(draft).vendors, months=months)
 
 
-def check_models(warehouse: Warehouse) -> CheckRun:
-    """Run the standard checks on the stored models."""
-    return check_tables(warehouse, **{name: warehouse.read(t) for name, t in MODELS.items()})
+def check_models(warehouse: Warehouse, *lists: DataFrame) -> CheckRun:
+    """Run the standard checks on the stored models, and a code check for each given list."""
+    return check_tables(warehouse, *lists, **{n: warehouse.read(t) for n, t in MODELS.items()})
 
 
 def transform(
@@ -51,19 +57,31 @@ def transform(
     lookups: Lookups | None,
     full_refresh: bool = False,
     months: Collection[Month] | None = None,
+    *,
+    strict: bool = False,
 ) -> CheckRun:
     """Store any new lookups, build the models (only ``months``, if given) and check them.
 
-    A step that raises stops the later ones. Violations do not raise: they mark the run as
-    failed and leave the tables in place for inspection.
+    All tables are published together, and none if a step raises. Violations do not raise. They
+    mark the run as failed, and ordinarily leave the tables published for inspection. A ``strict``
+    run also fails on an undocumented payment code, and publishes only if it has succeeded.
     """
-    if lookups is not None:
-        store_lookups(warehouse, lookups)
-    if months is None:
-        build_models(warehouse, full_refresh)
-    else:
-        backfill_models(warehouse, months)
-    return check_models(warehouse)
+    with warehouse.release("transform") as draft:
+        if lookups is not None:
+            store_lookups(draft, lookups)
+        if months is None:
+            build_models(draft, full_refresh)
+        else:
+            backfill_models(draft, months)
+        return check_or_abandon(draft) if strict else check_models(draft)
+
+
+def check_or_abandon(draft: Warehouse) -> CheckRun:
+    """Run the standard checks and that of the payment codes; abandon the draft if any fails."""
+    checks = check_models(draft, stored_lookups(draft).payments)
+    if checks.status == "failed":
+        draft.abandon()
+    return checks
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
