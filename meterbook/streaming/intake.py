@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from meterbook.functions.times import in_utc
 from meterbook.operators.deliveries import with_file_month
 from meterbook.operators.enrichment import Lookups, enrich
 from meterbook.operators.staging import breaks, nan_to_null, rejects, stage
+from meterbook.plans.compaction import compact
 from meterbook.schemas import FILE_MONTH, LABELS, RAW, REJECTED, STAGED, TRIP_FIELDS, Table
 from meterbook.sources.dataset import Dataset
 from meterbook.sources.warehouse import Warehouse
@@ -26,6 +28,7 @@ DISTINCT_TRIPS = Table(
     TRIP_FIELDS | {"pickup_date": "date", "pickup_month": "string"},
     partition_by=("pickup_month",),
 )
+_BATCHES_PER_COMPACTION = 100
 _COUNTS = (
     "row_count",
     "bad_distance",
@@ -90,9 +93,10 @@ def start_deduplication(runner: Runner, raw: DataFrame) -> StreamingQuery:
 
     Copies may come any time later, so nothing could ever leave a state store. The table itself
     is the memory instead: a batch is compared with the stored trips of its pickup days. That
-    also combines copies before the shuffle and makes a repeated batch harmless.
+    also combines copies before the shuffle and makes a repeated batch harmless. Now and then the
+    small files of the appends are compacted.
     """
-    warehouse = runner.warehouse
+    warehouse, batches = runner.warehouse, count(1)
 
     def append_unseen(batch: DataFrame) -> None:
         rows = batch.withColumn("seen", F.lit(False))
@@ -100,6 +104,8 @@ def start_deduplication(runner: Runner, raw: DataFrame) -> StreamingQuery:
             rows = rows.union(_stored_on_same_days(warehouse, batch).select("*", F.lit(True)))
         unseen = rows.groupBy(*TRIP_FIELDS).agg(F.bool_or("seen").alias("seen")).where("NOT seen")
         warehouse.append(DISTINCT_TRIPS, _with_pickup_period(unseen.drop("seen")))
+        if next(batches) % _BATCHES_PER_COMPACTION == 0:
+            compact(warehouse, DISTINCT_TRIPS)
 
     trips = nan_to_null(raw.select(*TRIP_FIELDS))
     return runner.for_each_batch(DISTINCT_TRIPS, trips, append_unseen)
