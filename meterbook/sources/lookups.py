@@ -77,11 +77,14 @@ def header_names(lines: DataFrame) -> dict[str, tuple[str | None, str | None]]:
     return {file_name: (code, label) for file_name, code, label in headers.collect()}
 
 
-def latest_edition(lines: DataFrame) -> Lookups:
-    """The code lists in these lines. Of the good lines for one code, the last one counts."""
+def latest_edition(lines: DataFrame, labelled_only: bool = False) -> Lookups:
+    """The code lists in these lines. Of the good lines for one code, the last one counts.
+
+    With ``labelled_only``, a line with an empty label does not count as good.
+    """
     labels = (
         parse_lines(lines)
-        .where("code IS NOT NULL")
+        .where(F.isnotnull("label" if labelled_only else "code"))
         .groupBy("file_name", "code")
         .agg(F.max_by("label", "line_no").alias("label"))
     )
