@@ -3,12 +3,16 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
+from datetime import date, timedelta
 
 from meterbook.operators.enrichment import Lookups
-from meterbook.plans import reports
+from meterbook.plans import history, quarantine, reports
 from meterbook.plans.code_lists import load_csv_lists, store_lookups, stored_lookups
+from meterbook.plans.compaction import MIB, FileSizes, compact
 from meterbook.plans.publish import publish_daily_revenue
 from meterbook.plans.quality import check_codes
+from meterbook.plans.releases import published_figures, recent_releases
 from meterbook.plans.run import reconcile, run
 from meterbook.plans.transform import build_models, check_models, offer_enriched, transform
 from meterbook.schemas import DAILY, MONTHLY, RAW, STAGED
@@ -24,6 +28,9 @@ _REPORTS = {
     "monthly-vendors": lambda stored: reports.monthly_vendors(stored.read(MONTHLY)),
     "top-days": lambda stored: reports.top_days(stored.read(DAILY)),
     "layer-audit": lambda stored: reports.layer_audit(stored.read(RAW), stored.read(STAGED)),
+    "published": lambda stored: published_figures(stored).orderBy("year_month", "table_name"),
+    "held": lambda stored: quarantine.held_by_reason(stored).orderBy("year_month", "reasons"),
+    "releases": recent_releases,
 }
 
 
@@ -38,8 +45,10 @@ def _lookups(warehouse: Warehouse, args: argparse.Namespace) -> Lookups | None:
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Fetch and load a range of months, then transform and check."""
     source, landing = Source(warehouse.spark, args.source), Landing(warehouse.spark, args.landing)
-    lookups, bounds = _lookups(warehouse, args), (args.start, args.end)
-    report = run(warehouse, source, landing, lookups, *bounds, args.force, backfill=args.backfill)
+    options = {name: getattr(args, name) for name in ("force", "backfill", "strict", "quarantine")}
+    with warehouse.release("run") if args.together else nullcontext(warehouse) as target:
+        lookups = _lookups(target, args)
+        report = run(target, source, landing, lookups, args.start, args.end, **options)
     reconcile(warehouse, report.steps).orderBy("year_month").show(_SHOWN_ROWS)
     return report.status
 
@@ -68,7 +77,55 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> str:
 
 def _transform(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Seed, build and check."""
-    return transform(warehouse, _lookups(warehouse, args), args.full_refresh).status
+    with warehouse.release("transform") as draft:
+        lookups = _lookups(draft, args)
+        if args.quarantine:
+            return quarantine.transform_with_quarantine(draft, lookups).status
+        return transform(draft, lookups, args.full_refresh, strict=args.strict).status
+
+
+def _rejudge(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Store the code lists, release the held trips that they allow and recall the others."""
+    with warehouse.release("judge trips again") as draft:
+        return quarantine.judge_again(draft, _lookups(draft, args)).status
+
+
+def _rollback(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Undo a release, by default the latest that still stands."""
+    undone = warehouse.roll_back(args.release)
+    print(f"Rolled back release {undone.number}: {undone.label}")
+
+
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite small files into few well-sized ones."""
+    stored = {str(table): table for table in (RAW, *warehouse.tables())}
+    if unknown := set(args.tables) - stored.keys():
+        raise SystemExit(f"no table {', '.join(sorted(unknown))}; there are {', '.join(stored)}")
+    sizes = FileSizes(args.least_mib * MIB, args.most_mib * MIB)
+    for name in args.tables or stored:
+        done = compact(warehouse, stored[name], sizes)
+        before, after = sum(p.before.count for p in done), sum(p.after.count for p in done)
+        print(f"{name}: {before} files before, {after} after")
+
+
+def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the folders that no recent release uses, and that may be deleted."""
+    for folder in warehouse.unused_folders(timedelta(days=args.days)):
+        print(folder)
+
+
+def _record(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Add the present daily figures to the revision history, as its next run."""
+    number = history.latest_run(warehouse) + 1
+    history.record_run(warehouse, number, warehouse.read(STAGED))
+    print(f"Recorded run {number}")
+
+
+def _asof(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the daily figures as they stood after a recorded run, or at the end of a day."""
+    number = args.run if args.day is None else history.latest_run(warehouse, args.day)
+    figures = history.figures_as_of(warehouse.read(history.REVISIONS), number)
+    figures.orderBy("pickup_date", "vendor_id", ascending=False).show(_SHOWN_ROWS)
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -78,7 +135,7 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Query the raw, staging and marts layers and the view enriched_trips."""
-    for table in (RAW, DAILY, MONTHLY):
+    for table in (RAW, DAILY, MONTHLY, *warehouse.tables()):
         warehouse.create(table)
     offer_enriched(warehouse.read(STAGED), stored_lookups(warehouse))
     warehouse.spark.sql(args.statement).show(_SHOWN_ROWS, truncate=False)
@@ -95,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--prefix", default="", help="goes before the layers' catalog names")
     commands = parser.add_subparsers(required=True)
     add = {}
-    for action in (_run, _seed, _build, _check, _transform, _report, _sql, _publish):
+    jobs = _run, _seed, _build, _check, _transform, _rejudge, _record, _publish
+    for action in (*jobs, _report, _sql, _asof, _rollback, _compact, _unused):
         command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         add[action] = command.add_argument
@@ -106,7 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     add[_run]("--end", metavar="YYYY-MM")
     add[_run]("--force", action="store_true", help="fetch and load months that are there")
     add[_run]("--backfill", action="store_true", help="recompute just these months, however old")
-    for action in (_run, _seed, _transform):
+    add[_run]("--together", action="store_true", help="publish loads and models as one release")
+    for action in (_run, _transform):
+        add[action]("--strict", action="store_true", help="publish only if all checks pass")
+        add[action]("--quarantine", action="store_true", help="hold back trips that would fail")
+    for action in (_run, _seed, _transform, _rejudge):
         add[action]("--lookups", help="a folder of CSV code lists to use instead of the standard")
     for action in (_build, _transform):
         add[action]("--full-refresh", action="store_true", help="rebuild the marts in full")
@@ -114,6 +176,14 @@ def _parser() -> argparse.ArgumentParser:
     add[_report]("name", choices=_REPORTS)
     add[_sql]("statement")
     add[_publish]("url", help="the database's JDBC URL")
+    add[_rollback]("release", type=int, nargs="?", help="its number in the report 'releases'")
+    add[_compact]("tables", nargs="*", metavar="LAYER.TABLE", help="all tables if none is named")
+    add[_compact]("--least-mib", type=int, default=FileSizes.least // MIB)
+    add[_compact]("--most-mib", type=int, default=FileSizes.most // MIB)
+    add[_unused]("--days", type=float, default=7, help="how long releases stay restorable")
+    moment = commands.choices["asof"].add_mutually_exclusive_group(required=True)
+    moment.add_argument("--run", type=int)
+    moment.add_argument("--day", type=date.fromisoformat, metavar="YYYY-MM-DD")
     return parser
 
 

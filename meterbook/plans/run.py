@@ -21,7 +21,8 @@ from meterbook.operators.measures import revenue_by, total_revenue
 from meterbook.operators.planning import plan_months
 from meterbook.plans.fetch import find_offers
 from meterbook.plans.ingest import requested_months
-from meterbook.plans.load import load_files
+from meterbook.plans.load import load_files, loaded_months
+from meterbook.plans.quarantine import transform_with_quarantine
 from meterbook.plans.transform import transform
 from meterbook.schemas import DAILY, FILE_MONTH, LAYERS, MONTHLY, RAW, STAGED
 from meterbook.session import local_table
@@ -65,6 +66,8 @@ def run(
     force: bool = False,
     *,
     backfill: bool = False,
+    strict: bool = False,
+    quarantine: bool = False,
     now: datetime | None = None,
 ) -> RunReport:
     """Bring the months from ``start_period`` to ``end_period``, or of this year, into the marts.
@@ -73,26 +76,35 @@ def run(
     restaged and the marts move on from their latest period, so older months never reach them.
     With ``backfill`` exactly the available months of the range are recomputed instead.
     Without ``lookups`` the stored code lists stay.
+
+    A ``strict`` run publishes staging and marts only if they pass all checks, that of the payment
+    codes included. ``quarantine`` is as strict, but first holds back the trips that would fail.
     """
     now = now or utc_now()
     requested = requested_months(warehouse.spark, start_period, end_period, force, now)
     for layer in LAYERS:
         warehouse.create_layer(layer)
-    steps = plan_run(requested, source, landing, warehouse.read(RAW))
+    steps = plan_run(requested, source, landing, loaded_months(warehouse))
     available = [step.month for step in steps if step.action != "unavailable"]
     if not available:
         log.warning("The source offers none of the requested months; skipping the run")
         return RunReport("skipped", steps)
     ingest(warehouse, landing, steps, now)
-    checks = transform(warehouse, lookups, months=available if backfill else None)
+    months = available if backfill else None
+    if quarantine:
+        checks = transform_with_quarantine(warehouse, lookups, months)
+    else:
+        checks = transform(warehouse, lookups, months=months, strict=strict)
     return RunReport(checks.status, steps, checks.results)
 
 
-def plan_run(requested: DataFrame, source: Source, landing: Landing, raw: DataFrame) -> list[Step]:
+def plan_run(
+    requested: DataFrame, source: Source, landing: Landing, loaded: Collection[Month]
+) -> list[Step]:
     """Decide on each requested month from what is offered, landed and loaded."""
-    offers = find_offers(requested, source)
-    offered = local_table(landing.spark, offers, dict.fromkeys(FILE_MONTH, "int"))
-    plan = plan_months(requested, offered, landing.listing(), raw.where(in_months(offers)))
+    offers, columns = find_offers(requested, source), dict.fromkeys(FILE_MONTH, "int")
+    offered, held = (local_table(landing.spark, months, columns) for months in (offers, loaded))
+    plan = plan_months(requested, offered, landing.listing(), held)
     actions = {Month(row.file_year, row.file_month): row.action for row in plan.collect()}
     return [Step(month, action, offers.get(month)) for month, action in sorted(actions.items())]
 

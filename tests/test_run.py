@@ -14,7 +14,7 @@ from meterbook.schemas import DAILY, MONTHLY, RAW
 from meterbook.sources.database import Database
 from meterbook.sources.landing import Landing, Source
 from meterbook.sources.lookups import standard_lookups
-from tests.support import as_dict, bag, frame, trip, write_file
+from tests.support import as_dict, bag, trip, write_file
 
 
 class Site:
@@ -65,16 +65,16 @@ def test_a_malformed_bound_raises(site):
 
 
 def test_every_state_of_a_month_has_its_action(spark, site):
-    loaded_rows = []
+    held = []
     for month, (offered, landed, loaded) in enumerate(product([True, False], repeat=3), 1):
         if offered:
             site.publish(f"2024-{month:02d}", 1)
         if landed:
             write_file(site.folder / "landing" / f"raw_2024_{month}.parquet", [])
-        loaded_rows += [trip(file_month=month)] * loaded
+        held += [Month(2024, month)] * loaded
     for force, expected in ((False, ["skip", "reuse", "fetch", "fetch"]), (True, ["fetch"] * 4)):
         requested = requested_months(spark, "2024-01", "2024-08", force)
-        steps = plan_run(requested, site.source, site.landing, frame(spark, loaded_rows))
+        steps = plan_run(requested, site.source, site.landing, held)
         assert actions(steps) == expected + ["unavailable"] * 4
 
 
@@ -119,11 +119,34 @@ def test_a_failed_month_stops_the_transform_and_a_later_run_finishes(site):
     assert january < set(site.warehouse.read(RAW).inputFiles())
 
 
-def test_the_command_line(site, capsys):
-    def command(*words):
-        where = ["--warehouse", site.warehouse.root, "--prefix", site.warehouse.prefix]
-        return main([*where, *words]), capsys.readouterr().out
+@pytest.fixture
+def command(site, capsys):
+    where = ["--warehouse", site.warehouse.root, "--prefix", site.warehouse.prefix]
+    return lambda *words: (main([*where, *words]), capsys.readouterr().out)
+
+
+def test_quarantine_history_and_upkeep_from_the_command_line(site, command):
+    site.publish("2024-01", 1)
+    site.publish("2024-02", 2, payment_type=77)
+    both = ["run", "--source", site.source.prefix, "--landing", site.landing.folder, "--together"]
+    both += ["--start", "2024-01", "--end", "2024-02"]
+    assert command(*both, "--strict")[0] == 1
+    assert site.warehouse.read(RAW).isEmpty() and not site.mart()
+    assert command(*both, "--quarantine")[0] == 0
+    assert site.mart() == {"2024-01": 1} and "77" in command("report", "held")[1]
+    assert command("record") == (0, "Recorded run 1\n")
+
+    (site.folder / "payment_info.csv").write_text("code,wording\n1,Card\n77,Voucher\n")
+    assert command("rejudge", "--lookups", str(site.folder))[0] == 0
+    assert site.mart() == {"2024-01": 1, "2024-02": 2}
+    assert "2024-02-05" not in (shown := command("asof", "--run", "1")[1]) and "2024-01-05" in shown
+    assert "judge trips again" in command("rollback")[1]
+    assert site.mart() == {"2024-01": 1} and "roll back" in command("report", "releases")[1]
+    assert command("compact", "audit.check_results")[1].endswith("3 files before, 1 after\n")
+    assert "/raw/trips/batch=" in command("unused", "--days", "0")[1]
+
 
+def test_the_command_line(site, command):
     site.publish("2024-01", 2, vendorid=3)
     folders = ["--source", site.source.prefix, "--landing", site.landing.folder]
     code, shown = command("run", *folders, "--start", "2024-01", "--end", "2024-01")
