@@ -64,15 +64,29 @@ def annotate(
     rows: DataFrame, texts: Column, function: Callable[[pa.Array], dict], schema: pa.Schema
 ) -> DataFrame:
     """Add the columns that a function computes from each text, in place of any of those names."""
+
+    def by_slices(batch: pa.Array) -> Iterator[dict]:
+        return (function(batch[start:end]) for start, end in _cuts(batch, SLICE_BYTES))
+
+    return annotate_batches(rows, texts, by_slices, schema)
+
+
+def annotate_batches(
+    rows: DataFrame,
+    values: Column,
+    function: Callable[[pa.Array], Iterable[dict]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Like ``annotate``, for a function that takes a whole batch and yields columns in parts."""
     _ship_library(rows.sparkSession)
 
     @F.arrow_udf(from_arrow_schema(schema))
     def annotations(batch: pa.Array) -> pa.Array:
-        parts = [function(batch[start:end]) for start, end in _cuts(batch, SLICE_BYTES)]
+        parts = function(batch)
         found = [pa.RecordBatch.from_pydict(part, schema).to_struct_array() for part in parts]
         return pa.concat_arrays(found or [pa.array([], pa.struct(schema))])
 
-    return rows.drop(*schema.names).select("*", F.inline(F.array(annotations(texts))))
+    return rows.drop(*schema.names).select("*", F.inline(F.array(annotations(values))))
 
 
 def spans_of(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -167,6 +181,11 @@ def grouped(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
+def by_shard(rows: DataFrame, shards: int, column: str = "shard") -> DataFrame:
+    """Give each of so many numbered shards a task. Hashing would give some two and others none."""
+    return rows.repartitionById(shards, column).sortWithinPartitions(column)
+
+
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregates by an integer key, fit to be joined to rows of which very many share a key.
 
