@@ -28,3 +28,8 @@ def exists(address: str) -> bool:
     """Whether a file is there."""
     system, path = locate(address)
     return system.get_file_info(path).is_file
+
+
+def mapped(address: str) -> pa.NativeFile:
+    """Map a file of a mounted folder into memory; on any other file system, just open it."""
+    return pa.memory_map(locate(address)[1]) if address.startswith("file:") else opened(address)
