@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from meterbook.folders import scratch_folder
 from meterbook.llm import (
+    alignment,
     decontamination,
     kneser_ney,
     language_id,
     mixing,
     near_duplicates,
+    ngram_model,
     pii,
     quality,
     repeats,
+    scoring,
     token_shards,
     url_filter,
     warc,
+    whitening,
 )
 from meterbook.llm.minhash import Similarity
 from meterbook.llm.pii_patterns import BASE_KINDS
@@ -40,9 +44,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def held_out() -> Column:
-    """The quarter of the documents whose labels are never learned from; no null id is in it."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def held_out(folds: int = 4) -> Column:
+    """The one in so many folds of the documents that is never learned from; no null id is in it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 
 def tokenize_into(docs: DataFrame, folder: str) -> DataFrame:
@@ -148,3 +152,63 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "size(hit_words) > 0 AS contaminated",
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level tokens align with its sentence pieces, and how usually."""
+    files = map(token_shards.tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, *files)
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    aligned = store(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    weighed = alignment.weigh_links(aligned, alignment.count_pairs(aligned))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return store(weighed.select("doc_id", *counts, "groups_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a trigram model of those not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", held_out(folds=7).alias("held_out"), "text")
+    model = ngram_model.train(docs.where("NOT held_out"), scratch_folder(spark, "ngrams"))
+    learned = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scoring.score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", learned, "base_score", "score"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every finite vector, in steps of 1/256.
+
+    Each distinct vector is fitted once. ``deviation`` is n squared times a vector's squared
+    distance from the mean, exactly; it is null if it is too large for a long.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(whitening.is_finite("embedding"))
+    rows = finite.selectExpr("vec_id", "transform(embedding, c -> floor(256 * double(c))) AS x")
+    rows = store(rows)
+    distinct = store(rows.select("x").distinct())
+    fitted = whitening.fit_whitening(distinct, "x", components=4)
+    n, sums = whitening.column_sums(distinct, "x")
+
+    def squared(entry: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(F.ifnull(entry, F.lit(0)), F.lit(n)), total)
+        return F.try_multiply(offset, offset)
+
+    squares = F.zip_with("x", F.lit(sums).cast("array<long>"), squared)
+    described = rows.select(
+        "*",
+        F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"),
+        F.struct(F.xxhash64("x").alias("long"), F.hash("x").alias("short")).alias("digest"),
+    )
+    whitened = store(whitening.whiten(described, fitted, "x"))
+    error = whitening.identity_error(whitened.dropDuplicates(["digest"]), len(fitted.variances))
+    shares = F.lit(fitted.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, F.col("pos")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
