@@ -16,5 +16,6 @@ def checksum(columns: Sequence[str]) -> dict[str, Column]:
     Spark's hash passes over nulls, so it is also told in which columns they are.
     """
     hashed = F.xxhash64(*(part for name in columns for part in (F.col(name), F.isnull(name))))
-    slices = (F.shiftright(hashed, n * _SLICE_BITS).bitwiseAND(2**_SLICE_BITS - 1) for n in range(3))
+    mask = 2**_SLICE_BITS - 1
+    slices = (F.shiftright(hashed, n * _SLICE_BITS).bitwiseAND(mask) for n in range(3))
     return {"row_count": F.count("*")} | {f"hash_sum_{n}": F.sum(s) for n, s in enumerate(slices)}

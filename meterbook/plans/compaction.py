@@ -201,8 +201,9 @@ def _deal(
     )
     # These windows see one row per file.
     partition = Window.partitionBy("partition")
-    share = F.col("file_size") / F.sum("file_size").over(partition)
-    end = F.sum("file_size").over(partition.orderBy("file_path")) / F.sum("file_size").over(partition)
+    whole = F.sum("file_size").over(partition)
+    share = F.col("file_size") / whole
+    end = F.sum("file_size").over(partition.orderBy("file_path")) / whole
     stretches = files.join(plan, "partition").select(
         F.col("file_path").alias("_path"),
         F.struct(

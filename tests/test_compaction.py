@@ -90,7 +90,8 @@ def test_files_that_turn_out_too_small_or_uneven_are_packed_again(spark, warehou
     ids=["lost row", "changed value", "lost partition"],
 )
 def test_a_partition_whose_copy_differs_stays_whole(fragmented, monkeypatch, damage):
-    before, files, write = bag(fragmented.read(ITEMS)), sizes_by_file(fragmented, 1), Warehouse.write
+    before, files = bag(fragmented.read(ITEMS)), sizes_by_file(fragmented, 1)
+    write = Warehouse.write
     monkeypatch.setattr(Warehouse, "write", lambda w, t, rows, **_: write(w, t, damage(rows)))
     with pytest.raises(CompactionError) as failure:
         compact(fragmented, ITEMS)
