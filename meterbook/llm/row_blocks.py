@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from meterbook.folders import remove_own, scratch_folder
-from meterbook.llm.tasks import Batches, map_batches, releasing_shuffles, store
+from meterbook.llm.tasks import Batches, map_batches, releasing_shuffles
 
 BLOCK_ENTRIES = 2**18
 # MLlib plans a product from the list of its blocks, so a taller matrix is cut into slabs of these.
@@ -48,7 +48,7 @@ class RowBlocks:
         columns = dict.fromkeys(["task", "turn"], pa.int64()) | {"rows": payloads}
         schema = pa.schema(columns | {"entries": pa.list_(pa.float64())})
         cut = map_batches(rows, partial(_cut, origin, self.height), schema)
-        stored = self._store(cut, self.width, "rows")
+        stored = self._store_matrices(cut, self.width)
         last_task, last_turn = stored.agg(F.max("task"), F.max("turn")).first()
         self._tasks = (last_task or 0) + 1
         self._count = self._tasks * ((last_turn or 0) + 1)
@@ -72,7 +72,7 @@ class RowBlocks:
         """
         columns, products = factor.shape[1], []
         local = pa.table({"entries": pa.ListArray.from_arrays([0, factor.size], factor.ravel())})
-        single = self._store(self.spark.createDataFrame(local), columns, "factor")
+        single = self._store_matrices(self.spark.createDataFrame(local), columns)
         for first, blocks, size in self._slabs():
             tasks = isqrt(max(blocks.rdd.getNumPartitions(), 1))
             steps = self._splits(size / tasks / _BLOCKS_PER_TASK)
@@ -82,28 +82,31 @@ class RowBlocks:
             right = self._matrix(copies, F.lit(0), factor.shape, (steps, 1))
             product = _blocks_of(left.multiply(right, steps))
             products.append(product.withColumn("number", F.col("number") + first))
-        # A product's block is stored column by column.
-        gathered = f"transform(sequence(0, {columns - 1}), c -> entries[c * height + pos])"
-        return (
-            self._blocks.select("number", "rows")
-            .join(store(reduce(DataFrame.union, products)), "number")
-            .select("entries", F.size("rows").alias("height"), F.posexplode("rows"))
-            .selectExpr("col AS row", f"{gathered} AS product")
-        )
+        product = reduce(DataFrame.union, products)
+        # A product's block is stored column by column. It is cut into rows before they are
+        # exploded, or else each would carry a copy of it.
+        entries = f"transform(sequence(0, {columns - 1}), c -> entries[c * size(rows) + r])"
+        paired = f"inline(transform(rows, (row, r) -> struct(row AS row, {entries} AS product)))"
+        payloads = self._blocks.select("number", "rows")
+        return payloads.join(self._store(product, product.schema), "number").selectExpr(paired)
 
     def discard(self) -> None:
         """Remove the stored blocks."""
         remove_own(self.spark, self._folder)
 
-    def _store(self, blocks: DataFrame, width: int, name: str) -> DataFrame:
+    def _store(self, blocks: DataFrame, read_as: StructType) -> DataFrame:
+        """Spark reads thousands of rows at a time, unless a row group ends sooner."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        with releasing_shuffles(self.spark):
+            blocks.write.option("parquet.block.row.count.limit", _BLOCKS_PER_TASK).parquet(folder)
+        return self.spark.read.schema(read_as).parquet(folder)
+
+    def _store_matrices(self, blocks: DataFrame, width: int) -> DataFrame:
         """Write ``entries``, row by row, in the layout that reads back as an MLlib ``matrix``."""
-        folder = f"{self._folder}/{name}-{uuid.uuid4().hex}"
         dense = F.expr(f"struct(1, size(entries) DIV {width}, {width}, NULL, NULL, entries, true)")
         laid_out = blocks.withColumn("matrix", dense.cast(MatrixUDT.sqlType().simpleString()))
-        with releasing_shuffles(self.spark):
-            laid_out.drop("entries").write.parquet(folder)
         schema = StructType(list(blocks.drop("entries").schema)).add("matrix", MatrixUDT())
-        return self.spark.read.schema(schema).parquet(folder)
+        return self._store(laid_out.drop("entries"), schema)
 
     def _slabs(self) -> Iterator[tuple[int, DataFrame, int]]:
         """Each slab's first number, its blocks numbered from 0, and how many it may have."""
