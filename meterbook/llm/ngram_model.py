@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from meterbook.folders import make_folder, qualified, read_bytes, write_bytes
 from meterbook.llm.arrays import run_starts
 from meterbook.llm.ngram_trie import VALUES, Level, write_trie
-from meterbook.llm.ngrams import PAST, START, Grams
+from meterbook.llm.ngrams import PAST, START, Grams, in_order
 from meterbook.llm.tasks import (
     Batches,
     bundles,
@@ -205,8 +205,8 @@ def _merge(settings: Settings, firsts: Broadcast, batches: Batches) -> Iterator[
         # a query with that context can reach.
         grams = Grams.of_words(firsts.value[:, shard : shard + 2])
         counts = np.zeros(grams.codes.shape[1], np.int64)
-        unpacked = (Grams.unpack(packet["packed"], settings.order, 1) for packet in packets)
-        for parts in bundles(unpacked, lambda part: part[1].size, _MERGE_ROWS):
+        unpacked = (Grams.unpack(packet["packed"], settings.order) for packet in packets)
+        for parts in bundles(unpacked, lambda part: len(part[1][0]), _MERGE_ROWS):
             counts = np.concatenate([counts, *(extras[0] for _, extras in parts)])
             grams = Grams.joined([grams, *(part for part, _ in parts)])
             parts.clear()
@@ -332,7 +332,7 @@ def _build(model: Model, batches: Batches) -> Iterator[dict]:
         for depth in range(len(places)):
             level = nodes.filter(nodes["depth"].to_numpy() == depth)
             words, values = (_stacked(level, names) for names in (places[: depth + 1], VALUES))
-            rows = np.argsort(Grams.of_words(words).keys())
+            rows = in_order(Grams.of_words(words).codes)
             levels.append(Level(words[:, rows], values[:, rows]))
             if not depth:
                 counts, loads = _stacked(level, ["count", "load"])[:, rows]

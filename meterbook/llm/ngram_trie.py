@@ -15,7 +15,7 @@ import pyarrow as pa
 from meterbook.llm.arrays import offsets_of, run_starts
 from meterbook.llm.elias_fano import EliasFano
 from meterbook.llm.files import creating, mapped
-from meterbook.llm.ngrams import lexical_keys
+from meterbook.llm.ngrams import Grams, in_order
 
 # What is stored of a node, as minus its log10 in steps: the smoothed chance of its last word after
 # the others; that after one word fewer, which it displaces; and its backoff weight as a context.
@@ -39,13 +39,15 @@ class Step(NamedTuple):
 
 def write_trie(address: str, levels: Sequence[Level], counts: np.ndarray, bits: int) -> int:
     """Store levels in which every node has its parent, and the first's counts; return the size."""
-    words = np.unique(np.concatenate([level.words[-1] for level in levels]))
+    words, coded = Grams.of_words(np.concatenate([level.words.ravel() for level in levels]))
+    coded = np.split(coded, offsets_of([level.words.size for level in levels])[1:-1])
     fields = {"words": EliasFano.encode(words), "counts": EliasFano.encode(offsets_of(counts))}
-    above = np.zeros((0, 1), np.int64)
+    above = np.zeros((0, 1), np.int32)
     for depth, level in enumerate(levels):
-        codes = np.searchsorted(words, level.words)
-        keys = lexical_keys([*np.hstack([above, codes[:-1]])] or [np.zeros(codes.shape[1] + 1)])
-        parents = np.searchsorted(*np.split(keys, [above.shape[1]]))
+        codes = coded[depth].reshape(level.words.shape)
+        # Sorted together with the level above, each node's context comes right after its parent.
+        is_above = in_order(np.hstack([above, codes[:-1]])) < above.shape[1]
+        parents = np.cumsum(is_above)[~is_above] - 1
         pointers = offsets_of(np.bincount(parents, minlength=above.shape[1]))
         numbers = codes[-1] + 1
         steps, firsts = np.diff(numbers, prepend=0), run_starts(parents)

@@ -1,19 +1,25 @@
 """Word n-grams as columns of numbers: cut from texts, put in order, and packed for a shuffle."""
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from struct import Struct
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
-from meterbook.llm.arrays import gaps, offsets_of, pack, ranges, run_starts, unpack
+from meterbook.llm.arrays import gaps, offsets_of, ranges, run_starts
 from meterbook.llm.tasks import SLICE_BYTES, spans_of
 from meterbook.llm.words import Words
 
 # A word is known by a 63-bit hash. These stand past a text's end, before its start and at its end.
 PAST, START, END = 0, 1, 2
+# A packed column begins with its length and its number of bytes for each entry.
+_COLUMN_HEAD = Struct("<IB")
 
 
 class Grams(NamedTuple):
@@ -25,7 +31,7 @@ class Grams(NamedTuple):
     @classmethod
     def of_words(cls, rows: np.ndarray) -> "Grams":
         """From a row of words for each place."""
-        words, codes = ranked(rows.ravel())
+        words, codes = _ranked(rows.ravel())
         return cls(words, codes.reshape(rows.shape))
 
     @classmethod
@@ -37,7 +43,7 @@ class Grams(NamedTuple):
         cuts = spans_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1, SLICE_BYTES)
         parts = [Words.of(pc.ascii_lower(texts[start:end])) for start, end in cuts]
         hashes = [np.array([PAST, START, END]), *map(_hashed, parts)]
-        words, known = ranked(np.concatenate(hashes))
+        words, known = _ranked(np.concatenate(hashes))
         firsts = offsets_of([len(found) for found in hashes])[1:-1]
         counts = np.concatenate([part.counts for part in parts])
 
@@ -54,40 +60,35 @@ class Grams(NamedTuple):
     @classmethod
     def joined(cls, parts: Sequence["Grams"]) -> "Grams":
         """Several lists in a row."""
-        words, known = ranked(np.concatenate([part.words for part in parts]))
+        words, known = _ranked(np.concatenate([part.words for part in parts]))
         firsts = offsets_of([len(part.words) for part in parts])[:-1]
         codes = [known[first:][part.codes] for first, part in zip(firsts, parts, strict=True)]
         return cls(words, np.hstack(codes))
 
     @classmethod
-    def unpack(cls, packed: bytes, order: int, extras: int) -> tuple["Grams", np.ndarray]:
+    def unpack(cls, packed: bytes, order: int) -> tuple["Grams", list[np.ndarray]]:
         """What ``pack`` was given."""
-        split = 4 + int.from_bytes(packed[:4])
-        columns = unpack(packed[split:], order + extras)
-        words, codes = np.cumsum(unpack(packed[4:split], 1)[0]), columns[:order].astype(np.int32)
-        codes[0] = np.cumsum(codes[0])
-        return cls(words, codes), columns[order:].copy()
+        words, first, *rest = _from_planes(packed)
+        codes = np.stack([np.cumsum(first), *rest[: order - 1]], dtype=np.int32)
+        return cls(np.cumsum(words), codes), rest[order - 1 :]
 
     def pack(self, *extras: np.ndarray) -> bytes:
         """Sorted n-grams and further columns as bytes. Only the words in use are listed, once."""
-        used, codes = ranked(self.codes.ravel())
-        codes, head = codes.reshape(self.codes.shape), pack(gaps(self.words[used]))
-        return len(head).to_bytes(4) + head + pack(gaps(codes[0]), *codes[1:], *extras)
+        used, codes = renumbered(self.codes, len(self.words))
+        return _as_planes([gaps(self.words[used]), gaps(codes[0]), *codes[1:], *extras])
 
     def take(self, rows: np.ndarray) -> "Grams":
         """Some of the n-grams."""
         return Grams(self.words, self.codes.take(rows, axis=1))
 
-    def keys(self) -> np.ndarray:
-        """A number for each n-gram; they compare as the n-grams do, word by word."""
-        return lexical_keys(self.codes)
-
     def counted(self, counts: np.ndarray | None = None) -> tuple["Grams", np.ndarray]:
         """The distinct n-grams in order, with the sums of their counts, by default 1 each."""
-        rows, starts = in_order(self.keys())
+        rows = in_order(self.codes)
+        grams = self.take(rows)
+        starts = run_starts(*grams.codes)
         if counts is None:
-            return self.take(rows[starts]), np.diff(starts, append=len(rows))
-        return self.take(rows[starts]), np.add.reduceat(counts[rows], starts)
+            return grams.take(starts), np.diff(starts, append=len(rows))
+        return grams.take(starts), np.add.reduceat(counts[rows], starts)
 
     def cut_at(self, bounds: np.ndarray) -> np.ndarray:
         """For sorted n-grams: how many come before each of the bounds, given as rows of words."""
@@ -101,22 +102,52 @@ class Grams(NamedTuple):
         return first
 
 
-def lexical_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One number for each row of columns of small numbers, in the same order as the rows."""
-    keys = columns[0].astype(np.int64)
-    for column in columns[1:]:
-        size = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * size >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys *= size
-        keys += column
-    return keys
-
-
-def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows by rising key, and where among them each key begins."""
-    rows = np.argsort(keys)
-    return rows, run_starts(keys[rows])
+def in_order(codes: np.ndarray) -> np.ndarray:
+    """The numbers of n-grams in their sorted order; equal ones keep theirs.
+
+    Sorting numbers is several times faster than sorting by them. So each n-gram's number goes into
+    the low bits of a key, below as many of its places as fit, from the last place to the first.
+    """
+    numbers = rows = np.arange(codes.shape[1])
+    low, width = len(numbers).bit_length(), int(codes.max(initial=1)).bit_length()
+    for places in batched(codes[::-1], (63 - low) // width):
+        keys = numbers.copy()
+        for turn, place in enumerate(places):
+            keys |= np.left_shift(place[rows], low + turn * width, dtype=np.int64)
+        keys.sort()
+        rows = rows[keys & (1 << low) - 1]
+    return rows
+
+
+def renumbered(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the numbers below ``size`` occur, and the place of each code among those."""
+    occurs, places = np.zeros(size, bool), np.empty(size, np.int32)
+    occurs[codes] = True
+    used = np.flatnonzero(occurs)
+    places[used] = np.arange(len(used))
+    return used, places[codes]
+
+
+def _as_planes(columns: Sequence[np.ndarray]) -> bytes:
+    """Columns of numbers from 0 on, with as many byte planes as each needs, compressed."""
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
+    for column in columns:
+        planes = (int(column.max(initial=0)).bit_length() + 7) // 8
+        parts.append(compressor.compress(_COLUMN_HEAD.pack(len(column), planes)))
+        for plane in range(planes):
+            parts.append(compressor.compress((column >> 8 * plane).astype(np.uint8)))
+            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, compressor.flush()])
+
+
+def _from_planes(packed: bytes) -> Iterator[np.ndarray]:
+    source = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
+    while head := source.read(_COLUMN_HEAD.size):
+        length, planes = _COLUMN_HEAD.unpack(head)
+        column = np.zeros((length, 8), np.uint8)
+        for plane in range(planes):
+            column[:, plane] = np.frombuffer(source.read(length), np.uint8)
+        yield column.view("<i8").ravel()
 
 
 def _hashed(words: Words) -> np.ndarray:
@@ -124,7 +155,7 @@ def _hashed(words: Words) -> np.ndarray:
     return (np.fromiter(hashes, np.uint64, len(words.vocabulary)) >> 1).view(np.int64)
 
 
-def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values, and the place of each value among them."""
     coded = pa.array(values).dictionary_encode()
     distinct = coded.dictionary.to_numpy()

@@ -20,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import deal, offsets_of
+from meterbook.llm.arrays import deal, offsets_of, run_starts
 from meterbook.llm.ngram_model import BLOCK_BYTES, Model
 from meterbook.llm.ngram_trie import Trie
-from meterbook.llm.ngrams import START, Grams, in_order, lexical_keys, ranked
+from meterbook.llm.ngrams import START, Grams, in_order, renumbered
 from meterbook.llm.tasks import (
     Batches,
     by_shard,
@@ -95,15 +95,17 @@ def _ask(model: Model, routes: Broadcast, batches: Batches) -> Iterator[dict]:
         keys, distinct, copies = np.unique(block["text_key"], return_index=True, return_counts=True)
         grams, sizes = Grams.of_texts(block["text"].take(distinct), model.settings.order)
         owners = np.arange(len(keys), dtype=np.int32).repeat(sizes)
-        rows, starts = in_order(lexical_keys([*grams.codes, owners]))
-        grams, owners = grams.take(rows[starts]), owners[rows[starts]]
+        rows = in_order(grams.codes)
+        grams, owners = grams.take(rows), owners[rows]
+        starts = run_starts(*grams.codes, owners)
+        grams, owners = grams.take(starts), owners[starts]
         times = np.diff(starts, append=len(rows)) * copies[owners]
 
         cuts, packets = np.append(grams.cut_at(firsts), len(times)), []
         for shard in np.flatnonzero(np.diff(cuts)).tolist():
             rows, (first, end) = np.arange(*cuts[shard : shard + 2]), lanes[shard : shard + 2]
             for turn, (part,) in deal(keys[owners[rows]] % (end - first), rows):
-                asking, places = ranked(owners[part])
+                asking, places = renumbered(owners[part], len(keys))
                 packed = grams.take(part).pack(places, times[part])
                 packets.append((int(first) + turn, shard, keys[asking].tobytes(), packed))
         yield columns_of(packets, _REQUESTS)
@@ -114,7 +116,7 @@ def _answer(model: Model, batches: Batches) -> Iterator[dict]:
         trie = Trie(model.file(shard)) if model.tokens else None
         for packet in packets:
             keys = np.frombuffer(packet["owners"], np.int64)
-            grams, (owners, times) = Grams.unpack(packet["packed"], model.settings.order, 2)
+            grams, (owners, times) = Grams.unpack(packet["packed"], model.settings.order)
             steps, counts = _look_up(trie, grams)
             is_token = (grams.words != START)[grams.codes[0]]
             terms = {
