@@ -9,27 +9,29 @@ Single words have the chance (c + 1) / (N + V + 1), which reserves a share for a
 
 The sorted list of all n-grams is cut into ranges of about equal length, one for each shard. So the
 n-grams of a very frequent word or pair fill many shards instead of one, and only the few contexts
-that lie on a cut, the edges, are counted in more than one.
+that lie on a cut, the edges, are counted in more than one. Once those are summed, a shard lacks
+only the terms of its n-grams' endings, and asks the shards that hold them.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import groupby
 from math import log10
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.folders import make_folder, qualified, read_bytes, write_bytes
-from meterbook.llm.arrays import run_starts
-from meterbook.llm.ngram_trie import VALUES, Level, write_trie
-from meterbook.llm.ngrams import PAST, START, Grams, in_order
+from meterbook import folders
+from meterbook.llm.arrays import offsets_of
+from meterbook.llm.ngram_nodes import Nodes
+from meterbook.llm.ngram_trie import Level, write_trie
+from meterbook.llm.ngrams import PAST, START, Grams, as_planes, from_planes
 from meterbook.llm.tasks import (
     Batches,
     bundles,
@@ -53,10 +55,11 @@ _MERGE_ROWS = 2_000_000
 _SAMPLE_BYTES, _SAMPLE_GRAMS = 256 * 1024, 256
 _BYTES_PER_WORD = 6
 
-_PACKETS = pa.schema({"shard": pa.int32(), "packed": pa.binary()})
-_SHARDS = pa.schema(
-    {"shard": pa.int32(), "load": pa.int64(), "nodes": pa.int64(), "size_bytes": pa.int64()}
-)
+Rows = Iterator[dict]
+
+_FIGURES = ("count", "children", "covered")
+_PACKETS = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "packed": pa.binary()})
+_SHARDS = pa.schema({"shard": pa.int32(), "nodes": pa.int64(), "size_bytes": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -90,9 +93,9 @@ class Model:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Model":
         """The model that ``train`` has stored in a folder."""
-        facts = json.loads(read_bytes(spark, f"{folder}/model.json"))
+        facts = json.loads(folders.read_bytes(spark, f"{folder}/model.json"))
         settings = Settings(**facts["settings"])
-        return cls(qualified(spark, folder), settings, facts["tokens"], facts["distinct"])
+        return cls(folders.qualified(spark, folder), settings, facts["tokens"], facts["distinct"])
 
     @property
     def unknown(self) -> float:
@@ -126,29 +129,33 @@ def train(
     16 MB of text, changes no score.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    make_folder(spark, folder)
+    folders.make_folder(spark, folder)
     with temporary_tables(spark) as keep, releasing_shuffles(spark):
-        firsts = spark.sparkContext.broadcast(_first_grams(texts, settings, shards, keep))
-        count = firsts.value.shape[1]
-        packets = map_batches(texts, partial(_count, settings, firsts), _PACKETS)
-        merge = partial(_merge, settings, firsts)
-        nodes = keep(map_batches(by_shard(packets, count), merge, _node_schema(settings)))
-        edges = keep(_edge_totals(nodes, settings))
-        levels = [_level(nodes, edges, settings, depth) for depth in range(settings.order)]
-
-        words = levels[0].where(F.col("is_original") & (F.col("word_0") != START))
-        tokens, distinct = words.agg(F.sum("count"), F.count("*")).first()
-        model = Model(qualified(spark, folder), settings, tokens or 0, distinct)
-        smoothed = []
-        for depth, level in enumerate(levels):
-            level = _smoothed(level, smoothed[-1] if depth else None, model, depth)
-            smoothed.append(keep(level))
-        rows = reduce(DataFrame.union, (_quantised(level, model) for level in smoothed))
-        built = map_batches(by_shard(rows, count), partial(_build, model), _SHARDS)
-        ranges = pa.table([np.arange(count), *firsts.value], ["shard", *settings.places])
-        index = spark.createDataFrame(ranges).join(built, "shard", "left").fillna(0)
+        firsts = _first_grams(texts, settings, shards, keep)
+        scratch, count = folders.scratch_folder(spark, "counts"), firsts.shape[1]
+        job = _Training(settings, spark.sparkContext.broadcast(firsts), scratch)
+
+        def each_shard(rows: DataFrame, step: Callable, schema: pa.Schema = _PACKETS) -> DataFrame:
+            return map_batches(by_shard(rows, count), partial(_shard_by_shard, step), schema)
+
+        every = spark.range(count).selectExpr("int(id) AS shard")
+        packets = map_batches(texts, job.count, _PACKETS)
+        packets = packets.unionByName(every, allowMissingColumns=True)
+        edges = keep(each_shard(packets, job.merge, job.edge_schema))
+        totals = keep(_edge_totals(edges, settings))
+        ((tokens, distinct),) = totals.where("depth = -1").select("covered", "children").collect()
+        model = Model(folders.qualified(spark, folder), settings, tokens, distinct)
+
+        corrections = edges.select("shard", *settings.places).join(totals, settings.places)
+        asked = each_shard(corrections, job.settle)
+        answered = each_shard(asked, partial(job.answer, model))
+        built = each_shard(answered, partial(job.build, model), _SHARDS)
+        ranges = pa.table([np.arange(count), *firsts], ["shard", *settings.places])
+        loads = edges.where("depth = -1").selectExpr("shard", "count AS load")
+        index = spark.createDataFrame(ranges).join(loads, "shard").join(built, "shard")
         index.write.parquet(f"{folder}/shards")
-    write_bytes(spark, f"{folder}/model.json", json.dumps(asdict(model)).encode())
+    folders.remove_own(spark, scratch)
+    folders.write_bytes(spark, f"{folder}/model.json", json.dumps(asdict(model)).encode())
     return model
 
 
@@ -183,162 +190,116 @@ def _first_grams(
     return np.array(sorted(set(map(tuple, firsts))), np.int64).T
 
 
-def _count(settings: Settings, firsts: Broadcast, batches: Batches) -> Iterator[dict]:
-    for block in slices(batches, limit=BLOCK_BYTES):
-        grams, counts = Grams.of_texts(block["text"], settings.order)[0].counted()
-        cuts = np.append(grams.cut_at(firsts.value), len(counts))
-        spans = ((s, np.arange(*cuts[s : s + 2])) for s in np.flatnonzero(np.diff(cuts)).tolist())
-        yield columns_of([(s, grams.take(rows).pack(counts[rows])) for s, rows in spans], _PACKETS)
-
-
-def _node_schema(settings: Settings) -> pa.Schema:
-    """A node's ``count``, and the number and summed counts of its stored children; its parent's."""
-    figures = ["count", "children", "covered"]
-    numbers = [*settings.places, *figures, *(f"parent_{name}" for name in figures)]
-    head = {"shard": pa.int32(), "depth": pa.int8(), "is_edge": pa.bool_()}
-    return pa.schema(head | dict.fromkeys(numbers, pa.int64()))
-
-
-def _merge(settings: Settings, firsts: Broadcast, batches: Batches) -> Iterator[dict]:
-    for shard, packets in groupby(records(batches), itemgetter("shard")):
-        # The n-grams on both cuts join with count 0, so that every edge is known to each shard that
-        # a query with that context can reach.
-        grams = Grams.of_words(firsts.value[:, shard : shard + 2])
-        counts = np.zeros(grams.codes.shape[1], np.int64)
-        unpacked = (Grams.unpack(packet["packed"], settings.order) for packet in packets)
-        for parts in bundles(unpacked, lambda part: len(part[1][0]), _MERGE_ROWS):
-            counts = np.concatenate([counts, *(extras[0] for _, extras in parts)])
-            grams = Grams.joined([grams, *(part for part, _ in parts)])
-            parts.clear()
-            grams, counts = grams.counted(counts)
-        for level in _nodes(settings, grams, counts):
-            yield level | {"shard": np.full(len(level["count"]), shard, np.int32)}
-
-
-def _nodes(settings: Settings, grams: Grams, counts: np.ndarray) -> Iterator[dict]:
-    """The levels of a shard's sorted n-grams, the longest first.
+def _edge_totals(edges: DataFrame, settings: Settings) -> DataFrame:
+    """The true figures of the edges: their shards' sums, and those edges that are their children.
 
-    Whether an edge is stored depends on other shards too, so all edges are passed on, and are left
-    out of their parents' children.
+    The root is the edge of depth -1 that all shards share. Its children are the words and the end.
     """
-
-    def level(depth: int) -> tuple[np.ndarray, np.ndarray]:
-        starts = run_starts(*grams.codes[: depth + 1]) if depth >= 0 else np.zeros(1, int)
-        return starts, np.add.reduceat(counts, starts)
-
-    starts, totals = level(settings.order - 1)
-    children = covered = np.zeros(len(starts), np.int64)
-    for depth in reversed(range(settings.order)):
-        is_edge = np.zeros(len(starts), bool)
-        is_edge[[0, -1]] = True
-        is_real = (grams.words != PAST)[grams.codes[depth, starts]]
-        rows = np.flatnonzero(is_real & (is_edge | (totals >= _least_count(settings, depth))))
-        words = np.full((settings.order, len(rows)), PAST)
-        words[: depth + 1] = grams.words[grams.codes[: depth + 1, starts[rows]]]
-        own = {"count": totals[rows], "children": children[rows], "covered": covered[rows]}
-
-        below, (starts, totals) = starts[rows], level(depth - 1)
-        parents, is_inner = np.searchsorted(starts, below, "right") - 1, ~is_edge[rows]
-        children = np.bincount(parents[is_inner], minlength=len(starts))
-        covered = np.bincount(parents, own["count"] * is_inner, len(starts)).astype(np.int64)
-        yield {
-            "depth": np.full(len(rows), depth, np.int8),
-            "is_edge": ~is_inner,
-            **dict(zip(settings.places, words, strict=True)),
-            **own,
-            "parent_count": totals[parents],
-            "parent_children": children[parents],
-            "parent_covered": covered[parents],
-        }
-
-
-def _least_count(settings: Settings, depth: int) -> int:
-    return settings.min_count if depth else 1
-
-
-def _edge_totals(nodes: DataFrame, settings: Settings) -> DataFrame:
-    """The true figures of the nodes that several shards share, and the first of those shards."""
-    keys, figures = ["depth", *settings.places], ["count", "children", "covered"]
-    sums = [F.sum(name).alias(name) for name in figures] + [F.min("shard").alias("shard")]
-    edges = nodes.where("is_edge").groupBy(*keys).agg(*sums)
-    for_parents = edges.where(f"depth > 0 AND count >= {settings.min_count}").selectExpr(
-        "tinyint(depth - 1) AS depth",
+    keys, sums = ["depth", *settings.places], [F.sum(name).alias(name) for name in _FIGURES]
+    summed = edges.groupBy(*keys).agg(*sums)
+    is_child = f"depth = 0 AND word_0 <> {START} OR depth > 0 AND count >= {settings.min_count}"
+    for_parents = summed.where(is_child).selectExpr(
+        "depth - 1 AS depth",
         *(f"if(depth = {n}, {PAST}, {word}) AS {word}" for n, word in enumerate(settings.places)),
         "1L AS children",
         "count AS covered",
     )
-    return edges.unionByName(for_parents, allowMissingColumns=True).groupBy(*keys).agg(*sums)
+    return summed.unionByName(for_parents, allowMissingColumns=True).groupBy(*keys).agg(*sums)
 
 
-def _level(nodes: DataFrame, edges: DataFrame, settings: Settings, depth: int) -> DataFrame:
-    """The stored nodes of one depth, with the true figures of edges and of parents that are edges.
+def _shard_by_shard(step: Callable, batches: Batches) -> Iterator[dict]:
+    for shard, rows in groupby(records(batches), itemgetter("shard")):
+        yield from step(shard, rows)
 
-    An edge stays in all its shards; one copy ``is_original``. ``load`` is a copy's own count.
-    """
-    level = nodes.where(F.col("depth") == depth).withColumn("load", F.col("count"))
-    figures = {}
-    for prefix, length in (("", depth + 1), ("parent_", depth))[: depth + 1]:
-        totals = edges.where(F.col("depth") == length - 1).select(
-            *settings.places[:length], F.struct("*").alias(f"{prefix}edge")
-        )
-        level = level.join(totals, settings.places[:length], "left")
-        for name in ("count", "children", "covered"):
-            figures[prefix + name] = F.coalesce(f"{prefix}edge.{name}", prefix + name)
-    is_original = F.expr("edge IS NULL OR edge.shard = shard")
-    level = level.withColumns(figures | {"is_original": is_original})
-    return level.where(F.col("count") >= _least_count(settings, depth))
-
-
-def _smoothed(level: DataFrame, shorter: DataFrame | None, model: Model, depth: int) -> DataFrame:
-    """Add the ``VALUES``. Adaptive execution splits the join where many n-grams end alike."""
-    places, discount = model.settings.places, model.settings.discount
-
-    def left_over(of: str) -> Column:
-        spare = F.col(f"{of}count") - F.col(f"{of}covered") + discount * F.col(f"{of}children")
-        return spare / F.col(f"{of}count")
-
-    if shorter is None:
-        level = level.withColumn("shorter", F.lit(model.unknown))
-        chance = (F.col("count") + 1) * model.unknown
-    else:
-        ending = places[1 : depth + 1]
-        known = shorter.where("is_original").select(*places[:depth], "chance")
-        level = level.join(known.toDF(*ending, "shorter"), ending)
-        chance = (F.col("count") - discount) / F.col("parent_count")
-        chance += left_over("parent_") * F.col("shorter")
-    # Only single words keep their counts.
-    counts = (F.col(name) if not depth else F.lit(0).alias(name) for name in ("count", "load"))
-    values = chance.alias("chance"), "shorter", left_over("").alias("backoff")
-    return level.select("shard", "depth", *places, *counts, *values, "is_original")
-
-
-def _quantised(level: DataFrame, model: Model) -> DataFrame:
-    """Every shard has the same steps, so a value is the same wherever it is stored."""
-    steps = {name: F.rint(-F.log10(name) / model.step).cast("int") for name in VALUES}
-    return level.withColumns(steps).drop("is_original")
-
-
-def _by_runs(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        shards = batch["shard"].to_numpy()
-        for start, end in pairwise([*run_starts(shards).tolist(), len(batch)]):
-            yield int(shards[start]), batch[start:end]
-
-
-def _build(model: Model, batches: Batches) -> Iterator[dict]:
-    places = model.settings.places
-    for shard, parts in groupby(_by_runs(batches), itemgetter(0)):
-        nodes, levels = pa.Table.from_batches(map(itemgetter(1), parts)), []
-        for depth in range(len(places)):
-            level = nodes.filter(nodes["depth"].to_numpy() == depth)
-            words, values = (_stacked(level, names) for names in (places[: depth + 1], VALUES))
-            rows = in_order(Grams.of_words(words).codes)
-            levels.append(Level(words[:, rows], values[:, rows]))
-            if not depth:
-                counts, loads = _stacked(level, ["count", "load"])[:, rows]
-        size = write_trie(model.file(shard), levels, counts, model.settings.bits)
-        yield columns_of([(shard, int(loads.sum()), len(nodes), size)], _SHARDS)
-
-
-def _stacked(table: pa.Table, names: Iterable[str]) -> np.ndarray:
-    return np.stack([table[name].to_numpy() for name in names])
+
+@dataclass(frozen=True)
+class _Training:
+    """The steps that tasks take, in order. Between them, a shard's nodes wait in ``scratch``."""
+
+    settings: Settings
+    firsts: Broadcast
+    scratch: str
+
+    @property
+    def edge_schema(self) -> pa.Schema:
+        numbers = dict.fromkeys(["depth", *self.settings.places, *_FIGURES], pa.int64())
+        return pa.schema({"shard": pa.int32()} | numbers)
+
+    def count(self, batches: Batches) -> Iterator[dict]:
+        """Send the distinct windows of each block of texts, with their counts, to their shards."""
+        for block in slices(batches, limit=BLOCK_BYTES):
+            grams, counts = Grams.of_texts(block["text"], self.settings.order)[0].counted()
+            ranges = grams.by_range(self.firsts.value)
+            packets = [(shard, None, grams.take(rows).pack(counts[rows])) for shard, rows in ranges]
+            yield columns_of(packets, _PACKETS)
+
+    def merge(self, shard: int, packets: Rows) -> Iterator[dict]:
+        """Sum a shard's windows into nodes, and report its share of the edges."""
+        order = self.settings.order
+        # The n-grams on both cuts join with count 0, so that an edge is known to every shard that
+        # a query with that context can reach.
+        grams = Grams.of_words(self.firsts.value[:, shard : shard + 2])
+        counts = np.zeros(grams.codes.shape[1], np.int64)
+        unpacked = (Grams.unpack(packet["packed"], order) for packet in packets if packet["packed"])
+        for parts in bundles(unpacked, lambda part: part[0].codes.shape[1], _MERGE_ROWS):
+            counts = np.concatenate([counts, *(more for _, (more,) in parts)])
+            grams = Grams.joined([grams, *(part for part, _ in parts)])
+            parts.clear()
+            grams, counts = grams.counted(counts)
+        nodes, is_edge = Nodes.of_windows(grams, counts, self.settings.min_count)
+        nodes.write(self._file("counted", shard))
+
+        words, codes = nodes.grams
+        inner = nodes.figures[0, ~is_edge & (nodes.depths == 0) & (words[codes[0]] != START)]
+        root = [-1, *[PAST] * order, counts.sum(), len(inner), inner.sum()]
+        edges = np.vstack([nodes.depths, words[codes], nodes.figures])[:, is_edge]
+        yield columns_of([(shard, *edge) for edge in [root, *edges.T]], self.edge_schema)
+
+    def settle(self, shard: int, edges: Rows) -> Iterator[dict]:
+        """Give the edges their true figures, and ask for the terms of all distinct endings."""
+        order, names = self.settings.order, [*self.settings.places, *_FIGURES]
+        edges = [[edge[name] for name in names] for edge in edges if edge["depth"] >= 0]
+        words, figures = np.split(np.array(edges, np.int64).reshape(-1, len(names)).T, [order])
+        nodes = Nodes.read(self._file("counted", shard), order)
+        nodes = nodes.settled(Grams.of_words(words), figures, self.settings.min_count)
+        nodes.write(self._file("settled", shard))
+
+        endings, _ = nodes.endings().counted()
+        # A shard asks itself in any case, so that one without endings is built too.
+        asked = {shard: np.zeros(0, int)} | dict(endings.by_range(self.firsts.value))
+        packets = [(other, shard, endings.take(rows).pack()) for other, rows in asked.items()]
+        yield columns_of(packets, _PACKETS)
+
+    def answer(self, model: Model, shard: int, packets: Rows) -> Iterator[dict]:
+        """Send back terms in the order asked, so that the n-grams need not travel again."""
+        order = self.settings.order
+        nodes = Nodes.read(self._file("settled", shard), order)
+        terms = nodes.terms(self.settings.discount, model.unknown).view(np.int64)
+        requests = ((row["sender"], Grams.unpack(row["packed"], order)[0]) for row in packets)
+        for bundle in bundles(requests, lambda request: request[1].codes.shape[1], _MERGE_ROWS):
+            senders, asked = zip(*bundle, strict=True)
+            cuts = offsets_of([grams.codes.shape[1] for grams in asked])[1:-1]
+            answers = map(as_planes, np.hsplit(terms[:, nodes.grams.places_of(*asked)], cuts))
+            yield {"shard": senders, "sender": [shard] * len(senders), "packed": list(answers)}
+
+    def build(self, model: Model, shard: int, packets: Rows) -> Iterator[dict]:
+        """Smooth, quantise and store a shard. All shards have the same steps."""
+        discount = self.settings.discount
+        nodes = Nodes.read(self._file("settled", shard), self.settings.order)
+        answers = (from_planes(row["packed"]) for row in sorted(packets, key=itemgetter("sender")))
+        terms, endings = np.hstack([np.stack(list(part)) for part in answers]), nodes.endings()
+        terms = terms.view(float)[:, endings.counted()[0].places_of(endings)]
+        shorter = nodes.shorter_chances(terms, model.unknown)
+        own, weight = nodes.terms(discount, model.unknown)
+        values = np.stack([own + weight * shorter, shorter, nodes.backoffs(discount)])
+        steps = np.rint(-np.log10(values) / model.step).astype(np.int64)
+
+        words, codes = nodes.grams
+        depths = [np.flatnonzero(nodes.depths == depth) for depth in range(len(codes))]
+        levels = [Level(codes[: n + 1, rows], steps[:, rows]) for n, rows in enumerate(depths)]
+        counts = nodes.figures[0, depths[0]]
+        size = write_trie(model.file(shard), words, levels, counts, self.settings.bits)
+        yield columns_of([(shard, len(nodes.depths), size)], _SHARDS)
+
+    def _file(self, state: str, shard: int) -> str:
+        return f"{self.scratch}/{state}-{shard}"

@@ -15,7 +15,7 @@ import pyarrow as pa
 from meterbook.llm.arrays import offsets_of, run_starts
 from meterbook.llm.elias_fano import EliasFano
 from meterbook.llm.files import creating, mapped
-from meterbook.llm.ngrams import Grams, in_order
+from meterbook.llm.ngrams import in_order
 
 # What is stored of a node, as minus its log10 in steps: the smoothed chance of its last word after
 # the others; that after one word fewer, which it displaces; and its backoff weight as a context.
@@ -23,9 +23,9 @@ VALUES = ("chance", "shorter", "backoff")
 
 
 class Level(NamedTuple):
-    """The nodes of one length in order: a row of ``words`` for each place, and their ``values``."""
+    """The nodes of one length in order: a row of ``codes`` for each place, and their ``values``."""
 
-    words: np.ndarray
+    codes: np.ndarray
     values: np.ndarray
 
 
@@ -37,14 +37,13 @@ class Step(NamedTuple):
     parents: np.ndarray
 
 
-def write_trie(address: str, levels: Sequence[Level], counts: np.ndarray, bits: int) -> int:
-    """Store levels in which every node has its parent, and the first's counts; return the size."""
-    words, coded = Grams.of_words(np.concatenate([level.words.ravel() for level in levels]))
-    coded = np.split(coded, offsets_of([level.words.size for level in levels])[1:-1])
+def write_trie(
+    address: str, words: np.ndarray, levels: Sequence[Level], counts: np.ndarray, bits: int
+) -> int:
+    """Store levels of codes into sorted words, and the first level's counts; return the size."""
     fields = {"words": EliasFano.encode(words), "counts": EliasFano.encode(offsets_of(counts))}
     above = np.zeros((0, 1), np.int32)
-    for depth, level in enumerate(levels):
-        codes = coded[depth].reshape(level.words.shape)
+    for depth, (codes, values) in enumerate(levels):
         # Sorted together with the level above, each node's context comes right after its parent.
         is_above = in_order(np.hstack([above, codes[:-1]])) < above.shape[1]
         parents = np.cumsum(is_above)[~is_above] - 1
@@ -52,7 +51,7 @@ def write_trie(address: str, levels: Sequence[Level], counts: np.ndarray, bits:
         numbers = codes[-1] + 1
         steps, firsts = np.diff(numbers, prepend=0), run_starts(parents)
         steps[firsts] = numbers[firsts]
-        packed = (level.values << _shifts(bits)).sum(axis=0)
+        packed = (values << _shifts(bits)).sum(axis=0)
         fields[f"pointers {depth}"] = EliasFano.encode(pointers)
         fields[f"children {depth}"] = EliasFano.encode(offsets_of(steps))
         fields[f"values {depth}"] = packed.astype(_integer_for(bits)).tobytes()

@@ -68,14 +68,14 @@ class Grams(NamedTuple):
     @classmethod
     def unpack(cls, packed: bytes, order: int) -> tuple["Grams", list[np.ndarray]]:
         """What ``pack`` was given."""
-        words, first, *rest = _from_planes(packed)
+        words, first, *rest = from_planes(packed)
         codes = np.stack([np.cumsum(first), *rest[: order - 1]], dtype=np.int32)
         return cls(np.cumsum(words), codes), rest[order - 1 :]
 
     def pack(self, *extras: np.ndarray) -> bytes:
         """Sorted n-grams and further columns as bytes. Only the words in use are listed, once."""
         used, codes = renumbered(self.codes, len(self.words))
-        return _as_planes([gaps(self.words[used]), gaps(codes[0]), *codes[1:], *extras])
+        return as_planes([gaps(self.words[used]), gaps(codes[0]), *codes[1:], *extras])
 
     def take(self, rows: np.ndarray) -> "Grams":
         """Some of the n-grams."""
@@ -90,7 +90,19 @@ class Grams(NamedTuple):
             return grams.take(starts), np.diff(starts, append=len(rows))
         return grams.take(starts), np.add.reduceat(counts[rows], starts)
 
-    def cut_at(self, bounds: np.ndarray) -> np.ndarray:
+    def places_of(self, *others: "Grams") -> np.ndarray:
+        """Where each of the other n-grams stands among these, which are sorted and hold all."""
+        size, rows = self.codes.shape[1], in_order(Grams.joined([self, *others]).codes)
+        places = np.empty_like(rows)
+        places[rows] = np.cumsum(rows < size) - 1
+        return places[size:]
+
+    def by_range(self, firsts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For sorted n-grams: each range that holds any, by its number, and their places."""
+        cuts = np.append(self._cut_at(firsts), self.codes.shape[1])
+        return ((n, np.arange(*cuts[n : n + 2])) for n in np.flatnonzero(np.diff(cuts)).tolist())
+
+    def _cut_at(self, bounds: np.ndarray) -> np.ndarray:
         """For sorted n-grams: how many come before each of the bounds, given as rows of words."""
         first, last = np.zeros(bounds.shape[1], int), np.full(bounds.shape[1], self.codes.shape[1])
         while len(undecided := np.flatnonzero(first < last)):
@@ -128,11 +140,12 @@ def renumbered(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return used, places[codes]
 
 
-def _as_planes(columns: Sequence[np.ndarray]) -> bytes:
-    """Columns of numbers from 0 on, with as many byte planes as each needs, compressed."""
+def as_planes(columns: Sequence[np.ndarray]) -> bytes:
+    """Columns of whole numbers, with as many byte planes as each needs, compressed."""
     compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
     for column in columns:
         planes = (int(column.max(initial=0)).bit_length() + 7) // 8
+        planes = 8 if column.min(initial=0) < 0 else planes
         parts.append(compressor.compress(_COLUMN_HEAD.pack(len(column), planes)))
         for plane in range(planes):
             parts.append(compressor.compress((column >> 8 * plane).astype(np.uint8)))
@@ -140,7 +153,8 @@ def _as_planes(columns: Sequence[np.ndarray]) -> bytes:
     return b"".join([*parts, compressor.flush()])
 
 
-def _from_planes(packed: bytes) -> Iterator[np.ndarray]:
+def from_planes(packed: bytes) -> Iterator[np.ndarray]:
+    """The columns that ``as_planes`` was given."""
     source = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
     while head := source.read(_COLUMN_HEAD.size):
         length, planes = _COLUMN_HEAD.unpack(head)

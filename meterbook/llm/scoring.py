@@ -17,19 +17,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import deal, offsets_of, run_starts
+from meterbook.llm.arrays import deal, gaps, offsets_of, run_starts
 from meterbook.llm.ngram_model import BLOCK_BYTES, Model
 from meterbook.llm.ngram_trie import Trie
-from meterbook.llm.ngrams import START, Grams, in_order, renumbered
+from meterbook.llm.ngrams import START, Grams, as_planes, from_planes, in_order, renumbered
 from meterbook.llm.tasks import (
     Batches,
+    bundles,
     by_shard,
     columns_of,
     map_batches,
     records,
+    shard_count,
     slices,
     spare_name,
     store,
@@ -37,9 +39,14 @@ from meterbook.llm.tasks import (
 
 SCORES = ("n_tokens", "n_known", "base_score", "score")
 
+# A task answers for about so much text, however small the model is.
+_LANE_BYTES = 16 * 1024**2
+_SUMS_AT_ONCE = 1_000_000
+
 _REQUESTS = pa.schema(
     {"lane": pa.int32(), "shard": pa.int32(), "owners": pa.binary(), "packed": pa.binary()}
 )
+_ANSWERS = pa.schema({"lane": pa.int32(), "packed": pa.binary()})
 _SUMS = pa.schema(
     dict.fromkeys(["text_key", "copies", "n_tokens", "n_known", "steps"], pa.int64())
     | {"log_counts": pa.float64()}
@@ -62,12 +69,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     replaced, and an empty table stays empty.
     """
     spark, key = docs.sparkSession, F.xxhash64("text")
-    routes = _routes(spark, model)
+    routes = _routes(docs, model)
     ask = partial(_ask, model, spark.sparkContext.broadcast(routes))
     asked = map_batches(docs.select(key.alias("text_key"), "text"), ask, _REQUESTS)
-    asked = by_shard(asked, int(routes.lanes[-1]), "lane")
-    sums = map_batches(asked, partial(_answer, model), _SUMS).groupBy("text_key")
-    sums = sums.agg(*(F.sum(name).alias(name) for name in _SUMS.names[1:]))
+    tasks = int(routes.lanes[-1])
+    answers = map_batches(by_shard(asked, tasks, "lane"), partial(_answer, model, tasks), _ANSWERS)
+    sums = map_batches(by_shard(answers, tasks, "lane"), _add_up, _SUMS)
 
     # The copies of a text have all added to its sums.
     tokens, known, steps = (F.expr(f"{n} DIV copies") for n in ("n_tokens", "n_known", "steps"))
@@ -80,11 +87,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.drop(*SCORES).withColumn(name, key).join(scores, name, "left").drop(name)
 
 
-def _routes(spark: SparkSession, model: Model) -> _Routes:
-    """A shard whose n-grams are very frequent gets several lanes, since any task can read it."""
-    shards = model.shards(spark).toArrow().sort_by("shard")
-    loads = shards["load"].to_numpy()
-    lanes = np.maximum(np.rint(loads / max(loads.mean(), 1)), 1).astype(np.int64)
+def _routes(docs: DataFrame, model: Model) -> _Routes:
+    """Any task can read a shard, so one that will be asked much gets several lanes."""
+    shards = model.shards(docs.sparkSession).toArrow().sort_by("shard")
+    loads = shards["load"].to_numpy() + 1
+    wanted = loads / loads.sum() * shard_count(docs, _LANE_BYTES)
+    lanes = np.maximum(np.rint(wanted), 1).astype(np.int64)
     firsts = np.stack([shards[place].to_numpy() for place in model.settings.places])
     return _Routes(firsts, offsets_of(lanes))
 
@@ -101,9 +109,9 @@ def _ask(model: Model, routes: Broadcast, batches: Batches) -> Iterator[dict]:
         grams, owners = grams.take(starts), owners[starts]
         times = np.diff(starts, append=len(rows)) * copies[owners]
 
-        cuts, packets = np.append(grams.cut_at(firsts), len(times)), []
-        for shard in np.flatnonzero(np.diff(cuts)).tolist():
-            rows, (first, end) = np.arange(*cuts[shard : shard + 2]), lanes[shard : shard + 2]
+        packets = []
+        for shard, rows in grams.by_range(firsts):
+            first, end = lanes[shard : shard + 2]
             for turn, (part,) in deal(keys[owners[rows]] % (end - first), rows):
                 asking, places = renumbered(owners[part], len(keys))
                 packed = grams.take(part).pack(places, times[part])
@@ -111,29 +119,52 @@ def _ask(model: Model, routes: Broadcast, batches: Batches) -> Iterator[dict]:
         yield columns_of(packets, _REQUESTS)
 
 
-def _answer(model: Model, batches: Batches) -> Iterator[dict]:
+def _answer(model: Model, tasks: int, batches: Batches) -> Iterator[dict]:
+    """Deal what a shard adds to each text among the tasks that add up, by the text's key."""
+    for parts in bundles(_shares(model, batches), lambda part: len(part[0]), _SUMS_AT_ONCE):
+        keys, sums = _summed(parts)
+        dealt = deal(keys % tasks, keys, *sums[:-1].astype(np.int64), sums[-1].view(np.int64))
+        packets = [(lane, as_planes([gaps(own), *rest])) for lane, (own, *rest) in dealt]
+        yield columns_of(packets, _ANSWERS)
+
+
+def _shares(model: Model, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each request, the keys of its texts and a row of their shares in each of the sums."""
     for shard, packets in groupby(records(batches), itemgetter("shard")):
-        trie = Trie(model.file(shard)) if model.tokens else None
+        trie = Trie(model.file(shard))
         for packet in packets:
-            keys = np.frombuffer(packet["owners"], np.int64)
             grams, (owners, times) = Grams.unpack(packet["packed"], model.settings.order)
             steps, counts = _look_up(trie, grams)
             is_token = (grams.words != START)[grams.codes[0]]
-            terms = {
-                "copies": ~is_token,
-                "n_tokens": is_token,
-                "n_known": is_token & (counts > 0),
-                "steps": steps,
-                "log_counts": np.log10(counts * is_token + 1),
-            }
-            sums = {name: np.bincount(owners, term * times) for name, term in terms.items()}
-            yield {"text_key": keys} | sums
-
-
-def _look_up(trie: Trie | None, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
+            counts *= is_token
+            terms = ~is_token, is_token, counts > 0, steps, np.log10(counts + 1)
+            shares = np.stack([np.bincount(owners, term * times) for term in terms])
+            yield np.frombuffer(packet["owners"], np.int64), shares
+
+
+def _add_up(batches: Batches) -> Iterator[dict]:
+    def unpacked(packet: dict) -> tuple[np.ndarray, np.ndarray]:
+        keys, *whole, fraction = from_planes(packet["packed"])
+        return np.cumsum(keys), np.stack([*whole, fraction.view(float)])
+
+    totals = []
+    for parts in bundles(map(unpacked, records(batches)), lambda p: len(p[0]), _SUMS_AT_ONCE):
+        totals = [_summed(totals + parts)]
+    for keys, sums in totals:
+        yield dict(zip(_SUMS.names, [keys, *sums], strict=True))
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, sums = map(np.hstack, zip(*parts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(sums.take(order, axis=1), starts, axis=1)
+
+
+def _look_up(trie: Trie, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
     """For each window, the steps that it adds to an unknown word's, and its first word's count."""
     steps, counts = np.zeros((2, grams.codes.shape[1]), np.int64)
-    for depth, (rows, nodes, parents) in enumerate(trie.walk(*grams) if trie else ()):
+    for depth, (rows, nodes, parents) in enumerate(trie.walk(*grams)):
         chance, shorter, backoff = trie.values(depth, nodes)
         if depth:
             steps[rows] += chance - shorter - trie.values(depth - 1, parents)[-1] + backoff

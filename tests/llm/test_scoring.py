@@ -16,6 +16,7 @@ from meterbook.llm.elias_fano import EliasFano
 from meterbook.llm.ngram_model import Model, Settings, train
 from meterbook.llm.scoring import SCORES, _routes, score
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, numbered, prose, words_of
+from tests.support import setting
 
 START, END = 1, 2
 
@@ -141,7 +142,9 @@ def test_a_frequent_pair_fills_many_shards_and_a_heap_of_copies_gets_more_tasks(
     docs = documents(spark, numbered(texts + ["spam " * 100] * 300))
     model = train(docs, scratch_folder(spark, "model"), Settings(min_count=1), shards=12)
     nodes = [row.nodes for row in model.shards(spark).collect()]
-    assert max(nodes) < 2 * np.mean(nodes) and np.diff(_routes(spark, model).lanes).max() >= 4
+    assert max(nodes) < 2 * np.mean(nodes)
+    with setting(spark, "spark.sql.shuffle.partitions", "12"):
+        assert np.diff(_routes(docs, model).lanes).max() >= 4
     plain = PlainModel([row.text for row in docs.collect()], model.settings)
     for row in score(docs, model).where("doc_id % 100 = 0").collect():
         assert row.score == pytest.approx(plain.scores(row.text, model.step)[-1], rel=1e-9)
