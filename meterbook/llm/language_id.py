@@ -4,7 +4,7 @@ Each language has a zstandard dictionary of raw sample text. A text is shortest
 with the dictionary of its own language, and the lead over the runner-up says how clear that is.
 """
 
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.tasks import annotate, first_rows, spare_name
+from meterbook.llm.tasks import annotate, first_rows, spare_name, temporary_tables
 
 UNDETERMINED = "und"
 VERDICTS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -23,10 +23,16 @@ VERDICTS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected
 MOST_LANGUAGES = 500
 # A long text would soon compress by its own words, so each piece is encoded by itself.
 _PIECE_BYTES = 2048
-_QUICK = {"strategy": zstandard.STRATEGY_LAZY, "search_log": 3, "min_match": 5}
-# In a short text every byte counts, and a thorough search costs little.
-_SHORT_BYTES = 400
-_THOROUGH = {"strategy": zstandard.STRATEGY_BTULTRA, "search_log": 5, "min_match": 3}
+_ENCODER = zstandard.ZstdCompressionParameters(
+    format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+    strategy=zstandard.STRATEGY_LAZY,
+    window_log=19,
+    hash_log=17,
+    chain_log=19,
+    search_log=3,
+    min_match=4,
+    target_length=64,
+)
 # zstandard stores a block as it is unless it saves a few bytes, which would hide small leads.
 _FILLER = bytes(32)
 
@@ -36,20 +42,19 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from excerpts of at most ``sample_rows`` of its texts.
 
-    The sample is drawn by hash, so it does not depend on the order of rows. Rows without a
-    language or without a letter teach nothing, and repeated excerpts count once.
+    The sample is drawn from the distinct texts by their hash alone, so neither ids nor copies nor
+    the order of rows change it. Rows without a language or without a letter teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(1))).cast("int") + 1
-    excerpts = usable.select(
-        "lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt")
-    )
-    sample = first_rows(excerpts, "lang", "draw", sample_rows)
-    by_language = sample.groupBy("lang").agg(F.sort_array(F.collect_set("excerpt")))
-    rows = by_language.limit(MOST_LANGUAGES + 1).collect()
-    if len(rows) > MOST_LANGUAGES:
-        raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+    usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+    room = F.greatest(F.length("text") - excerpt_chars, F.lit(1))
+    excerpt = F.substring("text", F.pmod("draw", room).cast("int") + 1, excerpt_chars)
+    with temporary_tables(labelled.sparkSession) as keep:
+        drawn = keep(first_rows(usable.drop("text").distinct(), "lang", "draw", sample_rows))
+        if drawn.select("lang").distinct().count() > MOST_LANGUAGES:
+            raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+        sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
+        rows = sample.groupBy("lang").agg(F.sort_array(F.collect_set(excerpt))).collect()
     return {lang: " ".join(texts).lower().encode() for lang, texts in sorted(rows)}
 
 
@@ -78,36 +83,17 @@ def drop_unidentified(
     return judged.where("NOT rejected").select(f"{name}.*")
 
 
-def _compressor(dictionary: bytes, search: dict) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(
-        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        window_log=19,
-        hash_log=17,
-        chain_log=19,
-        target_length=64,
-        **search,
-    )
+def _encoded_sizes(dictionary: bytes, texts: list[bytes]) -> list[int]:
+    """Every text, short or long, is measured alike: the sum over its pieces, each with filler."""
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
+    content.precompute_compress(compression_params=_ENCODER)
+    encode = zstandard.ZstdCompressor(dict_data=content, compression_params=_ENCODER).compress
 
-
-class _Encoder:
-    """Measures texts against one dictionary."""
-
-    def __init__(self, dictionary: bytes):
-        self.quick = _compressor(dictionary, _QUICK)
-        self.thorough = _compressor(dictionary, _THOROUGH)
-
-    def size(self, text: bytes) -> int:
-        if len(text) < _SHORT_BYTES:
-            return len(self.thorough.compress(text + _FILLER))
+    def size(text: bytes) -> int:
         pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
-        return sum(len(self.quick.compress(piece)) for piece in pieces)
-
+        return sum(len(encode(piece + _FILLER)) for piece in pieces)
 
-# Preparing a dictionary takes longer than encoding a slice of texts, so workers keep a few.
-_encoder = lru_cache(maxsize=16)(_Encoder)
+    return list(map(size, texts))
 
 
 def _judge(dictionaries: Broadcast, min_margin: float, texts: pa.Array) -> dict:
@@ -119,7 +105,7 @@ def _judge(dictionaries: Broadcast, min_margin: float, texts: pa.Array) -> dict:
         lowered = pc.utf8_lower(texts.take(judged)).cast(pa.large_binary()).to_pylist()
         rivals = [dictionaries.value[language] for language in languages]
         rivals += [_FILLER] * (len(rivals) == 1)
-        sizes = np.array([list(map(_encoder(rival).size, lowered)) for rival in rivals])
+        sizes = np.array([_encoded_sizes(rival, lowered) for rival in rivals])
         best = sizes[: len(languages)].argmin(axis=0)
         smallest = np.take_along_axis(sizes, best[None], axis=0)[0]
         predicted[judged] = np.array(languages, object)[best]

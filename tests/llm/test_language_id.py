@@ -1,5 +1,7 @@
 import pytest
+import zstandard
 
+from meterbook.llm import language_id
 from meterbook.llm.language_id import drop_unidentified, identify_languages, learn_dictionaries
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 
@@ -34,6 +36,33 @@ def test_held_out_texts_are_recognized(spark, dictionaries, words):
     assert sum(right) >= 0.97 * len(rows)
 
 
+def plain_verdict(text, dictionaries):
+    """One text by itself, with a fresh encoder for every piece."""
+    data, settings = text.lower().encode(), language_id._ENCODER
+    sizes = dict.fromkeys(dictionaries, 0)
+    for language, sample in dictionaries.items():
+        for start in range(0, len(data), 2048):
+            content = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
+            content.precompute_compress(compression_params=settings)
+            encoder = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
+            sizes[language] += len(encoder.compress(data[start : start + 2048] + bytes(32)))
+    (best, language), (second, _), *_ = sorted((size, lang) for lang, size in sizes.items())
+    return language, 1 - best / second, 1 - best / second < 0.005
+
+
+def test_texts_of_every_length_are_scored_by_one_rule(spark, dictionaries):
+    lengths = [1, 2, 5, *range(40, 80, 3), 300, 310, 2000]
+    texts = [prose(words, words, LANGUAGES[words % 3]) for words in lengths]
+    assert judged(spark, dictionaries, texts) == [plain_verdict(t, dictionaries) for t in texts]
+
+
+def test_neither_ids_nor_copies_change_a_dictionary(spark):
+    rows = labelled(range(90), 200)
+    others = [(-n, *row) for n, *row in rows] + [(n, *rows[0][1:]) for n in range(20_000)]
+    first, second = (learn_dictionaries(documents(spark, r), 10) for r in (rows, others))
+    assert first == second
+
+
 def test_the_whole_text_counts(spark, dictionaries):
     mostly_other = prose(1, 20_000, "xa") + " " + prose(2, 60_000, "xb")
     assert judged(spark, dictionaries, [mostly_other])[0][0] == "xb"
