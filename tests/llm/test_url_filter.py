@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from meterbook.llm.queries import URL_RULES
-from meterbook.llm.url_filter import BLOCK, Rule, host_links, judge_urls, propagate
+from meterbook.llm.queries import URL_RULES, url_verdicts
+from meterbook.llm.url_filter import ALLOW, BLOCK, Rule, host_links, judge_urls, propagate
 
 
 def pages(spark, rows):
@@ -77,5 +77,21 @@ def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(spark):
     }
 
 
+def test_the_query_spreads_trust_forward_and_distrust_backward(spark, tmp_path):
+    rows = [
+        ("http://shop.com/de/x", ""),
+        ("http://farm.net/x", linking("shop.com")),
+        ("http://feeder.net/x", linking("farm.net")),
+        ("http://good.org/x", linking("press.net", "blog.net")),
+        ("http://press.net/x", ""),
+        ("http://alone.net/x", ""),
+    ]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row.verdict for row in found] == [BLOCK] * 3 + [ALLOW] * 3
+    assert [row.distrust for row in found] == pytest.approx([1, 0.85, 0.85**2, 0, 0, 0])
+    assert [row.trust for row in found] == pytest.approx([0, 0, 0, 1, 0.85 / 2, 0])
+
+
 def test_an_empty_table_and_no_rules(spark):
     assert judge_urls(pages(spark, []), []).collect() == []
