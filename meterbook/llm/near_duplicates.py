@@ -6,12 +6,14 @@
 3. A task receives a tile: a bucket, or a bounded block of a large one. It emits a spanning forest
    of the tile's verified links, never all pairs.
 4. Blocks of different buckets overlap, so a large family is mostly connected by then. What is still
-   apart from its bucket's largest component is compared with the whole bucket, block against block.
+   apart from its bucket's largest component is compared with the whole bucket, block against block,
+   but for the pairs that a count of their rare shingles rules out. That spares texts which only
+   share a template.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -37,6 +39,8 @@ from meterbook.llm.tasks import (
     temporary_tables,
 )
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _SKETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -47,6 +51,7 @@ _SKETCHES = pa.schema(
     }
 )
 _LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
+_SHINGLES = pa.schema(dict.fromkeys(["node", "component", "size", "shingle"], pa.int64()))
 _SLICE_BYTES = 1024**2
 _TILE = ("bucket", "low", "high")
 # A node weighs its shingles, but at least this much: it bounds the number of nodes in a block.
@@ -90,13 +95,15 @@ def find_near_duplicates(
         node_texts = texts.join(_broadcast_if_small(wanted), "row_key").select("node", "text")
         node_texts = keep(node_texts.dropDuplicates(["node"]))
 
-        totals = per_key(members, "bucket", F.sum("weight").alias("total"))
-        members = members.join(totals, "bucket")
+        totals = members.groupBy("bucket").agg(F.sum("weight").alias("total"))
+        split = keep(totals.where(F.col("total") > block_weight))
+        members = members.join(_broadcast_if_small(split), "bucket", "left")
         links = _links_in(_blocks(members, block_weight), node_texts, similarity)
         components = connected_components(links)
-        if not totals.where(F.col("total") > block_weight).isEmpty():
-            pending = _across_blocks(members, components, block_weight)
-            links = _links_in(pending, node_texts, similarity)
+        if not split.isEmpty():
+            unsettled = _unsettled(members.where("total IS NOT NULL"), components, keep)
+            rated = keep(_with_prospects(unsettled, node_texts, similarity, keep))
+            links = _links_in(_across_blocks(rated, block_weight, keep), node_texts, similarity)
             components = connected_components(components.union(links))
 
         labelled = _labelled(classes, components)
@@ -115,8 +122,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     """One row, unchanged, of each component of ``find_near_duplicates``."""
     name = spare_name(docs, "row_key")
     keepers = find_near_duplicates(docs, similarity).where("is_keeper")
-    distinct = docs.withColumn(name, row_key()).dropDuplicates([name])
-    kept = distinct.join(keepers.select(F.col("row_key").alias(name)).distinct(), name, "left_semi")
+    copies = store(keepers.groupBy(F.col("row_key").alias(name)).count())
+    keyed, repeated = docs.withColumn(name, row_key()), copies.where("count > 1").select(name)
+    kept = keyed.join(copies.where("count = 1").select(name), name, "left_semi")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, name, "left_semi").dropDuplicates([name]))
     return kept.drop(name)
 
 
@@ -132,9 +142,7 @@ def _sketch(similarity: Similarity, batches: Batches) -> Iterator[dict]:
         }
 
 
-def _bucket_members(
-    nodes: DataFrame, block_weight: int, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _bucket_members(nodes: DataFrame, block_weight: int, keep: Keep) -> DataFrame:
     """The ``node`` and ``weight`` of each member of each ``bucket``."""
     # However long they are, two texts fit into a block.
     weight = F.expr(f"least(greatest(n_shingles, {_LEAST_WEIGHT}), {block_weight // 2}) AS weight")
@@ -160,26 +168,67 @@ def _block_among(count: Column) -> Column:
 
 def _blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """One tile for each block of each bucket."""
-    block = _block_among(F.ceil(F.col("total") / block_weight))
+    block = _block_among(F.ceil(F.ifnull("total", F.lit(1)) / block_weight))
     places = [block.alias(name) for name in ("low", "high", "block")]
     return members.select("bucket", *places, "node", F.col("node").alias("component"))
 
 
-def _across_blocks(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
-    """The tiles that meet each stray node of a split bucket with all other members."""
-    labelled = _labelled(members.where(F.col("total") > block_weight), components)
+def _unsettled(members: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
+    """The members of buckets with several components, and who is ``in_core``, the largest one."""
+    labelled = _labelled(members, components)
     parts = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    cores = per_key(parts, "bucket", F.max(F.struct("weight", "component")).alias("core"))
-    stray_blocks = F.ceil((F.col("total") - F.col("core.weight")) / block_weight)
-    core_blocks = F.ceil(F.col("core.weight") / block_weight)
-    in_core = F.col("component") == F.col("core.component")
-    block = F.when(in_core, stray_blocks + _block_among(core_blocks))
-    partners = F.when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks)
+    cores = parts.groupBy("bucket").agg(
+        F.expr("max((weight, component)).component AS core"), F.count("*").alias("parts")
+    )
+    divided = _broadcast_if_small(keep(cores.where("parts > 1").drop("parts")))
+    columns = "bucket", "node", "component", "weight", "component = core AS in_core"
+    return keep(labelled.join(divided, "bucket").selectExpr(*columns))
+
+
+def _with_prospects(
+    members: DataFrame, node_texts: DataFrame, similarity: Similarity, keep: Keep
+) -> DataFrame:
+    """The members that may have a link to another component, and whether each ``is_close``.
+
+    This is a prefix filter, with the shingles that no other component has as the rarest. Such
+    shingles of either text count against a pair. A text that has more of them than the threshold
+    allows is dropped, and of two linked texts at least one is close: it has at most half as many.
+    """
+    texts = node_texts.join(members.select("node", "component").distinct(), "node")
+    shingles = map_batches(texts, partial(_list_shingles, similarity), _SHINGLES)
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common"))
+    common = _broadcast_if_small(keep(spread.where("is_common").select("shingle")))
+    allowed, rare = f"count * {100 - similarity.percent}", f"(size - count) * {similarity.percent}"
+    counts = shingles.join(common, "shingle", "left_semi").groupBy("node", "size").count()
+    hopeful = counts.where(f"{rare} <= {allowed}")
+    return members.join(hopeful.selectExpr("node", f"2 * {rare} <= {allowed} AS is_close"), "node")
+
+
+def _list_shingles(similarity: Similarity, batches: Batches) -> Iterator[dict]:
+    for batch in slices(batches, limit=_SLICE_BYTES):
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        sizes = np.array([len(shingles) for shingles in sets])
+        owners = {name: batch[name].to_numpy().repeat(sizes) for name in ("node", "component")}
+        yield owners | {"size": sizes.repeat(sizes), "shingle": np.concatenate(sets).view(np.int64)}
+
+
+def _across_blocks(members: DataFrame, block_weight: int, keep: Keep) -> DataFrame:
+    """The tiles that hold every pair of a bucket with one close member and one outside its core.
+
+    Members are of four kinds, whose blocks are numbered in this order: close strays, other strays,
+    the close core, and the rest. The first kind meets all, and the second meets the third.
+    """
+    kinds = members.withColumn("kind", F.expr("2 * int(in_core) + int(NOT is_close)"))
+    blocks = [F.ceil(F.expr(f"sum(if(kind = {n}, weight, 0))") / block_weight) for n in range(4)]
+    bounds = F.array(*accumulate(blocks, initial=F.lit(0))).alias("bounds")
+    layouts = _broadcast_if_small(keep(kinds.groupBy("bucket").agg(bounds)))
+    first, end = F.expr("bounds[kind]"), F.expr("bounds[kind + 1]")
     return (
-        labelled.join(cores, "bucket")
-        .where(stray_blocks > 0)
-        .withColumn("block", block.otherwise(_block_among(stray_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        kinds.join(layouts, "bucket")
+        .withColumn("block", first + _block_among(end - first))
+        .withColumn("met", F.explode(F.lit([[0, 1, 2, 3], [0, 2], [0, 1], [0]])[F.col("kind")]))
+        .where("bounds[met] < bounds[met + 1]")
+        .withColumn("partner", F.expr("explode(sequence(bounds[met], bounds[met + 1] - 1))"))
         .selectExpr(
             *("bucket", "least(block, partner) AS low", "greatest(block, partner) AS high"),
             *("block", "node", "component"),

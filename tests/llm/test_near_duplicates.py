@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterbook.llm import minhash
+from meterbook.llm import minhash, near_duplicates
 from meterbook.llm.components import connected_components
 from meterbook.llm.minhash import Similarity
 from meterbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -43,6 +43,33 @@ def test_groups_are_those_of_brute_force(spark, block_weight):
     assert all(row.is_keeper == (row.doc_id == row.component_id) for row in found)
 
 
+def from_template(seed, own_words):
+    return f"{prose(0, 170)} {prose(seed + 1, own_words)}"
+
+
+def test_texts_that_only_share_a_template_are_not_paired_across_blocks(spark, monkeypatch):
+    shipped, links_in = [], near_duplicates._links_in
+
+    def counting(tiles, *rest):
+        shipped.append(tiles.count())
+        return links_in(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links_in", counting)
+    docs = documents(spark, numbered([from_template(seed, 30) for seed in range(400)]))
+    assert find_near_duplicates(docs, Similarity(80), 50_000).where("NOT is_keeper").isEmpty()
+    assert shipped[0] <= 400 * minhash.HASHES // Similarity(80).band_rows and shipped[1] == 0
+
+
+def test_no_link_among_texts_of_one_template_is_lost(spark):
+    # Two of them are linked if their own words add up to 41 at most; only the last is that short.
+    texts = [from_template(seed, 21 + seed % 5 * 7) for seed in range(150)]
+    texts += [edited(text, 0, 1) for text in texts[2:5]] + [from_template(999, 20)]
+    found = find_near_duplicates(documents(spark, numbered(texts)), Similarity(80), 4096)
+    expected = plain_groups(texts, 80)
+    assert found.sort("doc_id").select("n_shingles", "component_id").collect() == expected
+    assert sum(label == 0 for _, label in expected) == 31
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other, third = (prose(seed, 200) for seed in range(3))
     rows = [
