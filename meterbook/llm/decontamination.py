@@ -6,48 +6,56 @@ few, so only that prefix is joined with the corpus. The position of a shared shi
 the window would lie; bounds on length and position discard most such places, and the rest are
 compared shingle by shingle.
 
-The benchmark is joined in blocks of bounded size, so documents are never shuffled for it.
+The windows stay a table, and the corpus is read twice whatever their number: to count shingles, and
+to find those of the prefixes. A sieve of bounded size keeps nearly all others out of the joins.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import covered, look_up, ranges, run_starts, sums_between
-from meterbook.llm.tasks import Batches, map_batches, row_key, slices, spans_of, spare_name, store
+from meterbook.llm.arrays import offsets_of, ranges, scramble
+from meterbook.llm.tasks import (
+    Batches,
+    map_batches,
+    per_key,
+    row_key,
+    slices,
+    spare_name,
+    store,
+    temporary_tables,
+)
 from meterbook.llm.words import ALPHANUMERIC, Words
 
+# A sieve has two to one of these powers of bits: 1 to 32 MB.
+SIEVE_BITS = range(23, 29)
+_BITS_PER_SHINGLE = 128
 _SHINGLE_WORDS = 3
-# Words are numbered within a block, so that three of them make an exact 64-bit shingle.
-_WORD_BITS = 21
-_CANDIDATES_AT_ONCE = 100_000
 
+_WINDOWS = pa.schema(
+    {"item_id": pa.string(), "length": pa.int32(), "shingles": pa.list_(pa.int64())}
+)
 _COUNTS = pa.schema({"shingle": pa.int64(), "count": pa.int64()})
-_HITS = pa.schema(
+_PROBE = pa.struct({"shingle": pa.int64(), "position": pa.int32(), "around": pa.list_(pa.int64())})
+_PROBED = pa.schema(
     {
         "doc_id": pa.int64(),
         "row_key": pa.binary(),
         "n_words": pa.int64(),
-        "hit_words": pa.list_(pa.int32()),
-        "item_ids": pa.list_(pa.string()),
+        "probes": pa.list_(_PROBE),
     }
 )
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 10,
-    min_containment: float = 1.0,
-    block_bytes: int = 2 * 1024**2,
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, min_containment: float = 1.0
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``row_key``, ``n_words``, ``hit_words`` and ``item_ids``.
 
@@ -59,31 +67,35 @@ def find_contamination(
 
     Null texts have no words, and items without words match nothing. An item with a null id hits
     words but is not listed; items that share an id are listed once. Repeated rows each get their
-    result. Other columns are ignored. Long texts are searched in full; no documents give no rows,
-    and no items give no hits.
+    result. Other columns are ignored. Long texts and items are searched in full; no documents give
+    no rows, and no items give no hits.
     """
+    items = benchmark.selectExpr("string(item_id) AS item_id", "text")
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
-    found = []
-    for items in _blocks(benchmark, block_bytes):
-        windows = _Windows.of(items, window)
-        index = _PrefixIndex.of(windows, _corpus_counts(docs, windows), min_containment)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        found.append(map_batches(texts, partial(_probe, shared), _HITS))
-    if len(found) == 1:
-        return found[0]
-    others = reduce(
-        DataFrame.union, (store(hits.where("size(hit_words) > 0")) for hits in found[1:])
-    )
-    merged = others.groupBy("row_key").agg(
-        *(F.expr(f"flatten(collect_set({c})) AS more_{c}") for c in ("hit_words", "item_ids"))
-    )
-    return found[0].join(merged, "row_key", "left").selectExpr(
-        *("doc_id", "row_key", "n_words"),
-        *(
-            f"array_sort(array_union({c}, ifnull(more_{c}, array()))) AS {c}"
-            for c in ("hit_words", "item_ids")
-        ),
-    )
+    with temporary_tables(docs.sparkSession) as keep:
+        windows = map_batches(items, partial(_cut_windows, window), _WINDOWS)
+        windows = keep(windows.withColumn("window", F.xxhash64("shingles")))
+        prefixes = keep(_prefixes(windows, docs, min_containment))
+        probe = partial(_probe, _sieve_for(prefixes), _reach(window))
+        probed = keep(map_batches(texts, probe, _PROBED))
+
+        hits = (
+            _occurrences(probed, prefixes, _reach(window))
+            .join(windows.select("window", "item_id").distinct(), "window")
+            .groupBy("row_key")
+            .agg(
+                F.expr("collect_set((start, start + length - 1 AS end)) AS stretches"),
+                F.collect_set("item_id").alias("item_ids"),
+            )
+        )
+        words = "array_distinct(flatten(transform(stretches, s -> sequence(s.start, s.end))))"
+        return store(
+            probed.join(hits, "row_key", "left").selectExpr(
+                *("doc_id", "row_key", "n_words"),
+                f"sort_array(ifnull({words}, array())) AS hit_words",
+                "sort_array(ifnull(item_ids, array())) AS item_ids",
+            )
+        )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -94,161 +106,130 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return docs.join(keys, row_key() == F.col(name), "left_anti")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, dealt by hash into blocks of about ``block_bytes``; at least one block."""
-    items = benchmark.selectExpr("string(item_id) AS item_id", "text").distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(total / block_bytes)
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
+def _prefixes(windows: DataFrame, docs: DataFrame, min_containment: float) -> DataFrame:
+    """The rarest shingles of each distinct window: one more than an occurrence may lack."""
+    needed = F.greatest(F.ceil(F.size("shingles") * min_containment - 1e-9), F.lit(1))
+    distinct = windows.select("window", "length", "shingles", needed.alias("needed")).distinct()
+    placed = distinct.select("*", F.posexplode("shingles").alias("place", "shingle"))
+    sieve = _sieve_for(windows.select("length", F.explode("shingles").alias("shingle")))
+    counts = map_batches(docs.select("text"), partial(_count, sieve), _COUNTS)
+    counts = per_key(counts, "shingle", F.sum("count").alias("count"))
+    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "place")
+    return (
+        placed.join(counts, "shingle", "left")
+        .withColumn("rarity", F.row_number().over(rarest_first))
+        # A shingle that the corpus lacks takes its place in the prefix, but need not be sought.
+        .where("rarity <= size(shingles) - needed + 1 AND count > 0")
+        .drop("rarity", "count")
+    )
+
+
+def _occurrences(probed: DataFrame, prefixes: DataFrame, reach: int) -> DataFrame:
+    in_text = f"slice(around, {reach} - place + 1, size(shingles))"
+    in_place = f"size(array_remove(zip_with(shingles, {in_text}, (a, b) -> a = b), false))"
+    return (
+        probed.select("row_key", "n_words", F.inline("probes"))
+        .join(prefixes, "shingle")
+        .withColumn("start", F.col("position") - F.col("place"))
+        # The window must find room in the text, both before the shingle and from it on.
+        .where("start >= 0 AND start + length <= n_words")
+        .where(f"{in_place} >= needed")
+        .select("row_key", "window", "start", "length")
+    )
+
+
+def _reach(window: int) -> int:
+    """How many places the last shingle of a window may lie after its first."""
+    return max(window - _SHINGLE_WORDS, 0)
+
+
+class _Sieve(NamedTuple):
+    """Two bits are set for each wanted shingle. A fuller sieve lets more others through."""
+
+    words: np.ndarray
+    widths: list[int]
+
+    def passing(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each width, the shingles at all positions of some texts, and where they pass."""
+        remaining, shingles = words.remaining(), _shingles(words)
+        for width in self.widths:
+            row = shingles[width - 1]
+            places = np.flatnonzero(self._is_set(row))
+            yield row, places[self._is_set(row[places] >> 32) & (remaining[places] >= width)]
+
+    def _is_set(self, hashes: np.ndarray) -> np.ndarray:
+        return self.words[hashes >> 6 & len(self.words) - 1] >> (hashes & 63) & 1 > 0
+
+
+def _sieve_for(wanted: DataFrame) -> Broadcast:
+    """The sieve for rows that have a ``shingle`` and the ``length`` of its window."""
+    widths = dict(wanted.groupBy(F.least("length", F.lit(_SHINGLE_WORDS))).count().collect())
+    roomy = (sum(widths.values()) * _BITS_PER_SHINGLE).bit_length()
+    size = 2 ** min(max(roomy, SIEVE_BITS[0]), SIEVE_BITS[-1]) // 64
+    bits = wanted.selectExpr("explode(array(shingle, shiftright(shingle, 32))) AS hash")
+    filled = bits.groupBy(F.expr(f"shiftright(hash, 6) & {size - 1}"))
+    places, values = filled.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))")).toArrow().columns
+    words = np.zeros(size, np.int64)
+    words[places.to_numpy()] = values.to_numpy()
+    return wanted.sparkSession.sparkContext.broadcast(_Sieve(words, sorted(widths)))
 
 
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts), ALPHANUMERIC)
 
 
-def _shingles(numbers: np.ndarray, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
-    """The shingles of ``widths`` words at some starts. Words are numbered from 1."""
-    shingles = np.zeros(starts.shape, np.int64)
-    for step in range(_SHINGLE_WORDS):
-        word = numbers.take(starts + step, mode="clip")
-        shingles |= np.where(step < widths, word, 0) << (step * _WORD_BITS)
-    return shingles
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The distinct windows of a block of items."""
-
-    vocabulary: pa.Array
-    lengths: np.ndarray
-    # One row of shingles per window, filled up with -1.
-    shingles: np.ndarray
-    # The items of window ``i`` are ``item_ids[item_bounds[i]:item_bounds[i + 1]]``.
-    item_bounds: np.ndarray
-    item_ids: pa.Array
-
-    @classmethod
-    def of(cls, items: pa.Table, window: int) -> "_Windows":
-        words = _words(items["text"].combine_chunks())
-        if len(words.vocabulary) + 2 > 2**_WORD_BITS:
-            raise ValueError("a block of the benchmark has too many words; lower block_bytes")
+def _shingles(words: Words) -> np.ndarray:
+    """For each width, a row of 64-bit hashes of that many words from each position on."""
+    rows = [words.hashes()]
+    for step in range(1, _SHINGLE_WORDS):
+        rows.append(scramble(3 * rows[-1] + np.roll(rows[0], -step)))
+    return np.stack(rows).view(np.int64)
+
+
+def _cut_windows(window: int, batches: Batches) -> Iterator[dict]:
+    for batch in slices(batches):
+        words = _words(batch["text"])
         lengths = np.minimum(words.counts, window)
         per_item = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        starts, lengths = ranges(words.bounds[:-1], per_item), np.repeat(lengths, per_item)
-        widths = np.minimum(lengths, _SHINGLE_WORDS)[:, None]
-        places = np.arange(max(window - _SHINGLE_WORDS + 1, 1))
-        shingles = _shingles(words.ids.astype(np.int64) + 1, starts[:, None] + places, widths)
-        shingles[places + widths > lengths[:, None]] = -1
-        order = np.lexsort(shingles.T)
-        first = run_starts(*shingles[order].T)
-        owners = np.repeat(np.arange(len(items)), per_item)[order]
-        item_ids = items["item_id"].combine_chunks().take(owners)
-        distinct, bounds = order[first], np.append(first, len(order))
-        return cls(words.vocabulary, lengths[distinct], shingles[distinct], bounds, item_ids)
-
-    def numbered(self, words: Words) -> np.ndarray:
-        """Each word's number in this block; the unknown ones share the next free number."""
-        known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(len(self.vocabulary))
-        return (known.to_numpy().astype(np.int64) + 1)[words.ids]
-
-    def shingles_in(self, words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and values of the shingles of texts that consist of known words."""
-        known, remaining = numbers <= len(self.vocabulary), words.remaining()
-        positions, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for width in np.unique(np.minimum(self.lengths, _SHINGLE_WORDS)):
-            fits = remaining >= width
-            for step in range(width):
-                fits &= np.roll(known, -step)
-            positions.append(np.flatnonzero(fits))
-            shingles.append(_shingles(numbers, positions[-1], width))
-        return np.concatenate(positions), np.concatenate(shingles)
-
-
-def _corpus_counts(docs: DataFrame, windows: _Windows) -> np.ndarray:
-    """How often the whole corpus has each shingle of the windows."""
-    distinct, places = np.unique(windows.shingles, return_inverse=True)
-    shared = docs.sparkSession.sparkContext.broadcast((windows, distinct))
-    partial_counts = map_batches(docs.select("text"), partial(_count, shared), _COUNTS)
-    totals = partial_counts.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(len(distinct), np.int64)
-    counts[totals["shingle"].to_numpy()] = totals["count"].to_numpy()
-    return counts[places].reshape(windows.shingles.shape)
-
-
-def _count(shared: Broadcast, batches: Batches) -> Iterator[dict]:
-    windows, distinct = shared.value
-    counts = np.zeros(len(distinct), np.int64)
+        starts, lengths = ranges(words.bounds[:-1], per_item), lengths.repeat(per_item)
+        widths = np.minimum(lengths, _SHINGLE_WORDS)
+        sizes = lengths - widths + 1
+        shingles = _shingles(words)[widths.repeat(sizes) - 1, ranges(starts, sizes)]
+        yield {
+            "item_id": batch["item_id"].take(np.arange(len(batch)).repeat(per_item)),
+            "length": lengths,
+            "shingles": pa.ListArray.from_arrays(offsets_of(sizes), shingles),
+        }
+
+
+def _count(sieve: Broadcast, batches: Batches) -> Iterator[dict]:
     for batch in slices(batches):
-        words = _words(batch["text"])
-        _, shingles = windows.shingles_in(words, windows.numbered(words))
-        counts += np.bincount(look_up(distinct, np.sort(shingles))[1], minlength=len(counts))
-    yield {"shingle": np.flatnonzero(counts), "count": counts[counts > 0]}
-
-
-@dataclass(frozen=True)
-class _PrefixIndex:
-    """The prefix shingles of all windows, sorted, each with its window and place in it."""
-
-    windows: _Windows
-    needed: np.ndarray
-    shingles: np.ndarray
-    owners: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, windows: _Windows, counts: np.ndarray, min_containment: float) -> "_PrefixIndex":
-        real = windows.shingles >= 0
-        sizes = real.sum(axis=1)
-        needed = np.maximum(np.ceil(sizes * min_containment - 1e-9), 1).astype(np.int64)
-        rarest_first = np.argsort(np.where(real, counts, np.inf), axis=1, kind="stable")
-        owners, ranks = np.nonzero(np.arange(real.shape[1]) <= (sizes - needed)[:, None])
-        places = rarest_first[owners, ranks]
-        shingles = windows.shingles[owners, places]
-        order = np.argsort(shingles)
-        return cls(windows, needed, shingles[order], owners[order], places[order])
-
-    def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first words of occurrences in some texts, and their windows."""
-        numbers, remaining = self.windows.numbered(words), words.remaining()
-        positions, shingles = self.windows.shingles_in(words, numbers)
-        joined, first = look_up(self.shingles, shingles)
-        positions = positions[joined]
-        partners = np.searchsorted(self.shingles, shingles[joined], "right") - first
-        text_starts = np.repeat(words.bounds[:-1], words.counts)
-        for low, high in spans_of(partners, _CANDIDATES_AT_ONCE):
-            entries = ranges(first[low:high], partners[low:high])
-            seen_at = np.repeat(positions[low:high], partners[low:high])
-            starts, owners = seen_at - self.places[entries], self.owners[entries]
-            # The window must find room in the text, both before the shingle and from it on.
-            fits = starts >= text_starts[seen_at]
-            fits &= self.windows.lengths[owners] - self.places[entries] <= remaining[seen_at]
-            starts, owners = starts[fits], owners[fits]
-            wanted = self.windows.shingles[owners]
-            widths = np.minimum(self.windows.lengths[owners], _SHINGLE_WORDS)[:, None]
-            present = _shingles(numbers, starts[:, None] + np.arange(wanted.shape[1]), widths)
-            confirmed = (present == wanted).sum(axis=1) >= self.needed[owners]
-            yield starts[confirmed], owners[confirmed]
-
-
-def _probe(shared: Broadcast, batches: Batches) -> Iterator[dict]:
-    index, windows = shared.value, shared.value.windows
+        for shingles, places in sieve.value.passing(_words(batch["text"])):
+            distinct, counts = np.unique(shingles[places], return_counts=True)
+            yield {"shingle": distinct, "count": counts}
+
+
+def _probe(sieve: Broadcast, reach: int, batches: Batches) -> Iterator[dict]:
+    """A shingle that passes takes its neighbours along, so that no text is needed to verify it."""
+    steps = np.arange(-reach, reach + 1)
     for batch in slices(batches):
-        words = _words(batch["text"])
-        texts, hit = words.owners(), np.zeros(len(words.ids), bool)
-        items = [set() for _ in range(len(batch))]
-        for starts, owners in index.occurrences(words):
-            hit |= covered(starts, starts + windows.lengths[owners], len(hit))
-            for text, owner in set(zip(texts[starts].tolist(), owners.tolist(), strict=True)):
-                low, high = windows.item_bounds[owner : owner + 2]
-                items[text].update(windows.item_ids[low:high].to_pylist())
-        positions = np.flatnonzero(hit)
-        offsets = np.append(0, np.cumsum(sums_between(hit, words.bounds)))
-        in_text = pa.array(positions - words.bounds[texts[positions]], pa.int32())
+        words, found = _words(batch["text"]), [np.zeros((0, len(steps) + 1), np.int64)]
+        for shingles, places in sieve.value.passing(words):
+            around = shingles.take(places[:, None] + steps, mode="clip")
+            found.append(np.column_stack([places, around]))
+        found = np.vstack(found)
+        found = found[np.argsort(found[:, 0], kind="stable")]
+        places, around = found[:, 0], found[:, 1:]
+        bounds = np.searchsorted(places, words.bounds)
+        columns = [
+            around[:, reach],
+            (places - words.bounds[:-1].repeat(np.diff(bounds))).astype(np.int32),
+            pa.ListArray.from_arrays(np.arange(len(found) + 1) * len(steps), around.ravel()),
+        ]
+        probes = pa.StructArray.from_arrays(columns, fields=list(_PROBE))
         yield {
             "doc_id": batch["doc_id"],
             "row_key": batch["row_key"],
             "n_words": words.counts,
-            "hit_words": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), in_text),
-            "item_ids": [sorted(found - {None}) for found in items],
+            "probes": pa.ListArray.from_arrays(bounds, probes),
         }

@@ -3,8 +3,10 @@ import re
 
 import pytest
 
+from meterbook.llm import decontamination
 from meterbook.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, numbered, prose
+from tests.support import setting
 
 
 def words_of(text):
@@ -27,8 +29,17 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 300], ids=["one block", "several blocks"])
-def test_hits_are_those_of_brute_force(spark, block_bytes):
+@pytest.fixture(params=["small benchmark", "full sieve and no broadcast"])
+def any_size(request, spark, monkeypatch):
+    if request.param == "small benchmark":
+        yield
+        return
+    monkeypatch.setattr(decontamination, "SIEVE_BITS", range(6, 7))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+def test_hits_are_those_of_brute_force(spark, any_size):
     rng, question = random.Random(0), prose(1, 30, "xb")
     items = [
         (9, question), (10, question), (10, question), (None, prose(2, 12)), (3, None), (4, "?!")
@@ -39,13 +50,26 @@ def test_hits_are_those_of_brute_force(spark, block_bytes):
     texts += [f"{prose(3, 30_000)} {question} {prose(2, 12)}", "two", "three"]
     texts += [" ".join(rng.choices("xy", k=60)) for _ in range(20)]
     rows = [*numbered(texts), (None, question), (None, question)]
-    found = find_contamination(
-        documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes
-    )
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
     found = found.orderBy(found.doc_id.asc_nulls_last()).select("n_words", "hit_words", "item_ids")
     assert [tuple(row) for row in found.collect()] == [plain_hits(text, items) for _, text in rows]
 
 
+@pytest.mark.parametrize("item_count", [1, 3000])
+def test_the_corpus_is_read_twice_however_large_the_benchmark_is(spark, item_count):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(1, prose(0, 120)), (2, prose(0, 120, "xb"))])
+    items = benchmark(spark, [(n, prose(n, 120)) for n in range(item_count)])
+    found = find_contamination(docs.mapInArrow(watch, docs.schema), items).collect()
+    assert seen.value == 2 * 2 and {r.doc_id: r.item_ids for r in found} == {1: ["0"], 2: []}
+
+
 def test_lower_containment_joins_a_longer_prefix(spark):
     item = [f"w{n}" for n in range(10)]
     texts = [" ".join([*item[:n], "other", *item[n + 1 :]]) for n in range(10)]
