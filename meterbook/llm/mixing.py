@@ -2,18 +2,23 @@
 
 A source that should give more words than it has first gives whole copies of every document. What
 is left of its target is met by a sample without replacement: documents are ranked by random odds
-divided by their inclusion odds, and the source takes a fixed number from the top.
+divided by their inclusion odds, and a number that is fixed before the draw is taken from the top.
+A fixed number of documents is not a fixed number of words, so each class of sizes has its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.tasks import spare_name, store
+from meterbook.llm.tasks import spare_name, store, temporary_tables
 
-# Ranks are first summed in so many bins, so that only one bin of a source has to be sorted.
-_BINS = 4096
+# Within a class, the longest document has at most 1.41 times the words of the shortest.
+_CLASSES_PER_DOUBLING = 2
+# Ranks are whole numbers, and the last one taken is found so many bits at a time.
+_RANK_BITS, _DIGIT_BITS = 60, 10
+_STRATUM = ("source", "size_class")
 
 
 def word_count(text: str = "text") -> Column:
@@ -22,7 +27,11 @@ def word_count(text: str = "text") -> Column:
 
 
 def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Add each document's ``size`` in words and its random ``draw``, a hash of id and text."""
+    """Add each document's ``size`` in words and its random ``draw``, a hash of id and text.
+
+    A null text has no words, and a null id is hashed like any other. Columns with the two names are
+    replaced, and an empty table stays empty.
+    """
     return docs.withColumns({"size": word_count(), "draw": _draw(seed)})
 
 
@@ -32,7 +41,7 @@ def _draw(seed: int) -> Column:
 
 
 def source_targets(
-    measured: DataFrame, weights: Sequence[float], total_share: float, most_copies: int
+    sized: DataFrame, weights: Sequence[float], total_share: float, most_copies: int
 ) -> DataFrame:
     """Per ``source``: its ``source_size``, and the ``target`` of words that it should give.
 
@@ -42,10 +51,7 @@ def source_targets(
     """
     if not weights or min(weights) <= 0:
         raise ValueError("weights must be positive")
-    sources = measured.groupBy("source").agg(
-        F.sum("size").alias("source_size"),
-        F.sum(_importance(F.col("size")) * F.col("size")).alias("moment"),
-    )
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
     weighted = sources.withColumns(
         {
@@ -63,7 +69,7 @@ def source_targets(
     weight_left = F.sum("weight").over(everything) - F.sum("weight").over(so_far) + F.col("weight")
     guessed = weighted.withColumn("level", words_left / weight_left)
     target = F.least("cap", F.max("level").over(everything) * F.col("weight"))
-    return guessed.select("source", "source_size", "moment", target.alias("target"))
+    return guessed.select("source", "source_size", target.alias("target"))
 
 
 def _importance(size: Column) -> Column:
@@ -74,11 +80,15 @@ def _importance(size: Column) -> Column:
     return F.ceil(F.sqrt(size))
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(_CLASSES_PER_DOUBLING * F.log2(size + 0.5)).cast("int")
+
+
 def _rank(size: Column, draw: Column, scale: Column) -> Column:
-    """Random odds over inclusion odds, mapped to 0..1. Certain documents rank 0."""
+    """Random odds over inclusion odds, mapped to whole numbers. Certain documents rank 0."""
     chance = F.least(scale * _importance(size), F.lit(1.0))
     against, in_favour = draw * (1 - chance), (1 - draw) * chance
-    return against / (against + in_favour)
+    return F.floor(against / (against + in_favour) * (2.0**_RANK_BITS - 2**_DIGIT_BITS))
 
 
 def plan_mix(
@@ -87,61 +97,123 @@ def plan_mix(
     total_share: float = 1.5,
     most_copies: int = 2,
 ) -> DataFrame:
-    """Per ``source``: its target, its ``whole`` copies, and the ``last_rank`` of its sample.
+    """Per ``source``: its target, its ``whole`` copies, and its ``strata`` by class of sizes.
 
-    The sample's size is fixed at the number of top-ranked documents whose words come nearest to
-    the rest of the target, so a source misses it by at most half a document. Rows with the same id
-    and text have one rank and count as one document here.
+    A stratum has the ``sample_size`` that brings the expected words nearest to the rest of the
+    target, which no draw affects, and the ``last_rank`` of that many. Rows with the same id and
+    text have one rank, so they are drawn together even if that overfills the sample.
     """
-    targets = source_targets(measured, weights, total_share, most_copies)
-    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    sources = store(
-        targets.withColumn("whole", whole)
-        .withColumn("rest", F.expr("target - whole * source_size"))
-        .withColumn("scale", F.expr("ifnull(try_divide(rest, moment), 0D)"))
-    )
-    ranked = (
-        _with_plan(measured.select("source", "size", "draw"), sources, "plan")
-        .where("size > 0 AND plan.rest > 0")
-        .withColumn("rank", _rank(F.col("size"), F.col("draw"), F.col("plan.scale")))
-        .select("source", "size", "rank", "plan.rest", F.floor(F.col("rank") * _BINS).alias("bin"))
-    )
-    bins = _with_words_before(ranked, "bin").where("before < rest AND rest <= before + size")
-    last_bins = store(bins.selectExpr("source", "bin AS last_bin", "rest - before AS rest"))
-    in_last_bin = (
-        _with_plan(ranked.drop("rest"), last_bins, "plan")
-        .where("bin = plan.last_bin")
-        .select("source", "size", "rank", "plan.rest")
-    )
-    cuts = _with_words_before(in_last_bin, "rank").groupBy("source").agg(
-        F.expr("max(rank) FILTER (WHERE before + size / 2 <= rest) AS last_taken"),
-        F.min("rank").alias("first_in_bin"),
-    )
-    # Where nothing of the last bin is taken, the cut lies just below it.
-    below_bin = f"(floor(cut.first_in_bin * {_BINS}) / {_BINS}D) * (1 - 1e-15D) - 1e-300D"
-    return store(
-        _with_plan(sources, cuts, "cut").selectExpr(
-            *("source", "source_size", "target", "whole", "scale"),
-            f"coalesce(cut.last_taken, {below_bin}, -1D) AS last_rank",
+    size = F.col("size")
+    classed = measured.select("source", _size_class(size).alias("size_class"), "size", "draw")
+    with temporary_tables(measured.sparkSession) as keep:
+        classes = classed.groupBy(*_STRATUM).agg(
+            F.count_if(size > 0).alias("documents"),
+            F.sum(size).alias("size"),
+            F.sum(_importance(size)).alias("importance"),
+            F.sum(_importance(size) * size).alias("moment"),
         )
-    )
+        classes = keep(classes)
+        whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+        sources = source_targets(classes, weights, total_share, most_copies)
+        sources = keep(sources.withColumn("whole", whole))
+        strata = keep(_sample_sizes(classes, sources))
+        entry = F.struct("size_class", F.struct("sample_size", "scale", "last_rank"))
+        cuts = _last_ranks(classed.where(size > 0), strata, keep).groupBy("source")
+        cuts = cuts.agg(F.map_from_entries(F.collect_list(entry)).alias("strata"))
+        return store(_with_plan(sources, cuts, "cut").select(*sources.columns, "cut.strata"))
+
+
+def _sample_sizes(classes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each stratum's ``sample_size``, and the ``scale`` that turns importance into chance.
+
+    A source's classes are settled from the longest documents down, so that the shorter ones make
+    up for what rounding has cost.
+    """
+
+    def settle(state: Column, own: Column) -> Column:
+        left, below = state["left"], state["size"] - own["size"]
 
+        def words(count: Column) -> Column:
+            expected = count * (own["moment"] / own["importance"])
+            return F.when(count < own["documents"], expected).otherwise(own["size"])
 
-def _with_words_before(ranked: DataFrame, order: str) -> DataFrame:
-    steps = ranked.groupBy("source", "rest", order).agg(F.sum("size").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("source").orderBy(order))
-    return steps.withColumn("before", so_far - F.col("size"))
+        def candidate(count: Column) -> Column:
+            count = F.least(F.greatest(count, F.lit(0)), own["documents"])
+            miss = F.greatest(words(count) - left, left - words(count) - below, F.lit(0))
+            return F.struct(miss.alias("miss"), F.abs(count - ideal).alias("off"), count.alias("n"))
+
+        ideal = left * own["importance"] / state["moment"]
+        count = F.least(candidate(F.floor(ideal)), candidate(F.ceil(ideal)))["n"]
+        stratum = F.struct(
+            own["size_class"].alias("size_class"),
+            count.alias("sample_size"),
+            (count / own["importance"]).alias("scale"),
+        )
+        return F.struct(
+            (left - words(count)).alias("left"),
+            below.alias("size"),
+            (state["moment"] - own["moment"]).alias("moment"),
+            F.array_append(state["strata"], stratum).alias("strata"),
+        )
+
+    listed = F.collect_list(F.struct("size_class", "documents", "size", "importance", "moment"))
+    by_source = (
+        classes.where("documents > 0")
+        .groupBy("source")
+        .agg(F.sort_array(listed, asc=False).alias("classes"), F.sum("moment").alias("moment"))
+    )
+    none = F.array().cast("array<struct<size_class: int, sample_size: long, scale: double>>")
+    start = F.struct(
+        F.expr("plan.target - plan.whole * plan.source_size").alias("left"),
+        F.col("plan.source_size").alias("size"),
+        "moment",
+        none.alias("strata"),
+    )
+    strata = F.aggregate("classes", start, settle)["strata"]
+    planned = _with_plan(by_source, sources, "plan").select("source", F.inline(strata))
+    return planned.where("sample_size > 0")
 
 
-def _with_plan(rows: DataFrame, per_source: DataFrame, name: str) -> DataFrame:
+def _last_ranks(classed: DataFrame, strata: DataFrame, keep: Callable) -> DataFrame:
+    """Add each stratum's ``last_rank``, found digit by digit without sorting its documents.
+
+    A pass counts the ranks that begin with the digits found so far by their next digit. So a window
+    sees one row for each digit, however large the stratum is.
+    """
+    kept, found = strata.columns, []
+    rank = _rank(F.col("size"), F.col("draw"), F.col("plan.scale"))
+    pending = strata.selectExpr("*", "sample_size AS wanted", "0L AS digits")
+    for shift in range(_RANK_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        bins = (
+            _with_plan(classed, pending, "plan", _STRATUM)
+            .select("plan.*", rank.alias("rank"))
+            .where(f"rank >> {shift + _DIGIT_BITS} = digits")
+            .groupBy(*kept, "wanted", F.expr(f"rank >> {shift} AS digits"))
+            .agg(*map(F.expr, ["count(*) AS count", "min(rank) AS first", "max(rank) AS last"]))
+        )
+        so_far = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("digits"))
+        bins = bins.withColumn("wanted", F.col("wanted") - so_far + F.col("count"))
+        last_bins = keep(bins.where("wanted BETWEEN 1 AND count"))
+        is_found = F.expr("wanted = count OR first = last")
+        found.append(last_bins.where(is_found).select(*kept, F.col("last").alias("last_rank")))
+        pending = last_bins.where(~is_found).select(*kept, "wanted", "digits")
+        if pending.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
+
+
+def _with_plan(
+    rows: DataFrame, plans: DataFrame, name: str, keys: Sequence[str] = ("source",)
+) -> DataFrame:
     """Add the row of each source as a struct. Spark broadcasts the sources while they are few."""
-    other = per_source.select(F.struct("*").alias(name))
-    return rows.join(other, F.col("source").eqNullSafe(F.col(f"{name}.source")), "left")
+    other = plans.select(F.struct("*").alias(name))
+    return rows.join(other, [F.col(key).eqNullSafe(F.col(name)[key]) for key in keys], "left")
 
 
 def _copies(size: Column, draw: Column, plan: Column) -> Column:
-    sampled = (size > 0) & (_rank(size, draw, plan["scale"]) <= plan["last_rank"])
-    return (plan["whole"] + sampled.cast("int")).cast("int")
+    stratum = F.try_element_at(plan["strata"], _size_class(size))
+    sampled = _rank(size, draw, stratum["scale"]) <= stratum["last_rank"]
+    return (plan["whole"] + sampled.eqNullSafe(True).cast("int")).cast("int")
 
 
 def allocate(measured: DataFrame, plan: DataFrame) -> DataFrame:
@@ -163,7 +235,11 @@ def allocate(measured: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
-    """The mixed corpus: each row, unchanged, as often as it is taken. See ``plan_mix``."""
+    """The mixed corpus: each row, unchanged, as often as it is taken. See ``plan_mix``.
+
+    Nulls and long or repeated rows fare as in ``allocate``. Other columns stay, whatever their
+    names, and an empty table stays empty.
+    """
     sizes = store(measure(docs.select("doc_id", "source", "text"), seed).drop("doc_id", "text"))
     name, copy = spare_name(docs, "plan"), spare_name(docs, "copy")
     planned = _with_plan(docs, plan_mix(sizes, **settings), name)

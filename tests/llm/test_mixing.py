@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from math import ceil, floor, log2, sqrt
 
 import pytest
 
@@ -59,6 +60,35 @@ def test_targets_are_shared_by_weight_and_met(spark, rows):
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1 and row.copies <= 2
 
 
+def test_the_sample_has_a_size_that_no_draw_changes_and_is_that_of_a_plain_sort(spark):
+    rng = random.Random(1)
+    made_up = [(n, "w " * rng.randint(0, 99), None, rng.choice("aaaaab")) for n in range(6000)]
+    docs, planned = documents(spark, made_up), []
+    for seed in range(2):
+        measured = mixing.measure(docs, seed)
+        plan, strata = mixing.plan_mix(measured, total_share=0.7), defaultdict(list)
+        sizes = {(p.source, c): s.sample_size for p in plan.collect() for c, s in p.strata.items()}
+        found = mixing.allocate(measured, plan).collect()
+        for row in (row for row in found if row.size):
+            strata[row.source, floor(2 * log2(row.size + 0.5))].append(row)
+        for key, members in strata.items():
+            count = sizes.get(key, 0)
+            scale = count / sum(ceil(sqrt(row.size)) for row in members)
+
+            def pareto_rank(row, scale=scale):
+                chance = min(scale * ceil(sqrt(row.size)), 1)
+                return row.draw / (1 - row.draw) * (1 - chance) / (chance or 1)
+
+            whole = floor(members[0].target / members[0].source_size)
+            extra = [row.copies - whole for row in sorted(members, key=pareto_rank)]
+            assert extra == [1] * count + [0] * (len(members) - count)
+        for source in "ab":
+            own = [row for row in found if row.source == source]
+            assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.01)
+        planned.append(sizes)
+    assert planned[0] == planned[1]
+
+
 def test_hand_worked_targets(spark):
     docs = documents(
         spark,
