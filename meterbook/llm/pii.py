@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from meterbook.llm import skip_chain
 from meterbook.llm.arrays import ranges, run_starts, scramble
 from meterbook.llm.pii_patterns import BASE_KINDS, CUE_WORD, HINT, Span, announced_spans, base_spans
-from meterbook.llm.tasks import annotate, first_rows
+from meterbook.llm.tasks import annotate, temporary_tables
 from meterbook.llm.words import Words, utf8
 
 KINDS = (*BASE_KINDS, "secret", "person")
@@ -71,8 +71,11 @@ def fit_tagger(
     """
     rows = labelled.where(F.length("text").between(1, sample_chars)).select("text", "spans")
     draw, has_spans = F.xxhash64("text"), F.coalesce(F.size("spans") > 0, F.lit(False))
-    draws = rows.select(has_spans.alias("has_spans"), draw.alias("draw")).distinct()
-    drawn = [row.draw for row in first_rows(draws, "has_spans", "draw", sample_rows).collect()]
+    with temporary_tables(rows.sparkSession) as keep:
+        draws = keep(rows.select(has_spans.alias("has_spans"), draw.alias("draw")).distinct())
+        classes = (draws.where(wanted).orderBy("draw") for wanted in ("has_spans", "NOT has_spans"))
+        drawn = [row.draw for ranked in classes for row in ranked.head(sample_rows)]
+    # This filter is applied where the texts are read, so only the chosen ones are labelled again.
     sample = rows.where(draw.isin(drawn)).groupBy("text").agg(F.max("spans").alias("spans"))
     sample = sample.toArrow().sort_by("text")
     tokens = _Tokens(sample["text"].combine_chunks())

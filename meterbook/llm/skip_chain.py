@@ -2,7 +2,8 @@
 
 Besides the edges between neighbouring tokens, skip edges join distant tokens that look alike, so
 that one clear mention lends its label to the others. The graph has loops; marginals come from
-loopy belief propagation, with all messages of a batch updated at once.
+loopy belief propagation, with all messages of a batch updated at once. A message that would hardly
+change stays as it is, so each document comes to rest by itself, whatever else is in its batch.
 """
 
 from dataclasses import dataclass
@@ -54,15 +55,18 @@ class Field:
                 _normalized(beliefs[sources] / messages[number ^ 1] @ table)
                 for number, (sources, _, table) in enumerate(routes)
             ]
-            pairs, kept = list(zip(messages, fresh, strict=True)), _DAMPING * bool(sweep)
-            change = max(np.abs(new - old).max(initial=0) for old, new in pairs)
-            messages = [kept * old + (1 - kept) * new for old, new in pairs]
+            share, at_rest = 1 - _DAMPING * bool(sweep), True
+            for old, new in zip(messages, fresh, strict=True):
+                change = new - old
+                moves = np.abs(change) @ np.ones(change.shape[1]) >= _TOLERANCE
+                old += (share * moves)[:, None] * change
+                at_rest &= not moves.any()
+            if at_rest:
+                break
             beliefs = evidence.copy()
             for (_, targets, _), message in zip(routes, messages, strict=True):
                 beliefs[targets] *= message
             beliefs = _normalized(beliefs)
-            if change < _TOLERANCE:
-                break
 
         expected = []
         for number in range(0, len(routes), 2):

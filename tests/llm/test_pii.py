@@ -64,6 +64,21 @@ def test_marginals_are_exact_without_loops():
     assert beliefs == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=2e-3)
 
 
+def test_a_documents_marginals_do_not_depend_on_its_batch():
+    rng = np.random.default_rng(1)
+    field = skip_chain.Field(rng.normal(size=(50, 3)), 2 * rng.normal(size=(2, 3, 3)))
+    tokens = rng.integers(0, 50, (20, 4))
+
+    def beliefs(rings):
+        first = 4 * np.arange(len(rings))
+        chain = (first[:, None] + np.arange(3)).ravel()
+        edges = (chain, chain + 1), (first, first + 3)
+        return field.marginals(skip_chain.Graph(rings.reshape(-1, 1), edges))[0]
+
+    alone = np.vstack([beliefs(ring[None]) for ring in tokens])
+    assert beliefs(tokens) == pytest.approx(alone, rel=1e-9)
+
+
 def name(seed):
     return f"{prose(seed, 1)}{prose(-seed, 1)}lin".capitalize()
 
@@ -155,3 +170,10 @@ def test_a_tagger_that_saw_nothing_adds_nothing(spark):
     blank = pii.fit_tagger(pii.label_by_rules(documents(spark, [])))
     assert tagged(spark, blank, []) == []
     assert tagged(spark, blank, ["Dr. Quentara Quentara a@b.c"]) == [[("email", "a@b.c")]]
+
+
+def test_of_equally_likely_kinds_the_first_wins(spark):
+    weights = np.tile([-9.0, 0, 0], (skip_chain.FEATURE_SLOTS, 1))
+    undecided = pii.Tagger(skip_chain.Field(weights, np.zeros((2, 3, 3))), ("secret", "person"))
+    found = pii.find_personal_data(documents(spark, [(1, "a Quentara")]), undecided, min_chance=0.4)
+    assert found.first().spans == [("secret", 2, 10)]
