@@ -14,7 +14,7 @@ A file holds a header and then these little-endian arrays:
     doc_ends    uint64  the number of ids up to each document's end
     sequence    symbol  the compressed ids
 
-Symbols take two bytes, or four if the shard has too many different ids for that.
+Symbols take two bytes, or four if the shard has too many of them for that.
 """
 
 import struct
@@ -58,40 +58,54 @@ class Grammar:
         return unfolded[ranges(starts[sequence], lengths[sequence])]
 
 
-def compress(ids: np.ndarray, min_gain: float = 0.05) -> tuple[Grammar, np.ndarray]:
-    """A grammar and a sequence that expands to the ids.
+def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
+    """A grammar and a sequence that expands to the ids. Passes go on until no pair pays.
 
-    Passes go on until one shortens the sequence by less than ``min_gain``, or symbols run out.
+    Where two symbols form a rare pair, no later symbols can form a frequent one. Such a joint is
+    closed, and a symbol between two closed joints is set aside, so late passes have little to read.
     """
     present = np.bincount(ids) > 0
     terminals = np.flatnonzero(present).astype(np.uint32)
-    symbol = np.uint16 if len(terminals) <= 3 * 2**14 else np.uint32
-    sequence = (np.cumsum(present) - 1).astype(symbol)[ids]
-    rules, lengths = [np.zeros((0, 2), symbol)], np.ones(len(terminals), np.uint32)
-    while len(sequence) > 1 and (room := int(np.iinfo(symbol).max) + 1 - len(lengths)):
-        before = len(sequence)
-        sequence, pairs = _replace_pairs(sequence, len(lengths), room)
+    rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(len(terminals), np.uint32)
+    sequence = (np.cumsum(present) - 1).astype(_symbol_for(len(terminals)))[ids]
+    places, is_open = np.arange(len(ids), dtype=np.int32), np.arange(len(ids)) < len(ids) - 1
+    settled = np.full(len(ids), -1, np.int32)
+    while len(sequence):
+        sequence, stays, is_open, pairs = _replace_pairs(sequence, is_open, len(lengths))
         rules.append(pairs)
         lengths = np.append(lengths, lengths[pairs].sum(axis=1, dtype=np.uint32))
-        if before - len(sequence) <= min_gain * before:
-            break
-    return Grammar(terminals, np.concatenate(rules), lengths), sequence
+        sequence, places, is_open = (np.compress(stays, a) for a in (sequence, places, is_open))
+        goes_on = (is_open | np.roll(is_open, 1)) & bool(len(pairs))
+        done, rest = np.flatnonzero(~goes_on), np.flatnonzero(goes_on)
+        settled[places[done]] = sequence[done]
+        sequence, places, is_open = sequence[rest], places[rest], is_open[rest]
+    symbol = _symbol_for(len(lengths))
+    grammar = Grammar(terminals, np.concatenate(rules).astype(symbol), lengths)
+    return grammar, np.compress(settled >= 0, settled).astype(symbol)
 
 
-def _replace_pairs(sequence: np.ndarray, first: int, room: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and the pairs that the symbols from ``first`` on replace."""
+def _symbol_for(count: int) -> type:
+    return np.uint16 if count <= 2**16 else np.uint32
+
+
+def _replace_pairs(sequence: np.ndarray, is_open: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+    """One pass over symbols, given whether the joint after each is open.
+
+    Returns the new symbols, which of them stay, whether the joints after them are still open, and
+    the pairs that the symbols from ``first`` on replace.
+    """
     bits = 8 * sequence.itemsize
     wide = sequence.astype(f"u{2 * sequence.itemsize}")
-    pairs = wide[:-1] << bits | wide[1:]
-    ordered = np.sort(pairs)
+    pairs = wide << bits | np.roll(wide, -1)
+    ordered = np.sort(np.compress(is_open, pairs))
     starts = run_starts(ordered)
     counts = np.diff(starts, append=len(ordered))
     frequent = np.flatnonzero(counts >= _LEAST_USES)
     # Ties go by hash: in order of value, a passage of ascending ids would lose one pair a pass.
     chosen = ordered[starts[frequent]]
-    chosen = chosen[np.lexsort([scramble(chosen.astype(np.uint64)), counts[frequent]])[-room:]]
+    chosen = chosen[np.lexsort([scramble(chosen.astype(np.uint64)), counts[frequent]])]
 
-    priority = _priorities(pairs, chosen)
+    priority, is_open = _priorities(pairs, is_open, chosen)
     wins = priority > 0
     wins[1:] &= priority[1:] > priority[:-1]
     wins[:-1] &= priority[:-1] > priority[1:]
@@ -100,15 +114,18 @@ def _replace_pairs(sequence: np.ndarray, first: int, room: int) -> tuple[np.ndar
     worthwhile = np.bincount(winners, minlength=len(chosen)) >= _LEAST_USES
     places, winners = places[worthwhile[winners]], winners[worthwhile[winners]]
 
-    replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
+    replaced = sequence.astype(_symbol_for(first + np.count_nonzero(worthwhile)))
     replaced[places] = (first - 1 + np.cumsum(worthwhile))[winners]
-    stays[places + 1] = False
+    stays = np.ones(len(sequence), bool)
+    stays[places + 1], is_open[places] = False, is_open[places + 1]
     rules = np.stack([chosen[worthwhile] >> bits, chosen[worthwhile]], axis=1)
-    return np.compress(stays, replaced), rules.astype(sequence.dtype)
+    return replaced, stays, is_open, rules.astype(sequence.dtype)
 
 
-def _priorities(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Each pair's place among the chosen ones, counted from 1; 0 if it is not to be replaced."""
+def _priorities(
+    pairs: np.ndarray, is_open: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each open pair's place among the chosen ones from 1 on, else 0; and whether it may be one."""
 
     def slot(values: np.ndarray) -> np.ndarray:
         bits = 8 * values.itemsize
@@ -117,14 +134,15 @@ def _priorities(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     # Of two pairs with the same slot, the rarer one waits for the next pass.
     table = np.zeros(2**_TABLE_BITS, np.int32)
     np.maximum.at(table, slot(chosen), np.arange(1, len(chosen) + 1, dtype=np.int32))
-    priority = table.take(slot(pairs))
+    priority = table.take(slot(pairs)) * is_open
+    is_open = priority > 0
     priority *= np.append(pairs[:1], chosen).take(priority) == pairs
     # A run of one symbol holds its pair at every position, but only every second one can go.
     repeats = np.flatnonzero((priority[1:] == priority[:-1]) & (priority[1:] > 0)) + 1
     runs = run_starts(repeats - np.arange(len(repeats)))
     depth = ranges(np.zeros(len(runs), np.int64), np.diff(runs, append=len(repeats)))
     priority[repeats[depth % 2 == 0]] = 0
-    return priority
+    return priority, is_open
 
 
 def encode_shard(doc_ids: pa.Array, doc_lengths: np.ndarray, ids: np.ndarray) -> bytes:

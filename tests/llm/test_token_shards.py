@@ -28,6 +28,15 @@ def test_the_most_frequent_pair_becomes_a_rule_and_rules_nest():
     assert sequence.tolist() == [5] * 5 + [4, 4, 1]
 
 
+def test_passes_go_on_past_small_gains_and_past_two_byte_symbols():
+    passage = np.arange(30_000, dtype=np.uint32)
+    ids = np.concatenate([*[passage] * 5, np.random.default_rng(0).permutation(20_000) + 30_000])
+    grammar, sequence = repair.compress(ids)
+    # The passage ends up as one symbol, and nothing else repeats.
+    assert (len(grammar.rules), len(sequence)) == (29_999, 5 + 20_000)
+    assert np.array_equal(grammar.expand(sequence), ids)
+
+
 @pytest.mark.parametrize("distinct", [1, 40_000, 70_000])
 def test_runs_and_large_alphabets_shrink_and_decode(distinct):
     ids = np.tile(np.arange(distinct, dtype=np.uint32) * 3, 420_000 // distinct)
