@@ -35,6 +35,13 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [tuple(row) for row in found] == [expected[url] for url in urls]
 
 
+def test_of_equally_long_rules_the_first_listed_wins(spark):
+    rules = [Rule(BLOCK, "a.net", "/"), Rule(ALLOW, "net", "/ab")]
+    page = pages(spark, [("http://a.net/abc", None)])
+    verdicts = [judge_urls(page, listed).first().verdict for listed in (rules, rules[::-1])]
+    assert verdicts == [BLOCK, ALLOW]
+
+
 def test_links_are_distinct_and_between_different_hosts(spark):
     html = linking("b.net", "B.net", "a.net") + "<A HREF=//c.net?x><a href='/d'><img src='//e.net'>"
     rows = [("http://a.net/", html * 20_000), ("http://a.net/2", html), (None, html)]
