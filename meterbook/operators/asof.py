@@ -42,21 +42,22 @@ def asof_join(
     match = F.col(right_time) if is_bare else F.struct(*added)
     by = [f"key_{place}" for place in range(len(keys))]
     named = [F.col(key).alias(name) for key, name in zip(keys, by, strict=True)]
-    in_bucket = span_number("at", int(bucket.total_seconds()))
+    in_bucket = span_number("at", int(bucket.total_seconds())).alias("bucket")
 
     asking = left.select(*named, F.col(left_time).alias("at"), F.struct("*").alias("row"))
-    offering = (
-        right.dropna(subset=[*keys, right_time])
-        .groupBy(*named, F.col(right_time).alias("at"))
-        .agg(nearest(match).alias("match"))
-    )
-    events = asking.unionByName(offering, allowMissingColumns=True).withColumn("bucket", in_bucket)
+    offering = right.dropna(subset=[*keys, right_time])
+    offering = offering.select(*named, F.col(right_time).alias("at"), match.alias("match"))
+    merged = offering.groupBy(*by, "at").agg(nearest("match").alias("match"))
+    events = asking.unionByName(merged, allowMissingColumns=True).select("*", in_bucket)
 
+    # Each side is summed up by itself, which happens where it is read and shuffles next to nothing.
+    asked = asking.groupBy(*by, in_bucket).agg(F.lit(None).alias("own"))
+    offered = offering.groupBy(*by, in_bucket).agg(nearest("match").alias("own"))
     beyond = Window.partitionBy(*by).orderBy(from_afar("bucket"))
     handed_on = (
-        events.where("bucket IS NOT NULL")
+        offered.union(asked.where("bucket IS NOT NULL"))
         .groupBy(*by, "bucket")
-        .agg(nearest("match").alias("own"))
+        .agg(nearest("own").alias("own"))
         .withColumn("match", nearest("own").over(beyond.rowsBetween(Window.unboundedPreceding, -1)))
         .drop("own")
     )

@@ -58,7 +58,10 @@ class Batches:
         folder = self.location(table, Part(batch, ""))
         rows.write.parquet(folder, partitionBy=list(table.partition_by))
         parts = self._parts_of(table, batch)
-        self._own[folder] = {self.location(table, part) for part in parts}
+        if parts:
+            self._own[folder] = {self.location(table, part) for part in parts}
+        else:
+            folders.remove_own(self.spark, folder)
         return parts
 
     def adopt(self, table: Table) -> list[Part]:
