@@ -1,10 +1,15 @@
 """Small numpy idioms for ragged data, hashing and compact shuffle payloads."""
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterator, Sequence
+from struct import Struct
 
 import numpy as np
 import zstandard
 
+# A packed column begins with its length and its number of bytes for each entry.
+_COLUMN_HEAD = Struct("<IB")
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
@@ -54,25 +59,41 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns of 64-bit integers as compressed bytes.
+def as_planes(columns: Sequence[np.ndarray]) -> bytes:
+    """Columns of whole numbers, with as many byte planes as each needs, compressed.
 
     Bytes of equal significance lie together, so small and repeated values take little room.
     """
-    planes = (np.asarray(c).astype("<u8").view(np.uint8).reshape(-1, 8).T for c in columns)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = []
-    for plane in planes:
-        parts += [compressor.compress(plane.tobytes())]
-        parts += [compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
+    for column in columns:
+        planes = (int(column.max(initial=0)).bit_length() + 7) // 8
+        planes = 8 if column.min(initial=0) < 0 else planes
+        parts.append(compressor.compress(_COLUMN_HEAD.pack(len(column), planes)))
+        for plane in range(planes):
+            parts.append(compressor.compress((column >> 8 * plane).astype(np.uint8)))
+            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, compressor.flush()])
 
 
+def from_planes(packed: bytes) -> Iterator[np.ndarray]:
+    """The columns that ``as_planes`` was given."""
+    source = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
+    while head := source.read(_COLUMN_HEAD.size):
+        length, planes = _COLUMN_HEAD.unpack(head)
+        column = np.zeros((length, 8), np.uint8)
+        for plane in range(planes):
+            column[:, plane] = np.frombuffer(source.read(length), np.uint8)
+        yield column.view("<i8").ravel()
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of 64-bit integers as compressed bytes."""
+    return as_planes([np.asarray(column).astype(np.int64, copy=False) for column in columns])
+
+
 def unpack(packed: bytes, width: int) -> np.ndarray:
     """The ``width`` columns that ``pack`` was given, as signed integers."""
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
-    planes = np.frombuffer(raw, np.uint8).reshape(width, 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(width, -1)
+    return np.concatenate(list(from_planes(packed))).reshape(width, -1)
 
 
 def pack_runs(owners: np.ndarray, *columns: np.ndarray) -> bytes:

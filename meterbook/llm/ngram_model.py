@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook import folders
-from meterbook.llm.arrays import offsets_of
+from meterbook.llm.arrays import as_planes, from_planes, offsets_of
 from meterbook.llm.ngram_nodes import Nodes
 from meterbook.llm.ngram_trie import Level, write_trie
-from meterbook.llm.ngrams import PAST, START, Grams, as_planes, from_planes
+from meterbook.llm.ngrams import PAST, START, Grams
 from meterbook.llm.tasks import (
     Batches,
     bundles,

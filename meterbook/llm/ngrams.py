@@ -1,25 +1,20 @@
 """Word n-grams as columns of numbers: cut from texts, put in order, and packed for a shuffle."""
 
-import io
 from collections.abc import Iterator, Sequence
 from itertools import batched
-from struct import Struct
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 
-from meterbook.llm.arrays import gaps, offsets_of, ranges, run_starts
+from meterbook.llm.arrays import as_planes, from_planes, gaps, offsets_of, ranges, run_starts
 from meterbook.llm.tasks import SLICE_BYTES, spans_of
 from meterbook.llm.words import Words
 
 # A word is known by a 63-bit hash. These stand past a text's end, before its start and at its end.
 PAST, START, END = 0, 1, 2
-# A packed column begins with its length and its number of bytes for each entry.
-_COLUMN_HEAD = Struct("<IB")
 
 
 class Grams(NamedTuple):
@@ -140,30 +135,6 @@ def renumbered(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return used, places[codes]
 
 
-def as_planes(columns: Sequence[np.ndarray]) -> bytes:
-    """Columns of whole numbers, with as many byte planes as each needs, compressed."""
-    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
-    for column in columns:
-        planes = (int(column.max(initial=0)).bit_length() + 7) // 8
-        planes = 8 if column.min(initial=0) < 0 else planes
-        parts.append(compressor.compress(_COLUMN_HEAD.pack(len(column), planes)))
-        for plane in range(planes):
-            parts.append(compressor.compress((column >> 8 * plane).astype(np.uint8)))
-            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, compressor.flush()])
-
-
-def from_planes(packed: bytes) -> Iterator[np.ndarray]:
-    """The columns that ``as_planes`` was given."""
-    source = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
-    while head := source.read(_COLUMN_HEAD.size):
-        length, planes = _COLUMN_HEAD.unpack(head)
-        column = np.zeros((length, 8), np.uint8)
-        for plane in range(planes):
-            column[:, plane] = np.frombuffer(source.read(length), np.uint8)
-        yield column.view("<i8").ravel()
-
-
 def _hashed(words: Words) -> np.ndarray:
     hashes = map(xxhash.xxh3_64_intdigest, words.distinct())
     return (np.fromiter(hashes, np.uint64, len(words.vocabulary)) >> 1).view(np.int64)

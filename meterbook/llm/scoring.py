@@ -20,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import deal, gaps, offsets_of, run_starts
+from meterbook.llm.arrays import as_planes, deal, from_planes, gaps, offsets_of, run_starts
 from meterbook.llm.ngram_model import BLOCK_BYTES, Model
 from meterbook.llm.ngram_trie import Trie
-from meterbook.llm.ngrams import START, Grams, as_planes, from_planes, in_order, renumbered
+from meterbook.llm.ngrams import START, Grams, in_order, renumbered
 from meterbook.llm.tasks import (
     Batches,
     bundles,
