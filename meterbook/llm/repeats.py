@@ -46,8 +46,8 @@ from meterbook.llm.segments import (
 from meterbook.llm.tasks import (
     Batches,
     bundles,
+    by_shard,
     columns_of,
-    grouped,
     map_batches,
     records,
     shard_count,
@@ -101,25 +101,29 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = 4096) ->
         F.col("doc_id").cast("long"), place, F.xxhash64("text").alias("text_hash"), "text"
     )
     row = F.xxhash64("place", "text_hash").alias("row")
+    per_shard = partial(_by_shard, shards)
     with temporary_tables(spark) as keep:
         anchors = texts.select(row, "text")
         anchors = map_batches(anchors, partial(_deal_anchors, cutter, shards), _PACKETS)
-        shared = keep(_by_shard(anchors, partial(_count, shards, frequent), _SHARED))
+        shared = keep(per_shard(anchors, partial(_count, shards, frequent), _SHARED))
         top = shared.where("shard IS NULL").orderBy(F.desc("count"), "frequent")
         top = top.select("frequent").limit(_MOST_FREQUENT).toArrow()["frequent"]
         split = spark.sparkContext.broadcast(np.sort(top.to_numpy()))
 
-        marks = _by_shard(shared.where("shard IS NOT NULL"), _gather_marks, _MARKS)
+        marks = per_shard(shared.where("shard IS NOT NULL"), _gather_marks, _MARKS)
         marked = texts.select("*", row).join(marks, "row")
         segments = map_batches(marked, partial(_deal_segments, cutter, shards, split), _PACKETS)
-        found = _by_shard(segments, partial(_search, cutter, shards), _PACKETS)
-        runs = store(_by_shard(found, _gather_runs, _RUNS))
+        found = per_shard(segments, partial(_search, cutter, shards), _PACKETS)
+        runs = store(per_shard(found, _gather_runs, _RUNS))
     joined = texts.join(runs, ["place", "text_hash"], "left").select("doc_id", "text", "runs")
     return map_batches(joined, partial(_cut_out, length), RESULT)
 
 
 def _by_shard(
-    packets: DataFrame, function: Callable[[Iterator[bytes]], Iterator[dict]], schema: pa.Schema
+    shards: int,
+    packets: DataFrame,
+    function: Callable[[Iterator[bytes]], Iterator[dict]],
+    schema: pa.Schema,
 ) -> DataFrame:
     """Apply a function to the packets of each shard."""
 
@@ -127,7 +131,7 @@ def _by_shard(
         for _, rows in groupby(records(batches), itemgetter("shard")):
             yield from function(map(itemgetter("packed"), rows))
 
-    return map_batches(grouped(packets.select(_PACKETS.names), "shard"), each_shard, schema)
+    return map_batches(by_shard(packets.select(_PACKETS.names), shards), each_shard, schema)
 
 
 def _shard_of(values: np.ndarray, shards: int) -> np.ndarray:
