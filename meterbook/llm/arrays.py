@@ -52,6 +52,15 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, places[found]
 
 
+def order_by_top_bits(keys: np.ndarray) -> np.ndarray:
+    """A stable order of 64-bit keys that ignores as many low bits as it takes to number them.
+
+    Sorting numbers is several times faster than sorting by them, and hashes rarely tie that far.
+    """
+    mask = (1 << len(keys).bit_length()) - 1
+    return np.sort(keys & ~mask | np.arange(len(keys))) & mask
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one. The constants are those of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

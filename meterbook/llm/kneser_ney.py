@@ -24,7 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.folders import make_folder, qualified
-from meterbook.llm.arrays import deal, gaps, look_up, pack, run_starts, scramble, unpack
+from meterbook.llm.arrays import (
+    deal,
+    gaps,
+    look_up,
+    order_by_top_bits,
+    pack,
+    run_starts,
+    scramble,
+    unpack,
+)
 from meterbook.llm.files import creating, exists, opened
 from meterbook.llm.tasks import (
     Batches,
@@ -39,7 +48,7 @@ from meterbook.llm.tasks import (
     store,
     temporary_tables,
 )
-from meterbook.llm.words import Words
+from meterbook.llm.words import word_hashes
 
 # This stands for a word before the first of a text and after the last.
 _BOUNDARY = 0
@@ -176,15 +185,21 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys.view(np.uint64) >> 32) * np.uint64(shards) >> 32).astype(np.int32)
 
 
+def _due(shards: np.ndarray, shard_total: int, turn: int, passes: int) -> np.ndarray:
+    """The places of those shards that one of several passes serves."""
+    return np.flatnonzero((np.arange(shard_total) % passes == turn).take(shards))
+
+
 def _bigram_keys(contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
     return scramble(scramble(contexts.view(np.uint64)) + followers.view(np.uint64)).view(np.int64)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts as keys, a boundary after each text, and how many each text has."""
-    words = Words.of(pc.ascii_lower(texts))
-    keys = np.insert(words.hashes().view(np.int64), words.bounds[1:][words.counts > 0], _BOUNDARY)
-    return keys, words.counts + (words.counts > 0)
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    counts = np.diff(bounds)
+    keys = np.insert(hashes.view(np.int64), bounds[1:][counts > 0], _BOUNDARY)
+    return keys, counts + (counts > 0)
 
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -232,15 +247,18 @@ def _by_language(batches: Batches) -> Iterator[tuple[str, list[pa.RecordBatch]]]
 def _count(model: Model, turn: int, passes: int, batches: Batches) -> Iterator[dict]:
     def bigrams_in(part: pa.RecordBatch) -> np.ndarray:
         words = _words(part["text"])[0]
-        bigrams = np.stack([np.roll(words, 1), words])
-        now = _shard_of(_bigram_keys(*bigrams), model.shards) % passes == turn
-        return bigrams.compress(now, axis=1)
+        before = np.roll(words, 1)
+        now = _due(_shard_of(_bigram_keys(before, words), model.shards), model.shards, turn, passes)
+        return np.stack([before[now], words[now]])
 
     for language, parts in _by_language(batches):
-        words, codes = _coded(np.hstack([bigrams_in(part) for part in parts]).ravel())
-        first, second = codes.reshape(2, -1)
-        pairs, counts = np.unique(first << 32 | second, return_counts=True)
-        contexts, followers = words[pairs >> 32], words[pairs & 0xFFFFFFFF]
+        bigrams = np.hstack([bigrams_in(part) for part in parts])
+        # Equal bigrams that this order leaves apart are merged in their shard.
+        order = order_by_top_bits(bigrams[0] >> 40 << 40 | bigrams[1] & 2**40 - 1)
+        bigrams = bigrams.take(order, axis=1)
+        starts = run_starts(*bigrams)
+        contexts, followers = bigrams.take(starts, axis=1)
+        counts = np.diff(starts, append=len(order))
         shards = _shard_of(_bigram_keys(contexts, followers), model.shards)
         dealt = deal(shards, contexts, followers, counts)
         yield columns_of([(language, s, _pack_bigrams(*rest)) for s, rest in dealt], _PACKETS)
@@ -428,7 +446,7 @@ def _ask(
     def asked_in(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         keys, counts = keys_of(part["text"])
         shards = _shard_of(keys, shard_total)
-        now = shards % passes == turn
+        now = _due(shards, shard_total, turn, passes)
         return shards[now], keys[now], np.repeat(part["text_key"].to_numpy(), counts)[now]
 
     for language, parts in _by_language(batches):
@@ -443,7 +461,7 @@ def _ask(
 
 def _pack_request(owners: np.ndarray, keys: np.ndarray) -> bytes:
     """Sorted keys take less room, and are found faster."""
-    starts, order = run_starts(owners), np.argsort(keys)
+    starts, order = run_starts(owners), order_by_top_bits(keys)
     runs = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(owners)))
     return _pack_coded(owners[starts], runs[order], gaps(keys[order]))
 

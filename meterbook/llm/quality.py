@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm import kneser_ney
-from meterbook.llm.arrays import sums_between
+from meterbook.llm.arrays import order_by_top_bits, sums_between
 from meterbook.llm.tasks import annotate, spare_name, store
 from meterbook.llm.words import NOT_WHITESPACE, Words, utf8
 
@@ -27,6 +27,8 @@ _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
 # The first byte of each character of a word: UTF-8 continues a character with 0x80 to 0xBF.
 _WORD_CHARACTERS = bytes(NOT_WHITESPACE[byte] and byte >> 6 != 2 for byte in range(256))
 _NOT_NEWLINE = bytes(byte != ord("\n") for byte in range(256))
+# The odd multiplier of Fibonacci hashing, negated so that it fits a signed word.
+_GOLDEN = 0x61C8864680B583EB
 _REPEATED_WORDS = 3
 # The standard deviation of a normal distribution, in median absolute deviations.
 _NORMAL_SPREAD = 1.4826
@@ -132,9 +134,18 @@ def _repeated_lines(lines: Words) -> np.ndarray:
 
 def _repeated_words(words: Words) -> np.ndarray:
     """Windows are numbered a word at a time, and those that are already unique are dropped."""
-    ids, remaining = words.ids.astype(np.int64), words.remaining()
-    starts = np.flatnonzero(remaining >= _REPEATED_WORDS)
-    windows = words.owners()[starts] * len(words.vocabulary) + ids[starts]
+    ids, owners = words.ids.astype(np.int64), words.owners()
+    starts = np.flatnonzero(words.remaining() >= _REPEATED_WORDS)
+    # Most windows differ from all others even in a few bits of a hash, and need no number.
+    hashes = owners
+    for step in range(_REPEATED_WORDS):
+        hashes = (hashes * _GOLDEN + np.roll(ids, -step)) * _GOLDEN
+    hashes = hashes[starts] >> 32 << 32
+    order = order_by_top_bits(hashes)
+    ties = np.diff(hashes[order], append=1) == 0
+    starts = starts[order[ties | np.roll(ties, 1)]]
+
+    windows = owners[starts] * len(words.vocabulary) + ids[starts]
     for step in range(1, _REPEATED_WORDS):
         windows = windows * len(words.vocabulary) + ids[starts + step]
         windows = pa.array(windows).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from meterbook.llm.arrays import offsets_of
+from meterbook.llm.arrays import offsets_of, ranges, scramble
 
 # What a word consists of: for each byte value, 1 if it belongs to words.
 NOT_WHITESPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
@@ -14,6 +14,7 @@ NOT_WHITESPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(
     byte > 0x7F or chr(byte).isdigit() or chr(byte).islower() for byte in range(256)
 )
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +31,37 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each run without white space, and the bounds between the texts' runs.
+
+    Words are hashed where they lie, eight bytes at a time, which is faster than listing them first.
+    """
+    data, offsets = utf8(texts)
+    raw = data.tobytes()
+    starts, ends = _edges(raw, offsets, NOT_WHITESPACE)
+    chunks = np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=1)
+
+    def mixed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        content = chunks[places] & _FIRST_BYTES[np.minimum(left, 8)]
+        return scramble(content ^ scramble(left.view(np.uint64)))
+
+    hashes, long = mixed(starts, ends - starts), np.flatnonzero(ends - starts > 8)
+    more = (ends[long] - starts[long] - 1) // 8
+    places = starts[long].repeat(more) + 8 * ranges(np.ones_like(more), more)
+    rest = mixed(places, ends[long].repeat(more) - places)
+    hashes[long] += np.add.reduceat(rest, offsets_of(more)[:-1])
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def _edges(raw: bytes, offsets: np.ndarray, word_bytes: bytes) -> np.ndarray:
+    """A row of the words' starts, and a row of their ends."""
+    inside = np.frombuffer(b"\0" + raw.translate(word_bytes) + b"\0", bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    # Where one text ends within a run and the next one begins, a word ends and another begins.
+    seams = np.unique(offsets[inside[offsets] & inside[offsets + 1]]).repeat(2)
+    return np.insert(edges, np.searchsorted(edges, seams), seams).reshape(-1, 2).T.copy()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Those of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -46,12 +78,7 @@ class Words:
         """Split texts into maximal runs of word bytes."""
         data, offsets = utf8(texts)
         raw, separators = data.tobytes(), bytes(b for b in range(256) if not word_bytes[b])
-        inside = np.frombuffer(b"\0" + raw.translate(word_bytes) + b"\0", bool)
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        # Where one text ends within a run and the next one begins, a word ends and another begins.
-        seams = np.unique(offsets[inside[offsets] & inside[offsets + 1]]).repeat(2)
-        edges = np.insert(edges, np.searchsorted(edges, seams), seams)
-        starts, ends = edges.reshape(-1, 2).T.copy()
+        starts, ends = _edges(raw, offsets, word_bytes)
         letters = np.frombuffer(raw.translate(None, separators), np.uint8)
         coded = byte_strings(letters, offsets_of(ends - starts)).dictionary_encode()
         bounds = np.searchsorted(starts, offsets)

@@ -132,6 +132,15 @@ def test_plentiful_junk_does_not_set_its_own_limit_and_copied_text_stays(spark,
     assert {row.doc_id for row in judged if row.kept} == set(range(len(sound)))
 
 
+def test_a_score_on_the_ends_of_its_band_is_kept(spark, tmp_path, monkeypatch):
+    def without_width(scored):
+        return scored.selectExpr("lang", "log_perplexity AS lowest", "log_perplexity AS highest")
+
+    monkeypatch.setattr(quality, "perplexity_bands", without_width)
+    docs = documents(spark, [(1, prose(0, 200))])
+    assert quality.judge_quality(docs, kneser_ney.train(docs, str(tmp_path), shards=2)).first().kept
+
+
 def test_an_empty_table_trains_and_judges(spark, tmp_path):
     docs = documents(spark, [])
     assert quality.judge_quality(docs, kneser_ney.train(docs, str(tmp_path))).collect() == []

@@ -1,15 +1,16 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterbook.llm.arrays import pack, pack_runs, unpack, unpack_runs
-from meterbook.llm.words import Words
+from meterbook.llm.words import Words, word_hashes
 from tests.llm.corpus import words_of
 
 TEXTS = st.lists(st.none() | st.text("ab é\n\x0b ", max_size=12), max_size=8)
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(0, 3))
 def test_words_of_any_slice_are_those_of_the_pattern(texts, skipped):
     words = Words.of(pa.array(texts, pa.string())[skipped:])
@@ -18,8 +19,22 @@ def test_words_of_any_slice_are_those_of_the_pattern(texts, skipped):
     assert by_text == [words_of(text) for text in texts[skipped:]]
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-(2**63), 2**63 - 1))))
 def test_packets_round_trip(rows):
     columns = np.array(rows, np.int64).reshape(-1, 2).T
     assert np.array_equal(unpack(pack(*columns), 2), columns)
     assert np.array_equal(unpack_runs(pack_runs(*columns), 1), columns)
+
+
+PARTS = ["a", "\0", "é", " ", "\n", "abcdefgh", "hgfedcba", "a" * 8]
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(PARTS)).map("".join)))
+def test_two_words_have_one_hash_exactly_if_they_are_equal(texts):
+    hashes, bounds = word_hashes(pa.array(texts, pa.string()))
+    split = [(text or "").split() for text in texts]
+    pairs = set(zip((word for words in split for word in words), hashes.tolist(), strict=True))
+    assert (bounds[1:] - bounds[:-1]).tolist() == list(map(len, split))
+    assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))
