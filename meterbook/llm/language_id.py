@@ -50,9 +50,15 @@ def learn_dictionaries(
     room = F.greatest(F.length("text") - excerpt_chars, F.lit(1))
     excerpt = F.substring("text", F.pmod("draw", room).cast("int") + 1, excerpt_chars)
     with temporary_tables(labelled.sparkSession) as keep:
-        drawn = keep(first_rows(usable.drop("text").distinct(), "lang", "draw", sample_rows))
-        if drawn.select("lang").distinct().count() > MOST_LANGUAGES:
+        draws = keep(usable.drop("text").distinct())
+        languages = keep(draws.groupBy("lang").count())
+        if languages.count() > MOST_LANGUAGES:
             raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+        # Hashes are spread evenly, so those far beyond the expected last place need not be ranked.
+        expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+        is_low = expected_place < 2 * sample_rows + 50
+        low = draws.join(F.broadcast(languages), "lang").where(is_low)
+        drawn = first_rows(low, "lang", "draw", sample_rows)
         sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
         rows = sample.groupBy("lang").agg(F.sort_array(F.collect_set(excerpt))).collect()
     return {lang: " ".join(texts).lower().encode() for lang, texts in sorted(rows)}
