@@ -51,6 +51,7 @@ def outcome(rows):
         queries.near_copy_groups,
         queries.repeated_passages,
         queries.archive_round_trip,
+        queries.text_scores,
     ],
 )
 def test_repeated_tasks_give_the_same_result(spark, data_dir, monkeypatch, query):
