@@ -9,7 +9,8 @@ into shards that need nothing from each other:
 3. The windows that repeat go back to their documents, and the bytes under them are cut out.
 
 Tasks merge what they hold before they shuffle it, so a heap of copies adds one entry per task to a
-shard. An anchor that is frequent all the same is split: its windows are dealt one by one.
+shard. An anchor that is frequent all the same is split by a second key into parts of bounded size,
+which are dealt, merged and sorted like any other anchor.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,16 +34,7 @@ from meterbook.llm.arrays import (
     unpack,
     unpack_runs,
 )
-from meterbook.llm.segments import (
-    ANCHOR,
-    DOC_ID,
-    START,
-    TEXT_HASH,
-    WINDOWS,
-    Cutter,
-    rehashed,
-    without_copies,
-)
+from meterbook.llm.segments import ANCHOR, DOC_ID, START, TEXT_HASH, WINDOWS, Cutter, without_copies
 from meterbook.llm.tasks import (
     Batches,
     bundles,
@@ -67,7 +59,7 @@ RESULT = pa.schema(
 )
 _PACKETS = pa.schema({"shard": pa.int32(), "packed": pa.binary()})
 # Either a packet of anchors that occur more than once, with their rows, or one frequent anchor.
-_SHARED = pa.schema([*_PACKETS, ("frequent", pa.int64()), ("count", pa.int64())])
+_SHARED = pa.schema([*_PACKETS, ("frequent", pa.int32())])
 _MARKS = pa.schema({"row": pa.int64(), "marks": pa.binary()})
 _RUNS = pa.schema({"place": pa.int64(), "text_hash": pa.int64(), "runs": pa.binary()})
 # The first byte of a packet says what it holds.
@@ -78,8 +70,9 @@ _SEGMENTS_PER_BLOCK = 200_000
 # Counting needs only a part of an anchor's hash: a false match costs time, not correctness.
 _COUNTED_BITS = 2**48 - 1
 _MARK_BITS = 2**32 - 1
-# Bounds the broadcast list of frequent anchors. Any beyond it just get a larger suffix array.
-_MOST_FREQUENT = 1_000_000
+# Frequent anchors are broadcast by these bits, which bounds the list at 64 MB and leaves none out.
+# A rare anchor with the same bits is split too, by every task alike.
+_SPLIT_BITS = 2**24 - 1
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = 4096) -> DataFrame:
@@ -106,9 +99,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = 4096) ->
         anchors = texts.select(row, "text")
         anchors = map_batches(anchors, partial(_deal_anchors, cutter, shards), _PACKETS)
         shared = keep(per_shard(anchors, partial(_count, shards, frequent), _SHARED))
-        top = shared.where("shard IS NULL").orderBy(F.desc("count"), "frequent")
-        top = top.select("frequent").limit(_MOST_FREQUENT).toArrow()["frequent"]
-        split = spark.sparkContext.broadcast(np.sort(top.to_numpy()))
+        often = shared.where("shard IS NULL").select("frequent").distinct().toArrow()
+        split = spark.sparkContext.broadcast(np.sort(often["frequent"].to_numpy()))
 
         marks = per_shard(shared.where("shard IS NOT NULL"), _gather_marks, _MARKS)
         marked = texts.select("*", row).join(marks, "row")
@@ -165,14 +157,13 @@ def _count(shards: int, frequent: int, packets: Iterator[bytes]) -> Iterator[dic
     order = np.argsort(anchors)
     firsts = run_starts(anchors[order])
     totals = np.add.reduceat(counts[order], firsts)
-    often = totals >= frequent
-    listed = zip(anchors[order[firsts[often]]].tolist(), totals[often].tolist(), strict=True)
-    yield columns_of([(None, None, *entry) for entry in listed], _SHARED)
+    often = anchors[order[firsts[totals >= frequent]]] & _SPLIT_BITS
+    yield columns_of([(None, None, bits) for bits in often.tolist()], _SHARED)
 
     shared = np.repeat(totals > 1, np.diff(firsts, append=len(order))) | (counts[order] == 0)
     shared = np.sort(order[shared])
     dealt = deal(_shard_of(rows[shared], shards), rows[shared], anchors[shared] & _MARK_BITS)
-    yield columns_of([(shard, pack_runs(*own), None, None) for shard, own in dealt], _SHARED)
+    yield columns_of([(shard, pack_runs(*own), None) for shard, own in dealt], _SHARED)
 
 
 def _gather_marks(packets: Iterator[bytes]) -> Iterator[dict]:
@@ -202,11 +193,11 @@ def _segments_of(cutter: Cutter, split: np.ndarray, batch: pa.RecordBatch) -> It
     documents = np.stack([batch[name].to_numpy() for name in ("place", "text_hash")])
     for cuts in cutter.cuts(data, offsets):
         cuts = cuts.take(look_up(marks, cuts.texts << 32 | cuts.anchors & _MARK_BITS)[0])
-        is_split = look_up(split, cuts.anchors & _COUNTED_BITS)[0]
-        whole, single = cuts.take(~is_split), cuts.take(is_split).singly()
+        is_split = look_up(split, (cuts.anchors & _SPLIT_BITS).astype(np.int32))[0]
+        whole, pairs = cuts.take(~is_split), cuts.take(is_split).in_pairs()
         for part, contents in (
             (whole, cutter.contents(data, whole)),
-            (single, rehashed(cutter.contents(data, single))),
+            (pairs, cutter.split_contents(data, pairs)),
         ):
             yield np.vstack([documents[:, part.texts], part.starts - offsets[part.texts], contents])
 

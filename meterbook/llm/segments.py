@@ -42,11 +42,13 @@ class Cuts(NamedTuple):
         """Some of the segments."""
         return Cuts(*(column[chosen] for column in self))
 
-    def singly(self) -> "Cuts":
-        """A segment for each window."""
-        each = self.take(np.repeat(np.arange(len(self.starts)), self.windows))
+    def in_pairs(self) -> "Cuts":
+        """Segments of at most two windows, paired by their distance from the anchor."""
+        owners = np.repeat(np.arange(len(self.starts)), self.windows)
         starts = ranges(self.starts, self.windows)
-        return each._replace(starts=starts, windows=np.ones(len(starts), np.int64))
+        firsts = run_starts(owners, (self.anchor_starts[owners] - starts) // 2)
+        windows = np.diff(firsts, append=len(starts))
+        return self.take(owners[firsts])._replace(starts=starts[firsts], windows=windows)
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,22 @@ class Cutter:
         flanks = data.take(places, mode="clip") * self._inside(steps, before, cuts.windows)
         return np.vstack([cuts.windows, before, cuts.anchors, flanks.view(np.int64).T])
 
+    def split_contents(self, data: np.ndarray, pairs: Cuts) -> np.ndarray:
+        """Like ``contents`` for segments ``in_pairs``, with a second key mixed into the anchor.
+
+        The key is the bytes that both windows of a pair would hold, so equal windows still have
+        equal anchors. It leaves one byte free at either end: however often an anchor occurs, at
+        most 257 * 257 distinct segments share a key.
+        """
+        before = (pairs.anchor_starts - pairs.starts) // 2 * 2
+        overlaps = pairs._replace(starts=pairs.anchor_starts - before, windows=0 * before)
+        keys = np.zeros(len(before), np.uint64)
+        for row in self.contents(data, overlaps):
+            keys = scramble(keys + row.astype(np.uint64))
+        contents = self.contents(data, pairs)
+        contents[ANCHOR - WINDOWS] = keys.view(np.int64)
+        return contents
+
     def _inside(self, steps: np.ndarray, before: np.ndarray, windows: np.ndarray) -> np.ndarray:
         after = self.flank + windows - 1 - before
         return (steps >= -before[:, None]) & (steps < after[:, None])
@@ -146,15 +164,6 @@ def without_copies(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return table[:, order[firsts]], places[:, later]
 
 
-def rehashed(contents: np.ndarray) -> np.ndarray:
-    """Contents of segments whose anchor is a hash of all that they hold."""
-    anchors = np.zeros(contents.shape[1], np.uint64)
-    for row in contents:
-        anchors = scramble(anchors + row.astype(np.uint64))
-    contents[ANCHOR - WINDOWS] = anchors.view(np.int64)
-    return contents
-
-
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each substring of a length, built from those of half the length."""
     covered = 8 if length >= 8 else 1

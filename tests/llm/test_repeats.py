@@ -2,12 +2,15 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterbook.llm.repeats import remove_repeats
+from meterbook.llm.segments import ANCHOR, Cutter, without_copies
 from meterbook.llm.suffix_array import suffix_array
+from meterbook.llm.words import utf8
 from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose
 
 
@@ -54,6 +57,54 @@ def test_removal_is_that_of_brute_force(spark, length, frequent):
     assert removal(docs, length=length, frequent=frequent) == plain_removal(texts, length)
 
 
+def split_segments(cutter, texts):
+    """The table of segments of some texts when every anchor counts as frequent."""
+    data, offsets = utf8(pa.array(texts))
+    tables = [np.zeros((cutter.table_rows, 0), np.int64)]
+    for pairs in (cuts.in_pairs() for cuts in cutter.cuts(data, offsets)):
+        places = [pairs.texts, pairs.texts, pairs.starts - offsets[pairs.texts]]
+        tables.append(np.vstack([*places, cutter.split_contents(data, pairs)]))
+    return np.hstack(tables)
+
+
+def windows_in(*tables):
+    runs = (run for table in tables for run in table.T.tolist())
+    return {(doc, start + step) for doc, _, start, count in runs for step in range(count)}
+
+
+def plain_repeats(texts, length):
+    first = {}
+    return {
+        (doc, start)
+        for doc, text in enumerate(texts)
+        for start in range(len(text) - length + 1)
+        if first.setdefault(text[start : start + length], (doc, start)) != (doc, start)
+    }
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.sampled_from([7, 16, 30, 100]),
+    st.lists(st.tuples(st.text("ab\x00", max_size=30), st.integers(0, 130)), min_size=1),
+)
+def test_a_second_key_never_parts_equal_windows(length, quotes):
+    texts = [edge + prose(0, 60)[:size] + edge[::-1] for edge, size in quotes]
+    cutter = Cutter(length)
+    distinct, later = without_copies(split_segments(cutter, texts))
+    assert windows_in(later, *cutter.repeated_windows(distinct)) == plain_repeats(texts, length)
+
+
+def test_the_parts_of_a_frequent_anchor_are_small_and_their_partial_copies_are_sorted():
+    rng, line, cutter = random.Random(0), prose(0, 60)[:92], Cutter(100)
+    edges = ["".join(rng.choices("abc", k=28)) for _ in range(2000)]
+    texts = [edge + line + rng.choice(edges) for edge in edges]
+    distinct, later = without_copies(split_segments(cutter, texts))
+    assert np.unique(distinct[ANCHOR], return_counts=True)[1].max() <= 4 * 4
+
+    merged, found = windows_in(later), windows_in(*cutter.repeated_windows(distinct))
+    assert found and found == plain_repeats(texts, 100) - merged
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     text = prose(0, 60)
     docs = documents(spark, [(None, text), (2, text), (2, text), (2, None)], partitions=4)
