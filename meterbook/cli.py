@@ -8,12 +8,14 @@ from datetime import date, timedelta
 
 from meterbook.operators.enrichment import Lookups
 from meterbook.plans import history, quarantine, reports
+from meterbook.plans.catch_up import catch_up_models
 from meterbook.plans.code_lists import load_csv_lists, store_lookups, stored_lookups
 from meterbook.plans.compaction import MIB, FileSizes, compact
 from meterbook.plans.publish import publish_daily_revenue
 from meterbook.plans.quality import check_codes
 from meterbook.plans.releases import published_figures, recent_releases
 from meterbook.plans.run import reconcile, run
+from meterbook.plans.seals import damaged_months
 from meterbook.plans.transform import build_models, check_models, offer_enriched, transform
 from meterbook.schemas import DAILY, MONTHLY, RAW, STAGED
 from meterbook.session import build_session
@@ -45,7 +47,8 @@ def _lookups(warehouse: Warehouse, args: argparse.Namespace) -> Lookups | None:
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Fetch and load a range of months, then transform and check."""
     source, landing = Source(warehouse.spark, args.source), Landing(warehouse.spark, args.landing)
-    options = {name: getattr(args, name) for name in ("force", "backfill", "strict", "quarantine")}
+    flags = "force", "backfill", "catch_up", "strict", "quarantine"
+    options = {name: getattr(args, name) for name in flags}
     with warehouse.release("run") if args.together else nullcontext(warehouse) as target:
         lookups = _lookups(target, args)
         report = run(target, source, landing, lookups, args.start, args.end, **options)
@@ -84,6 +87,22 @@ def _transform(warehouse: Warehouse, args: argparse.Namespace) -> str:
         return transform(draft, lookups, args.full_refresh, strict=args.strict).status
 
 
+def _catchup(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Seed, recompute just the months that have changed since the last catch-up, and check."""
+    with warehouse.release("catch up") as draft:
+        lookups = _lookups(draft, args)
+        done = catch_up_models(draft, lookups, strict=args.strict, quarantine=args.quarantine)
+    print(f"Recomputed: {', '.join(map(str, done.months)) or 'nothing'}")
+    return done.checks.status
+
+
+def _verify(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Read the months that a catch-up has sealed, and list those with lost or altered files."""
+    findings = damaged_months(warehouse)
+    findings.show(_SHOWN_ROWS, truncate=False)
+    return "succeeded" if findings.isEmpty() else "failed"
+
+
 def _rejudge(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Store the code lists, release the held trips that they allow and recall the others."""
     with warehouse.release("judge trips again") as draft:
@@ -152,8 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--prefix", default="", help="goes before the layers' catalog names")
     commands = parser.add_subparsers(required=True)
     add = {}
-    jobs = _run, _seed, _build, _check, _transform, _rejudge, _record, _publish
-    for action in (*jobs, _report, _sql, _asof, _rollback, _compact, _unused):
+    jobs = _run, _seed, _build, _check, _transform, _catchup, _rejudge, _record, _publish
+    for action in (*jobs, _report, _sql, _asof, _rollback, _compact, _verify, _unused):
         command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         add[action] = command.add_argument
@@ -163,12 +182,14 @@ def _parser() -> argparse.ArgumentParser:
     add[_run]("--start", metavar="YYYY-MM", help="without both bounds, this year is run")
     add[_run]("--end", metavar="YYYY-MM")
     add[_run]("--force", action="store_true", help="fetch and load months that are there")
-    add[_run]("--backfill", action="store_true", help="recompute just these months, however old")
+    scope = commands.choices["run"].add_mutually_exclusive_group().add_argument
+    scope("--backfill", action="store_true", help="recompute just these months, however old")
+    scope("--catch-up", action="store_true", help="fetch reissues and recompute what has changed")
     add[_run]("--together", action="store_true", help="publish loads and models as one release")
-    for action in (_run, _transform):
+    for action in (_run, _transform, _catchup):
         add[action]("--strict", action="store_true", help="publish only if all checks pass")
         add[action]("--quarantine", action="store_true", help="hold back trips that would fail")
-    for action in (_run, _seed, _transform, _rejudge):
+    for action in (_run, _seed, _transform, _catchup, _rejudge):
         add[action]("--lookups", help="a folder of CSV code lists to use instead of the standard")
     for action in (_build, _transform):
         add[action]("--full-refresh", action="store_true", help="rebuild the marts in full")

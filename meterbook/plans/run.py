@@ -4,6 +4,9 @@ It is meant to start on the 1st and 15th of each month without bounds, or by han
 A run keeps no notes of its own. It decides from the landing folder and the raw table alone,
 so starting it again after a failure finishes the work. Only a month that was being reloaded
 needs ``force``, since its old rows make it look finished.
+
+A catch-up run does keep notes, of the issues that it has loaded and of the months that are in step.
+It fetches what the source has reissued, recomputes what has changed, and never needs ``force``.
 """
 
 import logging
@@ -19,8 +22,10 @@ from meterbook.functions.times import utc_now
 from meterbook.operators.enrichment import Lookups
 from meterbook.operators.measures import revenue_by, total_revenue
 from meterbook.operators.planning import plan_months
+from meterbook.plans.catch_up import catch_up_models
 from meterbook.plans.fetch import find_offers
 from meterbook.plans.ingest import requested_months
+from meterbook.plans.issues import loaded_issues, note_issues
 from meterbook.plans.load import load_files, loaded_months
 from meterbook.plans.quarantine import transform_with_quarantine
 from meterbook.plans.transform import transform
@@ -66,6 +71,7 @@ def run(
     force: bool = False,
     *,
     backfill: bool = False,
+    catch_up: bool = False,
     strict: bool = False,
     quarantine: bool = False,
     now: datetime | None = None,
@@ -77,9 +83,14 @@ def run(
     With ``backfill`` exactly the available months of the range are recomputed instead.
     Without ``lookups`` the stored code lists stay.
 
+    With ``catch_up`` a month is also fetched unless an earlier such run has loaded the very issue
+    that the source now announces, and exactly the months that have changed are recomputed.
+
     A ``strict`` run publishes staging and marts only if they pass all checks, that of the payment
     codes included. ``quarantine`` is as strict, but first holds back the trips that would fail.
     """
+    if backfill and catch_up:
+        raise ValueError("a backfill is given its months and a catch-up finds them; choose one")
     now = now or utc_now()
     requested = requested_months(warehouse.spark, start_period, end_period, force, now)
     for layer in LAYERS:
@@ -89,6 +100,10 @@ def run(
     if not available:
         log.warning("The source offers none of the requested months; skipping the run")
         return RunReport("skipped", steps)
+    if catch_up:
+        steps = ingest_new_issues(warehouse, landing, steps, now)
+        _, checks = catch_up_models(warehouse, lookups, strict=strict, quarantine=quarantine)
+        return RunReport(checks.status, steps, checks.results)
     ingest(warehouse, landing, steps, now)
     months = available if backfill else None
     if quarantine:
@@ -125,6 +140,31 @@ def ingest(
         raise IngestError({Month.of_file(path): cause for path, cause in failures.items()})
 
 
+def ingest_new_issues(
+    warehouse: Warehouse, landing: Landing, steps: Collection[Step], loaded_at: datetime
+) -> list[Step]:
+    """Like ``ingest``, but fetch every offer that is not the issue on record; return the steps.
+
+    The loads and the record of their issues are one release, so they are undone together. A month
+    that fails keeps its old rows and its old record, and the next run fetches it again.
+    """
+    known, failures = loaded_issues(warehouse), {}
+    steps = [
+        step._replace(action="fetch") if step.order not in (None, known.get(step.month)) else step
+        for step in steps
+    ]
+    with warehouse.release("load new issues") as draft:
+        try:
+            ingest(draft, landing, steps, loaded_at)
+        except IngestError as error:
+            failures = error.failures
+        fetched = (step for step in steps if step.action == "fetch" and step.month not in failures)
+        note_issues(draft, {step.month: step.order for step in fetched})
+    if failures:
+        raise IngestError(failures)
+    return steps
+
+
 def reconcile(warehouse: Warehouse, steps: Collection[Step]) -> DataFrame:
     """For each month of a run, its action and what every layer now holds of it.
 

@@ -14,7 +14,7 @@ from meterbook.schemas import DAILY, MONTHLY, RAW
 from meterbook.sources.database import Database
 from meterbook.sources.landing import Landing, Source
 from meterbook.sources.lookups import standard_lookups
-from tests.support import as_dict, bag, trip, write_file
+from tests.support import as_dict, bag, spoil, trip, write_file
 
 
 class Site:
@@ -119,6 +119,29 @@ def test_a_failed_month_stops_the_transform_and_a_later_run_finishes(site):
     assert january < set(site.warehouse.read(RAW).inputFiles())
 
 
+def test_a_catch_up_run_fetches_just_the_reissues_until_they_are_loaded(site):
+    def catch_up():
+        return actions(site.run("2024-01", "2024-04", catch_up=True).steps)
+
+    for month in (1, 2, 3):
+        site.publish(f"2024-0{month}", month)
+    assert catch_up() == ["fetch", "fetch", "fetch", "unavailable"]
+
+    site.publish("2024-01", 5)
+    (site.folder / "source" / "cabs_2024-02.parquet").write_text("made-up garbage")
+    with pytest.raises(IngestError, match="2024-02"):
+        catch_up()
+    assert site.mart() == {"2024-01": 1, "2024-02": 2, "2024-03": 3}
+    site.publish("2024-02", 0)
+    assert catch_up() == ["skip", "fetch", "skip", "unavailable"]
+    assert site.mart() == {"2024-01": 5, "2024-03": 3}
+
+    labels = [site.warehouse.roll_back().label for _ in range(2)]
+    assert labels == ["catch up", "load new issues"]
+    assert catch_up() == ["skip", "fetch", "skip", "unavailable"]
+    assert site.mart() == {"2024-01": 5, "2024-03": 3}
+
+
 @pytest.fixture
 def command(site, capsys):
     where = ["--warehouse", site.warehouse.root, "--prefix", site.warehouse.prefix]
@@ -146,6 +169,17 @@ def test_quarantine_history_and_upkeep_from_the_command_line(site, command):
     assert "/raw/trips/batch=" in command("unused", "--days", "0")[1]
 
 
+def test_catching_up_and_verifying_from_the_command_line(site, command):
+    site.publish("2024-01", 2)
+    folders = ["--source", site.source.prefix, "--landing", site.landing.folder]
+    assert command("run", *folders, "--start", "2024-01", "--end", "2024-01", "--catch-up")[0] == 0
+    assert command("catchup") == (0, "Recomputed: nothing\n") and site.mart() == {"2024-01": 2}
+    assert command("verify")[0] == 0
+    spoil(site.warehouse.read(RAW).inputFiles())
+    code, shown = command("verify")
+    assert code == 1 and "raw.trips" in shown
+
+
 def test_the_command_line(site, command):
     site.publish("2024-01", 2, vendorid=3)
     folders = ["--source", site.source.prefix, "--landing", site.landing.folder]
