@@ -7,12 +7,13 @@ PageRank, computed together. A page that no rule decides takes the verdict of it
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.tasks import spare_name, store
+from meterbook.llm.tasks import spare_name, store, temporary_tables
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -83,36 +84,41 @@ def propagate(
     pass on. That is personalised PageRank up to a factor, scaled so that an unlinked seed keeps its
     weight and a threshold means the same on a graph of any size. Each step moves only the mass
     that arrived in the step before, until less than ``tolerance`` of the seeds' mass is in motion.
+    Every few steps their tables are summed and freed, so storage does not grow with the steps.
     """
-    both_ways = store(
-        links.selectExpr(
-            "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)"
+    with temporary_tables(links.sparkSession) as keep, ExitStack() as since_cut:
+
+        def until_cut(rows: DataFrame) -> DataFrame:
+            return since_cut.enter_context(temporary_tables(rows.sparkSession))(rows)
+
+        ways = "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)"
+        both_ways = until_cut(links.selectExpr(ways))
+        # Stored, so that Spark can split the join for a host that very many others link to.
+        degrees = until_cut(both_ways.groupBy("kind", "host").count())
+        moves = keep(
+            both_ways.join(degrees, ["kind", "host"]).selectExpr(
+                "kind", "host", "next", f"{damping}D / count AS share"
+            )
         )
-    )
-    # Stored, so that Spark can split the join for a host that very many others link to.
-    degrees = store(both_ways.groupBy("kind", "host").count())
-    moves = store(
-        both_ways.join(degrees, ["kind", "host"]).selectExpr(
-            "kind", "host", "next", f"{damping}D / count AS share"
-        )
-    )
-    start = seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").where("mass > 0")
-    moving = store(start.select("kind", "host", "mass"))
-    arrived = moving
-    for step in range(1, math.ceil(math.log(tolerance, damping)) + 1):
-        moving = store(
-            moving.join(moves, ["kind", "host"])
-            .groupBy("kind", F.col("next").alias("host"))
-            .agg(F.expr("sum(mass * share) AS mass"))
-        )
-        if moving.isEmpty():
-            break
-        arrived = arrived.union(moving)
-        if step % _STEPS_PER_CUT == 0:
-            arrived = store(arrived.groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
-    return arrived.groupBy("host").agg(
-        *(F.expr(f"sum(if(kind = '{kind}', mass, 0D)) AS {kind}") for kind in ("trust", "distrust"))
-    )
+        start = seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").where("mass > 0")
+        arrived = moving = until_cut(start.select("kind", "host", "mass"))
+        for step in range(1, math.ceil(math.log(tolerance, damping)) + 1):
+            passed_on = (
+                moving.join(moves, ["kind", "host"])
+                .groupBy("kind", F.col("next").alias("host"))
+                .agg(F.expr("sum(mass * share) AS mass"))
+            )
+            if step % _STEPS_PER_CUT:
+                moving = until_cut(passed_on)
+            else:
+                sums = arrived.groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+                with since_cut.pop_all():
+                    arrived, moving = until_cut(sums), until_cut(passed_on)
+            if moving.isEmpty():
+                break
+            arrived = arrived.union(moving)
+        scores = (f"sum(if(kind = '{kind}', mass, 0D)) AS {kind}" for kind in ("trust", "distrust"))
+        return store(arrived.groupBy("host").agg(*map(F.expr, scores)))
 
 
 def judge_urls(
@@ -133,7 +139,7 @@ def judge_urls(
     ruled = apply_rules(pages, rules)
     seeds = seeds_from_rules(ruled) if seeds is None else seeds
     name = spare_name(ruled, "scores")
-    scores = store(propagate(host_links(pages), seeds, **propagation))
+    scores = propagate(host_links(pages), seeds, **propagation)
     scores = scores.select(F.struct("*").alias(name))
     scored = ruled.join(scores, F.col("host") == F.col(name)["host"], "left").withColumns(
         {kind: F.coalesce(F.col(name)[kind], F.lit(0.0)) for kind in ("trust", "distrust")}

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from meterbook import folders
 from meterbook.llm.queries import URL_RULES, url_verdicts
 from meterbook.llm.url_filter import ALLOW, BLOCK, Rule, host_links, judge_urls, propagate
 
@@ -69,6 +70,23 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert scores == pytest.approx(exact, abs=1e-3)
 
 
+def test_the_tables_of_earlier_steps_are_freed(spark, monkeypatch):
+    made, stored, scratch_folder = [], [], folders.scratch_folder
+
+    def counting(*arguments):
+        made.append(scratch_folder(*arguments))
+        stored.append(sum(folders.exists(spark, folder) for folder in made))
+        return made[-1]
+
+    monkeypatch.setattr(folders, "scratch_folder", counting)
+    ring = spark.sql("VALUES ('a', 'b'), ('b', 'a') AS links(source, target)")
+    seeds = spark.sql("SELECT 'a' AS host, 1D AS trust, 0D AS distrust")
+    scores = dict(propagate(ring, seeds, 0.5, 1e-4).select("host", "trust").collect())
+    assert scores == pytest.approx({"a": 4 / 3, "b": 2 / 3}, abs=1e-4)
+    assert len(made) > 20 and max(stored) <= 9
+    assert [folder for folder in made if folders.exists(spark, folder)] == made[-1:]
+
+
 def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(spark):
     rows = [
         ("http://bad.com/x", linking("victim.net")),
