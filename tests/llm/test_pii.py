@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterbook.llm import pii, skip_chain
-from meterbook.llm.pii_patterns import base_spans
+from meterbook.llm.pii_patterns import announced_spans, base_spans
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 
 # Every address, number, name and secret in this file is made up for the tests.
@@ -154,6 +154,23 @@ def test_held_out_letters_are_tagged(spark, tagger):
     assert np.mean(right) >= 0.9
 
 
+@pytest.mark.parametrize(
+    ("kind", "wording"),
+    [("person", "Dr.\n{}"), ("person", "DR. {}"), ("secret", 'auth = "{}"')],
+)
+def test_the_field_finds_what_the_rules_that_taught_it_miss(spark, tagger, kind, wording):
+    seeds, texts, values = range(500, 600), [], []
+    for seed, rng in zip(seeds, map(random.Random, seeds), strict=True):
+        values.append(name(seed) if kind == "person" else f"{rng.getrandbits(128):x}")
+        parts = wording.format(values[-1]), name(seed + 1000), values[-1], name(seed + 2000)
+        texts.append(" ".join(f"{prose(rng.random(), 8, 'xc')} {part}" for part in parts))
+    assert not any(map(announced_spans, texts))
+    found = tagged(spark, tagger, texts)
+    right = sum(spans.count((kind, value)) for spans, value in zip(found, values, strict=True))
+    precision, recall = right / sum(map(len, found)), right / (2 * len(texts))
+    assert precision >= 0.95 and recall >= 0.95
+
+
 def test_base_spans_stay_and_clean_or_odd_texts_get_none(spark, tagger):
     data = "😀 é x@y.zz, 10.0.0.1; 4242 4242 4242 4242 or +1 (555) 010-0000."
     assert tagged(spark, tagger, [data, data, *ODD_TEXTS]) == [
