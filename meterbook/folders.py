@@ -1,9 +1,10 @@
 """Folders on any Hadoop file system, and scratch space in the cluster's shared folder."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,10 +51,15 @@ def claim(spark: SparkSession, location: str, content: bytes) -> bool:
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     write_bytes(spark, draft, content)
     (system, path), (_, hidden) = _resolve(spark, location), _resolve(spark, draft)
-    claimed = not system.exists(path) and system.rename(hidden, path)
-    if not claimed:
+    try:
+        if system.getUri().getScheme() == "file":
+            # In a mounted folder a rename would overwrite a rival's file. A link never does.
+            with suppress(OSError):
+                os.link(hidden.toUri().getPath(), path.toUri().getPath())
+                return True
+        return not system.exists(path) and system.rename(hidden, path)
+    finally:
         system.delete(hidden, False)
-    return claimed
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:

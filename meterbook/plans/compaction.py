@@ -21,6 +21,7 @@ from meterbook.operators.checksums import checksum
 from meterbook.schemas import FILE_MONTH, RAW, Table
 from meterbook.session import local_table
 from meterbook.sources.batches import Part, Partition
+from meterbook.sources.releases import Scope
 from meterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -123,7 +124,7 @@ def compact(warehouse: Warehouse, table: Table, sizes: FileSizes = FileSizes())
             failures[partition] = "the new files do not hold the same rows"
     sound = old.keys() - failures.keys()
     leaving, coming = (_all({p: parts.get(p, ()) for p in sound}) for parts in (old, new))
-    warehouse.exchange(table, leaving, coming, f"compact {table}")
+    warehouse.exchange(table, leaving, coming, f"compact {table}", Scope(same_rows=True))
     log.info("Compacted %d of the %d partitions of %s", len(sound), len(before), table)
     if failures:
         raise CompactionError(failures)

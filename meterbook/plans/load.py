@@ -1,7 +1,7 @@
 """Loading delivered months into the raw table."""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -22,6 +22,7 @@ from meterbook.sources.monthly_files import (
     open_files,
     rows_of,
 )
+from meterbook.sources.releases import Scope
 from meterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,9 @@ LOADS = Table(
     {"loaded_at": "timestamp_ntz", "file_name": "string", **_COUNTS, "pct_loaded": "decimal(4,1)"},
 )
 
+# Sees a delivery and its months before they are loaded, and names those to withhold, with a reason.
+Gate = Callable[[Warehouse, DataFrame, Collection[Month]], dict[Month, str]]
+
 
 class RowCountError(RuntimeError):
     """Months as read back do not have the rows that went into them, and were not published."""
@@ -57,14 +61,16 @@ def replace_months(
 
     The delivery is read once, and counted on its way to the writer. The months are published,
     together with their audit rows, only if the new files hold just as many rows; otherwise, or if
-    any step fails, nothing changes. A month without delivered rows is emptied.
+    any step fails, nothing changes. A month without delivered rows is emptied. Other months may
+    be loaded at the same time; of two loads of one month, the later to finish raises ConflictError.
     """
     if not months:
         return
     spark, wanted, passing = warehouse.spark, in_months(months), Observation()
     tallies = (F.count_if(in_months([month])).alias(str(month)) for month in months)
     new = as_raw(delivered.where(wanted), loaded_at).observe(passing, *tallies)
-    with warehouse.release(f"load {', '.join(map(str, months))}") as draft:
+    label = f"load {', '.join(map(str, months))}"
+    with warehouse.release(label, Scope(by_partition=True)) as draft:
         old = draft.read(RAW).where(wanted)
         steps = partial(rows_by_month, old), partial(draft.replace, RAW, new, months)
         displaced, _ = side_by_side(spark, steps)
@@ -90,37 +96,42 @@ def _audit_rows(spark: SparkSession, counts: dict[Month, tuple], loaded_at: date
 
 
 def load_files(
-    warehouse: Warehouse, paths: Iterable[str], loaded_at: datetime | None = None
+    warehouse: Warehouse,
+    paths: Iterable[str],
+    loaded_at: datetime | None = None,
+    gate: Gate | None = None,
 ) -> list[MonthlyFile]:
     """Let each landed file replace its month; return the files, failed ones with their error.
 
     All files go in one write. Damage that a file's footer does not show fails that write before
     anything changes, and the files are then tried by halves until only the bad ones are left.
-    A file has an error only if its month has kept all its old rows.
+    A file has an error only if its month has kept all its old rows, as one does that the ``gate``
+    withholds.
     """
     files = open_files(warehouse.spark, paths)
     readable = [file for file in files if not file.error]
-    errors = _load_together(warehouse, readable, loaded_at or utc_now())
+    errors = _load_together(warehouse, readable, loaded_at or utc_now(), gate)
     return [file._replace(error=errors.get(file.month, file.error)) for file in files]
 
 
 def _load_together(
-    warehouse: Warehouse, files: list[MonthlyFile], loaded_at: datetime
+    warehouse: Warehouse, files: list[MonthlyFile], loaded_at: datetime, gate: Gate | None
 ) -> dict[Month, str]:
     """Load the files and return the errors of those that failed."""
     if not files:
         return {}
     try:
-        rows = rows_of(warehouse.spark, files)
-        replace_months(warehouse, rows, [file.month for file in files], loaded_at)
+        rows, months = rows_of(warehouse.spark, files), [file.month for file in files]
+        withheld = gate(warehouse, rows, months) if gate else {}
+        replace_months(warehouse, rows, [m for m in months if m not in withheld], loaded_at)
     except (RowCountError, *SPARK_FAILURES) as failure:
         if len(files) == 1:
             log.error("Could not load %s: %s", files[0].path, cause_of(failure))
             return {files[0].month: cause_of(failure)}
         half = (len(files) + 1) // 2
-        errors = _load_together(warehouse, files[:half], loaded_at)
-        return errors | _load_together(warehouse, files[half:], loaded_at)
-    return {}
+        errors = _load_together(warehouse, files[:half], loaded_at, gate)
+        return errors | _load_together(warehouse, files[half:], loaded_at, gate)
+    return withheld
 
 
 def reload_outcomes(warehouse: Warehouse, paths: Iterable[str]) -> DataFrame:

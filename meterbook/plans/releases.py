@@ -14,8 +14,9 @@ from meterbook.operators.enrichment import Lookups
 from meterbook.plans.load import replace_months
 from meterbook.plans.quality import CheckRun
 from meterbook.plans.transform import MODELS, transform
-from meterbook.schemas import FILE_MONTH, RAW, Table
+from meterbook.schemas import FILE_MONTH, LOOKUP_TABLES, RAW, Table
 from meterbook.session import local_table
+from meterbook.sources.releases import Scope
 from meterbook.sources.warehouse import Warehouse
 
 _RELEASES = {
@@ -50,9 +51,11 @@ def publish_months(
     """Let delivered rows replace their months in raw, staging and both marts, as one release.
 
     Readers see none of it before all is written, and one ``roll_back`` undoes all of it. The files
-    of other months are not touched. If ``strict``, it is published only if all checks pass.
+    of other months are not touched, and those months may be published at the same time as long as
+    the code lists stay. If ``strict``, it is published only if all checks pass.
     """
-    with warehouse.release(f"publish {', '.join(map(str, months))}") as draft:
+    scope = Scope(by_partition=True, relies_on=tuple(map(str, LOOKUP_TABLES)))
+    with warehouse.release(f"publish {', '.join(map(str, months))}", scope) as draft:
         replace_months(draft, delivered, months, loaded_at)
         return transform(draft, None, months=months, strict=strict)
 
