@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from contextlib import nullcontext
+from dataclasses import asdict
 from datetime import date, timedelta
 
 from meterbook.operators.enrichment import Lookups
@@ -17,6 +18,7 @@ from meterbook.plans.releases import published_figures, recent_releases
 from meterbook.plans.run import reconcile, run
 from meterbook.plans.seals import damaged_months
 from meterbook.plans.transform import build_models, check_models, offer_enriched, transform
+from meterbook.plans.vetting import Tolerance, latest_vettings
 from meterbook.schemas import DAILY, MONTHLY, RAW, STAGED
 from meterbook.session import build_session
 from meterbook.sources.database import Database
@@ -33,6 +35,7 @@ _REPORTS = {
     "published": lambda stored: published_figures(stored).orderBy("year_month", "table_name"),
     "held": lambda stored: quarantine.held_by_reason(stored).orderBy("year_month", "reasons"),
     "releases": recent_releases,
+    "vetted": lambda stored: latest_vettings(stored).orderBy("year_month"),
 }
 
 
@@ -44,11 +47,20 @@ def _lookups(warehouse: Warehouse, args: argparse.Namespace) -> Lookups | None:
     return None
 
 
+def _limit(text: str) -> tuple[str, float]:
+    """One limit of a tolerance, written as in lost=2.5."""
+    name, _, percent = text.partition("=")
+    if name not in (names := asdict(Tolerance())) or not float(percent) >= 0:
+        raise argparse.ArgumentTypeError(f"give a percentage for one of {', '.join(names)}")
+    return name, float(percent)
+
+
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Fetch and load a range of months, then transform and check."""
     source, landing = Source(warehouse.spark, args.source), Landing(warehouse.spark, args.landing)
     flags = "force", "backfill", "catch_up", "strict", "quarantine"
     options = {name: getattr(args, name) for name in flags}
+    options["tolerance"] = None if args.vet is None else Tolerance(**dict(args.vet))
     with warehouse.release("run") if args.together else nullcontext(warehouse) as target:
         lookups = _lookups(target, args)
         report = run(target, source, landing, lookups, args.start, args.end, **options)
@@ -186,6 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     scope("--backfill", action="store_true", help="recompute just these months, however old")
     scope("--catch-up", action="store_true", help="fetch reissues and recompute what has changed")
     add[_run]("--together", action="store_true", help="publish loads and models as one release")
+    add[_run](
+        "--vet",
+        nargs="*",
+        type=_limit,
+        metavar="LIMIT=PERCENT",
+        help=f"withhold files that change their month too much; by default {Tolerance()}",
+    )
     for action in (_run, _transform, _catchup):
         add[action]("--strict", action="store_true", help="publish only if all checks pass")
         add[action]("--quarantine", action="store_true", help="hold back trips that would fail")

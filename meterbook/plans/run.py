@@ -12,6 +12,7 @@ It fetches what the source has reissued, recomputes what has changed, and never
 import logging
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,10 @@ from meterbook.plans.catch_up import catch_up_models
 from meterbook.plans.fetch import find_offers
 from meterbook.plans.ingest import requested_months
 from meterbook.plans.issues import loaded_issues, note_issues
-from meterbook.plans.load import load_files, loaded_months
+from meterbook.plans.load import Gate, load_files, loaded_months
 from meterbook.plans.quarantine import transform_with_quarantine
 from meterbook.plans.transform import transform
+from meterbook.plans.vetting import Tolerance, vet
 from meterbook.schemas import DAILY, FILE_MONTH, LAYERS, MONTHLY, RAW, STAGED
 from meterbook.session import local_table
 from meterbook.sources.landing import FetchError, Landing, Order, Source
@@ -74,6 +76,7 @@ def run(
     catch_up: bool = False,
     strict: bool = False,
     quarantine: bool = False,
+    tolerance: Tolerance | None = None,
     now: datetime | None = None,
 ) -> RunReport:
     """Bring the months from ``start_period`` to ``end_period``, or of this year, into the marts.
@@ -88,6 +91,7 @@ def run(
 
     A ``strict`` run publishes staging and marts only if they pass all checks, that of the payment
     codes included. ``quarantine`` is as strict, but first holds back the trips that would fail.
+    With a ``tolerance``, a file that would change its month by more than that fails to load.
     """
     if backfill and catch_up:
         raise ValueError("a backfill is given its months and a catch-up finds them; choose one")
@@ -100,11 +104,12 @@ def run(
     if not available:
         log.warning("The source offers none of the requested months; skipping the run")
         return RunReport("skipped", steps)
+    gate = partial(vet, tolerance=tolerance) if tolerance else None
     if catch_up:
-        steps = ingest_new_issues(warehouse, landing, steps, now)
+        steps = ingest_new_issues(warehouse, landing, steps, now, gate)
         _, checks = catch_up_models(warehouse, lookups, strict=strict, quarantine=quarantine)
         return RunReport(checks.status, steps, checks.results)
-    ingest(warehouse, landing, steps, now)
+    ingest(warehouse, landing, steps, now, gate)
     months = available if backfill else None
     if quarantine:
         checks = transform_with_quarantine(warehouse, lookups, months)
@@ -125,7 +130,11 @@ def plan_run(
 
 
 def ingest(
-    warehouse: Warehouse, landing: Landing, steps: Collection[Step], loaded_at: datetime
+    warehouse: Warehouse,
+    landing: Landing,
+    steps: Collection[Step],
+    loaded_at: datetime,
+    gate: Gate | None = None,
 ) -> None:
     """Fetch and load as planned. A month's failure is raised after the others are done."""
     failures: dict[str, str] = {}
@@ -134,14 +143,18 @@ def ingest(
     except FetchError as error:
         failures.update(error.failures)
     due = [landing.path(s.order.landed_name) for s in steps if s.action in ("fetch", "reuse")]
-    files = load_files(warehouse, [path for path in due if path not in failures], loaded_at)
+    files = load_files(warehouse, [path for path in due if path not in failures], loaded_at, gate)
     failures.update({file.path: file.error for file in files if file.error})
     if failures:
         raise IngestError({Month.of_file(path): cause for path, cause in failures.items()})
 
 
 def ingest_new_issues(
-    warehouse: Warehouse, landing: Landing, steps: Collection[Step], loaded_at: datetime
+    warehouse: Warehouse,
+    landing: Landing,
+    steps: Collection[Step],
+    loaded_at: datetime,
+    gate: Gate | None = None,
 ) -> list[Step]:
     """Like ``ingest``, but fetch every offer that is not the issue on record; return the steps.
 
@@ -155,7 +168,7 @@ def ingest_new_issues(
     ]
     with warehouse.release("load new issues") as draft:
         try:
-            ingest(draft, landing, steps, loaded_at)
+            ingest(draft, landing, steps, loaded_at, gate)
         except IngestError as error:
             failures = error.failures
         fetched = (step for step in steps if step.action == "fetch" and step.month not in failures)

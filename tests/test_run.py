@@ -169,6 +169,23 @@ def test_quarantine_history_and_upkeep_from_the_command_line(site, command):
     assert "/raw/trips/batch=" in command("unused", "--days", "0")[1]
 
 
+def test_a_truncated_reissue_is_withheld_until_it_is_tolerated(site, command):
+    catch_up = ["run", "--source", site.source.prefix, "--landing", site.landing.folder]
+    catch_up += ["--start", "2024-01", "--end", "2024-02", "--catch-up", "--vet"]
+    site.publish("2024-01", 10)
+    assert command(*catch_up)[0] == 0
+    site.publish("2024-01", 4)
+    site.publish("2024-02", 2)
+    with pytest.raises(IngestError, match="^2024-01: withheld: 60.00% lost$"):
+        command(*catch_up)
+    assert bag(site.warehouse.read(RAW), "file_month") == {(1,): 10, (2,): 2}
+    assert "60.00" in command("report", "vetted")[1]
+    with pytest.raises(SystemExit):
+        command(*catch_up, "missing=60")
+    assert command(*catch_up, "lost=60")[0] == 0
+    assert site.mart() == {"2024-01": 4, "2024-02": 2}
+
+
 def test_catching_up_and_verifying_from_the_command_line(site, command):
     site.publish("2024-01", 2)
     folders = ["--source", site.source.prefix, "--landing", site.landing.folder]
