@@ -5,11 +5,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import materialize
 from meterbook.functions.times import seconds_between
 from meterbook.operators.asof import asof_join
 from meterbook.operators.quantiles import exact_quantiles
+from meterbook.operators.queues import pair_in_turn, queue_states
 from meterbook.sources.dataset import Dataset
 
+# The quietest hour, at which one day's shifts end and the next day's begin.
+SHIFT_CHANGE_HOUR = 4
+
+_RANK = ["location_id", "shift_date"]
 _ZONE_HOUR = ["location_id", "hour_of_day"]
 _LEVELS = {"median_wait_seconds": Fraction(1, 2), "p90_wait_seconds": Fraction(9, 10)}
 
@@ -32,10 +38,53 @@ def fare_waits(trips: DataFrame) -> DataFrame:
 
 def waits_by_zone_and_hour(trips: DataFrame) -> DataFrame:
     """Per zone and hour of the day: dropoffs, those never served, and exact quantiles of waits."""
+    return _by_zone_and_hour(fare_waits(trips))
+
+
+def rank_states(trips: DataFrame, shift_change_hour: int = SHIFT_CHANGE_HOUR) -> DataFrame:
+    """Each zone as a cab rank: dropoffs join its line, and each pickup takes the foremost cab.
+
+    The columns are those of ``queue_states``. Cabs that still wait at the change of shifts leave,
+    so each ``shift_date`` begins with an empty line.
+    """
+    ends = (
+        "struct(dropoff_location_id AS location_id, dropoff_datetime AS at, 1 AS joined)",
+        "struct(pickup_location_id AS location_id, pickup_datetime AS at, 0 AS joined)",
+    )
+    events = trips.selectExpr(f"inline(array({', '.join(ends)}))")
+    shift = f"date(at - INTERVAL {shift_change_hour:d} HOURS) AS shift_date"
+    return queue_states(events.selectExpr("*", "1 - joined AS called", shift), _RANK)
+
+
+def ranks_by_zone_and_hour(
+    trips: DataFrame, shift_change_hour: int = SHIFT_CHANGE_HOUR
+) -> DataFrame:
+    """Like ``waits_by_zone_and_hour``, if cabs wait their turn and a fare takes only one of them.
+
+    A zone where a fare comes every minute is a poor place to wait if forty cabs are ahead. Added
+    are the hour's ``pickups``, the ``pickups_without_cab`` for which one had to come empty from
+    elsewhere, and the ``longest_line`` that any moment with a pickup or dropoff left.
+    """
+    states = materialize(rank_states(trips, shift_change_hour))
+    waits = pair_in_turn(states, _RANK).select(
+        "location_id",
+        F.col("joined_at").alias("dropoff_datetime"),
+        F.col("rows").alias("dropoffs"),
+        seconds_between("joined_at", "served_at").alias("wait_seconds"),
+    )
+    demand = states.groupBy("location_id", F.hour("at").alias("hour_of_day")).agg(
+        F.sum("called").alias("pickups"),
+        F.expr("sum(called - served) AS pickups_without_cab"),
+        F.max("waiting").alias("longest_line"),
+    )
+    both = _by_zone_and_hour(waits).join(demand, _ZONE_HOUR, "right")
+    return both.fillna(0, ["dropoffs", "unserved"])
+
+
+def _by_zone_and_hour(waits: DataFrame) -> DataFrame:
     counts = (
-        fare_waits(trips)
-        .withColumns({"hour_of_day": F.hour("dropoff_datetime"), "value": F.col("wait_seconds")})
-        .groupBy(*_ZONE_HOUR, "value")
+        waits.withColumn("hour_of_day", F.hour("dropoff_datetime"))
+        .groupBy(*_ZONE_HOUR, F.col("wait_seconds").alias("value"))
         .agg(F.sum("dropoffs").alias("dropoffs"))
         .withColumn("frequency", F.expr("if(value IS NULL, 0, dropoffs)"))
     )
@@ -46,3 +95,8 @@ def waits_by_zone_and_hour(trips: DataFrame) -> DataFrame:
 def next_fare_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait from a dropoff to the next pickup in its zone, by zone and hour of the day."""
     return waits_by_zone_and_hour(Dataset(spark, data_dir).trips())
+
+
+def cab_rank_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waits, lines and shortages of cabs by zone and hour, if each zone is served in turn."""
+    return ranks_by_zone_and_hour(Dataset(spark, data_dir).trips())
