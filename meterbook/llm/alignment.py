@@ -31,6 +31,9 @@ ALIGNMENTS = pa.schema(
     dict.fromkeys(["n_a", "n_b", "n_groups", "n_links"], pa.int64())
     | {"groups": pa.string(), "pairs": pa.list_(pa.int64()), "pair_links": pa.list_(pa.int32())}
 )
+TOKEN_LINKS = pa.schema(
+    dict.fromkeys(["ids_a", "ids_b", "at_a", "at_b", "overlaps", "cuts"], pa.list_(pa.int32()))
+)
 SUPPORT = pa.schema({"n_best": pa.int64(), "count_sum": pa.int64()})
 
 # A pair is one number: the A id, and below it the B id in so many bits.
@@ -60,22 +63,29 @@ class Links(NamedTuple):
     is_cut: np.ndarray
 
 
-def align(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
+def align(docs: DataFrame, file_a: str, file_b: str, *, with_links: bool = False) -> DataFrame:
     """Encode a space and each whole ``text`` with two vocabularies, and add how the tokens align.
 
     ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` are counts. ``groups`` spells the ids group by
     group, as in ``a1,a2|b1;a3|b2,b3``. ``pairs`` lists the distinct linked id pairs in order, and
     ``pair_links`` how many links each has. The strings of special tokens are plain text.
 
+    ``with_links`` adds the six lists that a training step needs to carry values from token to
+    token. ``ids_a`` and ``ids_b`` are the tokens. For each link in text order, ``at_a`` and
+    ``at_b`` are its places in those, from 0, and ``overlaps`` the bytes that the two tokens share.
+    ``cuts`` are the byte offsets at which groups end, the leading space counted.
+
     A text has no tokens, and so zeros, an empty string and empty lists, if it is null or empty or
     if either side's tokens do not spell it. Each row is aligned by itself, however long, repeated
-    or not. Columns with those seven names are replaced, and an empty table stays empty.
+    or not. Columns with the added names are replaced, and an empty table stays empty.
     """
     files = VocabularyFile.read(file_a), VocabularyFile.read(file_b)
     if max(len(open_vocabulary(file).spellings) for file in files) > 2**ID_BITS:
         raise ValueError(f"a vocabulary may have at most {2**ID_BITS} ids")
     shared = docs.sparkSession.sparkContext.broadcast(files)
-    return annotate_batches(docs, F.col("text"), partial(_align_texts, shared), ALIGNMENTS)
+    schema = pa.unify_schemas([ALIGNMENTS, TOKEN_LINKS]) if with_links else ALIGNMENTS
+    describe = partial(_align_texts, shared, with_links=with_links)
+    return annotate_batches(docs, F.col("text"), describe, schema)
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
@@ -141,13 +151,13 @@ def merge_in_lockstep(a: Tokens, b: Tokens) -> Links:
     return Links(at_a, places - at_a, is_cut[places])
 
 
-def _align_texts(files: Broadcast, texts: pa.Array) -> Iterator[dict]:
+def _align_texts(files: Broadcast, texts: pa.Array, with_links: bool = False) -> Iterator[dict]:
     a, b = map(open_vocabulary, files.value)
     for start, end in spans_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1, _BLOCK_BYTES):
-        yield from _align_block(a, b, texts[start:end])
+        yield from _align_block(a, b, texts[start:end], with_links)
 
 
-def _align_block(a: Vocabulary, b: Vocabulary, texts: pa.Array) -> Iterator[dict]:
+def _align_block(a: Vocabulary, b: Vocabulary, texts: pa.Array, with_links: bool) -> Iterator[dict]:
     coded, bounds = spaced_words(texts, a.by_words and b.by_words)
     in_a, in_b = a.encode(coded.dictionary), b.encode(coded.dictionary)
     words, counts = coded.indices.to_numpy(), np.diff(bounds)
@@ -160,8 +170,9 @@ def _align_block(a: Vocabulary, b: Vocabulary, texts: pa.Array) -> Iterator[dict
         starts = bounds[first : last + 1] - bounds[first]
         lanes = np.union1d(starts, np.arange(0, len(chosen), _LANE_WORDS))
         sides = _tokens(a, in_a, chosen, lanes), _tokens(b, in_b, chosen, lanes)
-        id_count = max(len(a.spellings), len(b.spellings))
-        yield _describe(*sides, np.searchsorted(lanes, starts), id_count)
+        merged = *sides, merge_in_lockstep(*sides), np.searchsorted(lanes, starts)
+        columns = _describe(*merged, max(len(a.spellings), len(b.spellings)))
+        yield columns | _list_links(*merged) if with_links else columns
 
 
 def _tokens(side: Vocabulary, encoded: Encoded, words: np.ndarray, lanes: np.ndarray) -> Tokens:
@@ -172,9 +183,8 @@ def _tokens(side: Vocabulary, encoded: Encoded, words: np.ndarray, lanes: np.nda
     return Tokens(ids, np.cumsum(side.widths[ids]), offsets_of(counts)[lanes])
 
 
-def _describe(a: Tokens, b: Tokens, first_lanes: np.ndarray, id_count: int) -> dict:
+def _describe(a: Tokens, b: Tokens, links: Links, first_lanes: np.ndarray, id_count: int) -> dict:
     """The columns of the documents that begin at these lanes."""
-    links = merge_in_lockstep(a, b)
     bounds_a, bounds_b = a.lanes[first_lanes], b.lanes[first_lanes]
     bounds = np.searchsorted(links.a, bounds_a)
     keys = (np.arange(len(bounds) - 1) << 2 * ID_BITS).repeat(np.diff(bounds))
@@ -193,6 +203,28 @@ def _describe(a: Tokens, b: Tokens, first_lanes: np.ndarray, id_count: int) -> d
     }
 
 
+def _list_links(a: Tokens, b: Tokens, links: Links, first_lanes: np.ndarray) -> dict:
+    """The tokens, links and cuts of those documents, each counted from its own beginning."""
+
+    def lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(bounds, values.astype(np.int32))
+
+    bounds_a, bounds_b = a.lanes[first_lanes], b.lanes[first_lanes]
+    bounds = np.searchsorted(links.a, bounds_a)
+    owners = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+    # The links tile the bytes: each begins where the one before it ends.
+    edges = np.append(0, np.minimum(a.ends[links.a], b.ends[links.b]))
+    ends = edges[1:] - edges[bounds][owners]
+    return {
+        "ids_a": lists(bounds_a, a.ids),
+        "ids_b": lists(bounds_b, b.ids),
+        "at_a": lists(bounds, links.a - bounds_a[owners]),
+        "at_b": lists(bounds, links.b - bounds_b[owners]),
+        "overlaps": lists(bounds, np.diff(edges)),
+        "cuts": lists(offsets_of(links.is_cut)[bounds], ends[links.is_cut]),
+    }
+
+
 @lru_cache(maxsize=2)
 def _numerals(id_count: int) -> pa.Array:
     """Each id in decimal, three times: before a comma, before a bar and before a semicolon."""

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from meterbook.llm import alignment, queries
-from meterbook.llm.alignment import ALIGNMENTS, align, count_pairs, weigh_links
+from meterbook.llm.alignment import ALIGNMENTS, TOKEN_LINKS, align, count_pairs, weigh_links
 from meterbook.llm.token_shards import tokenizer_file
 from meterbook.llm.vocabularies import VocabularyFile
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
@@ -32,19 +32,29 @@ def tokenizers():
     return a, SentencePieceProcessor(model_file=FILES[1])
 
 
-def plain_alignment(text):
-    """The counts, groups and links of a text that is encoded whole, found byte by byte."""
+def plain_sides(text):
+    """The ids and byte lengths of each side's tokens, for a text that is encoded whole."""
     a, b = tokenizers()
     in_a, ids_b = a.encode(f" {text}", add_special_tokens=False), b.encode(text or "")
     pieces = [b.id_to_piece(n).replace("▁", " ") for n in ids_b]
     bytes_b = [bytes.fromhex(p[3:5]) if re.fullmatch("<0x..>", p) else p.encode() for p in pieces]
     if not text or b"".join(bytes_b) != f" {text}".encode():
-        return (0, 0, 0, 0), "", []
+        return [([], [])] * 2
     # A byte-level entry has one character for each byte.
-    sides = [(in_a.ids, list(map(len, in_a.tokens))), (ids_b, list(map(len, bytes_b)))]
+    return [(in_a.ids, list(map(len, in_a.tokens))), (ids_b, list(map(len, bytes_b)))]
+
+
+def owners_and_cuts(sides):
+    """Each side's token at every byte, and the offsets that are borders on both sides."""
     owners = [[n for n, size in enumerate(sizes) for _ in range(size)] for _, sizes in sides]
-    links = [(sides[0][0][i], ids_b[j]) for i, j in set(zip(*owners, strict=True))]
-    cuts = sorted(set.intersection(*({0, *accumulate(sizes)} for _, sizes in sides)))
+    return owners, sorted(set.intersection(*({0, *accumulate(sizes)} for _, sizes in sides)))
+
+
+def plain_alignment(text):
+    """The counts, groups and links of a text, found byte by byte."""
+    (ids_a, _), (ids_b, _) = sides = plain_sides(text)
+    owners, cuts = owners_and_cuts(sides)
+    links = [(ids_a[i], ids_b[j]) for i, j in set(zip(*owners, strict=True))]
     groups = ";".join(
         "|".join(
             ",".join(map(str, ids[owner[start] : owner[end - 1] + 1]))
@@ -52,7 +62,7 @@ def plain_alignment(text):
         )
         for start, end in pairwise(cuts)
     )
-    return (len(in_a), len(ids_b), len(cuts) - 1, len(links)), groups, links
+    return (len(ids_a), len(ids_b), len(cuts) - 1, len(links)), groups, links
 
 
 def plain_results(texts):
@@ -80,6 +90,19 @@ def test_odd_and_repeated_rows_against_plain_python(spark, most_broadcast):
     )
 
 
+def test_listed_links_and_cuts_are_those_found_byte_by_byte(spark):
+    docs = documents(spark, numbered(TEXTS * 2)).selectExpr("*", "'replaced' AS cuts")
+    found = align(docs, *FILES, with_links=True).collect()
+    assert len(found) == 2 * len(TEXTS)
+    for row in found:
+        owners, cuts = owners_and_cuts(sides := plain_sides(row.text))
+        links = [(*link, shared) for link, shared in Counter(zip(*owners, strict=True)).items()]
+        assert [row.ids_a, row.ids_b] == [ids for ids, _ in sides] and row.cuts == cuts[1:]
+        assert list(zip(row.at_a, row.at_b, row.overlaps, strict=True)) == links
+    blank = align(documents(spark, [(1, None)]), *FILES, with_links=True)
+    assert blank.select(TOKEN_LINKS.names).collect() == [([],) * 6]
+
+
 def test_pairs_that_tie_are_all_best(spark):
     pairs = count_pairs(align(documents(spark, [(1, "2015"), (2, "2015 of 2015")]), *FILES))
     (year,) = tokenizers()[0].encode(" 2015").ids
