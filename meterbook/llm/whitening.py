@@ -5,12 +5,14 @@ scatter, whose eigenvectors are found locally. Multiplying the blocks by the sca
 then gives coordinates that are uncorrelated and of unit variance.
 """
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook import folders
 from meterbook.llm.row_blocks import RowBlocks
 
 # The scatter and the whitening matrix are local, and take at most 134 MB each.
@@ -38,6 +40,57 @@ class Whitening:
         return self.variances / self.total_variance
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs to know of some vectors: their count, mean and centred scatter.
+
+    Those of two tables add up to those of both, so a growing collection is refitted by reading only
+    its new rows, and another number of components takes no read at all.
+    """
+
+    count: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def open(cls, spark: SparkSession, file: str) -> "Moments":
+        """The moments that ``save`` has stored."""
+        with np.load(io.BytesIO(folders.read_bytes(spark, file))) as stored:
+            return cls(int(stored["count"]), stored["mean"], stored["scatter"])
+
+    def save(self, spark: SparkSession, file: str) -> None:
+        """Store them exactly, in a new file."""
+        content = io.BytesIO()
+        np.savez(content, count=self.count, mean=self.mean, scatter=self.scatter)
+        folders.write_bytes(spark, file, content.getvalue())
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """Only the means' difference is squared, which stays accurate far from the origin."""
+        width, count = max(len(self.mean), len(other.mean)), self.count + other.count
+        first, second = self._padded(width), other._padded(width)
+        shift, share = second.mean - first.mean, second.count / max(count, 1)
+        between = np.outer(shift, shift) * (first.count * share)
+        return Moments(count, first.mean + shift * share, first.scatter + second.scatter + between)
+
+    def whitening(self, components: int | None = None) -> Whitening:
+        """The principal axes, as ``fit_whitening`` describes them."""
+        count, mean = self.count, self.mean
+        if not len(mean):
+            return Whitening(count, mean, np.zeros((0, 0)), np.zeros(0), 0.0)
+        covariance = self.scatter / count
+        variances, axes = np.linalg.eigh(covariance)
+        # Below this, a variance is what rounding leaves of none.
+        rounding = np.finfo(float).eps * 4 * len(mean)
+        noise = max(variances[-1] * rounding, (np.abs(mean).max() * rounding) ** 2)
+        kept = np.flatnonzero(variances > noise)[::-1][:components]
+        signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(mean))])
+        return Whitening(count, mean, (axes * signs)[:, kept], variances[kept], covariance.trace())
+
+    def _padded(self, width: int) -> "Moments":
+        zeros = 0, width - len(self.mean)
+        return Moments(self.count, np.pad(self.mean, zeros), np.pad(self.scatter, zeros))
+
+
 def is_finite(column: str) -> Column:
     """Whether a vector is there and all its entries are finite numbers."""
     vector, infinity = F.col(column).cast("array<double>"), float("inf")
@@ -57,6 +110,20 @@ def column_sums(vectors: DataFrame, column: str) -> tuple[int, list]:
     return empty + found.get(0, [0])[0], [found[pos][1] for pos in range(len(found))]
 
 
+def measure_moments(vectors: DataFrame, column: str = "embedding") -> Moments:
+    """The moments of the vectors that ``fit_whitening`` uses; of an empty table, those of none."""
+    rows = _as_rows(vectors, column, F.lit(True))
+    count, sums = column_sums(rows, "vector")
+    mean = np.array(sums, float) / max(count, 1)
+    if not sums:
+        return Moments(count, mean, np.zeros((0, 0)))
+    blocks = RowBlocks(rows, mean)
+    try:
+        return Moments(count, mean, blocks.scatter())
+    finally:
+        blocks.discard()
+
+
 def fit_whitening(
     vectors: DataFrame, column: str = "embedding", components: int | None = None
 ) -> Whitening:
@@ -67,22 +134,7 @@ def fit_whitening(
     falling variance, and none along which nothing varies: so a table with one vector or none gives
     no axis. Each axis has its largest entry positive; among equal variances, any basis may come.
     """
-    rows = _as_rows(vectors, column, F.lit(True))
-    count, sums = column_sums(rows, "vector")
-    mean = np.array(sums, float) / max(count, 1)
-    if not sums:
-        return Whitening(count, mean, np.zeros((0, 0)), np.zeros(0), 0.0)
-    blocks = RowBlocks(rows, mean)
-    covariance = blocks.scatter() / count
-    blocks.discard()
-
-    variances, axes = np.linalg.eigh(covariance)
-    # Below this, a variance is what rounding leaves of none.
-    rounding = np.finfo(float).eps * 4 * len(mean)
-    noise = max(variances[-1] * rounding, (np.abs(mean).max() * rounding) ** 2)
-    kept = np.flatnonzero(variances > noise)[::-1][:components]
-    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(mean))])
-    return Whitening(count, mean, (axes * signs)[:, kept], variances[kept], covariance.trace())
+    return measure_moments(vectors, column).whitening(components)
 
 
 def whiten(vectors: DataFrame, whitening: Whitening, column: str = "embedding") -> DataFrame:

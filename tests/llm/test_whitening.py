@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterbook.llm import queries, row_blocks
-from meterbook.llm.whitening import fit_whitening, identity_error, whiten
+from meterbook.llm.whitening import Moments, fit_whitening, identity_error, measure_moments, whiten
 from tests.support import NAN
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
@@ -42,6 +42,23 @@ def test_many_blocks_and_slabs_far_from_the_origin_against_numpy(spark, monkeypa
     assert identity_error(whitened, 6) < 1e-8
 
 
+def test_saved_moments_and_those_of_new_rows_add_up_to_a_fit_of_all(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(90, 4)) @ rng.normal(size=(4, 4)) + [1e7, 1e7, 1e7, 0]
+    # The earlier vectors are shorter, and lie elsewhere.
+    points[:30] = (points[:30] + 5) * [1, 1, 1, 0]
+    file = f"{tmp_path}/moments.npz"
+    measure_moments(embeddings(spark, points[:30, :3].tolist())).save(spark, file)
+    later, none = (measure_moments(embeddings(spark, v)) for v in (points[30:].tolist(), BROKEN))
+    assert not (none + none).whitening().variances.size
+
+    fitted = (none + Moments.open(spark, file) + later + none).whitening(3)
+    covariance = np.cov(points.T, bias=True)
+    assert fitted.count == 90 and fitted.mean == pytest.approx(points.mean(axis=0), rel=1e-12)
+    assert fitted.variances == pytest.approx(np.linalg.eigvalsh(covariance)[:0:-1])
+    assert fitted.matrix.T @ covariance @ fitted.matrix == pytest.approx(np.eye(3), abs=1e-7)
+
+
 @pytest.mark.parametrize(
     ("vectors", "variances", "lengths"),
     [
