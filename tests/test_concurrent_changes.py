@@ -80,6 +80,17 @@ def test_a_compaction_hides_no_change_of_rows(warehouse, other, items):
     assert stored(warehouse) == [(1, 1), (1, 2)]
 
 
+def test_a_table_that_is_relied_on_may_be_compacted_but_not_changed(warehouse, other, items):
+    derived, scope = Table("marts", "derived", ITEMS.columns), Scope(relies_on=(str(ITEMS),))
+    with pytest.raises(ConflictError, match="items"), warehouse.release("first", scope) as draft:
+        draft.append(derived, items((1, 1)))
+        other.append(ITEMS, items((2, 1)))
+    with warehouse.release("second", scope) as draft:
+        draft.append(derived, items((2, 2)))
+        assert any(outcome.rewritten for outcome in compact(other, ITEMS))
+    assert bag(warehouse.read(derived)) == {(2, 2): 1}
+
+
 def test_a_writer_that_loses_its_number_takes_the_next(warehouse, other, items, monkeypatch):
     claim = folders.claim
 
