@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.folders import materialize
+from meterbook.folders import materialize, scratch_folder
 from meterbook.models.features import TRAINING_END, picked_up_before
 from meterbook.sources.dataset import Dataset
 
@@ -48,12 +48,26 @@ def tip_probabilities(trips: DataFrame, training_end: datetime = TRAINING_END) -
             maxIter=30,
             tol=1e-5,
         )
-        scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(later))
+        model = _without_summary(trips.sparkSession, regression.fit(hasher.transform(cells)))
+        scored = model.transform(hasher.transform(later))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
     shown = ["vendor_id", "pickup_datetime", "pickup_location_id", "payment_type"]
     return scored.select(*shown, "tipped", "probability")
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model as read back from scratch space, which is fit to be sent to tasks.
+
+    A newly fitted one holds the session in its training summary, and a session cannot be
+    serialized once it has observed a metric, as every load does.
+    """
+    path = f"{scratch_folder(spark, 'model')}/tipping"
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
+
+
 def predict_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips from 2025 on, with their chance of a tip as learned from earlier trips."""
     return tip_probabilities(Dataset(spark, data_dir).trips())

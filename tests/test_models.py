@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from meterbook.folders import materialize
@@ -96,6 +97,17 @@ def test_tip_probabilities_beat_the_overall_share(trips):
     assert ((result.tipped - result.probability) ** 2).mean() < 0.65 * naive
 
 
+def test_tips_are_predicted_in_a_session_that_has_observed_a_metric(spark):
+    session, passing = spark.newSession(), Observation()
+    session.range(3).observe(passing, F.count("*").alias("rows")).collect()
+    assert passing.get == {"rows": 3}
+    habits = [trip(), trip(payment_type=2, tip_amount=0.0)] * 50
+    rows = trips_frame(session, [*habits, trip(LATER), trip(LATER, payment_type=2)])
+    # Stored rows are scored by tasks; local ones would not need the model to be sent anywhere.
+    chances = as_dict(tipping.tip_probabilities(materialize(rows)), "payment_type", "probability")
+    assert chances[1] > 0.5 > chances[2]
+
+
 def test_a_heap_of_copies_does_not_rule_the_tip_model(spark, city):
     heap = trips_frame(spark, [trip("2024-12-01 09:00", tip_amount=0.0)] * 1500)
     by_card = tipping.tip_probabilities(city.union(heap)).where("payment_type = 1")
