@@ -13,6 +13,7 @@ from meterbook.functions.periods import month_number, year_month
 from meterbook.operators.joins import candidates_for, join_on_keys
 from meterbook.operators.staging import breaks, is_valid, nan_to_null
 from meterbook.schemas import FILE_MONTH, TRIP_FIELDS
+from meterbook.session import small_tasks
 from meterbook.sources.dataset import Dataset
 
 # The fields that identify a ride whatever was charged for it.
@@ -30,7 +31,8 @@ def repeats(raw: DataFrame) -> DataFrame:
     """Each trip that occurs more than once: its copies, their files, and how many are staged."""
     # Counting distinct months would shuffle the whole table twice. With a bit for each month,
     # 64 to a word, the same aggregation that counts the copies also counts their files.
-    numbers = sorted(row[0] for row in raw.select(month_number()).distinct().collect()) or [0]
+    sizes = dict(raw.groupBy(month_number()).count().collect())
+    numbers = sorted(sizes) or [0]
     rows = nan_to_null(raw).select(
         *TRIP_FIELDS,
         is_valid().alias("is_staged"),
@@ -40,7 +42,7 @@ def repeats(raw: DataFrame) -> DataFrame:
         f"bit_count(bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L)))"
         for word in range((len(numbers) + 63) // 64)
     ]
-    return (
+    repeated = (
         rows.groupBy(*TRIP_FIELDS)
         .agg(
             F.count("*").alias("copies"),
@@ -49,6 +51,8 @@ def repeats(raw: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
+    with small_tasks(raw.sparkSession, sum(sizes.values())):
+        return materialize(repeated)
 
 
 def misfiled(raw: DataFrame) -> DataFrame:
@@ -141,11 +145,13 @@ def net_revenue(raw: DataFrame) -> DataFrame:
         "refunded_amount": "least(charges, refunds)",
         "net_revenue": "charges - least(charges, refunds)",
     }
-    return (
+    bridge = (
         rides.where("charges > 0")
         .groupBy(F.col("vendorid").alias("vendor_id"), year_month(*_PICKUP_MONTH))
         .agg(*(from_cents(f"sum(size * ({count}))").alias(name) for name, count in counts.items()))
     )
+    with small_tasks(raw.sparkSession, raw.count()):
+        return materialize(bridge)
 
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
