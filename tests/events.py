@@ -1,6 +1,7 @@
 """What Spark ran within a block, read from an event log."""
 
 import json
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -48,3 +49,14 @@ def plans(events: list[dict]) -> list[list[str]]:
 
     begun = (event for event in events if event["Event"].endswith("SQLExecutionStart"))
     return [lines(event["sparkPlanInfo"]) for event in begun]
+
+
+def assert_trips_written_unsorted(events: list[dict]) -> None:
+    """Trips were stored by file month, and no task had to sort its rows for that."""
+    writes = [
+        plan
+        for plan in plans(events)
+        if any(re.match(r"Execute InsertInto.*/(raw|staging)/\w*trips/", line) for line in plan)
+    ]
+    assert writes
+    assert not [line for plan in writes for line in plan if line.startswith("Sort [file_year")]
