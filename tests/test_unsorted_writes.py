@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from meterbook.plans import catch_up, quarantine
+from meterbook.plans import catch_up, load, quarantine
 from meterbook.schemas import Table
 from tests.events import assert_trips_written_unsorted, recorded, task_metrics
 from tests.support import bag, setting
@@ -17,6 +17,7 @@ ITEMS = Table("raw", "items", {"id": "int", "part": "int"}, ("part",))
 QUERIES = [
     catch_up.catch_up_marts,
     quarantine.quarantine_release_run,
+    load.append_new_months,
 ]
 
 
