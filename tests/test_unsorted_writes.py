@@ -18,6 +18,7 @@ QUERIES = [
     catch_up.catch_up_marts,
     quarantine.quarantine_release_run,
     load.append_new_months,
+    load.load_row_counts,
 ]
 
 
