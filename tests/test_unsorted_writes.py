@@ -20,6 +20,7 @@ QUERIES = [
     load.append_new_months,
     load.load_row_counts,
     transform.transform_and_test,
+    transform.stage_trips,
 ]
 
 
