@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from meterbook.plans import catch_up, load, quarantine, transform
+from meterbook.plans import catch_up, load, quarantine, transform, vetting
 from meterbook.schemas import Table
 from tests.events import assert_trips_written_unsorted, recorded, task_metrics
 from tests.support import bag, setting
@@ -19,6 +19,7 @@ QUERIES = [
     quarantine.quarantine_release_run,
     load.append_new_months,
     load.load_row_counts,
+    vetting.load_vetted_months,
     transform.transform_and_test,
     transform.stage_trips,
 ]
